@@ -11,7 +11,7 @@ from crowdtape.operators.graph import k_core, page_rank
 from crowdtape.operators.joins import look_up
 from crowdtape.operators.mentions import ITEM_KEY, mentions_of
 from crowdtape.operators.modularity import modular_groups
-from crowdtape.operators.ordered import with_previous
+from crowdtape.operators.ordered import Timeline, in_order
 from crowdtape.operators.rollup import sentiment_sums
 from crowdtape.storage.scratch import materialize
 
@@ -69,11 +69,13 @@ def stance_flips(scored_mentions: DataFrame) -> DataFrame:
     """The mentions whose sign is opposite to that of the same author's previous opinion on the ticker."""
     opinions = scored_mentions.where((F.col("s") != 0) & F.col("author").isNotNull())
     shown = ["kind", "id", "ticker", "author", "created_at", "s"]
-    linked = with_previous(
-        opinions.select(shown), ["author", "ticker"], ["created_at", "kind", "id"], utc_hour("created_at"), ["s", "created_at"]
-    )
-    flips = linked.where(F.signum("s") != F.signum("previous.s"))
-    return flips.select(*shown, F.col("previous.s").alias("previous_s"), F.col("previous.created_at").alias("previous_at"))
+
+    def flips(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_previous(rows, "s", "created_at").where(F.signum("s") != F.signum("previous.s"))
+
+    order = ["created_at", "kind", "id"]
+    found = in_order(materialize(opinions.select(shown)), ["author", "ticker"], order, utc_hour("created_at"), flips)
+    return found.select(*shown, "previous.*").toDF(*shown, "previous_s", "previous_at")
 
 
 def reply_edges(items: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crowdtape.functions.text import tickers_in, words_in
 from crowdtape.operators.joins import broadcast_if_small, look_up
-from crowdtape.operators.ordered import top_n, with_running_total
+from crowdtape.operators.ordered import Timeline, in_order, top_n
 from crowdtape.operators.rollup import added_sums, sentiment_sums, weighted_mean
 from crowdtape.storage.scratch import materialize
 
@@ -34,19 +34,27 @@ def by_community_and_kind(scored_mentions: DataFrame, posts: DataFrame) -> DataF
     )
 
 
-def opinion_spread(scored_mentions: DataFrame) -> DataFrame:
-    """Per ticker and day: bullish, bearish and neutral items, and the exact vote-weighted quartiles of `s`."""
-    keys, s = ["ticker", "date"], F.col("s")
-    values = materialize(scored_mentions.groupBy(*keys, "s").agg(F.count("*").alias("items"), F.sum("weight").alias("weight")))
-    cumulative = with_running_total(values, keys, ["s"], F.floor(s * SENTIMENT_CHUNKS_PER_UNIT), F.col("weight"))
-    held, total = F.col("running_total"), F.col("group_total")
+def _sides_and_quartiles(values: DataFrame, timeline: Timeline) -> DataFrame:
+    s, held, total = F.col("s"), F.col("running_total"), F.nullif("group_total", F.lit(0))
     sides = {"bullish": s > 0, "bearish": s < 0, "neutral": s == 0}
-    return cumulative.groupBy(keys).agg(
-        *(F.sum(F.when(side, F.col("items")).otherwise(0)).alias(name) for name, side in sides.items()),
-        *(F.min(F.when((total > 0) & (4 * held >= quarters * total), s)).alias(name) for name, quarters in QUARTILES.items()),
+    return (
+        timeline.with_running_total(values, "weight")
+        .groupBy(*timeline.keys)
+        .agg(
+            *(F.sum(F.when(side, F.col("items")).otherwise(0)).alias(name) for name, side in sides.items()),
+            *(F.min(F.when(4 * held >= quarters * total, s)).alias(name) for name, quarters in QUARTILES.items()),
+        )
     )
 
 
+def opinion_spread(scored_mentions: DataFrame) -> DataFrame:
+    """Per ticker and day: bullish, bearish and neutral items, and the exact vote-weighted quartiles of `s`."""
+    keys = ["ticker", "date"]
+    values = scored_mentions.groupBy(*keys, "s").agg(F.count("*").alias("items"), F.sum("weight").alias("weight"))
+    chunk = F.floor(F.col("s") * SENTIMENT_CHUNKS_PER_UNIT)
+    return in_order(materialize(values), keys, ["s"], chunk, _sides_and_quartiles)
+
+
 def strongest_items(scored_mentions: DataFrame, n: int = 3) -> DataFrame:
     """Per ticker and day: the `n` items with the greatest pull, and what each contributes to the day's mean."""
     keys = ["ticker", "date"]

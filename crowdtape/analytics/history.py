@@ -2,56 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtape.functions.fields import observation_order
+from crowdtape.functions.fields import OBSERVATION_ORDER
 from crowdtape.functions.text import tickers_in
 from crowdtape.functions.times import SECONDS_PER_HOUR, seconds_between
 from crowdtape.operators.mentions import ITEM_KEY
-from crowdtape.operators.ordered import run_chunk, with_previous, with_running_total
-from crowdtape.storage.scratch import materialize
+from crowdtape.operators.ordered import Timeline, in_order, run_chunk
 
-OBSERVATION_ORDER = ["batch_id", "seq"]
 
-
-def _join_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
-    """Summarize consecutive spans of observations as one span per key, in the same shape."""
-    earlier = Window.partitionBy(keys).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    fall_from_earlier = F.max("peak.score").over(earlier) - F.col("low")
+def _summarize_votes(rows: DataFrame, timeline: Timeline) -> DataFrame:
+    reading = F.struct(*OBSERVATION_ORDER, "score", "fetched_at")
     return (
-        spans.withColumn("drawdown", F.greatest("drawdown", fall_from_earlier))
-        .groupBy(keys)
+        timeline.with_running_max(rows.distinct(), "score")
+        .groupBy(ITEM_KEY)
         .agg(
-            F.min("start").alias("start"),
-            F.sum("observations").alias("observations"),
-            F.min_by("first", "start").alias("first"),
-            F.max_by("last", "start").alias("last"),
-            F.min_by("peak", F.struct(-F.col("peak.score"), "start")).alias("peak"),
-            F.min("low").alias("low"),
-            F.max("drawdown").alias("drawdown"),
+            F.count("*").alias("observations"),
+            F.min(reading).alias("first"),
+            F.max(reading).alias("last"),
+            F.min(F.struct(-F.col("score"), *OBSERVATION_ORDER, "score", "fetched_at")).alias("peak"),
+            F.max(F.col("running_max") - F.col("score")).alias("max_drawdown"),
         )
     )
 
 
 def vote_history(observations: DataFrame) -> DataFrame:
-    """Per item with at least two known scores: its first, last and peak votes, greatest fall and pace.
-
-    Observations are summarized within chunks first, so an item that was seen very often is spread out.
-    """
-    voted = observations.where(F.col("score").isNotNull()).select(*ITEM_KEY, *OBSERVATION_ORDER, "score", "fetched_at")
-    spans = voted.distinct().select(
-        *ITEM_KEY,
-        run_chunk().alias("chunk"),
-        observation_order().alias("start"),
-        F.lit(1).alias("observations"),
-        *(F.struct("score", "fetched_at").alias(end) for end in ("first", "last", "peak")),
-        F.col("score").alias("low"),
-        F.lit(0).alias("drawdown"),
-    )
-    whole = _join_spans(_join_spans(spans, [*ITEM_KEY, "chunk"]), ITEM_KEY)
+    """Per item with at least two known scores: its first, last and peak votes, greatest fall and pace."""
+    voted = observations.dropna(subset="score").select(*ITEM_KEY, *OBSERVATION_ORDER, "score", "fetched_at")
+    items = in_order(voted, ITEM_KEY, OBSERVATION_ORDER, run_chunk(), _summarize_votes)
     hours = seconds_between("first.fetched_at", "last.fetched_at") / SECONDS_PER_HOUR
-    return whole.where(F.col("observations") >= 2).select(
+    return items.where(F.col("observations") >= 2).select(
         "kind",
         "id",
         "observations",
@@ -59,47 +40,44 @@ def vote_history(observations: DataFrame) -> DataFrame:
         F.col("last.score").alias("last_score"),
         F.col("peak.score").alias("peak_score"),
         F.col("peak.fetched_at").alias("peak_at"),
-        F.col("drawdown").alias("max_drawdown"),
+        "max_drawdown",
         F.when(hours > 0, (F.col("last.score") - F.col("first.score")) / hours).alias("votes_per_hour"),
     )
 
 
-def edit_history(observations: DataFrame) -> DataFrame:
-    """One row per item and run of equal texts: when it was valid, and the tickers it added and removed.
-
-    Observations are compared by the SHA-256 of their text, so the texts themselves move only for the last join.
-    """
-    digested = observations.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    narrow = digested.select(
-        *ITEM_KEY, *OBSERVATION_ORDER, "fetched_at", "digest", F.sort_array(tickers_in("text")).alias("tickers")
-    )
-    linked = with_previous(narrow.distinct(), ITEM_KEY, OBSERVATION_ORDER, run_chunk(), ["digest", "tickers"])
-    earlier_tickers = F.coalesce("previous.tickers", F.array())
-    edit = F.struct(
-        "fetched_at",
-        "digest",
-        F.array_except("tickers", earlier_tickers).alias("added"),
-        F.array_except(earlier_tickers, "tickers").alias("removed"),
+def _versions(rows: DataFrame, timeline: Timeline) -> DataFrame:
+    is_edit = ~F.col("text").eqNullSafe(F.col("previous.text"))
+    edit = F.struct("fetched_at", "text", tickers_in("previous.text").alias("earlier_tickers"))
+    marked = timeline.with_previous(rows.distinct(), "text").select(
+        *ITEM_KEY, *OBSERVATION_ORDER, is_edit.cast("int").alias("edits"), F.when(is_edit, edit).alias("edit")
     )
-    is_edit = ~F.col("digest").eqNullSafe(F.col("previous.digest"))
-    marked = materialize(linked.select(*ITEM_KEY, *OBSERVATION_ORDER, F.when(is_edit, edit).alias("edit")))
-    numbered = with_running_total(marked, ITEM_KEY, OBSERVATION_ORDER, run_chunk(), F.col("edit").isNotNull().cast("int"))
-
-    # The observation that opens a version also closes the one before, so it is counted into both.
-    closes_one = F.col("edit").isNotNull() & (F.col("running_total") > 1)
+    # The observation that opens a version also closes the one before it, so it is sent to both.
+    closes_one = (F.col("edits") == 1) & (F.col("running_total") > 1)
     own = F.col("back") == 0
-    versions = (
-        numbered.withColumn("back", F.explode(F.when(closes_one, F.lit([0, 1])).otherwise(F.lit([0]))))
+    return (
+        timeline.with_running_total(marked, "edits")
+        .withColumn("back", F.explode(F.when(closes_one, F.lit([0, 1])).otherwise(F.lit([0]))))
         .groupBy(*ITEM_KEY, (F.col("running_total") - F.col("back")).cast("int").alias("version"))
         .agg(
             F.max(F.when(own, F.col("edit"))).alias("edit"),
             F.max(F.when(~own, F.col("edit.fetched_at"))).alias("valid_to"),
             F.count_if(own).alias("observations"),
         )
-        .select("*", "edit.*")
-        .withColumnRenamed("fetched_at", "valid_from")
     )
-    texts = digested.select(*ITEM_KEY, "digest", "text").distinct()
-    return versions.join(texts, [*ITEM_KEY, "digest"]).select(
-        "kind", "id", "version", "text", "valid_from", "valid_to", "observations", "added", "removed"
+
+
+def edit_history(observations: DataFrame) -> DataFrame:
+    """One row per item and run of equal texts: when it was valid, and the tickers it added and removed."""
+    texts = observations.select(*ITEM_KEY, *OBSERVATION_ORDER, "fetched_at", "text")
+    versions = in_order(texts, ITEM_KEY, OBSERVATION_ORDER, run_chunk(), _versions)
+    return versions.withColumn("tickers", tickers_in("edit.text")).select(
+        "kind",
+        "id",
+        "version",
+        "edit.text",
+        F.col("edit.fetched_at").alias("valid_from"),
+        "valid_to",
+        "observations",
+        F.sort_array(F.array_except("tickers", "edit.earlier_tickers")).alias("added"),
+        F.sort_array(F.array_except("edit.earlier_tickers", "tickers")).alias("removed"),
     )

@@ -9,7 +9,7 @@ from crowdtape.functions.fields import or_zero
 from crowdtape.functions.sentiment import TOLERANCE
 from crowdtape.operators.ordered import so_far
 from crowdtape.operators.rollup import MEASURES, added_sums, sentiment_sums, weighted_mean
-from crowdtape.storage.scratch import LoopState
+from crowdtape.storage.scratch import Saved
 
 
 def _ticker_days() -> WindowSpec:
@@ -107,7 +107,7 @@ def spikes(items: DataFrame, days: int = 14, min_mentions: int = 5, deviations:
     Silent days count as 0. Days too close to the forum's very first item have no full baseline and are skipped.
     """
     counted = items.select("date", F.explode_outer("tickers").alias("ticker")).groupBy("ticker", "date")
-    daily = LoopState(counted.agg(F.count("*").alias("mentions")), first_date=F.min("date"))
+    daily = Saved(counted.agg(F.count("*").alias("mentions")), first_date=F.min("date"))
     before = Window.partitionBy("ticker").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
     # Whole numbers keep the variance exact, so equal counts give a deviation of exactly 0.
     mentions = F.col("mentions").cast("decimal(15, 0)")

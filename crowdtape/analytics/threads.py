@@ -68,14 +68,12 @@ def discussion_below(comments: DataFrame, scores: DataFrame) -> DataFrame:
     nodes = with_sentiment(comments, scores, "left").select(
         "id",
         "parent_id",
-        F.lit(1).alias("descendants"),
+        F.lit(1).cast("long").alias("descendants"),
         F.when(F.col("s").isNotNull(), F.col("weight")).otherwise(0).alias("weight_sum"),
         or_zero(F.col("s") * F.col("weight")).alias("weighted_sum"),
     )
     sums = sum_descendants(_with_parent(materialize(nodes)), ["descendants", "weight_sum", "weighted_sum"])
-    return sums.where(F.col("descendants") > 0).select(
-        "id", "descendants", "height", "weight_sum", weighted_mean().alias("sentiment")
-    )
+    return sums.select("id", "descendants", "height", "weight_sum", weighted_mean().alias("sentiment"))
 
 
 def inherited_daily(items: DataFrame, scores: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+OBSERVATION_ORDER = ("batch_id", "seq")
+
 # The fields that the audit copy of a post and of a comment keeps.
 POST_AUDIT_FIELDS = ("id", "community", "author", "title", "selftext", "url", "permalink", "score", "num_comments")
 COMMENT_AUDIT_FIELDS = ("id", "post_id", "author", "body", "score", "created_utc")
@@ -14,7 +16,7 @@ COMMENT_AUDIT_FIELDS = ("id", "post_id", "author", "body", "score", "created_utc
 
 def observation_order() -> Column:
     """Orders observations: by scraper run, then by position within the run."""
-    return F.struct("batch_id", "seq")
+    return F.struct(*OBSERVATION_ORDER)
 
 
 def first_seen(column: str) -> Column:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from crowdtape.jobs.ingest import Loader
 from crowdtape.operators.joins import look_up
-from crowdtape.operators.observations import DEFAULT_LISTINGS, post_observations
-from crowdtape.operators.records import normalize_posts, post_records
+from crowdtape.operators.observations import DEFAULT_LISTINGS, comment_observations, post_observations
+from crowdtape.operators.records import comment_records, normalize_posts, post_records
 from crowdtape.session import run_together
 from crowdtape.sources.archive import accepted_lines, parse_archive, rejected_lines
+from crowdtape.sources.schemas import RAW_COMMENTS
 from crowdtape.sources.threads import flatten_threads
 from crowdtape.storage import tables
 from crowdtape.storage.merge import insert_missing, overwrite
@@ -85,3 +86,27 @@ def unpack_threads(warehouse: Warehouse, raw_threads: DataFrame, posts: DataFram
             table.name: overwrite(transaction, table, rows.where(condition))
             for table, condition in ((tables.THREAD_COMMENTS, readable), (tables.QUARANTINED_THREADS, ~readable))
         }
+
+
+def load_unpacked_threads(warehouse: Warehouse) -> dict[str, Change]:
+    """Merge `thread_comments` into the comments, authors and link tables, like comments that landed flat.
+
+    A tree gives no position within its run, so a hash decides between two differing copies from the same run.
+    """
+    with warehouse.transaction() as transaction:
+        nodes = transaction.read(tables.THREAD_COMMENTS).dropna(subset=["id", "created_at"])
+        as_landed = {
+            "seq": F.xxhash64(*nodes.columns),
+            "kind": F.lit("comment"),
+            "created_utc": F.col("created_at").cast("double"),
+            "fetched_at": F.lit(None).cast("timestamp"),
+        }
+        comments = nodes.withColumns(as_landed).select(RAW_COMMENTS.names)
+        loader = Loader(transaction)
+        loader.register_authors(comments)
+        run_together(
+            warehouse.spark,
+            lambda: loader.merge_records(tables.COMMENT, comment_records(comments)),
+            lambda: loader.link_tickers(comment_observations(comments), [tables.COMMENT]),
+        )
+        return loader.changes

@@ -72,7 +72,7 @@ def apply_delivery(
 
     def score_touched_days(kind: ItemKind) -> frozenset[str]:
         days = changes[kind.items.name].partitions
-        waiting = unscored(stored_items(transaction, days), transaction.read(kind.scores), kind)
+        waiting = unscored(stored_items(transaction, kind, days), transaction.read(kind.scores), kind)
         store_scores(transaction, kind, waiting, scorer, clock, Mode.NEW)
         return days
 

@@ -86,12 +86,12 @@ def score_items(
     item_kind, mode = tables.item_kind(kind), Mode(mode)
     with warehouse.transaction() as transaction:
         if mode is Mode.NEW:
-            items = stored_items(transaction) if items is None else items
+            items = stored_items(transaction, item_kind) if items is None else items
             selected = unscored(items, transaction.read(item_kind.scores), item_kind)
         else:
             start = clock - look_back
             first_day = start.astimezone(timezone.utc).date().isoformat()
             recent_days = [day for day in transaction.partitions(item_kind.items) if day >= first_day]
-            items = stored_items(transaction, recent_days) if items is None else items
+            items = stored_items(transaction, item_kind, recent_days) if items is None else items
             selected = created_since(items.where(F.col("kind") == kind), start)
         return store_scores(transaction, item_kind, selected, scorer, clock, mode)

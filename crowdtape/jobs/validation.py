@@ -72,7 +72,7 @@ def _summary(findings: DataFrame) -> DataFrame:
 
 
 def _offending_rows(rows: DataFrame, findings: DataFrame) -> DataFrame:
-    broken = findings.unpivot(ROW_KEY, None, "rule", "offences").where(F.col("offences") > 0)
+    broken = materialize(findings.unpivot(ROW_KEY, None, "rule", "offences").where(F.col("offences") > 0))
     as_json = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false", "timeZone": "UTC"})
     return rows.join(broken, ROW_KEY).select(*ROW_KEY, "rule", as_json.alias("row_json")).distinct()
 

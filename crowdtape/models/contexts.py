@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from crowdtape.functions.text import WORD_CHARACTER, matches
 from crowdtape.operators.joins import look_up
-from crowdtape.storage.scratch import LoopState, materialize
+from crowdtape.storage.scratch import Saved, materialize
 
 # A word with its dollar sign, if it has one, or a mark that ends a sentence.
 TOKEN_PATTERN = rf"\$?{WORD_CHARACTER}+|[.!?]"
 
-# A word is filler unless this share of its uses is beyond what chance explains for the tickers it stands near.
-MIN_FOCUS = 0.05
+# A word's surplus beside a ticker is what exceeds twice the expected uses and a margin for noise. The word
+# is filler unless at least this share of all its uses is surplus.
+MIN_FOCUS = 0.25
 
 
 def is_ticker(token: Column) -> Column:
@@ -21,14 +22,14 @@ def is_ticker(token: Column) -> Column:
     return token.rlike(r"\A\$?[A-Z]{1,5}\z")
 
 
-def occurrences(items: DataFrame, radius: int) -> DataFrame:
-    """One row per occurrence of a `ticker` in an item's whole text, and whether it is a `cashtag` there.
+def occurrences(texts: DataFrame, radius: int) -> DataFrame:
+    """One row per occurrence of a `ticker` in the whole `text` of a row, and whether it is a `cashtag` there.
 
     `around` holds the `radius` tokens before it and the `radius` after it, null beyond the ends of the text.
     """
     offsets = [offset for offset in range(-radius, radius + 1) if offset]
     return (
-        items.select("kind", "id", matches("text", TOKEN_PATTERN).alias("tokens"))
+        texts.select("kind", "id", matches("text", TOKEN_PATTERN).alias("tokens"))
         .select("*", F.posexplode_outer("tokens").alias("at", "token"))
         .where(is_ticker(F.col("token")))
         .select(
@@ -36,21 +37,20 @@ def occurrences(items: DataFrame, radius: int) -> DataFrame:
             "id",
             F.replace("token", F.lit("$")).alias("ticker"),
             F.col("token").startswith("$").alias("cashtag"),
-            "at",
             F.array(*(F.get("tokens", F.col("at") + offset) for offset in offsets)).alias("around"),
         )
     )
 
 
 def telling_words(items: DataFrame, radius: int, vocabulary_size: int, min_uses: int = 5) -> DataFrame:
-    """Per `ticker` and nearby `word`: its `uses` there, the number `expected` by chance, and the word's `slot`.
+    """Per `ticker` and `word` with more `uses` near it than are `expected` by chance: both, and the word's `slot`.
 
     The model's vocabulary is the `vocabulary_size` words that tell tickers apart best, numbered from 0. A word
     that is spread over tickers like talk in general, such as "the" or "earnings", is filler.
     """
     nearby = occurrences(items, radius).select("ticker", F.explode("around").alias("token"))
     words = nearby.where(F.col("token").rlike(r"\A\p{L}{3,}\z") & ~is_ticker(F.col("token")))
-    pairs = LoopState(
+    pairs = Saved(
         words.groupBy("ticker", F.lower("token").alias("word")).agg(F.count("*").alias("uses")), total=F.sum("uses")
     )
     counts = pairs.rows
@@ -60,7 +60,7 @@ def telling_words(items: DataFrame, radius: int, vocabulary_size: int, min_uses:
     counts = materialize(counts.where(F.col("word_uses") >= min_uses).withColumn("expected", expected))
 
     uses = F.col("uses")
-    surplus = F.greatest(uses - F.col("expected") - 2 * F.sqrt("expected") - 1, F.lit(0.0))
+    surplus = F.greatest(uses - 2 * F.col("expected") - 2 * F.sqrt("expected") - 1, F.lit(0.0))
     best = (
         counts.groupBy("word")
         .agg((F.sum(surplus) / F.sum(uses)).alias("focus"), F.sum(surplus).alias("surplus"))
@@ -69,4 +69,5 @@ def telling_words(items: DataFrame, radius: int, vocabulary_size: int, min_uses:
         .limit(vocabulary_size)
     )
     vocabulary = best.agg(F.sort_array(F.collect_list("word")).alias("words")).select(F.posexplode("words").alias("slot", "word"))
-    return counts.join(F.broadcast(vocabulary), "word").select("ticker", "word", "slot", "uses", "expected")
+    favoured = counts.where(uses > F.col("expected"))
+    return favoured.join(F.broadcast(vocabulary), "word").select("ticker", "word", "slot", "uses", "expected")

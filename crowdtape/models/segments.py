@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.functions.sentiment import TOLERANCE
-from crowdtape.storage.scratch import LoopState
+from crowdtape.storage.scratch import Saved
 
 
 def segment_authors(scored_comments: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Per named author: `comments`, `mean_weight`, `mean_s`, and a `segment` numbered from 0."""
     features = {"activity": F.log("comments"), "votes": F.log1p("mean_weight"), "tone": F.col("mean_s")}
-    authors = LoopState(
+    authors = Saved(
         scored_comments.dropna(subset="author")
         .groupBy("author")
         .agg(F.count("*").alias("comments"), F.avg("weight").alias("mean_weight"), F.avg("s").alias("mean_s")),

@@ -14,7 +14,7 @@ from crowdtape.functions.fields import or_zero
 from crowdtape.models.contexts import is_ticker, occurrences
 from crowdtape.operators.joins import broadcast_if_small
 from crowdtape.operators.mentions import flag_listed
-from crowdtape.storage.scratch import LoopState, materialize
+from crowdtape.storage.scratch import Saved, materialize
 
 RADIUS = 2
 # What is believed of a symbol before any use of it is seen, and how many uses that belief is worth.
@@ -41,7 +41,7 @@ def _symbol_priors(uses: DataFrame, whitelist: DataFrame, stop_list: DataFrame)
     """Per ticker: the `prior` share of its uses that mean the stock, from its rate of dollar signs."""
     counts = uses.groupBy("ticker").agg(F.count("*").alias("uses"), F.count_if("cashtag").alias("tagged"))
     tagged = F.col("tagged")
-    symbols = LoopState(
+    symbols = Saved(
         flag_listed(flag_listed(counts, whitelist, "listed"), stop_list, "stopped"),
         usual_rate=F.try_divide(F.sum(tagged), F.sum(F.when(tagged > 0, F.col("uses")))),
     )
@@ -54,7 +54,7 @@ def _symbol_priors(uses: DataFrame, whitelist: DataFrame, stop_list: DataFrame)
 
 def _evidence(features: DataFrame) -> DataFrame:
     """Per `place` and `shape`: the log of how much likelier it is beside a stock than beside another word."""
-    counts = LoopState(
+    counts = Saved(
         features.where(F.col("cashtag") | (F.col("prior") <= SURELY_OTHER))
         .groupBy("place", "shape")
         .agg(F.count_if("cashtag").alias("stock"), F.count_if(~F.col("cashtag")).alias("other")),
@@ -69,22 +69,22 @@ def _evidence(features: DataFrame) -> DataFrame:
     return counts.rows.select("place", "shape", F.log(ratio).alias("evidence"))
 
 
-def stock_senses(items: DataFrame, whitelist: DataFrame, stop_list: DataFrame) -> DataFrame:
+def stock_senses(observations: DataFrame, whitelist: DataFrame, stop_list: DataFrame) -> DataFrame:
     """Per item and ticker: the `probability` that it means the stock there, by its most convincing occurrence.
 
     It is 1 for a `cashtag`. Keeping the rows with `is_stock` takes the place of a fixed stop list.
     """
-    uses = materialize(occurrences(items, RADIUS))
+    uses = materialize(occurrences(observations, RADIUS).distinct().withColumn("use", F.monotonically_increasing_id()))
     features = (
         uses.join(broadcast_if_small(_symbol_priors(uses, whitelist, stop_list)), "ticker")
-        .select("kind", "id", "ticker", "at", "cashtag", "prior", F.posexplode("around").alias("place", "token"))
+        .select("kind", "id", "ticker", "use", "cashtag", "prior", F.posexplode("around").alias("place", "token"))
         .withColumn("shape", _shape(F.col("token")))
     )
     prior = F.col("prior")
     posterior = prior / (prior + (1 - prior) * F.exp(-or_zero(F.sum("evidence"))))
     return (
         features.join(broadcast_if_small(_evidence(features)), ["place", "shape"], "left")
-        .groupBy("id", "kind", "ticker", "at", "cashtag", "prior")
+        .groupBy("use", "kind", "id", "ticker", "cashtag", "prior")
         .agg(F.when(F.col("cashtag"), 1.0).otherwise(posterior).alias("probability"))
         .groupBy("kind", "id", "ticker")
         .agg(F.bool_or("cashtag").alias("cashtag"), F.max(prior).alias("symbol_prior"), F.max("probability").alias("probability"))

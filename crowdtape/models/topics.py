@@ -7,6 +7,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,34 +29,36 @@ def _sparse_vectors(words: DataFrame, value: Column) -> DataFrame:
     return words.groupBy("ticker").agg(entries.alias("entries")).select("ticker", "entries.slots", "entries.values")
 
 
-def _dense(width: int) -> Column:
-    """A sparse vector as an array of `width` values: each value is followed by zeros up to the next slot."""
+def _with_features(vectors: DataFrame, width: int) -> DataFrame:
+    """Each ticker's vector as MLlib's `features`. The assembler drops again the zeros that are filled in here."""
     slots, values = F.col("slots"), F.col("values")
 
     def padded(value: Column, place: Column) -> Column:
         gap = F.coalesce(F.get(slots, place + 1), F.lit(width)) - slots[place] - 1
         return F.concat(F.array(value), F.array_repeat(F.lit(0.0), gap))
 
-    return F.concat(F.array_repeat(F.lit(0.0), slots[0]), F.flatten(F.transform(values, padded)))
+    filled = F.concat(F.array_repeat(F.lit(0.0), slots[0]), F.flatten(F.transform(values, padded)))
+    dense = VectorSizeHint(inputCol="dense", size=width).transform(vectors.withColumn("dense", array_to_vector(filled)))
+    return VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense).select("ticker", "features")
 
 
 def topic_mixes(
-    items: DataFrame, topics: int = 12, top_words: int = 10, vocabulary_size: int = VOCABULARY_SIZE, seed: int = 1
+    items: DataFrame, topics: int = 20, top_words: int = 10, vocabulary_size: int = VOCABULARY_SIZE, seed: int = 1
 ) -> DataFrame:
     """Per ticker and `topic`: the topic's `share` of the ticker's talk, and the topic's `top_words`.
 
-    Latent Dirichlet allocation runs on one document per ticker, the counts of the words near its mentions.
-    So the forum is read once, and the iterations cost the same however large it is. Tickers that stand
-    near nothing but filler have no rows.
+    Latent Dirichlet allocation runs on one document per ticker, the surplus of words near its mentions,
+    damped so that the biggest tickers do not each claim a topic. So the forum is read once, and the
+    iterations cost the same however large it is. Tickers that stand near nothing but filler have no rows.
     """
     spark = items.sparkSession
     words = materialize(telling_words(items, 10, vocabulary_size))
     vocabulary = [word for _, word in sorted(words.select("slot", "word").distinct().collect())]
     if not vocabulary:
         return spark.createDataFrame([], "ticker string, topic int, share double, top_words array<string>")
-    counts = _sparse_vectors(words, F.col("uses"))
-    documents = materialize(counts.select("ticker", array_to_vector(_dense(len(vocabulary))).alias("features")))
-    model = LDA(k=topics, seed=seed, maxIter=30, subsamplingRate=1.0, learningOffset=1.0).fit(documents)
+    documents = _with_features(_sparse_vectors(words, F.sqrt(F.col("uses") - F.col("expected"))), len(vocabulary))
+    documents = materialize(documents.repartition(spark.sparkContext.defaultParallelism, "ticker"))
+    model = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=1.0, learningOffset=1.0).fit(documents)
     spelled = F.transform("termIndices", lambda slot: F.get(F.split(F.lit(" ".join(vocabulary)), " "), slot))
     described = model.describeTopics(top_words).select("topic", spelled.alias("top_words"))
     mixes = model.transform(documents).select("ticker", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share"))
@@ -85,7 +88,7 @@ def nearest_by_context(
     A ticker's vector holds its positive pointwise mutual information with each nearby word, the quantity
     that skip-gram embeddings approximate (Levy and Goldberg, NIPS 2014). It needs one pass and no seed.
     """
-    words = telling_words(items, 5, vocabulary_size).where(F.col("uses") > F.col("expected"))
+    words = telling_words(items, 5, vocabulary_size)
     vectors = _sparse_vectors(words, F.log(F.col("uses") / F.col("expected")))
     winners = compare_in_tiles(vectors, partial(_nearest, n=n), "ticker string, peer string, similarity double", block_size)
     ranked = top_n(winners, ["ticker"], [F.round("similarity", RANKING_DECIMALS).desc(), "peer"], n)

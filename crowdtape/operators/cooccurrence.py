@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtape.storage.scratch import LoopState, materialize
+from crowdtape.storage.scratch import Saved, materialize
 
 NARROW_ITEM_TICKERS = 32
 
@@ -74,7 +74,7 @@ def co_occurrence(items: DataFrame, narrow_limit: int = NARROW_ITEM_TICKERS) ->
     `together` (at least two), `items_a`, `items_b`, `lift` and `jaccard`.
     """
     is_wide = F.size("tickers") > narrow_limit
-    baskets = LoopState(_count_baskets(items), items=F.sum("items"), wide=F.count_if(is_wide))
+    baskets = Saved(_count_baskets(items), items=F.sum("items"), wide=F.count_if(is_wide))
     spread = baskets.rows.select(F.explode("tickers").alias("ticker"), "items")
     tickers = materialize(spread.groupBy("ticker").agg(F.sum("items").alias("items")))
     if baskets.measures["wide"]:

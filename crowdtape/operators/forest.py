@@ -1,67 +1,73 @@
 """Walking reply trees of any depth by pointer doubling.
 
 Nodes are rows of `id` and `parent`, where the parent is null or the id of another row. Every pass doubles
-the distance that a node's pointer spans, so a chain of a million replies takes twenty passes, and no tree
-is ever gathered in one task. A pass that brings no node to a root proves that only cycles are left.
+the distance that a node's pointer `up` spans, so a chain of a million replies takes twenty passes, and no
+tree is ever gathered in one task. Nodes leave the loop when their pointer passes a root, which most do at
+once. A pass that none leaves proves that only cycles, and the nodes below them, remain.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtape.storage.scratch import LoopState
+from crowdtape.functions.fields import or_zero
+from crowdtape.operators.joins import union_all
+from crowdtape.storage.scratch import Saved
 
 
-def _double_until_rooted(start: DataFrame, double: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
-    """Apply `double(rows, span)` until the pointer `up` is null for every node that has a root."""
-    state = LoopState(start, climbing=F.count("up"))
-    span, before = 1, None
-    while state.measures["climbing"] not in (0, before):
-        before = state.measures["climbing"]
-        state.advance(double(state.rows, span), climbing=F.count("up"))
-        span *= 2
-    return state.rows
+def _save(nodes: DataFrame) -> Saved:
+    return Saved(nodes, climbing=F.count("up"))
 
 
-def find_roots(nodes: DataFrame) -> DataFrame:
-    """Add each node's `root` and the `steps` up to it. Both are null for nodes in or below a cycle."""
+def _unfinished(passes: list[Saved]) -> bool:
+    *earlier, climbing = (done.measures["climbing"] for done in passes)
+    return climbing > 0 and climbing not in earlier
 
-    def double(rows: DataFrame, span: int) -> DataFrame:
-        above = rows.select(F.col("id").alias("up"), F.struct("up", "root", "steps").alias("above"))
-        climbed = (
-            rows.where(F.col("up").isNotNull())
-            .join(above, "up", "left")
-            .withColumns({"up": F.col("above.up"), "root": F.col("above.root"), "steps": F.col("above.steps") + span})
-        )
-        return rows.where(F.col("up").isNull()).unionByName(climbed.drop("above"))
 
+def find_roots(nodes: DataFrame) -> DataFrame:
+    """Add each node's `root` and the `steps` up to it. Both are null for nodes in or below a cycle."""
     is_root = F.col("parent").isNull()
-    start = nodes.withColumns({"up": F.col("parent"), "root": F.when(is_root, F.col("id")), "steps": F.when(is_root, 0)})
-    return _double_until_rooted(start, double).drop("up")
+    start = {"up": F.col("parent"), "root": F.when(is_root, F.col("id")), "steps": F.when(is_root, 0)}
+    passes = [_save(nodes.withColumns(start))]
+    latest = passes[0].rows
+    while _unfinished(passes):
+        span = 2 ** (len(passes) - 1)
+        above = latest.select(F.col("id").alias("up"), F.struct("up", "root", "steps").alias("above"))
+        climbing = passes[-1].rows.dropna(subset="up").join(above, "up")
+        steps = (F.col("above.steps") + span).alias("steps")
+        passes.append(_save(climbing.select(*nodes.columns, "above.up", "above.root", steps)))
+        latest = union_all([*(done.rows.where(F.col("up").isNull()) for done in passes[:-1]), passes[-1].rows])
+    return latest.drop("up")
 
 
 def sum_descendants(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Per node that has a root: each of `values` summed over all nodes below it, and the subtree's `height`.
+    """Per node that has a root and a child: each of `values` summed over all nodes below it, and its `height`.
 
-    Before a pass, a node holds the sums of its descendants up to `span` steps down. Handing them to its
-    ancestor `span` steps up extends that ancestor's reach to twice the span. Pairs of ancestor and
-    descendant, whose number is quadratic in a chain's length, are never formed.
+    A node holds the sums of itself and its descendants less than a span below. Handing them one span up
+    extends that ancestor's reach to two spans, and everything a node is ever handed adds up to its subtree.
+    Pairs of ancestor and descendant, whose number is quadratic in a chain's length, are never formed.
     """
 
-    def gather(own: DataFrame, handed_up: DataFrame) -> DataFrame:
-        rows = own.unionByName(handed_up.where(F.col("id").isNotNull()), allowMissingColumns=True)
-        sums = (F.sum(name).alias(name) for name in values)
-        return rows.groupBy("id").agg(F.max("up").alias("up"), F.max("height").alias("height"), *sums)
-
-    def double(rows: DataFrame, span: int) -> DataFrame:
-        above = rows.select(F.col("id").alias("up"), F.col("up").alias("next_up"))
-        pointers = rows.where(F.col("up").isNotNull()).join(above, "up", "left").select("id", F.col("next_up").alias("up"))
-        handed_up = rows.select(F.col("up").alias("id"), (F.col("height") + span).alias("height"), *values)
-        return gather(rows.drop("up").unionByName(pointers, allowMissingColumns=True), handed_up)
-
-    leaves = nodes.select("id", F.col("parent").alias("up"), *(F.lit(0).alias(name) for name in ("height", *values)))
-    children = nodes.select(F.col("parent").alias("id"), F.lit(1).alias("height"), *values)
-    return _double_until_rooted(gather(leaves, children), double).where(F.col("up").isNull()).drop("up")
+    def handed_up(number: int) -> DataFrame:
+        height = (F.col("height") + 2**number).alias("height")
+        return passes[number].rows.select(F.col("up").alias("id"), height, *values)
+
+    totals = [F.max("height").alias("height"), *(F.sum(name).alias(name) for name in values)]
+    children = nodes.dropna(subset="parent").select("id", F.col("parent").alias("up"), F.lit(0).alias("height"), *values)
+    passes = [_save(children)]
+    while _unfinished(passes):
+        current = passes[-1].rows
+        above = current.select(F.col("id").alias("up"), F.col("up").alias("next_up"))
+        received = handed_up(len(passes) - 1).groupBy("id").agg(F.struct(*totals).alias("received"))
+        extended = current.join(above, "up").join(received, "id", "left").select(
+            "id",
+            F.col("next_up").alias("up"),
+            F.greatest("height", "received.height").alias("height"),
+            *((F.col(name) + or_zero(f"received.{name}")).alias(name) for name in values),
+        )
+        passes.append(_save(extended))
+    subtrees = union_all(map(handed_up, range(len(passes)))).groupBy("id").agg(*totals)
+    return subtrees.join(passes[-1].rows, "id", "left_anti")

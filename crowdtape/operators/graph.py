@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.operators.joins import look_up
-from crowdtape.storage.scratch import LoopState, materialize
+from crowdtape.storage.scratch import Saved, materialize
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -19,42 +19,43 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Per `node`: its incoming `weight` and its weighted PageRank `rank`. Ranks sum to 1.
+    """Per `node`: the weight that it `received` and its weighted PageRank `rank`. Ranks sum to 1.
 
-    Nodes without outgoing edges spread their rank evenly over all nodes. Their total is measured while
-    each state is written, so an iteration is a single action.
+    Nodes are numbered once, so the iterations move only numbers. Dead ends, the nodes without outgoing
+    edges, spread their rank evenly over all. Their total is measured while each iteration is written.
     """
     edges = materialize(edges)
-    ends = both_ways(edges.withColumn("sender", F.col("src")))
-    outgoing = F.col("src") == F.col("sender")
-    nodes = LoopState(
-        ends.groupBy(F.col("src").alias("node")).agg(
-            F.sum(F.when(outgoing, F.col("weight"))).alias("sent"),
-            F.sum(F.when(~outgoing, F.col("weight")).otherwise(0)).alias("received"),
-        ),
+    sent = edges.select(F.col("src").alias("node"), F.col("weight").alias("sent"), F.lit(0).alias("received"))
+    nodes = Saved(
+        sent.union(edges.select("dst", F.lit(0), "weight"))
+        .groupBy("node")
+        .agg(F.sum("sent").alias("sent"), F.sum("received").alias("received"))
+        .withColumns({"number": F.monotonically_increasing_id(), "dead_end": F.col("sent") == 0}),
         count=F.count("*"),
-        senders=F.count("sent"),
+        dead_ends=F.count_if("dead_end"),
     )
+    senders = nodes.rows.select(F.col("node").alias("src"), F.col("number").alias("source"), "sent")
+    shares = materialize(
+        edges.join(senders, "src")
+        .join(nodes.rows.select(F.col("node").alias("dst"), "number", "dead_end"), "dst")
+        .select("source", "number", "dead_end", (F.col("weight") / F.col("sent")).alias("share"))
+        # An empty loop on every node keeps those that nobody points to in the result.
+        .union(nodes.rows.select("number", "number", "dead_end", F.lit(0.0)))
+    )
+
     count = nodes.measures["count"] or 1
-    stranded = 1 - nodes.measures["senders"] / count
-    ranks = nodes.rows.withColumn("rank", F.lit(1 / count))
+    stranded = nodes.measures["dead_ends"] / count
+    ranks = Saved(nodes.rows.select("number", F.lit(1 / count).alias("rank")))
     for _ in range(iterations):
-        flows = edges.join(ranks.withColumnRenamed("node", "src"), "src", "left").select(
-            F.col("dst").alias("node"), (F.col("rank") * F.col("weight") / F.col("sent")).alias("inflow")
-        )
-        nodes.advance(
-            ranks.select("node", "sent", "received", F.lit(stranded / count).alias("inflow"))
-            .unionByName(flows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.max("sent").alias("sent"),
-                F.max("received").alias("received"),
-                ((1 - damping) / count + damping * F.sum("inflow")).alias("rank"),
-            ),
-            stranded=F.sum(F.when(F.col("sent").isNull(), F.col("rank"))),
+        evenly = (1 - damping + damping * stranded) / count
+        ranks.advance(
+            shares.join(ranks.rows.select(F.col("number").alias("source"), "rank"), "source", "left")
+            .groupBy("number", "dead_end")
+            .agg((evenly + damping * F.sum(F.col("rank") * F.col("share"))).alias("rank")),
+            stranded=F.sum(F.when(F.col("dead_end"), F.col("rank"))),
         )
-        ranks, stranded = nodes.rows, nodes.measures["stranded"] or 0.0
-    return ranks.select("node", F.col("received").alias("weight"), "rank")
+        stranded = ranks.measures["stranded"] or 0.0
+    return nodes.rows.join(ranks.rows, "number").select("node", "received", "rank")
 
 
 def k_core(edges: DataFrame, k: int) -> DataFrame:
@@ -68,7 +69,7 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
 
     links = materialize(both_ways(edges.select("src", "dst")).distinct())
     weak = F.count_if(F.col("core_degree") < k)
-    state = LoopState(degrees(links, "degree").withColumn("core_degree", F.col("degree")), weak=weak)
+    state = Saved(degrees(links, "degree").withColumn("core_degree", F.col("degree")), weak=weak)
     while state.measures["weak"]:
         leaving = state.rows.where(F.col("core_degree") < k).select(F.col("node").alias("dst"))
         losses = degrees(links.join(leaving, "dst", "left_semi"), "lost")
@@ -90,8 +91,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     src, dst, smallest = F.col("src"), F.col("dst"), F.col("smallest")
     unsettled = F.count_if((smallest < src) & (F.col("degree") > 1))
-    links = LoopState(both_ways(edges.select("src", "dst").where(src != dst)).distinct())
-    around = LoopState(neighbourhoods(links.rows), unsettled=unsettled)
+    links = Saved(both_ways(edges.select("src", "dst").where(src != dst)).distinct())
+    around = Saved(neighbourhoods(links.rows), unsettled=unsettled)
     while around.measures["unsettled"]:
         large = links.rows.where(dst > src).join(around.rows, "src").select(dst.alias("src"), smallest.alias("dst"))
         lowest = neighbourhoods(large).drop("degree")

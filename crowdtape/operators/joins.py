@@ -23,7 +23,10 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in rows.schema if f.dataType == StringType()]
     row_bytes = sum(texts, F.lit(ROW_OVERHEAD_BYTES + 8 * len(rows.columns)))
     (size,) = rows.agg(F.sum(row_bytes)).first()
-    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+    if size is None:
+        # The limit tells the optimizer that there are no rows, so it drops the join altogether.
+        return rows.limit(0)
+    return F.broadcast(rows) if size <= max_bytes else rows
 
 
 def look_up(rows: DataFrame, side: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -52,16 +52,15 @@ def _sign(value: Column) -> Column:
 def _token_rows(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per token, with the three tokens before it and the facts of its text. No tokens: one null row."""
     text = or_empty("text")
-    facts = texts.select(
+    lowered = F.split(F.lower(F.array_join("tokens", " ")), " ")
+    but_at = F.when(F.lower(text).contains("but"), F.array_position(lowered, "but")).otherwise(0) - 1
+    facts = texts.withColumn("tokens", matches(text, TOKEN_PATTERN, 1)).select(
         *keys,
-        matches(text, TOKEN_PATTERN, 1).alias("tokens"),
+        "tokens",
+        F.size("tokens").alias("token_count"),
+        but_at.alias("but_at"),
         _emphasis(text).alias("emphasis"),
         text.rlike(r"\p{Ll}").alias("mixed_case"),
-    ).withColumns(
-        {
-            "token_count": F.size("tokens"),
-            "but_at": F.array_position(F.transform("tokens", F.lower), "but") - 1,
-        }
     )
     before = {f"before_{distance}": F.get("tokens", F.col("at") - distance) for distance in BOOSTER_REACH}
     return facts.select("*", F.posexplode_outer("tokens").alias("at", "written")).withColumns(before).drop("tokens")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crowdtape.operators.graph import both_ways, connected_components
 from crowdtape.operators.joins import look_up
-from crowdtape.storage.scratch import LoopState, materialize
+from crowdtape.storage.scratch import Saved, materialize
 
 MAX_CONTRACTIONS = 40
 # Contraction ends when the best merges of all groups together would add less than this share.
@@ -35,12 +35,12 @@ class _Level:
 
 
 def _level(edges: DataFrame) -> _Level:
-    summed = LoopState(
+    summed = Saved(
         edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")),
         inside=F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight"))),
         total=F.sum("weight"),
     )
-    strengths = LoopState(
+    strengths = Saved(
         summed.rows.groupBy(F.col("src").alias("node")).agg(F.sum("weight").cast("double").alias("strength")),
         squares=F.sum(F.col("strength") ** 2),
     )
@@ -58,7 +58,7 @@ def _rename(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return rows.join(targets, column, "left").withColumn(column, F.coalesce("target", column)).drop("target")
 
 
-def _best_merges(level: _Level, step: int) -> LoopState:
+def _best_merges(level: _Level, step: int) -> Saved:
     """Each group's `target` in this pass, if any. The measure `prospect` ignores whose turn it is."""
     gain = F.col("weight") - F.col("own") * F.col("other") / level.total
     allowed = (gain > 0) & _may_move("src", step) & ~_may_move("dst", step)
@@ -69,7 +69,7 @@ def _best_merges(level: _Level, step: int) -> LoopState:
         .groupBy("src")
         .agg(F.max_by("dst", F.when(allowed, F.struct(gain, "dst"))).alias("target"), F.max(gain).alias("gain"))
     )
-    return LoopState(choices, prospect=F.sum(F.greatest("gain", F.lit(0.0))) / level.total)
+    return Saved(choices, prospect=F.sum(F.greatest("gain", F.lit(0.0))) / level.total)
 
 
 def _move_nodes(graph: _Level, members: DataFrame, step: int) -> DataFrame:
@@ -95,7 +95,7 @@ def _move_nodes(graph: _Level, members: DataFrame, step: int) -> DataFrame:
 
 def _refine(graph: _Level, members: DataFrame) -> DataFrame:
     """Move single nodes, then split the groups that this has disconnected, which never lowers modularity."""
-    state = LoopState(members)
+    state = Saved(members)
     for step in range(REFINING_PASSES):
         state.advance(_move_nodes(graph, state.rows, MAX_CONTRACTIONS + step))
     groups = state.rows.select("node", "group")

@@ -1,75 +1,133 @@
-"""Order-dependent steps over groups that may be too large for one task.
+"""Order-dependent steps over groups, any of which may be too large for one task.
 
-A window puts each group into one task. These operators take a `chunk`, an expression that never falls
-as the order advances (the hour of a timestamp, say). They work within chunks in parallel and stitch the
-chunks of a group together from one or two rows each.
+A window puts each group into one task, which is the cheapest plan for nearly all groups. `in_order` finds
+the exceptions and runs the same step on them chunk by chunk. A chunk is the value of an expression that
+never falls as the order advances, such as the hour of a timestamp.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from crowdtape.functions.fields import or_zero
+from crowdtape.storage.scratch import Saved, materialize
+
+# Session setting: groups with more rows than this are split into chunks.
+HOT_GROUP_ROWS = "spark.crowdtape.hotGroupRows"
+DEFAULT_HOT_GROUP_ROWS = 100_000
+
 RUN_CHUNK_BITS = 16
 TOP_N_SALTS = 1024
 
 
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame from a window's first row to the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def all_before(window: WindowSpec) -> WindowSpec:
+    """The frame from a window's first row to the one before the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def run_chunk() -> Column:
     """The chunk for observation order: at most 65,536 consecutive positions of one scraper run."""
     return F.struct("batch_id", F.shiftright("seq", RUN_CHUNK_BITS).alias("stretch"))
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, carried: Sequence[str]
-) -> DataFrame:
-    """Add `previous`: a struct of the `carried` columns of the group's preceding row, null for its first."""
-    preceding = F.lag(F.struct(*carried))
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
-    in_group = Window.partitionBy(*keys).orderBy(*order)
-    linked = (
-        rows.withColumn("_chunk", chunk)
-        .withColumns({"previous": preceding.over(in_chunk), "_followed": F.lead(F.lit(True), 1, False).over(in_chunk)})
-        .withColumn("_inner", F.col("previous").isNotNull() & F.col("_followed"))
-    )
-    edges = linked.where(~F.col("_inner")).withColumn("previous", F.coalesce("previous", preceding.over(in_group)))
-    return linked.where("_inner").unionByName(edges).drop("_chunk", "_followed", "_inner")
-
-
-def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, value: Column
-) -> DataFrame:
-    """Add `running_total`, the sum of `value` up to and including each row, and `group_total`.
+@dataclass(frozen=True)
+class Timeline:
+    """Looks back within groups that fit one task. `keys` are never null, and `order` has no ties."""
 
-    `rows` is read twice, and its keys are never null.
-    """
-    rows = rows.withColumns({"_chunk": chunk, "_value": value})
-    chunks = Window.partitionBy(*keys).orderBy("_chunk")
-    offsets = (
-        rows.groupBy(*keys, "_chunk")
-        .agg(F.sum("_value").alias("_sum"))
-        .select(
-            *keys,
-            "_chunk",
-            (F.sum("_sum").over(so_far(chunks)) - F.col("_sum")).alias("_before"),
-            F.sum("_sum").over(Window.partitionBy(*keys)).alias("group_total"),
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def _window(self, *more_keys: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *more_keys).orderBy(*self.order)
+
+    def with_previous(self, rows: DataFrame, *carried: str) -> DataFrame:
+        """Add `previous`: a struct of some columns of the group's preceding row, null for its first."""
+        return rows.withColumn("previous", F.lag(F.struct(*carried)).over(self._window()))
+
+    def with_running_max(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add `running_max`: the column's greatest value up to and including each row."""
+        return rows.withColumn("running_max", F.max(column).over(so_far(self._window())))
+
+    def with_running_total(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add `running_total`, the column's sum up to and including each row, and `group_total`."""
+        whole = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        total = F.sum(column)
+        return rows.withColumns({"running_total": total.over(so_far(self._window())), "group_total": total.over(whole)})
+
+
+@dataclass(frozen=True)
+class ChunkedTimeline(Timeline):
+    """The same for hot groups. Chunks are handled in parallel and stitched together from a row or two each."""
+
+    chunk: Column
+
+    def with_previous(self, rows: DataFrame, *carried: str) -> DataFrame:
+        """Only the first and last row of each chunk meet the rest of their group."""
+        preceding, in_chunk = F.lag(F.struct(*carried)), self._window("_chunk")
+        followed = F.lead(F.lit(True), 1, False).over(in_chunk)
+        linked = (
+            rows.withColumn("_chunk", self.chunk)
+            .withColumn("previous", preceding.over(in_chunk))
+            .withColumn("_inner", F.col("previous").isNotNull() & followed)
+        )
+        across_chunks = F.coalesce("previous", preceding.over(self._window()))
+        edges = linked.where(~F.col("_inner")).withColumn("previous", across_chunks)
+        return materialize(linked.where("_inner").unionByName(edges).drop("_chunk", "_inner"))
+
+    def with_running_max(self, rows: DataFrame, column: str) -> DataFrame:
+        """Each chunk starts from the greatest value of the chunks before it."""
+        accumulated = self._accumulate(rows, column, F.max)
+        return accumulated.select(*rows.columns, F.greatest("_before", "_within").alias("running_max"))
+
+    def with_running_total(self, rows: DataFrame, column: str) -> DataFrame:
+        """Each chunk starts from the sum of the chunks before it."""
+        running = (or_zero("_before") + F.col("_within")).alias("running_total")
+        return self._accumulate(rows, column, F.sum).select(*rows.columns, running, F.col("_all").alias("group_total"))
+
+    def _accumulate(self, rows: DataFrame, column: str, aggregate: Callable[[str], Column]) -> DataFrame:
+        rows = rows.withColumn("_chunk", self.chunk)
+        group = Window.partitionBy(*self.keys)
+        carries = (
+            rows.groupBy(*self.keys, "_chunk")
+            .agg(aggregate(column).alias("_part"))
+            .withColumn("_before", aggregate("_part").over(all_before(group.orderBy("_chunk"))))
+            .withColumn("_all", aggregate("_part").over(group))
         )
-    )
-    in_chunk = so_far(Window.partitionBy(*keys, "_chunk").orderBy(*order))
-    return (
-        rows.join(offsets, [*keys, "_chunk"])
-        .withColumn("running_total", F.col("_before") + F.sum("_value").over(in_chunk))
-        .drop("_chunk", "_value", "_before")
-    )
+        within = aggregate(column).over(so_far(self._window("_chunk")))
+        return rows.join(carries, [*self.keys, "_chunk"]).withColumn("_within", within)
 
 
-def so_far(window: WindowSpec) -> WindowSpec:
-    """The frame from a window's first row to the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def in_order(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    chunk: Column,
+    step: Callable[[DataFrame, Timeline], DataFrame],
+) -> DataFrame:
+    """The result of `step` for all groups. The keys of `rows` are read once beforehand, to count the groups.
+
+    Ordinary groups are shuffled once, however many windows and aggregations on their keys the step uses.
+    """
+    limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
+    hot = Saved(rows.groupBy(*keys).count().where(F.col("count") > limit), groups=F.count("*"))
+    if not hot.measures["groups"]:
+        return step(rows.repartition(*keys), Timeline(keys, order))
+    ordinary = step(rows.join(hot.rows, list(keys), "left_anti").repartition(*keys), Timeline(keys, order))
+    return ordinary.unionByName(step(rows.join(hot.rows, list(keys), "left_semi"), ChunkedTimeline(keys, order, chunk)))
 
 
-def top_n(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str = "rank") -> DataFrame:
+def top_n(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str = "rank"
+) -> DataFrame:
     """The first `n` rows of each group, numbered from 1 in the column `rank`.
 
     For a small `n`, Spark cuts every input partition to `n` rows per group before the shuffle. Beyond the

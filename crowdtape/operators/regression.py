@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdtape.storage.scratch import LoopState, cached
+from crowdtape.storage.scratch import Saved, cached
 
 # The most coefficients that are fitted, and so broadcast, at a time.
 MAX_BLOCK_TOKENS = 2**21
@@ -48,7 +48,7 @@ def _fit_block(examples: DataFrame, penalty: float, max_tokens: int) -> DataFram
             standardization=False,
             solver="l-bfgs",
             maxIter=5000,
-            tol=1e-12,
+            tol=1e-10,
         ).fit(vectorizer.transform(examples))
     fitted = pa.table({"token": vectorizer.vocabulary, "fitted": model.coefficients.toArray()})
     return examples.sparkSession.createDataFrame(fitted)
@@ -66,7 +66,7 @@ def fit_token_ridge(
     A vocabulary of up to `block_tokens` is fitted at once. A larger one is hashed into blocks of that size,
     which are refitted in turn on what the others leave unexplained, until no weight moves by `tolerance`.
     """
-    state = LoopState(vocabulary.withColumn("weight", F.lit(0.0)), tokens=F.count("*"))
+    state = Saved(vocabulary.withColumn("weight", F.lit(0.0)), tokens=F.count("*"))
     size = state.measures["tokens"]
     block_of_token = F.pmod(F.xxhash64("token"), F.lit(max(math.ceil(size / block_tokens), 1)))
     blocks = sorted(block for (block,) in state.rows.select(block_of_token).distinct().collect())

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.session import ship_with_tasks
-from crowdtape.storage.scratch import LoopState
+from crowdtape.storage.scratch import Saved
 
 ship_with_tasks(__name__)
 
@@ -28,7 +28,7 @@ Compare = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
 
 def compare_in_tiles(summaries: DataFrame, compare: Compare, schema: str, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The rows of `compare(left, right)` for every ordered pair of blocks, each sorted by its unique `ticker`."""
-    state = LoopState(summaries, rows=F.count("*"))
+    state = Saved(summaries, rows=F.count("*"))
     blocks = max(math.ceil(state.measures["rows"] / block_size), 1)
 
     def compare_tile(tile: tuple, rows: pd.DataFrame) -> pd.DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crowdtape.models import forecasts, segments, senses, sentiment, topics
 from crowdtape.operators.classifier import LinearClassifier
 from crowdtape.operators.mentions import with_sentiment
+from crowdtape.operators.rollup import roll_up
 from crowdtape.plans.inputs import CUTOFF, Forum, open_warehouse
 from crowdtape.sources.directory import equity_symbols
 from crowdtape.sources.schemas import MODEL_COLUMNS
@@ -85,4 +86,11 @@ def ticker_disambiguation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each mention, whether the word in capitals means the stock in its context."""
     forum = Forum(spark, data_dir)
     whitelist = materialize(equity_symbols(forum.read("symbol_feed_lines")))
-    return senses.stock_senses(forum.items(), whitelist, forum.read("stop_symbols"))
+    return senses.stock_senses(forum.observations(), whitelist, forum.read("stop_symbols"))
+
+
+def daily_sentiment_disambiguated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily rollup of only those mentions that mean the stock, so a symbol like IT need not be all or nothing."""
+    stocks = ticker_disambiguation(spark, data_dir).where("is_stock")
+    mentions = Forum(spark, data_dir).scored_mentions().join(stocks, ["kind", "id", "ticker"], "left_semi")
+    return roll_up(mentions, "ticker", "date")

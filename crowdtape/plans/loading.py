@@ -117,3 +117,12 @@ def comments_flatten(spark: SparkSession, data_dir: str, output_dir: str | None
     forum, warehouse = Forum(spark, data_dir), open_warehouse(spark, output_dir)
     archives.unpack_threads(warehouse, forum.read("raw_threads"), forum.read("raw_posts"))
     return warehouse.read(tables.THREAD_COMMENTS)
+
+
+def ingest_threads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the comments of nested trees into the forum tables; one row per stored comment, with its tickers."""
+    forum, warehouse = Forum(spark, data_dir), open_warehouse(spark, output_dir)
+    archives.unpack_threads(warehouse, forum.read("raw_threads"), forum.read("raw_posts"))
+    archives.load_unpacked_threads(warehouse)
+    comments = views.forum_contents(warehouse.snapshot()).where(F.col("kind") == "comment")
+    return comments.withColumnsRenamed({"container": "post_id", "text": "body"}).drop("kind", "num_comments")

@@ -182,9 +182,10 @@ archived_posts AS (
     FROM archive
     WHERE outcome = 'accepted'
 ),
--- Symbol lists. Bad bytes only ever disqualify a symbol, so it does not matter what replaces them here.
+-- Symbol lists. Lines are split before they are decoded, because DuckDB lets a bad byte swallow a separator.
 feed_rows AS (
-    SELECT string_split(decode(line, 'replace'), '|') AS fields, first(fields) OVER file AS header
+    SELECT [decode(field::BLOB, 'replace') FOR field IN string_split(line::VARCHAR, '|')] AS fields,
+           first(fields) OVER file AS header
     FROM symbol_feed_lines
     WINDOW file AS (PARTITION BY feed ORDER BY line_no)
     QUALIFY row_number() OVER file > 1

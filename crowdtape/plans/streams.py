@@ -63,7 +63,7 @@ def stream_score_comments(spark: SparkSession, data_dir: str, output_dir: str |
     """Classifier scores of comment texts as they arrive, once for each distinct version of a comment."""
     folder = DataFolder(spark, data_dir)
     job = intake.version_scores_job(folder.stream("raw_comments"), LinearClassifier(folder.read("classifier_weights")))
-    return _caught_up(job, output_dir).read(intake.COMMENT_VERSION_SCORES)
+    return _caught_up(job, output_dir).read(intake.COMMENT_VERSION_SCORES).drop("digest")
 
 
 def stream_comment_post_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -46,11 +46,11 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a small UTF-8 file, which must not exist yet."""
+    def create(self, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

@@ -38,12 +38,37 @@ def _write_and_read(rows: DataFrame, folder: WorkFolder) -> DataFrame:
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
+class Saved:
+    """Rows that were computed once and written out, with some aggregates that were measured on the way.
+
+    The copy has no lineage and lasts until the application ends, or until `advance` replaces it.
+    """
+
+    rows: DataFrame
+    measures: dict[str, Any]
+
+    def __init__(self, rows: DataFrame, /, **measures: Column):
+        self._write(rows, measures)
+
+    def advance(self, rows: DataFrame, /, **measures: Column) -> None:
+        """Save the next state of an iteration, and then remove the one that it was computed from."""
+        outdated = self._folder
+        self._write(rows, measures)
+        outdated.remove()
+
+    def _write(self, rows: DataFrame, measures: dict[str, Column]) -> None:
+        observation = Observation()
+        if measures:
+            rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+        self._folder = new_folder(rows.sparkSession, "step")
+        self.rows = _write_and_read(rows, self._folder)
+        self.measures = observation.get if measures else {}
+        self._folder.remove_on_exit()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage. The copy lasts until the application ends."""
-    folder = new_folder(rows.sparkSession, "step")
-    copy = _write_and_read(rows, folder)
-    folder.remove_on_exit()
-    return copy
+    """Compute rows once for the several steps that use them."""
+    return Saved(rows).rows
 
 
 @contextmanager
@@ -64,24 +89,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-class LoopState:
-    """The state of an iterative job. Each state is written out, and then the one before it is removed."""
-
-    def __init__(self, rows: DataFrame, /, **measures: Column):
-        self._folder: WorkFolder | None = None
-        self.advance(rows, **measures)
-
-    def advance(self, rows: DataFrame, /, **measures: Column) -> None:
-        """Make `rows` the state. The aggregates in `measures` are computed during the same pass."""
-        observation = Observation()
-        if measures:
-            rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-        folder = new_folder(rows.sparkSession, "loop")
-        self.rows = _write_and_read(rows, folder)
-        self.measures: dict[str, Any] = observation.get if measures else {}
-        folder.remove_on_exit()
-        if self._folder:
-            self._folder.remove()
-        self._folder = folder

@@ -32,12 +32,15 @@ def named_comments(snapshot: Snapshot) -> DataFrame:
     return snapshot.read(tables.COMMENTS).join(snapshot.read(tables.AUTHORS), "author_id", "left")
 
 
-def stored_items(snapshot: Snapshot, days: Collection[str] | None = None) -> DataFrame:
-    """`kind`, `id`, `text`, `created_at`, `date` and `weight` of all items, or of those created on some days."""
-    return _both_kinds(
-        lambda kind: snapshot.read(kind.items, days).select(
-            "id", kind.text().alias("text"), "created_at", utc_date("created_at").alias("date"), vote_weight().alias("weight")
-        )
+def stored_items(snapshot: Snapshot, kind: ItemKind, days: Collection[str] | None = None) -> DataFrame:
+    """`kind`, `id`, `text`, `created_at`, `date` and `weight` of one kind's items, of all days or some."""
+    return snapshot.read(kind.items, days).select(
+        F.lit(kind.name).alias("kind"),
+        "id",
+        kind.text().alias("text"),
+        "created_at",
+        utc_date("created_at").alias("date"),
+        vote_weight().alias("weight"),
     )
 
 
@@ -57,7 +60,7 @@ def stored_scores(snapshot: Snapshot) -> DataFrame:
 
 def stored_mentions(snapshot: Snapshot, days: Collection[str] | None = None) -> DataFrame:
     """One row per stored item and linked ticker, for all days or some."""
-    return stored_items(snapshot, days).join(stored_links(snapshot), ITEM_KEY)
+    return _both_kinds(lambda kind: stored_items(snapshot, kind, days)).join(stored_links(snapshot), ITEM_KEY)
 
 
 def forum_contents(snapshot: Snapshot) -> DataFrame:

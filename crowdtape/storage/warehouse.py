@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import copy
 import json
+import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -75,6 +76,20 @@ class Snapshot:
         chosen = sorted(stored if partitions is None else partitions)
         return [f"{self._root.path}/{table.name}/{folder}" for name in chosen for folder in stored.get(name, [])]
 
+    def superseded_paths(self) -> list[str]:
+        """The folders of this or an earlier version that no table uses any more.
+
+        No job deletes them, as a running reader may still need them. They can go once all such readers have ended.
+        """
+        unused = []
+        for name, partitions in self._folders.items():
+            home, used = self._root / name, {folder for folders in partitions.values() for folder in folders}
+            for write in home.names():
+                if (made := re.match(r"v(\d+)-", write)) and int(made[1]) <= self.version:
+                    held = {f"{write}/{part}" for part in (home / write).names() if part.startswith(PARTITION_COLUMN)}
+                    unused += [f"{home.path}/{folder}" for folder in sorted(held - used)]
+        return unused
+
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table, or some of its partitions. A table that was never written is empty."""
         return self._read_paths(table, self.paths(table, partitions))
@@ -129,7 +144,7 @@ class Transaction(Snapshot):
         drafts = WorkFolder(self._root, "draft")
         try:
             draft = drafts / "version.json"
-            draft.create_text(json.dumps({"version": version, "marks": self.marks, "tables": self._folders}))
+            draft.create(json.dumps({"version": version, "marks": self.marks, "tables": self._folders}).encode())
             draft.move_to(self._root / f"versions/{version:012d}.json")
         except FileExistsError as error:
             self.discard()

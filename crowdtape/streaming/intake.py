@@ -12,13 +12,31 @@ from crowdtape.operators.mentions import observed_tickers
 from crowdtape.operators.observations import comment_observations, post_observations, real_comments
 from crowdtape.operators.records import normalize_posts
 from crowdtape.sources.archive import accepted_lines, parse_archive, rejected_lines
-from crowdtape.sources.schemas import DOUBLE, LONG, MODEL_COLUMNS, STRING, columns
+from crowdtape.sources.schemas import BINARY, DOUBLE, LONG, MODEL_COLUMNS, STRING, columns
+from crowdtape.storage.merge import not_stored
+from crowdtape.storage.scratch import cached
 from crowdtape.storage.tables import ARCHIVE_POSTS, QUARANTINED_LINES
 from crowdtape.storage.warehouse import Table, Transaction
-from crowdtape.streaming.runner import StreamJob, append_to
+from crowdtape.streaming.runner import StreamJob, append_to, first_copies
 
 LINK_LOG = Table("link_log", columns(kind=STRING, id=STRING, ticker=STRING))
-COMMENT_VERSION_SCORES = Table("comment_version_scores", columns(id=STRING, body=STRING, **MODEL_COLUMNS))
+COMMENT_VERSION_SCORES = Table(
+    "comment_version_scores", columns(id=STRING, digest=BINARY, body=STRING, **MODEL_COLUMNS), ("id", "digest")
+)
+RUN_SIGHTINGS = Table(
+    "run_sightings",
+    columns(
+        kind=STRING,
+        batch_id=LONG,
+        seq=LONG,
+        post_id=STRING,
+        comment_id=STRING,
+        listing=STRING,
+        score=LONG,
+        created_utc=DOUBLE,
+    ),
+    ("kind", "batch_id", "seq"),
+)
 COMMENTS_WITH_POSTS = Table(
     "comments_with_posts",
     columns(
@@ -53,40 +71,53 @@ def link_log_job(raw_posts: DataFrame, raw_comments: DataFrame) -> StreamJob:
     """Append each pair of item and ticker to `link_log` the first time it is seen."""
     observations = post_observations(raw_posts).unionByName(comment_observations(raw_comments))
     links = observed_tickers(observations).select(LINK_LOG.schema.names)
-    return StreamJob(LINK_LOG.name, links.dropDuplicates(), append_to(LINK_LOG))
+    return StreamJob(LINK_LOG.name, first_copies(links), append_to(LINK_LOG))
 
 
 def version_scores_job(raw_comments: DataFrame, classifier: Classifier) -> StreamJob:
-    """Classify each distinct body of a comment once. The state holds a digest of each body, not the body."""
-    key = ["id", "digest"]
+    """Classify each distinct body of a comment once. Versions are recognized by the SHA-256 of their body."""
+    table = COMMENT_VERSION_SCORES
     versions = comment_observations(raw_comments).select("id", F.unhex(F.sha2("text", 256)).alias("digest"), "text")
 
-    def classify(transaction: Transaction, unseen: DataFrame) -> None:
-        scored = unseen.join(classifier.classify(unseen, key), key)
-        transaction.write(COMMENT_VERSION_SCORES, scored.withColumnRenamed("text", "body"))
-
-    return StreamJob(COMMENT_VERSION_SCORES.name, versions.dropDuplicates(key), classify)
+    def classify(transaction: Transaction, rows: DataFrame) -> None:
+        with cached(not_stored(transaction, table, rows.distinct())) as unseen:
+            scored = unseen.join(classifier.classify(unseen, table.key), list(table.key))
+            transaction.write(table, scored.withColumnRenamed("text", "body"))
+
+    return StreamJob(table.name, versions, classify)
+
+
+def _match_with_posts(transaction: Transaction, rows: DataFrame) -> None:
+    """Remember the unseen rows of both sides, and append the matches in which at least one side is new."""
+    first_run, last_run = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
+    known = transaction.read(RUN_SIGHTINGS).where(F.col("batch_id").between(first_run, last_run))
+    transaction.write(RUN_SIGHTINGS, rows.distinct().join(known, list(RUN_SIGHTINGS.key), "left_anti"))
+    unseen = transaction.written(RUN_SIGHTINGS)
+    sightings = known.withColumn("is_new", F.lit(False)).unionByName(unseen.withColumn("is_new", F.lit(True)))
+    posts, comments = (sightings.where(F.col("kind") == kind).alias(kind) for kind in ("post", "comment"))
+    matches = comments.join(posts, ["batch_id", "post_id"]).where(F.col("comment.is_new") | F.col("post.is_new"))
+    transaction.write(
+        COMMENTS_WITH_POSTS,
+        matches.select(
+            "batch_id",
+            F.col("comment.seq").alias("comment_seq"),
+            F.col("post.seq").alias("post_seq"),
+            "comment.comment_id",
+            "post_id",
+            "post.listing",
+            or_zero("post.score").alias("post_score"),
+            (F.col("comment.created_utc") - F.col("post.created_utc")).alias("reply_seconds"),
+        ),
+    )
 
 
-def comments_with_posts_job(raw_posts: DataFrame, raw_comments: DataFrame, salts: int = 8) -> StreamJob:
+def comments_with_posts_job(raw_posts: DataFrame, raw_comments: DataFrame) -> StreamJob:
     """Join each comment to its post's observations from the same run, whichever side arrives first.
 
-    Streams have no adaptive skew handling, so the comments of one thread and run are spread over `salts`
-    state partitions, each with a copy of the narrow post row. `salts` must not change between restarts.
+    Without a watermark a stream-stream join would keep every row in its state store, and could not split a
+    huge thread. So both sides wait in a narrow table instead, of which a delivery reads only its own runs.
     """
-    posts = raw_posts.select(
-        "batch_id",
-        F.col("seq").alias("post_seq"),
-        F.col("id").alias("post_id"),
-        "listing",
-        or_zero("score").alias("post_score"),
-        F.col("created_utc").alias("posted_utc"),
-    )
-    comments = real_comments(raw_comments).select(
-        "batch_id", F.col("seq").alias("comment_seq"), F.col("id").alias("comment_id"), "post_id", "created_utc"
-    )
-    posts = posts.dropDuplicates(["batch_id", "post_seq"]).withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    comments = comments.dropDuplicates(["batch_id", "comment_seq"]).withColumn("salt", F.pmod(F.hash("comment_seq"), F.lit(salts)))
-    matches = comments.join(posts, ["batch_id", "post_id", "salt"])
-    timed = matches.withColumn("reply_seconds", F.col("created_utc") - F.col("posted_utc"))
-    return StreamJob(COMMENTS_WITH_POSTS.name, timed.to(COMMENTS_WITH_POSTS.schema), append_to(COMMENTS_WITH_POSTS))
+    shared = ["batch_id", "seq", "created_utc"]
+    posts = raw_posts.select(*shared, F.lit("post").alias("kind"), F.col("id").alias("post_id"), "listing", "score")
+    comments = real_comments(raw_comments).select(*shared, "kind", "post_id", F.col("id").alias("comment_id"))
+    return StreamJob(COMMENTS_WITH_POSTS.name, posts.unionByName(comments, allowMissingColumns=True), _match_with_posts)

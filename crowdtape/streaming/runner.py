@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdtape.storage.scratch import staged
@@ -15,8 +16,11 @@ from crowdtape.storage.warehouse import Table, Transaction, Warehouse
 
 # State without a watermark keeps growing, so it is held on disk and only its changes are checkpointed.
 STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 Apply = Callable[[Transaction, DataFrame], object]
@@ -35,6 +39,17 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def first_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch that first brings it.
+
+    `dropDuplicates` would send all copies of a row to one task. An aggregation merges them before the
+    shuffle. It remembers each row's first micro-batch by that batch's timestamp, which Spark logs and so
+    keeps across retries.
+    """
+    seen = rows.withColumn("_since", F.current_timestamp()).groupBy(rows.columns).agg(F.min("_since").alias("_since"))
+    return seen.where(F.col("_since") == F.current_timestamp()).drop("_since")
+
+
 def append_to(table: Table) -> Apply:
     """The step that adds each micro-batch to a table."""
     return lambda transaction, rows: transaction.write(table, rows)
@@ -51,7 +66,6 @@ class StreamJob:
     name: str
     rows: DataFrame
     apply: Apply
-    output_mode: str = "append"
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Resume from the progress saved in the warehouse. Without an interval, stop once caught up."""
@@ -66,7 +80,7 @@ class StreamJob:
                     self.apply(transaction, rows)
                     transaction.marks[self.name] = progress
 
-        writer = self.rows.writeStream.foreachBatch(apply_once).outputMode(self.output_mode)
+        writer = self.rows.writeStream.foreachBatch(apply_once).outputMode("update")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _state_defaults(self.rows.sparkSession):
             return writer.start(checkpointLocation=checkpoint.path)

@@ -8,21 +8,21 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdtape.functions.fields import last_seen, observation_order, vote_weight
+from crowdtape.functions.fields import OBSERVATION_ORDER, last_seen, observation_order, vote_weight
 from crowdtape.functions.sentiment import effective_sentiment
 from crowdtape.functions.text import tickers_in
 from crowdtape.functions.times import seconds_between, slot_number, utc_date, utc_hour, utc_week
 from crowdtape.operators.joins import look_up
 from crowdtape.operators.mentions import mentions_of, observed_tickers
 from crowdtape.operators.observations import comment_observations, post_observations
-from crowdtape.operators.ordered import run_chunk, with_previous
+from crowdtape.operators.ordered import Timeline, all_before, in_order, run_chunk
 from crowdtape.operators.records import scraped_position
 from crowdtape.operators.rollup import roll_up
 from crowdtape.sources.schemas import DOUBLE, LONG, STRING, STRINGS, TIMESTAMP, columns
 from crowdtape.storage.merge import merge, upsert
 from crowdtape.storage.tables import POSITION, creation_day
 from crowdtape.storage.warehouse import Table, Transaction
-from crowdtape.streaming.runner import StreamJob
+from crowdtape.streaming.runner import StreamJob, first_copies
 
 HOURLY_MENTIONS = Table(
     "hourly_mentions",
@@ -59,21 +59,31 @@ VOTE_JUMPS = Table(
 )
 
 
+def _add_counts(stored: DataFrame, more: DataFrame) -> DataFrame:
+    hours = stored.unionByName(more).groupBy(*HOURLY_MENTIONS.key)
+    return hours.agg(F.sum("comments").alias("comments"), F.sum("authors").alias("authors"))
+
+
 def hourly_mentions_job(raw_comments: DataFrame) -> StreamJob:
     """Keep exact counts of the distinct comments and authors per ticker and UTC hour.
 
-    Every comment and author is a small state row of its own, so a busy hour is not one huge state value.
+    Every comment and author of an hour is a small state row of its own, so a busy hour is not one huge state
+    value. Those that a delivery brings for the first time are added to the stored counts.
     """
-    members = F.array(*(F.struct(F.lit(role).alias("role"), F.col(role).alias("member")) for role in ("id", "author")))
-    counts = (
+    members = (
         observed_tickers(comment_observations(raw_comments))
-        .select("ticker", utc_hour("created_at").alias("hour_start"), F.inline(members))
+        .withColumn("hour_start", utc_hour("created_at"))
+        .unpivot(HOURLY_MENTIONS.key, ["id", "author"], "role", "member")
         .dropna(subset="member")
-        .dropDuplicates()
-        .groupBy("ticker", "hour_start")
-        .agg(F.count_if(F.col("role") == "id").alias("comments"), F.count_if(F.col("role") == "author").alias("authors"))
     )
-    return StreamJob(HOURLY_MENTIONS.name, counts, lambda transaction, rows: upsert(transaction, HOURLY_MENTIONS, rows), "update")
+
+    def count(transaction: Transaction, newcomers: DataFrame) -> None:
+        is_comment = F.col("role") == "id"
+        hours = newcomers.groupBy(*HOURLY_MENTIONS.key)
+        counts = hours.agg(F.count_if(is_comment).alias("comments"), F.count_if(~is_comment).alias("authors"))
+        merge(transaction, HOURLY_MENTIONS, counts, _add_counts)
+
+    return StreamJob(HOURLY_MENTIONS.name, first_copies(members), count)
 
 
 def _fold_weights(rows: DataFrame) -> DataFrame:
@@ -120,8 +130,8 @@ def sliding_sentiment_job(raw_comments: DataFrame, comment_scores: DataFrame) ->
 
 def _join_stretches(stretches: DataFrame, gap_seconds: int) -> DataFrame:
     """Merge a ticker's stretches of talk that overlap or are at most the gap apart."""
-    timeline = Window.partitionBy("ticker").orderBy("started_at", "ended_at", "mentions")
-    quiet_since = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    timeline = Window.partitionBy("ticker").orderBy("started_at", "ended_at")
+    quiet_since = F.max("ended_at").over(all_before(timeline))
     opens = F.coalesce(seconds_between(quiet_since, "started_at") > gap_seconds, F.lit(True))
     return (
         stretches.withColumn("opened_at", F.when(opens, F.col("started_at")))
@@ -138,7 +148,7 @@ def bursts_job(raw_comments: DataFrame, gap: timedelta = timedelta(minutes=30))
     busy a ticker is, its timeline then has at most a few rows per slot.
     """
     gap_seconds = int(gap.total_seconds())
-    mentions = observed_tickers(comment_observations(raw_comments)).select("ticker", "id", "created_at").dropDuplicates()
+    mentions = observed_tickers(comment_observations(raw_comments)).select("ticker", "id", "created_at")
 
     def extend(transaction: Transaction, unseen: DataFrame) -> None:
         (first_week,) = unseen.agg(utc_week(F.min("created_at") - F.lit(gap)).cast("string")).first()
@@ -151,7 +161,7 @@ def bursts_job(raw_comments: DataFrame, gap: timedelta = timedelta(minutes=30))
         stretches = transaction.read(BURSTS, within_reach).unionByName(slots.select(BURSTS.schema.names))
         transaction.write(BURSTS, _join_stretches(stretches, gap_seconds), replacing=within_reach)
 
-    return StreamJob(BURSTS.name, mentions, extend)
+    return StreamJob(BURSTS.name, first_copies(mentions), extend)
 
 
 def vote_jumps_job(raw_posts: DataFrame, min_gain: int = 50) -> StreamJob:
@@ -163,18 +173,19 @@ def vote_jumps_job(raw_posts: DataFrame, min_gain: int = 50) -> StreamJob:
     voted = post_observations(raw_posts).where(F.col("score").isNotNull())
     sightings = voted.select(*LAST_SCORES.schema.names, F.sort_array(tickers_in("text")).alias("tickers"))
 
-    def compare(transaction: Transaction, rows: DataFrame) -> None:
-        known = transaction.read(LAST_SCORES).join(rows.select("id").distinct(), "id", "left_semi")
-        known = known.select("id", observation_order().alias("known_at"), F.col("score").alias("known_score"))
-        fresh = look_up(rows.distinct(), known, "id", "left").where(
-            F.col("known_at").isNull() | (observation_order() > F.col("known_at"))
-        )
-        jumps = (
-            with_previous(fresh, ["id"], ["batch_id", "seq"], run_chunk(), ["score"])
+    def jumps(fresh: DataFrame, timeline: Timeline) -> DataFrame:
+        return (
+            timeline.with_previous(fresh.distinct(), "score")
             .withColumn("previous_score", F.coalesce("previous.score", "known_score"))
             .where((F.col("score") - F.col("previous_score") >= min_gain) & (F.size("tickers") > 0))
         )
-        transaction.write(VOTE_JUMPS, jumps)
+
+    def compare(transaction: Transaction, rows: DataFrame) -> None:
+        known = transaction.read(LAST_SCORES).join(rows.select("id").distinct(), "id", "left_semi")
+        known = known.select("id", observation_order().alias("known_at"), F.col("score").alias("known_score"))
+        is_newer = F.col("known_at").isNull() | (observation_order() > F.col("known_at"))
+        fresh = look_up(rows, known, "id", "left").where(is_newer)
+        transaction.write(VOTE_JUMPS, in_order(fresh, ["id"], OBSERVATION_ORDER, run_chunk(), jumps))
         upsert(transaction, LAST_SCORES, fresh.groupBy("id").agg(*map(last_seen, LAST_SCORES.schema.names[1:])))
 
     return StreamJob(VOTE_JUMPS.name, sightings, compare)

@@ -1,13 +1,15 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+import shutil
 
 import pytest
 
 from crowdtape.session import build_session
+from crowdtape.sources.schemas import INPUTS
 from crowdtape.storage.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_rows import odd_tables
+from tests.support import land
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,34 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def forum_dir(sample_dir, tmp_path_factory):
+    """The sample forum with several hundred odd rows added."""
+    folder = tmp_path_factory.mktemp("forum")
+    for name in INPUTS:
+        (folder / f"{name}.parquet").mkdir()
+        shutil.copyfile(f"{sample_dir}/{name}.parquet", folder / f"{name}.parquet/sample.parquet")
+    return land(folder, **odd_tables())
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    changed = {}
+
+    def set_all(settings):
+        for key, value in settings.items():
+            changed.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield set_all
+    for key, value in changed.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

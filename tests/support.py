@@ -86,6 +86,11 @@ def _in_order(rows):
     return sorted(rows, key=key)
 
 
+def plan_of(rows):
+    """The physical plan; after an action on the same DataFrame, as adaptive execution left it."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def assert_rows(actual, expected, tolerance=1e-9):
     """Two collections of tuples are equal but for their order and for floating-point noise."""
 
@@ -100,7 +105,7 @@ def assert_rows(actual, expected, tolerance=1e-9):
 
 
 def assert_matches_sql(rows, data_dir, statement):
-    """A DataFrame has the columns, the types and the rows of a DuckDB statement."""
+    """A DataFrame has the columns, the types and the rows of a DuckDB statement. Returns their number."""
 
     def described(table):
         generic = {pa.types.is_timestamp: "timestamp", pa.types.is_list: "list"}
@@ -109,3 +114,4 @@ def assert_matches_sql(rows, data_dir, statement):
     actual, expected = rows.toArrow(), connect(data_dir).sql(statement).to_arrow_table()
     assert described(actual) == described(expected)
     assert_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
+    return actual.num_rows
