@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtape.functions.fields import or_zero, parent_item, parent_kind, username
+from crowdtape.functions.fields import or_zero, parent_key, username
 from crowdtape.functions.times import utc_hour
 from crowdtape.operators.graph import k_core, page_rank
 from crowdtape.operators.joins import look_up
@@ -81,8 +81,7 @@ def stance_flips(scored_mentions: DataFrame) -> DataFrame:
 def reply_edges(items: DataFrame) -> DataFrame:
     """How often (`weight`) the author `src` replied to an item of another author `dst`."""
     written = materialize(items.dropna(subset="author").select(*ITEM_KEY, "author", "parent_id"))
-    parent = F.col("parent_id")
-    replies = written.select(parent_item(parent).alias("id"), parent_kind(parent).alias("kind"), F.col("author").alias("src"))
+    replies = written.select(*parent_key(), F.col("author").alias("src"))
     return (
         replies.join(written.select(*ITEM_KEY, F.col("author").alias("dst")), ITEM_KEY)
         .where(F.col("src") != F.col("dst"))

@@ -58,7 +58,9 @@ def opinion_spread(scored_mentions: DataFrame) -> DataFrame:
 def strongest_items(scored_mentions: DataFrame, n: int = 3) -> DataFrame:
     """Per ticker and day: the `n` items with the greatest pull, and what each contributes to the day's mean."""
     keys = ["ticker", "date"]
-    pulls = materialize(scored_mentions.select(*keys, "kind", "id", "weight", (F.col("s") * F.col("weight")).alias("pull")))
+    pulls = materialize(
+        scored_mentions.select(*keys, "kind", "id", "weight", (F.col("s") * F.col("weight")).alias("pull"))
+    )
     totals = pulls.groupBy(keys).agg(F.sum("weight").alias("total"))
     leaders = top_n(pulls.where(F.col("pull") != 0), keys, [F.round(F.abs("pull"), 6).desc(), "kind", "id"], n)
     contribution = (F.col("pull") / F.col("total")).alias("contribution")

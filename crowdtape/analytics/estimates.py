@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtape.operators.ordered import top_n
+from crowdtape.operators.rollup import roll_up
 from crowdtape.storage.scratch import materialize
 
 # 2^14 HyperLogLog registers: a standard error under 1 percent in at most 8 KiB, and less for small sets.
@@ -63,7 +64,7 @@ def weekly_heavy_hitters(mentions: DataFrame, percent: int = 1) -> DataFrame:
 
 
 def priority_sample(mentions: DataFrame, size: int) -> DataFrame:
-    """At most `size` mentions per ticker, with a `sample_weight` that makes weighted sums unbiased.
+    """At most `size` mentions per ticker, with their `weight` raised so that weighted sums stay unbiased.
 
     This is priority sampling (Duffield, Lund and Thorup, JACM 2007): heavily voted items are always in, and
     a hash of the item decides among the rest. It is repeatable and never looks at the sentiment.
@@ -72,15 +73,13 @@ def priority_sample(mentions: DataFrame, size: int) -> DataFrame:
     ranked = mentions.withColumn("priority", F.col("weight") / uniform)
     drawn = top_n(ranked, ["ticker"], [F.desc("priority"), "kind", "id"], size + 1)
     first_left_out = F.max(F.when(F.col("rank") > size, F.col("priority"))).over(Window.partitionBy("ticker"))
-    return drawn.withColumn("sample_weight", F.greatest("weight", first_left_out)).where(F.col("rank") <= size)
+    return drawn.withColumn("weight", F.greatest("weight", first_left_out)).where(F.col("rank") <= size)
 
 
 def sampled_sentiment(scored_mentions: DataFrame, size: int = 400) -> DataFrame:
     """Per ticker: its items with any weight, how many were sampled, and their estimate of its sentiment."""
     weighted = materialize(scored_mentions.where(F.col("weight") > 0).select("ticker", "kind", "id", "weight", "s"))
-    estimates = (
-        priority_sample(weighted, size)
-        .groupBy("ticker")
-        .agg(F.count("*").alias("sampled"), (F.sum(F.col("s") * F.col("sample_weight")) / F.sum("sample_weight")).alias("estimate"))
+    estimates = roll_up(priority_sample(weighted, size), "ticker").select(
+        "ticker", F.col("count").alias("sampled"), F.col("sentiment").alias("estimate")
     )
     return weighted.groupBy("ticker").agg(F.count("*").alias("items")).join(estimates, "ticker")

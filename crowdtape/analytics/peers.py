@@ -55,20 +55,20 @@ def _best_correlations(left: pd.DataFrame, right: pd.DataFrame, n: int, min_days
         correlation[row, column] = _pearson(x[row, shared], y[column, shared])
     correlation = np.where(eligible, correlation.clip(-1, 1), np.nan)
     best = best_cells(correlation, n)
-    return pd.DataFrame(
-        {"ticker": tickers[best[0]], "peer": peers[best[1]], "days": days[best].astype(int), "correlation": correlation[best]}
-    )
+    pairs = pd.DataFrame({"ticker": tickers[best[0]], "peer": peers[best[1]]})
+    return pairs.assign(days=days[best].astype(int), correlation=correlation[best])
 
 
 def correlated_peers(
     scored_mentions: DataFrame, n: int = 5, min_days: int = 10, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """For each ticker, exactly the `n` others whose daily sentiment correlates best on at least `min_days` days."""
+    point = F.struct(F.unix_date("date").alias("days"), F.col("sentiment").alias("values"))
     series = (
         roll_up(scored_mentions, "ticker", "date")
         .dropna(subset="sentiment")
         .groupBy("ticker")
-        .agg(F.collect_list(F.struct(F.unix_date("date").alias("days"), F.col("sentiment").alias("values"))).alias("points"))
+        .agg(F.collect_list(point).alias("points"))
         .select("ticker", "points.days", "points.values")
         .where((F.size("days") >= min_days) & (F.array_max("values") - F.array_min("values") >= TOLERANCE))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crowdtape.functions.fields import or_zero
 from crowdtape.functions.sentiment import TOLERANCE
 from crowdtape.operators.ordered import so_far
-from crowdtape.operators.rollup import MEASURES, added_sums, sentiment_sums, weighted_mean
+from crowdtape.operators.rollup import MEASURES, SUMS, added_sums, sentiment_sums, weighted_mean
 from crowdtape.storage.scratch import Saved
 
 
@@ -21,7 +21,8 @@ def by_period(scored_mentions: DataFrame) -> DataFrame:
     weekly = F.col("grain") == "week"
     start = F.col("period_start")
     periods = Window.partitionBy("grain", "ticker").orderBy(start)
-    follows_directly = F.lag(start).over(periods) == F.when(weekly, F.date_sub(start, 7)).otherwise(F.add_months(start, -1))
+    period_before = F.when(weekly, F.date_sub(start, 7)).otherwise(F.add_months(start, -1))
+    follows_directly = F.lag(start).over(periods) == period_before
     return (
         sentiment_sums(scored_mentions, "ticker", "date")
         .withColumn("grain", F.explode(F.lit(["week", "month"])))
@@ -44,14 +45,13 @@ def gap_free(scored_mentions: DataFrame) -> DataFrame:
     """Every day from a ticker's first to its last, with 7-day measures and the last known daily sentiment."""
     days = _ticker_days()
     week = days.rowsBetween(-6, Window.currentRow)
-    has_items = F.col("date") == F.col("item_date")
     known = F.when(F.col("weight_sum") > 0, F.struct(weighted_mean().alias("sentiment"), "date"))
     return (
         sentiment_sums(scored_mentions, "ticker", "date")
-        .withColumns({"item_date": F.col("date"), "until": F.coalesce(F.date_sub(F.lead("date").over(days), 1), "date")})
-        .withColumn("day", F.explode(F.sequence(F.unix_date("date"), F.unix_date("until"))))
-        .withColumn("date", F.date_from_unix_date("day"))
-        .withColumns({name: F.when(has_items, F.col(name)).otherwise(0) for name in ("count", "weight_sum", "weighted_sum")})
+        .withColumn("gap", or_zero(F.datediff(F.lead("date").over(days), "date") - 1))
+        .withColumn("silent_days", F.explode(F.sequence(F.lit(0), "gap")))
+        .withColumn("date", F.date_add("date", "silent_days"))
+        .withColumns({name: F.when(F.col("silent_days") == 0, F.col(name)).otherwise(0) for name in SUMS})
         .withColumn("known", F.last(known, ignorenulls=True).over(so_far(days)))
         .select(
             "ticker",
@@ -91,11 +91,12 @@ def daily_leaders(mentions: DataFrame, n: int = 10) -> DataFrame:
     """Each day's `n` most mentioned tickers, with their rank among all tickers on the day before."""
     ranking = Window.partitionBy("date").orderBy(F.desc("mentions"), F.desc("weight_sum"), "ticker")
     days = _ticker_days()
+    mentioned_yesterday = F.datediff("date", F.lag("date").over(days)) == 1
     return (
         mentions.groupBy("ticker", "date")
         .agg(F.count("*").alias("mentions"), F.sum("weight").alias("weight_sum"))
         .withColumn("rank", F.row_number().over(ranking))
-        .withColumn("previous_rank", F.when(F.datediff("date", F.lag("date").over(days)) == 1, F.lag("rank").over(days)))
+        .withColumn("previous_rank", F.when(mentioned_yesterday, F.lag("rank").over(days)))
         .where(F.col("rank") <= n)
         .select("date", "rank", "ticker", "mentions", "weight_sum", "previous_rank")
     )
@@ -115,7 +116,8 @@ def spikes(items: DataFrame, days: int = 14, min_mentions: int = 5, deviations:
     excess = F.col("mentions") - F.col("baseline")
     return (
         daily.rows.dropna(subset="ticker")
-        .withColumns({"baseline": total.cast("double") / days, "deviation": F.sqrt(days * squares - total * total) / days})
+        .withColumn("baseline", total.cast("double") / days)
+        .withColumn("deviation", F.sqrt(days * squares - total * total) / days)
         .where(F.datediff("date", F.lit(daily.measures["first_date"]).cast("date")) >= days)
         .where((F.col("mentions") >= min_mentions) & (excess - deviations * F.col("deviation") > TOLERANCE))
         .withColumn("z", F.try_divide(excess, "deviation"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtape.functions.fields import or_zero, parent_item, parent_kind
+from crowdtape.functions.fields import or_zero, parent_key
 from crowdtape.operators.forest import find_roots, sum_descendants
 from crowdtape.operators.mentions import ITEM_KEY, mentions_of, with_sentiment
 from crowdtape.operators.rollup import added_sums, sentiment_sums, weighted_mean
@@ -49,7 +49,7 @@ def _with_parent(comments: DataFrame) -> DataFrame:
 def ancestry(comments: DataFrame) -> DataFrame:
     """Per comment: its parent, root and depth, and whether the chain is `complete` all the way up to a post."""
     links = materialize(comments.select("id", "parent_id"))
-    tops = links.select(F.col("id").alias("root"), (parent_kind(F.col("parent_id")) == "post").alias("complete"))
+    tops = links.select(F.col("id").alias("root"), F.col("parent_id").startswith("t3_").alias("complete"))
     return (
         find_roots(_with_parent(links).select("id", "parent"))
         .join(tops, "root", "left")
@@ -86,8 +86,7 @@ def inherited_daily(items: DataFrame, scores: DataFrame) -> DataFrame:
     silent = items.where((F.col("kind") == "comment") & (F.size("tickers") == 0))
     roots = find_roots(_with_parent(silent).select("id", "parent")).dropna(subset="root")
     sums = sentiment_sums(with_sentiment(silent, scores).join(roots, "id"), "root", "date")
-    parent = F.col("parent_id")
-    sources = silent.select(F.col("id").alias("root"), parent_item(parent).alias("id"), parent_kind(parent).alias("kind"))
+    sources = silent.select(F.col("id").alias("root"), *parent_key())
     inherited = sums.join(sources, "root").join(items.select(*ITEM_KEY, "tickers"), ITEM_KEY)
     daily = mentions_of(inherited).groupBy("ticker", "date").agg(*added_sums())
     return daily.select("ticker", "date", weighted_mean().alias("sentiment"), "count", "weight_sum")

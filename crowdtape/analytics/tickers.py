@@ -43,11 +43,17 @@ def first_mentions(posts: DataFrame) -> DataFrame:
     )
 
 
-def unlikely_tickers(items: DataFrame, stop_list: DataFrame, min_items: int = 10, cashtag_percent: int = 2) -> DataFrame:
+def unlikely_tickers(
+    items: DataFrame, stop_list: DataFrame, min_items: int = 10, cashtag_percent: int = 2
+) -> DataFrame:
     """Frequent tickers, not yet on the stop list, that under `cashtag_percent` of their items write with `$`."""
     spellings = F.concat(tickers_in("text"), cashtags_in("text"), lower_case_lookalikes_in("text"))
     spelling, ticker = F.col("spelling"), F.col("ticker")
-    forms = {"items": spelling == ticker, "cashtag_items": spelling.startswith("$"), "lower_items": spelling == F.lower(ticker)}
+    forms = {
+        "items": spelling == ticker,
+        "cashtag_items": spelling.startswith("$"),
+        "lower_items": spelling == F.lower(ticker),
+    }
     counts = (
         items.select(F.explode(spellings).alias("spelling"))
         .groupBy(spelling)

@@ -49,14 +49,11 @@ def vote_weight(score: Column | str = "score") -> Column:
     return F.greatest(score, F.lit(0).cast("long"))
 
 
-def parent_kind(parent_id: Column) -> Column:
-    """What a comment replies to: `post` for the prefix `t3_`, `comment` for `t1_`, otherwise null."""
-    return F.when(parent_id.startswith("t3_"), "post").when(parent_id.startswith("t1_"), "comment")
-
-
-def parent_item(parent_id: Column) -> Column:
-    """The id of the item that a comment replies to, without its prefix."""
-    return F.substr(parent_id, F.lit(4))
+def parent_key() -> list[Column]:
+    """The `id` and `kind` of the item in `parent_id`. The prefix `t3_` marks a post and `t1_` a comment."""
+    parent = F.col("parent_id")
+    kind = F.when(parent.startswith("t3_"), "post").when(parent.startswith("t1_"), "comment")
+    return [F.substr(parent, F.lit(4)).alias("id"), kind.alias("kind")]
 
 
 def audit_json(fields: Sequence[str]) -> Column:

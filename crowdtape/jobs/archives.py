@@ -29,10 +29,9 @@ def scan_archive(
         posts = normalize_posts(accepted_lines(parsed))
         if communities is not None:
             posts = posts.where(F.col("community").isin(list(communities)))
-        return {
-            tables.ARCHIVE_POSTS.name: overwrite(transaction, tables.ARCHIVE_POSTS, posts),
-            tables.QUARANTINED_LINES.name: insert_missing(transaction, tables.QUARANTINED_LINES, rejected_lines(parsed)),
-        }
+        accepted = overwrite(transaction, tables.ARCHIVE_POSTS, posts)
+        quarantined = insert_missing(transaction, tables.QUARANTINED_LINES, rejected_lines(parsed))
+        return {tables.ARCHIVE_POSTS.name: accepted, tables.QUARANTINED_LINES.name: quarantined}
 
 
 def backfill_posts(warehouse: Warehouse, lines: DataFrame) -> dict[str, Change]:

@@ -78,7 +78,8 @@ class Loader:
 
     def register_authors(self, rows: DataFrame) -> None:
         """Give an id to the `author` of every row."""
-        self._done(tables.AUTHORS, register(self._transaction, tables.AUTHORS, rows.select(username().alias("username"))))
+        usernames = rows.select(username().alias("username"))
+        self._done(tables.AUTHORS, register(self._transaction, tables.AUTHORS, usernames))
 
     def merge_records(self, kind: ItemKind, records: DataFrame) -> None:
         """Insert unseen items and update the counters of known ones. Their names must be registered."""

@@ -12,8 +12,8 @@ from crowdtape.storage.scratch import Saved, materialize
 # A word with its dollar sign, if it has one, or a mark that ends a sentence.
 TOKEN_PATTERN = rf"\$?{WORD_CHARACTER}+|[.!?]"
 
-# A word's surplus beside a ticker is what exceeds twice the expected uses and a margin for noise. The word
-# is filler unless at least this share of all its uses is surplus.
+# Where a word stands beside a ticker at least twice as often as expected, the excess beyond a margin for
+# noise is surplus. The word is filler unless at least this share of all its uses is surplus.
 MIN_FOCUS = 0.25
 
 
@@ -60,7 +60,8 @@ def telling_words(items: DataFrame, radius: int, vocabulary_size: int, min_uses:
     counts = materialize(counts.where(F.col("word_uses") >= min_uses).withColumn("expected", expected))
 
     uses = F.col("uses")
-    surplus = F.greatest(uses - 2 * F.col("expected") - 2 * F.sqrt("expected") - 1, F.lit(0.0))
+    excess = uses - F.col("expected") - 2 * F.sqrt("expected") - 1
+    surplus = F.when((uses >= 2 * F.col("expected")) & (excess > 0), excess).otherwise(0.0)
     best = (
         counts.groupBy("word")
         .agg((F.sum(surplus) / F.sum(uses)).alias("focus"), F.sum(surplus).alias("surplus"))
@@ -68,6 +69,7 @@ def telling_words(items: DataFrame, radius: int, vocabulary_size: int, min_uses:
         .orderBy(F.desc("surplus"), "word")
         .limit(vocabulary_size)
     )
-    vocabulary = best.agg(F.sort_array(F.collect_list("word")).alias("words")).select(F.posexplode("words").alias("slot", "word"))
+    listed = best.agg(F.sort_array(F.collect_list("word")).alias("words"))
+    vocabulary = listed.select(F.posexplode("words").alias("slot", "word"))
     favoured = counts.where(uses > F.col("expected"))
     return favoured.join(F.broadcast(vocabulary), "word").select("ticker", "word", "slot", "uses", "expected")

@@ -46,7 +46,11 @@ def next_day_mentions(mentions: DataFrame, first_day: date, last_day: date) -> D
     )
     prediction = fit_ridge(history.where(F.col("day") < start), [F.col(name) for name in levels], F.log1p("actual"))
     return history.where(F.col("day") >= start).select(
-        "ticker", F.date_from_unix_date("day").alias("date"), "actual", "previous", _count_from_log(prediction).alias("forecast")
+        "ticker",
+        F.date_from_unix_date("day").alias("date"),
+        "actual",
+        "previous",
+        _count_from_log(prediction).alias("forecast"),
     )
 
 
@@ -77,7 +81,9 @@ def next_day_sentiment(scored_mentions: DataFrame, first_day: date) -> DataFrame
         .withColumns(features)
         .dropna(subset=["actual", "previous"])
     )
-    prediction = fit_ridge(history.where(F.col("date") < first_day), [F.col(name) for name in features], F.col("actual"))
+    prediction = fit_ridge(
+        history.where(F.col("date") < first_day), [F.col(name) for name in features], F.col("actual")
+    )
     ahead = history.where(F.col("date") >= first_day)
     return ahead.select("ticker", "date", "actual", "previous", clip_sentiment(prediction).alias("forecast"))
 

@@ -18,17 +18,14 @@ def segment_authors(scored_comments: DataFrame, segments: int = 5, seed: int = 1
         scored_comments.dropna(subset="author")
         .groupBy("author")
         .agg(F.count("*").alias("comments"), F.avg("weight").alias("mean_weight"), F.avg("s").alias("mean_s")),
-        count=F.count("*"),
         **{f"{name}_mean": F.avg(feature) for name, feature in features.items()},
         **{f"{name}_spread": F.stddev_pop(feature) for name, feature in features.items()},
     )
     stats = authors.measures
-    if not stats["count"]:
+    varying = [name for name in features if (stats[f"{name}_spread"] or 0.0) > TOLERANCE]
+    if not varying:
         return authors.rows.withColumn("segment", F.lit(0))
-    scaled = [
-        (feature - stats[f"{name}_mean"]) / stats[f"{name}_spread"] if stats[f"{name}_spread"] > TOLERANCE else F.lit(0.0)
-        for name, feature in features.items()
-    ]
+    scaled = [(features[name] - stats[f"{name}_mean"]) / stats[f"{name}_spread"] for name in varying]
     points = authors.rows.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -49,7 +49,8 @@ def _symbol_priors(uses: DataFrame, whitelist: DataFrame, stop_list: DataFrame)
     belief = belief.when(F.col("listed"), LISTED_PRIOR).otherwise(UNLISTED_PRIOR)
     usual_rate = symbols.measures["usual_rate"]
     share = (tagged / usual_rate + PRIOR_USES * belief) / (F.col("uses") + PRIOR_USES) if usual_rate else belief
-    return symbols.rows.select("ticker", F.greatest(F.lit(MIN_PRIOR), F.least(F.lit(1 - MIN_PRIOR), share)).alias("prior"))
+    prior = F.greatest(F.lit(MIN_PRIOR), F.least(F.lit(1 - MIN_PRIOR), share))
+    return symbols.rows.select("ticker", prior.alias("prior"))
 
 
 def _evidence(features: DataFrame) -> DataFrame:
@@ -87,6 +88,10 @@ def stock_senses(observations: DataFrame, whitelist: DataFrame, stop_list: DataF
         .groupBy("use", "kind", "id", "ticker", "cashtag", "prior")
         .agg(F.when(F.col("cashtag"), 1.0).otherwise(posterior).alias("probability"))
         .groupBy("kind", "id", "ticker")
-        .agg(F.bool_or("cashtag").alias("cashtag"), F.max(prior).alias("symbol_prior"), F.max("probability").alias("probability"))
+        .agg(
+            F.bool_or("cashtag").alias("cashtag"),
+            F.max(prior).alias("symbol_prior"),
+            F.max("probability").alias("probability"),
+        )
         .withColumn("is_stock", F.col("probability") >= 0.5)
     )

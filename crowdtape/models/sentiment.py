@@ -87,4 +87,6 @@ def blend(comment_scores: DataFrame, labels: DataFrame) -> DataFrame:
     compound = F.col("lex_compound")
     features = [compound, or_zero("model_signed"), F.when(F.col("model_signed").isNull(), compound).otherwise(0.0)]
     mixed = fit_ridge(with_training_label(comment_scores, labels, "comment_id"), features, label_sign(F.col("label")))
-    return comment_scores.select("comment_id", effective_sentiment().alias("current_s"), clip_sentiment(mixed).alias("blended_s"))
+    return comment_scores.select(
+        "comment_id", effective_sentiment().alias("current_s"), clip_sentiment(mixed).alias("blended_s")
+    )

@@ -61,7 +61,9 @@ def topic_mixes(
     model = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=1.0, learningOffset=1.0).fit(documents)
     spelled = F.transform("termIndices", lambda slot: F.get(F.split(F.lit(" ".join(vocabulary)), " "), slot))
     described = model.describeTopics(top_words).select("topic", spelled.alias("top_words"))
-    mixes = model.transform(documents).select("ticker", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share"))
+    mixes = model.transform(documents).select(
+        "ticker", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
+    )
     return mixes.join(F.broadcast(described), "topic").select("ticker", "topic", "share", "top_words")
 
 
@@ -90,6 +92,8 @@ def nearest_by_context(
     """
     words = telling_words(items, 5, vocabulary_size)
     vectors = _sparse_vectors(words, F.log(F.col("uses") / F.col("expected")))
-    winners = compare_in_tiles(vectors, partial(_nearest, n=n), "ticker string, peer string, similarity double", block_size)
+    winners = compare_in_tiles(
+        vectors, partial(_nearest, n=n), "ticker string, peer string, similarity double", block_size
+    )
     ranked = top_n(winners, ["ticker"], [F.round("similarity", RANKING_DECIMALS).desc(), "peer"], n)
     return ranked.select("ticker", "rank", "peer", "similarity")

@@ -37,7 +37,9 @@ class LinearClassifier:
         if not 0 < len(self._biases) <= MAX_LABELS:
             raise ValueError(f"A classifier needs between 1 and {MAX_LABELS} labels")
         self._columns = {label: f"weight_{number}" for number, label in enumerate(self._biases)}
-        spread = [F.sum(F.when(F.col("label") == label, F.col("weight"))).alias(c) for label, c in self._columns.items()]
+        spread = [
+            F.sum(F.when(F.col("label") == label, F.col("weight"))).alias(c) for label, c in self._columns.items()
+        ]
         self._weights = broadcast_if_small(weights.groupBy("token").agg(*spread))
         self._max_tokens = max_tokens
 

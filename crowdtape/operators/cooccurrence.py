@@ -20,7 +20,9 @@ NARROW_ITEM_TICKERS = 32
 def _with_partners(baskets: DataFrame) -> DataFrame:
     """One row per basket and `ticker_a`, with the `partners` that sort after it."""
     anchored = baskets.select("tickers", "items", F.posexplode("tickers").alias("at", "ticker_a"))
-    return anchored.select("ticker_a", "items", F.slice("tickers", F.col("at") + 2, F.size("tickers")).alias("partners"))
+    return anchored.select(
+        "ticker_a", "items", F.slice("tickers", F.col("at") + 2, F.size("tickers")).alias("partners")
+    )
 
 
 def _count_partners(anchored: DataFrame) -> DataFrame:
@@ -38,7 +40,9 @@ def _per_side(pairs: DataFrame, by_ticker: DataFrame, name: str) -> DataFrame:
 def _count_with_wide(narrow: DataFrame, wide: DataFrame) -> DataFrame:
     # Equal baskets were merged, so width and content hash order the wide ones strictly.
     basket = F.struct(F.size("tickers").alias("width"), F.sha2(F.array_join("tickers", " "), 256).alias("digest"))
-    members = materialize(wide.withColumn("basket", basket).select("basket", "items", F.explode("tickers").alias("ticker")))
+    members = materialize(
+        wide.withColumn("basket", basket).select("basket", "items", F.explode("tickers").alias("ticker"))
+    )
     # A basket that stands for two items is evidence enough for all of its pairs, and withholds nothing.
     widest = materialize(members.where(F.col("items") == 1).groupBy("ticker").agg(F.max("basket").alias("widest")))
     trimmed = (

@@ -56,7 +56,9 @@ def sum_descendants(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
         return passes[number].rows.select(F.col("up").alias("id"), height, *values)
 
     totals = [F.max("height").alias("height"), *(F.sum(name).alias(name) for name in values)]
-    children = nodes.dropna(subset="parent").select("id", F.col("parent").alias("up"), F.lit(0).alias("height"), *values)
+    children = nodes.dropna(subset="parent").select(
+        "id", F.col("parent").alias("up"), F.lit(0).alias("height"), *values
+    )
     passes = [_save(children)]
     while _unfinished(passes):
         current = passes[-1].rows

@@ -32,7 +32,9 @@ def _pool(points: pd.DataFrame) -> pd.DataFrame:
         pools.append((start, trials, successes))
     starts, trials, successes = np.array(pools).T
     lengths = np.diff(starts, append=len(points))
-    return points.assign(pool=np.repeat(points["x"].to_numpy()[starts], lengths), rate=np.repeat(successes / trials, lengths))
+    return points.assign(
+        pool=np.repeat(points["x"].to_numpy()[starts], lengths), rate=np.repeat(successes / trials, lengths)
+    )
 
 
 def _pool_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -85,7 +85,8 @@ def _valence_rows(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
         )
         rows = rows.join(modifiers, F.lower(f"before_{distance}") == F.col("token"), "left")
         rows = rows.withColumn("v", modified).drop("token", "role")
-    contrast = F.when((but_at < 0) | (at == but_at), 1.0).when(at < but_at, BEFORE_BUT_FACTOR).otherwise(AFTER_BUT_FACTOR)
+    after_but = (but_at >= 0) & (at > but_at)
+    contrast = F.when(at < but_at, BEFORE_BUT_FACTOR).when(after_but, AFTER_BUT_FACTOR).otherwise(1.0)
     return rows.withColumn("v", F.coalesce(v * contrast, F.lit(0.0)))
 
 

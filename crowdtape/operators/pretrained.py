@@ -10,6 +10,7 @@ from typing import Protocol
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,16 +107,23 @@ class PretrainedClassifier:
     """Applies a `TextModel` to Arrow batches. The model is broadcast, so each worker loads it only once."""
 
     def __init__(self, spark: SparkSession, model: TextModel, batch_size: int = 32):
-        self._model = spark.sparkContext.broadcast(model)
+        # A broadcast pickles classes by name only. Cloudpickle also carries those that executors cannot import.
+        pickled = cloudpickle.dumps(model)
+        if len(pickled) > MAX_MODEL_BYTES:
+            raise ValueError("The model is too large to broadcast; let it read its weights from a shared folder")
+        self._shipped = spark.sparkContext.broadcast({"pickled": pickled})
         self._batch_size = batch_size
 
     def classify(self, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The keys, `model_label`, `model_conf` and `model_signed` of each row. Adds no shuffle."""
-        model, batch_size = self._model, self._batch_size
+        shipped, batch_size = self._shipped, self._batch_size
 
         @F.pandas_udf("label string, conf double")
         def run_model(batch: pd.Series) -> pd.DataFrame:
-            return predict(model.value, batch, batch_size)
+            on_this_worker = shipped.value
+            if "model" not in on_this_worker:
+                on_this_worker["model"] = cloudpickle.loads(on_this_worker.pop("pickled"))
+            return predict(on_this_worker["model"], batch, batch_size)
 
         predicted = texts.select(*keys, run_model(or_empty("text")).alias("predicted"))
         return predicted.select(*keys, *model_columns(F.col("predicted.label"), F.col("predicted.conf")))

@@ -38,11 +38,9 @@ def fold_records(rows: DataFrame, counters: Sequence[str]) -> DataFrame:
     """
     changing = [*counters, "last_seen"]
     frozen = [name for name in rows.columns if name not in (*changing, "id")]
-    return (
-        rows.groupBy("id")
-        .agg(F.min_by(F.struct(*frozen), "first_seen").alias("old"), F.max_by(F.struct(*changing), "last_seen").alias("new"))
-        .select("id", "old.*", "new.*")
-    )
+    first = F.min_by(F.struct(*frozen), "first_seen").alias("first")
+    last = F.max_by(F.struct(*changing), "last_seen").alias("last")
+    return rows.groupBy("id").agg(first, last).select("id", "first.*", "last.*")
 
 
 def scraped_position() -> Column:
@@ -67,12 +65,16 @@ def post_records(raw_posts: DataFrame, position: Column | None = None) -> DataFr
 
 def comment_records(comments: DataFrame) -> DataFrame:
     """One record per comment, from landed rows without placeholders."""
-    return normalize_comments(_records(comments.drop("kind"), scraped_position(), COMMENT.counters, COMMENT_AUDIT_FIELDS))
+    return normalize_comments(
+        _records(comments.drop("kind"), scraped_position(), COMMENT.counters, COMMENT_AUDIT_FIELDS)
+    )
 
 
 def read_audit_copies(records: DataFrame) -> DataFrame:
     """Add `json_author`, `json_text` and `json_score`, read from `raw_json` with their nulls kept."""
     copy = F.col("_copy")
-    parsed = records.withColumn("_copy", F.from_json("raw_json", "author string, selftext string, body string, score long"))
+    parsed = records.withColumn(
+        "_copy", F.from_json("raw_json", "author string, selftext string, body string, score long")
+    )
     fields = {"json_author": copy.author, "json_text": F.coalesce(copy.selftext, copy.body), "json_score": copy.score}
     return parsed.withColumns(fields).drop("_copy")

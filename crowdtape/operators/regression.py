@@ -29,7 +29,8 @@ def fit_ridge(rows: DataFrame, features: Sequence[Column], target: Column, penal
     factors = [*terms, target]
     upper = np.triu_indices(len(terms), m=len(factors))
     moments = np.zeros((len(terms), len(factors)))
-    moments[upper] = [value or 0.0 for value in rows.agg(*(F.sum(factors[i] * factors[j]) for i, j in zip(*upper))).first()]
+    sums = rows.agg(*(F.sum(factors[i] * factors[j]) for i, j in zip(*upper))).first()
+    moments[upper] = [value or 0.0 for value in sums]
     if not moments[0, 0]:
         return F.lit(0.0)
     gram = moments[:, :-1] + np.triu(moments[:, :-1], 1).T + np.diag([0.0] + [penalty] * len(features))
@@ -78,7 +79,10 @@ def fit_token_ridge(
         residuals = (
             uses.join(state.rows, "token", "left")
             .groupBy("id")
-            .agg((F.max("target") - explained).alias("target"), F.collect_list(F.when(in_block, F.col("token"))).alias("tokens"))
+            .agg(
+                (F.max("target") - explained).alias("target"),
+                F.collect_list(F.when(in_block, F.col("token"))).alias("tokens"),
+            )
         )
         refitted = state.rows.join(_fit_block(residuals, penalty, size), "token", "left").withColumns(
             {"weight": F.coalesce("fitted", "weight"), "moved": F.abs(F.col("fitted") - F.col("weight"))}

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MEASURES = ("sentiment", "count", "weight_sum")
+SUMS = ("count", "weight_sum", "weighted_sum")
 
 
 def sentiment_sums(scored: DataFrame, *keys: Column | str) -> DataFrame:
@@ -22,7 +23,7 @@ def sentiment_sums(scored: DataFrame, *keys: Column | str) -> DataFrame:
 
 def added_sums() -> list[Column]:
     """Aggregates that add up rows of `sentiment_sums` into coarser groups."""
-    return [F.sum(name).alias(name) for name in ("count", "weight_sum", "weighted_sum")]
+    return [F.sum(name).alias(name) for name in SUMS]
 
 
 def weighted_mean() -> Column:

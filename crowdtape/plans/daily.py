@@ -26,7 +26,11 @@ def daily_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def daily_sentiment_listed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, use_whitelist: bool = True, use_stop_list: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    use_whitelist: bool = True,
+    use_stop_list: bool = True,
 ) -> DataFrame:
     """The daily table for real equities only: tickers on the exchanges' lists and not on the stop list."""
     forum, warehouse = Forum(spark, data_dir), open_warehouse(spark, output_dir)
@@ -38,7 +42,9 @@ def daily_sentiment_listed(
     return read_daily(warehouse)
 
 
-def daily_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = CUTOFF) -> DataFrame:
+def daily_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Publish the rollup as of the cut-off, then merge in a full one with the stop list; `run` says which wrote."""
     forum, warehouse = Forum(spark, data_dir), open_warehouse(spark, output_dir)
     early, _ = split_at(forum.observations(), cutoff)
@@ -55,7 +61,9 @@ def scored_mentions(spark: SparkSession, data_dir: str, output_dir: str | None =
     return warehouse.read(SCORED_MENTIONS)
 
 
-def score_and_roll_up(spark: SparkSession, data_dir: str, output_dir: str | None = None, clock: datetime = CLOCK) -> DataFrame:
+def score_and_roll_up(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clock: datetime = CLOCK
+) -> DataFrame:
     """Score new posts, score new comments and refresh the daily table, so that no item is left out of it."""
     forum = Forum(spark, data_dir)
     warehouse = warehouse_with_scores(forum, output_dir)
@@ -73,5 +81,7 @@ def full_refresh(
 ) -> DataFrame:
     """Build all ten tables from landed data alone: ingest, score every text and roll up."""
     forum, warehouse = Forum(spark, data_dir), open_warehouse(spark, output_dir)
-    refresh.full_refresh(warehouse, forum.read("raw_posts"), forum.read("raw_comments"), forum.scorer(), clock, listings, limit)
+    refresh.full_refresh(
+        warehouse, forum.read("raw_posts"), forum.read("raw_comments"), forum.scorer(), clock, listings, limit
+    )
     return read_daily(warehouse)

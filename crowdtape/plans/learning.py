@@ -53,12 +53,16 @@ def blend_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_mentions(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, days: int = 14) -> DataFrame:
     """Each ticker's mentions forecast one day ahead, for `days` days from the cut-off on."""
     first_day = cutoff.astimezone(timezone.utc).date()
-    return forecasts.next_day_mentions(Forum(spark, data_dir).mentions(), first_day, first_day + timedelta(days=days - 1))
+    return forecasts.next_day_mentions(
+        Forum(spark, data_dir).mentions(), first_day, first_day + timedelta(days=days - 1)
+    )
 
 
 def forecast_sentiment(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Each ticker's next daily sentiment forecast from its history, from the cut-off on."""
-    return forecasts.next_day_sentiment(Forum(spark, data_dir).scored_mentions(), cutoff.astimezone(timezone.utc).date())
+    return forecasts.next_day_sentiment(
+        Forum(spark, data_dir).scored_mentions(), cutoff.astimezone(timezone.utc).date()
+    )
 
 
 def forecast_final_votes(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:

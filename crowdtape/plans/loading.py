@@ -49,7 +49,9 @@ def authors_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     return merged.withColumn("is_new", F.col("known_id").isNull())
 
 
-def posts_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = CUTOFF) -> DataFrame:
+def posts_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """Store the posts fetched before the cut-off, then merge in the rest: new posts are added, counters updated."""
     warehouse = open_warehouse(spark, output_dir)
     for load in split_at(Forum(spark, data_dir).read("raw_posts"), cutoff):
@@ -89,7 +91,9 @@ def raw_json_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "post": post_records(forum.read("raw_posts")),
         "comment": comment_records(real_comments(forum.read("raw_comments"))),
     }
-    return read_audit_copies(union_all(rows.select(F.lit(kind).alias("kind"), "id", "raw_json") for kind, rows in records.items()))
+    return read_audit_copies(
+        union_all(rows.select(F.lit(kind).alias("kind"), "id", "raw_json") for kind, rows in records.items())
+    )
 
 
 def posts_scan(

@@ -43,7 +43,9 @@ def author_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def thread_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's sentiment against the vote-weighted sentiment of its comments."""
     posts, comments = (Forum(spark, data_dir, kind) for kind in ("post", "comment"))
-    return threads.post_versus_thread(*(with_sentiment(part.items(), part.scores(), "left") for part in (posts, comments)))
+    return threads.post_versus_thread(
+        *(with_sentiment(part.items(), part.scores(), "left") for part in (posts, comments))
+    )
 
 
 def reply_depths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,4 +61,5 @@ def reply_subtree_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inherited_ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sentiment of the comments that name no ticker, credited to their nearest ancestor's tickers."""
-    return threads.inherited_daily(Forum(spark, data_dir).items_with_tickers(), Forum(spark, data_dir, "comment").scores())
+    scores = Forum(spark, data_dir, "comment").scores()
+    return threads.inherited_daily(Forum(spark, data_dir).items_with_tickers(), scores)

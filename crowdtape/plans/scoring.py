@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdtape.analytics import scorers
+from crowdtape.functions.fields import OBSERVATION_ORDER
 from crowdtape.jobs.scoring import DEFAULT_LOOK_BACK, Mode, score_items
 from crowdtape.operators.classifier import Classifier, LinearClassifier, Scorer
 from crowdtape.operators.lexicon import lexicon_scores
@@ -18,7 +19,12 @@ from crowdtape.storage.views import stored_scores
 
 
 def _score_both_kinds(
-    forum: Forum, output_dir: str | None, scorer: Scorer, clock: datetime, mode: Mode, look_back: timedelta = DEFAULT_LOOK_BACK
+    forum: Forum,
+    output_dir: str | None,
+    scorer: Scorer,
+    clock: datetime,
+    mode: Mode,
+    look_back: timedelta = DEFAULT_LOOK_BACK,
 ) -> DataFrame:
     warehouse = warehouse_with_scores(forum, output_dir)
     for kind in ITEM_KINDS:
@@ -26,7 +32,9 @@ def _score_both_kinds(
     return stored_scores(warehouse.snapshot())
 
 
-def score_new_items(spark: SparkSession, data_dir: str, output_dir: str | None = None, clock: datetime = CLOCK) -> DataFrame:
+def score_new_items(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clock: datetime = CLOCK
+) -> DataFrame:
     """Score every post and comment that has no sentiment row yet; both score tables after the merge."""
     forum = Forum(spark, data_dir)
     return _score_both_kinds(forum, output_dir, forum.scorer(), clock, Mode.NEW)
@@ -45,7 +53,11 @@ def rescore_recent_items(
 
 
 def score_items_with_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, clock: datetime = CLOCK, with_classifier: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clock: datetime = CLOCK,
+    with_classifier: bool = True,
 ) -> DataFrame:
     """Score the unscored items with the lexicon and the classifier; the rows that this adds."""
     forum = Forum(spark, data_dir)
@@ -56,8 +68,8 @@ def score_items_with_classifier(
 def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-list sentiment of every landed comment row, with rules for capitals, boosters, negation and contrast."""
     forum = Forum(spark, data_dir)
-    texts = forum.read("raw_comments").select("batch_id", "seq", F.col("body").alias("text"))
-    return lexicon_scores(texts.distinct(), forum.read("lexicon_words"), ["batch_id", "seq"])
+    texts = forum.read("raw_comments").select(*OBSERVATION_ORDER, F.col("body").alias("text"))
+    return lexicon_scores(texts.dropDuplicates(OBSERVATION_ORDER), forum.read("lexicon_words"), OBSERVATION_ORDER)
 
 
 def classifier_sentiment(spark: SparkSession, data_dir: str, classifier: Classifier | None = None) -> DataFrame:

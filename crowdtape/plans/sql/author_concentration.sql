@@ -7,6 +7,7 @@ WITH voices AS (
     GROUP BY ticker, date, author
 )
 SELECT ticker, date, count(*) AS authors, arg_min(author, rank) AS top_author, max(share) AS top_share,
-       sum(share * share) AS concentration, sum(pull) FILTER (rank > 1) / sum(held) FILTER (rank > 1) AS sentiment_without_top
+       sum(share * share) AS concentration,
+       sum(pull) FILTER (rank > 1) / sum(held) FILTER (rank > 1) AS sentiment_without_top
 FROM voices
 GROUP BY ticker, date

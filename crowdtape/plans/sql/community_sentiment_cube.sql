@@ -1,4 +1,5 @@
-SELECT ['community_kind', 'community', 'kind', 'ticker'][grouping(community, kind) + 1] AS level, ticker, community, kind,
+SELECT ['community_kind', 'community', 'kind', 'ticker'][grouping(community, kind) + 1] AS level,
+       ticker, community, kind,
        sum(s * weight) / nullif(sum(weight), 0) AS sentiment, count(*) AS count, sum(weight)::BIGINT AS weight_sum
 FROM (
     SELECT m.*, p.container AS community

@@ -195,7 +195,9 @@ whitelist AS (
                fields[list_position(header, 'Symbol')], '^[\p{Z}\t-\r\x{85}]+|[\p{Z}\t-\r\x{85}]+$', '', 'g'
            ).replace('ß', 'ss')), '^[^./-]*') AS ticker
     FROM feed_rows
-    WHERE NOT list_has_any([fields[list_position(header, flag)] FOR flag IN ['ETF', 'Test Issue', 'NextShares']], ['Y', 'y'])
+    WHERE NOT list_has_any(
+              [fields[list_position(header, flag)] FOR flag IN ['ETF', 'Test Issue', 'NextShares']], ['Y', 'y']
+          )
       AND regexp_full_match(ticker, '\p{L}{1,5}')
 ),
 stop_list AS (SELECT DISTINCT symbol AS ticker FROM stop_symbols WHERE symbol IS NOT NULL)

@@ -4,7 +4,8 @@ WITH periods AS (
     FROM (SELECT *, unnest(['week', 'month']) AS grain FROM scored)
     GROUP BY grain, ticker, period_start
 )
-SELECT p.*, p.count / sum(p.count) OVER (PARTITION BY p.grain, p.period_start) AS share, p.sentiment - b.sentiment AS change
+SELECT p.*, p.count / sum(p.count) OVER (PARTITION BY p.grain, p.period_start) AS share,
+       p.sentiment - b.sentiment AS change
 FROM periods p
 LEFT JOIN periods b
     ON b.grain = p.grain AND b.ticker = p.ticker AND b.period_start = date_trunc(p.grain, p.period_start - 1)::DATE

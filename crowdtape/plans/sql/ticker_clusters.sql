@@ -1,5 +1,6 @@
 WITH RECURSIVE counted AS (
-    SELECT kind, id, ticker, count(*) OVER (PARTITION BY ticker) AS items FROM mentions ANTI JOIN stop_list USING (ticker)
+    SELECT kind, id, ticker, count(*) OVER (PARTITION BY ticker) AS items
+    FROM mentions ANTI JOIN stop_list USING (ticker)
 ),
 links AS (
     SELECT a.ticker, b.ticker AS other

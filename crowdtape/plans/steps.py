@@ -22,7 +22,9 @@ _MENTION = ["id", "ticker", "date", "s", "weight"]
 def posts_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct post observation with its defaults filled in, its author's key and its creation time."""
     posts = normalize_posts(Forum(spark, data_dir).read("raw_posts")).withColumn("username", fields.username())
-    return posts.select("batch_id", "seq", "id", "username", *POST_TEXT_FIELDS, "score", "num_comments", "created_at").distinct()
+    return posts.select(
+        "batch_id", "seq", "id", "username", *POST_TEXT_FIELDS, "score", "num_comments", "created_at"
+    ).distinct()
 
 
 def comments_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ def mention_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def community_sentiment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's sentiment by community and by posts versus comments, with all subtotals."""
-    return breakdowns.by_community_and_kind(Forum(spark, data_dir).scored_mentions(), Forum(spark, data_dir, "post").items())
+    posts = Forum(spark, data_dir, "post").items()
+    return breakdowns.by_community_and_kind(Forum(spark, data_dir).scored_mentions(), posts)
 
 
 def sentiment_spread(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,10 @@ def parse_archive(lines: DataFrame) -> DataFrame:
     Types are taken as written: a number in quotes is a string, and 5.0 is no integer. `id` is null for the
     first two outcomes.
     """
-    fields = {field.name: F.try_variant_get("value", f"$.{field.name}", field.dataType.simpleString()) for field in LINE_FIELDS}
+    fields = {
+        field.name: F.try_variant_get("value", f"$.{field.name}", field.dataType.simpleString())
+        for field in LINE_FIELDS
+    }
     is_object = F.col("value").isNotNull() & F.col("line").rlike(r"\A\s*\{")
     has_id = (_json_type("id") == "STRING") & (fields["id"] != "")
     outcome = (

@@ -43,7 +43,9 @@ def read_feed_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
             raise EmptyFeedError(f"No data rows in feed {feed}")
         lines = content.select(F.posexplode(F.split(F.make_valid_utf8("value"), r"\r\n|\r|\n")))
         line_no = (F.col("pos") + 1).cast("long")
-        return lines.select(F.lit(feed).alias("feed"), line_no.alias("line_no"), F.col("col").cast("binary").alias("line"))
+        return lines.select(
+            F.lit(feed).alias("feed"), line_no.alias("line_no"), F.col("col").cast("binary").alias("line")
+        )
 
     return union_all(lines_of(feed, path) for feed, path in paths.items())
 
@@ -52,7 +54,9 @@ def _split_lines(lines: DataFrame) -> DataFrame:
     """Every line with its `fields`, its feed's `header`, and whether it `is_data`. Bad bytes become U+FFFD."""
     text = F.make_valid_utf8(F.col("line").cast("string"))
     split = lines.withColumn("fields", F.split(text, r"\|"))
-    headers = split.groupBy("feed").agg(F.min("line_no").alias("header_no"), F.min_by("fields", "line_no").alias("header"))
+    headers = split.groupBy("feed").agg(
+        F.min("line_no").alias("header_no"), F.min_by("fields", "line_no").alias("header")
+    )
     is_data = (F.col("line_no") > F.col("header_no")) & (text != "") & ~text.startswith(FOOTER_PREFIX)
     return look_up(split, headers, "feed").withColumn("is_data", is_data)
 

@@ -140,7 +140,9 @@ THREAD_COMMENTS = Table(
 QUARANTINED_LINES = Table(
     "quarantined_lines", columns(line_id=LONG, line=STRING, outcome=STRING, id=STRING), ("line_id", "line")
 )
-QUARANTINED_THREADS = Table("quarantined_threads", columns(batch_id=LONG, post_id=STRING, replies=STRING, problem=STRING))
+QUARANTINED_THREADS = Table(
+    "quarantined_threads", columns(batch_id=LONG, post_id=STRING, replies=STRING, problem=STRING)
+)
 QUARANTINED_ROWS = Table(
     "quarantined_rows", columns(table_name=STRING, rule=STRING, batch_id=LONG, seq=LONG, row_json=STRING)
 )

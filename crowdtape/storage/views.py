@@ -67,7 +67,11 @@ def forum_contents(snapshot: Snapshot) -> DataFrame:
     """All seven forum tables as one row per item, with names in place of ids and its sorted `tickers`."""
     shared = ["id", "username", "created_at", "score"]
     posts = named_posts(snapshot).select(
-        *shared, F.lit("post").alias("kind"), F.col("community").alias("container"), tables.POST.text().alias("text"), "num_comments"
+        *shared,
+        F.lit("post").alias("kind"),
+        F.col("community").alias("container"),
+        tables.POST.text().alias("text"),
+        "num_comments",
     )
     comments = named_comments(snapshot).select(
         *shared, F.lit("comment").alias("kind"), F.col("post_id").alias("container"), F.col("body").alias("text")

@@ -125,7 +125,9 @@ class Transaction(Snapshot):
         if not added:
             folder.remove()
         if added or replacing:
-            kept = {name: list(held) for name, held in self._folders.get(table.name, {}).items() if name not in replacing}
+            kept = {
+                name: list(held) for name, held in self._folders.get(table.name, {}).items() if name not in replacing
+            }
             for name in added:
                 kept.setdefault(name, []).append(f"{folder.name}/{PARTITION_COLUMN}={name}")
             self._folders[table.name] = kept
@@ -148,7 +150,9 @@ class Transaction(Snapshot):
             draft.move_to(self._root / f"versions/{version:012d}.json")
         except FileExistsError as error:
             self.discard()
-            raise ConcurrentWriteError(f"Version {version} of {self._root.path} was published by another job") from error
+            raise ConcurrentWriteError(
+                f"Version {version} of {self._root.path} was published by another job"
+            ) from error
         finally:
             drafts.remove()
 

@@ -112,11 +112,18 @@ def sliding_sentiment_job(raw_comments: DataFrame, comment_scores: DataFrame) ->
     """
     scores = comment_scores.select(F.col("comment_id").alias("id"), effective_sentiment().alias("s"))
     sightings = comment_observations(raw_comments).withColumns(
-        {"weight": vote_weight(), "tickers": tickers_in("text"), "first_seen": scraped_position(), "last_seen": scraped_position()}
+        {
+            "weight": vote_weight(),
+            "tickers": tickers_in("text"),
+            "first_seen": scraped_position(),
+            "last_seen": scraped_position(),
+        }
     )
 
     def revise(transaction: Transaction, rows: DataFrame) -> None:
-        change = merge(transaction, COMMENT_WEIGHTS, _fold_weights(rows), lambda old, new: _fold_weights(old.unionByName(new)))
+        change = merge(
+            transaction, COMMENT_WEIGHTS, _fold_weights(rows), lambda old, new: _fold_weights(old.unionByName(new))
+        )
         start_days = _with_neighbour(change.partitions, -1)
         windows = (
             mentions_of(transaction.read(COMMENT_WEIGHTS, _with_neighbour(start_days, 1)).join(scores, "id"))
@@ -156,7 +163,9 @@ def bursts_job(raw_comments: DataFrame, gap: timedelta = timedelta(minutes=30))
             return
         within_reach = [week for week in transaction.partitions(BURSTS) if week >= first_week]
         slots = unseen.groupBy("ticker", slot_number("created_at", gap_seconds)).agg(
-            F.min("created_at").alias("started_at"), F.max("created_at").alias("ended_at"), F.count("*").alias("mentions")
+            F.min("created_at").alias("started_at"),
+            F.max("created_at").alias("ended_at"),
+            F.count("*").alias("mentions"),
         )
         stretches = transaction.read(BURSTS, within_reach).unionByName(slots.select(BURSTS.schema.names))
         transaction.write(BURSTS, _join_stretches(stretches, gap_seconds), replacing=within_reach)

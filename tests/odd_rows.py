@@ -105,13 +105,20 @@ def odd_tables(seed=7):
         posts.append(post(rng.randrange(1, 6), seq * 5000, id, text(), **fields))
     for seq in range(300):
         id, parent = rng.choice(ids), rng.choice(["t1_", "t1_", "t1_", "t3_", "t2_"]) + rng.choice([*ids, "gone"])
-        fields = {"parent_id": parent, **sighting(id), **rng.choice([{}] * 8 + [{"kind": "more"}, {"created_utc": None}])}
+        fields = {
+            "parent_id": parent,
+            **sighting(id),
+            **rng.choice([{}] * 8 + [{"kind": "more"}, {"created_utc": None}]),
+        }
         comments.append(comment(rng.randrange(1, 7), seq * 5000, id, text(), rng.choice(ids[:35]), **fields))
 
     symbols = [f"W{first}{second}" for first in "ABCD" for second in string.ascii_uppercase]
     screens = [symbols[:90], symbols[40:], symbols[30:70], symbols[30:70], symbols[:2], symbols[88:92]]
     posts += [post(8, seq, f"screen{seq}", " ".join(screen), score=3) for seq, screen in enumerate(screens)]
-    posts += [post(9, 1, "ancient", "OLD", created_utc=_YEAR_2000), post(9, 2, "future", "NEW", created_utc=_END_OF_2099)]
+    posts += [
+        post(9, 1, "ancient", "OLD", created_utc=_YEAR_2000),
+        post(9, 2, "future", "NEW", created_utc=_END_OF_2099),
+    ]
     posts.append(post(9, 3, "long", "not very good! " * 3000 + "but LAST is great", score=1))
     parents = {"self": "t1_self", "loop1": "t1_loop2", "loop2": "t1_loop1", "tail": "t1_loop1", "deep0": "t3_long"}
     parents |= {f"deep{depth}": f"t1_deep{depth - 1}" for depth in range(1, 140)}
@@ -119,7 +126,14 @@ def odd_tables(seed=7):
         comments.append(comment(9, seq, id, "agreed", "long", parent_id=parent, score=seq))
 
     def scores(scored):
-        verdicts = [(), (), ("neutral", 0.5, 0.0), ("negative", 0.75, -0.75), ("odd", None, 0.0), ("positive", 0.5, None)]
+        verdicts = [
+            (),
+            (),
+            ("neutral", 0.5, 0.0),
+            ("negative", 0.75, -0.75),
+            ("odd", None, 0.0),
+            ("positive", 0.5, None),
+        ]
         compounds = [0.0, -0.0, 0.05, -0.05, 1.0, -0.5, 0.3]
         return [score(id, rng.choice(compounds), *rng.choice(verdicts)) for id in scored if rng.random() < 0.85]
 

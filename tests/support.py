@@ -34,7 +34,14 @@ def comment(batch_id, seq, id, body=None, post_id="p1", **fields):
 def score(id, compound, label=None, conf=None, signed=None):
     """A row that fits both score tables."""
     lexicon = {"lex_pos": 0.0, "lex_neg": 0.0, "lex_neu": 1.0, "lex_compound": compound}
-    return {"post_id": id, "comment_id": id, **lexicon, "model_label": label, "model_conf": conf, "model_signed": signed}
+    return {
+        "post_id": id,
+        "comment_id": id,
+        **lexicon,
+        "model_label": label,
+        "model_conf": conf,
+        "model_signed": signed,
+    }
 
 
 def arrow_table(name, rows):
@@ -56,8 +63,11 @@ def land(folder, **tables):
 
 
 def connect(data_dir):
-    """DuckDB with a view for each input table in a folder."""
+    """DuckDB with a view for each input table in a folder. The tables that it lacks are empty."""
     connection = duckdb.connect()
+    for name in INPUTS:
+        if not (Path(data_dir) / f"{name}.parquet").exists():
+            connection.register(name, arrow_table(name, []))
     for path in Path(data_dir).glob("*.parquet"):
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
