@@ -18,8 +18,8 @@ MIN_FOCUS = 0.25
 
 
 def is_ticker(token: Column) -> Column:
-    """Whether a token is a ticker, with or without a dollar sign."""
-    return token.rlike(r"\A\$?[A-Z]{1,5}\z")
+    """Whether a token is a ticker, with or without a dollar sign. A comparison rules out lower-case words first."""
+    return (token < "a") & token.rlike(r"\A\$?[A-Z]{1,5}\z")
 
 
 def occurrences(texts: DataFrame, radius: int) -> DataFrame:

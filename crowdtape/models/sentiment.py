@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.functions.fields import or_zero
@@ -14,11 +12,14 @@ from crowdtape.functions.sentiment import LABELS, clip_sentiment, effective_sent
 from crowdtape.functions.text import words_in
 from crowdtape.operators.classifier import BIAS_TOKEN
 from crowdtape.operators.isotonic import rising_rates
-from crowdtape.operators.regression import fit_ridge, fit_token_ridge
-from crowdtape.storage.scratch import materialize
+from crowdtape.operators.regression import fit_ridge
+from crowdtape.operators.token_regression import fit_token_ridge
+from crowdtape.storage.scratch import Saved, materialize
 
-# The size of a trained classifier: it has weights for this many of the most frequent words.
-MAX_VOCABULARY = 2**18
+# Every word starts with this many uses that favour no class.
+PRIOR_USES = 3
+# A word whose chi-square statistic is this large keeps half of its weight.
+HALF_TRUST_CHI_SQUARE = 6
 
 
 def with_training_label(rows: DataFrame, labels: DataFrame, id_column: str) -> DataFrame:
@@ -27,31 +28,41 @@ def with_training_label(rows: DataFrame, labels: DataFrame, id_column: str) -> D
     return rows.join(usable, id_column)
 
 
-def train_classifier(comments: DataFrame, labels: DataFrame, penalty: float = 3.0) -> DataFrame:
-    """Fit a three-class logistic regression on word counts; return its `token`, `label` and `weight` rows.
+def train_classifier(comments: DataFrame, labels: DataFrame) -> DataFrame:
+    """Fit multinomial naive Bayes on word counts; return its `token`, `label` and `weight` rows.
 
-    That is the format of `LinearClassifier`, so the model can go wherever a supplied one can. One empty
-    example per class is added as a prior, which keeps all three classes possible with few or no labels.
+    That is the format of `LinearClassifier`, so the model can go wherever a supplied one can. The fit is
+    counting, so it is exactly repeatable and keeps every word. A weight is shrunk by how well chance explains
+    the word's lean, which silences the many rare words. Each class starts with one comment and one word.
     """
-    spark = comments.sparkSession
-    classes = F.lit(list(LABELS))
-    labelled = with_training_label(comments, labels, "id").select(
-        words_in("text").alias("words"), (F.array_position(classes, F.col("label")) - 1).alias("label")
+    examples = Saved(
+        with_training_label(comments, labels, "id").select("label", words_in("text").alias("words")),
+        **{f"{label}_comments": 1 + F.count_if(F.col("label") == label) for label in LABELS},
+        **{f"{label}_words": 1 + or_zero(F.sum(F.when(F.col("label") == label, F.size("words")))) for label in LABELS},
     )
-    prior = spark.range(len(LABELS), numPartitions=1).select(F.array().cast("array<string>"), "id")
-    examples = materialize(labelled.union(prior))
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_VOCABULARY).fit(examples)
-    if vectorizer.vocabulary:
-        regression = LogisticRegression(
-            family="multinomial", regParam=penalty / examples.count(), standardization=False, maxIter=100, tol=1e-6
+    words = {label: examples.measures[f"{label}_words"] for label in LABELS}
+    shares = {label: count / sum(words.values()) for label, count in words.items()}
+    uses = sum(map(F.col, LABELS))
+    chi_square = sum((F.col(label) - uses * share) ** 2 / (uses * share) for label, share in shares.items())
+
+    def word_weight(label: str) -> Column:
+        lift = (F.col(label) / shares[label] + PRIOR_USES) / (uses + PRIOR_USES)
+        return F.log(lift) * chi_square / (chi_square + HALF_TRUST_CHI_SQUARE)
+
+    def per_label(weight_of: Callable[[str], Column]) -> Column:
+        return F.inline(
+            F.array(*(F.struct(F.lit(label).alias("label"), weight_of(label).alias("weight")) for label in LABELS))
         )
-        model = regression.fit(vectorizer.transform(examples))
-        weights = np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()])
-    else:
-        weights = np.log([[count] for _, count in sorted(examples.groupBy("label").count().collect())])
-    tokens = [BIAS_TOKEN, *vectorizer.vocabulary]
-    table = {"token": tokens * len(LABELS), "label": np.repeat(LABELS, len(tokens)), "weight": weights.ravel()}
-    return spark.createDataFrame(pa.table(table))
+
+    counts = (
+        examples.rows.select("label", F.explode("words").alias("token"))
+        .groupBy("token")
+        .agg(*(F.count_if(F.col("label") == label).alias(label) for label in LABELS))
+    )
+    biases = comments.sparkSession.range(1).select(
+        F.lit(BIAS_TOKEN), per_label(lambda label: F.log(F.lit(examples.measures[f"{label}_comments"])))
+    )
+    return counts.select("token", per_label(word_weight)).union(biases)
 
 
 def learn_valences(
@@ -63,11 +74,9 @@ def learn_valences(
             "id", F.array_distinct(words_in("text")).alias("tokens"), label_sign(F.col("label")).alias("target")
         )
     )
-    counts = examples.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("comments"))
-    learned = fit_token_ridge(examples, counts.where(F.col("comments") >= min_comments), penalty)
-    return learned.join(lexicon.where(F.col("kind") == "word"), "token", "left").select(
-        "token", "comments", F.col("weight").alias("learned_valence"), F.col("valence").alias("lexicon_valence")
-    )
+    learned = fit_token_ridge(examples, min_comments, penalty).toDF("token", "comments", "learned_valence")
+    known = lexicon.where(F.col("kind") == "word").select("token", F.col("valence").alias("lexicon_valence"))
+    return learned.join(known, "token", "left")
 
 
 def calibrate(comment_scores: DataFrame, labels: DataFrame) -> DataFrame:

@@ -56,8 +56,9 @@ def topic_mixes(
     vocabulary = [word for _, word in sorted(words.select("slot", "word").distinct().collect())]
     if not vocabulary:
         return spark.createDataFrame([], "ticker string, topic int, share double, top_words array<string>")
-    documents = _with_features(_sparse_vectors(words, F.sqrt(F.col("uses") - F.col("expected"))), len(vocabulary))
-    documents = materialize(documents.repartition(spark.sparkContext.defaultParallelism, "ticker"))
+    vectors = _sparse_vectors(words, F.sqrt(F.col("uses") - F.col("expected")))
+    # Documents are few bytes but much arithmetic, so they are spread over all cores whatever their size.
+    documents = materialize(_with_features(vectors.repartition(spark.sparkContext.defaultParallelism), len(vocabulary)))
     model = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=1.0, learningOffset=1.0).fit(documents)
     spelled = F.transform("termIndices", lambda slot: F.get(F.split(F.lit(" ".join(vocabulary)), " "), slot))
     described = model.describeTopics(top_words).select("topic", spelled.alias("top_words"))

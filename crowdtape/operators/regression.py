@@ -1,23 +1,13 @@
-"""Ridge regression with an unpenalized intercept: for a few numeric features, and for one feature per token."""
+"""Ridge regression on a few numeric features, with an unpenalized intercept."""
 
 from __future__ import annotations
 
-import itertools
-import math
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdtape.storage.scratch import Saved, cached
-
-# The most coefficients that are fitted, and so broadcast, at a time.
-MAX_BLOCK_TOKENS = 2**21
-
 
 def fit_ridge(rows: DataFrame, features: Sequence[Column], target: Column, penalty: float = 1.0) -> Column:
     """Minimize the squared errors plus `penalty` times the squared coefficients; return the prediction.
@@ -35,60 +25,3 @@ def fit_ridge(rows: DataFrame, features: Sequence[Column], target: Column, penal
         return F.lit(0.0)
     gram = moments[:, :-1] + np.triu(moments[:, :-1], 1).T + np.diag([0.0] + [penalty] * len(features))
     return sum(float(weight) * term for weight, term in zip(np.linalg.solve(gram, moments[:, -1]), terms))
-
-
-def _fit_block(examples: DataFrame, penalty: float, max_tokens: int) -> DataFrame:
-    """Ridge weights (`token`, `fitted`) for rows of `tokens` and `target`."""
-    with cached(examples):
-        count, spread = examples.agg(F.count("*"), F.stddev("target")).first()
-        vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=max_tokens).fit(examples)
-        # MLlib averages the errors and measures its penalty in standard deviations of the target.
-        model = LinearRegression(
-            labelCol="target",
-            regParam=penalty * (spread or 0.0) / count,
-            standardization=False,
-            solver="l-bfgs",
-            maxIter=5000,
-            tol=1e-10,
-        ).fit(vectorizer.transform(examples))
-    fitted = pa.table({"token": vectorizer.vocabulary, "fitted": model.coefficients.toArray()})
-    return examples.sparkSession.createDataFrame(fitted)
-
-
-def fit_token_ridge(
-    examples: DataFrame,
-    vocabulary: DataFrame,
-    penalty: float,
-    block_tokens: int = MAX_BLOCK_TOKENS,
-    tolerance: float = 1e-5,
-) -> DataFrame:
-    """Add a `weight` to each `token` of the vocabulary, fitted on rows of `id`, distinct `tokens` and `target`.
-
-    A vocabulary of up to `block_tokens` is fitted at once. A larger one is hashed into blocks of that size,
-    which are refitted in turn on what the others leave unexplained, until no weight moves by `tolerance`.
-    """
-    state = Saved(vocabulary.withColumn("weight", F.lit(0.0)), tokens=F.count("*"))
-    size = state.measures["tokens"]
-    block_of_token = F.pmod(F.xxhash64("token"), F.lit(max(math.ceil(size / block_tokens), 1)))
-    blocks = sorted(block for (block,) in state.rows.select(block_of_token).distinct().collect())
-    uses = examples.select("id", "target", F.explode_outer("tokens").alias("token"))
-    settled = 0
-    for block in itertools.cycle(blocks):
-        in_block = F.col("weight").isNotNull() & (block_of_token == block)
-        explained = F.coalesce(F.sum(F.when(~in_block, F.col("weight"))), F.lit(0.0))
-        residuals = (
-            uses.join(state.rows, "token", "left")
-            .groupBy("id")
-            .agg(
-                (F.max("target") - explained).alias("target"),
-                F.collect_list(F.when(in_block, F.col("token"))).alias("tokens"),
-            )
-        )
-        refitted = state.rows.join(_fit_block(residuals, penalty, size), "token", "left").withColumns(
-            {"weight": F.coalesce("fitted", "weight"), "moved": F.abs(F.col("fitted") - F.col("weight"))}
-        )
-        state.advance(refitted.drop("fitted"), moved=F.max("moved"))
-        settled = settled + 1 if state.measures["moved"] < tolerance else 1
-        if settled >= len(blocks):
-            break
-    return state.rows.drop("moved")

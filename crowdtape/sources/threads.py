@@ -66,6 +66,11 @@ def _text(value: Any) -> str | None:
     return value if value.isascii() else value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
+def _number(value: Any, *types: type) -> int | float | None:
+    """A numeric field, or None if it has another type or is too large to be meant."""
+    return value if type(value) in types and abs(value) < 2**53 else None
+
+
 def _walk(batch_id: int, post_id: str, replies: str | None) -> Iterator[dict[str, Any]]:
     thread = {"batch_id": batch_id, "post_id": post_id}
     try:
@@ -82,7 +87,10 @@ def _walk(batch_id: int, post_id: str, replies: str | None) -> Iterator[dict[str
         for node in siblings:
             if isinstance(node, dict) and node.get("kind") == "comment":
                 texts = {name: _text(node.get(name)) for name in ("id", "author", "body")}
-                numbers = {name: node.get(name) for name in ("score", "created_utc")}
+                numbers = {
+                    "score": _number(node.get("score"), int),
+                    "created_utc": _number(node.get("created_utc"), int, float),
+                }
                 yield {**thread, **texts, **numbers, "parent_id": parent_id, "depth": depth}
                 if isinstance(node.get("replies"), list):
                     pending.append((node["replies"], None if texts["id"] is None else f"t1_{texts['id']}", depth + 1))

@@ -9,12 +9,15 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from crowdtape.storage.files import Location, WorkFolder
 
+_scoped_folders: ContextVar[list[WorkFolder] | None] = ContextVar("scoped_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may go without one."""
@@ -41,7 +44,8 @@ def _write_and_read(rows: DataFrame, folder: WorkFolder) -> DataFrame:
 class Saved:
     """Rows that were computed once and written out, with some aggregates that were measured on the way.
 
-    The copy has no lineage and lasts until the application ends, or until `advance` replaces it.
+    The copy has no lineage. It lasts until `advance` replaces it, or else until the enclosing `scratch_scope`
+    or the application ends.
     """
 
     rows: DataFrame
@@ -63,7 +67,23 @@ class Saved:
         self._folder = new_folder(rows.sparkSession, "step")
         self.rows = _write_and_read(rows, self._folder)
         self.measures = observation.get if measures else {}
-        self._folder.remove_on_exit()
+        if (scope := _scoped_folders.get()) is None:
+            self._folder.remove_on_exit()
+        else:
+            scope.append(self._folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what was saved within the block when it ends, so that a long-running job does not pile up copies."""
+    folders: list[WorkFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -65,6 +65,7 @@ class Snapshot:
         self.version: int = content.get("version", 0)
         self.marks: dict[str, Any] = content.get("marks", {})
         self._folders: dict[str, dict[str, list[str]]] = content.get("tables", {})
+        self._listed: dict[tuple[str, ...], DataFrame] = {}
 
     def partitions(self, table: Table) -> list[str]:
         """The names of the table's partitions; none if it has no rows."""
@@ -95,10 +96,14 @@ class Snapshot:
         return self._read_paths(table, self.paths(table, partitions))
 
     def _read_paths(self, table: Table, paths: list[str]) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(table.schema).parquet(*paths)
-        # The limit tells the optimizer that there are no rows, so it drops the joins with this table.
-        return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema)).limit(0)
+        if not paths:
+            # The limit tells the optimizer that there are no rows, so it drops the joins with this table.
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema)
+            return self.spark.range(0).select(*nulls).limit(0)
+        # Written folders never change, so their files are listed only once.
+        if (key := tuple(paths)) not in self._listed:
+            self._listed[key] = self.spark.read.schema(table.schema).parquet(*paths)
+        return self._listed[key]
 
 
 class Transaction(Snapshot):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crowdtape.storage.scratch import staged
+from crowdtape.storage.scratch import scratch_scope, staged
 from crowdtape.storage.warehouse import Table, Transaction, Warehouse
 
 # State without a watermark keeps growing, so it is held on disk and only its changes are checkpointed.
@@ -75,7 +75,7 @@ class StreamJob:
             progress = {"query": json.loads((checkpoint / "metadata").read_text())["id"], "batch": number}
             # Staging runs stateful steps exactly once, even for a repeat, and hands the rows to the
             # warehouse's session, where adaptive execution and column pruning apply.
-            with staged(warehouse.spark, batch) as rows, warehouse.transaction() as transaction:
+            with scratch_scope(), staged(warehouse.spark, batch) as rows, warehouse.transaction() as transaction:
                 if transaction.marks.get(self.name) != progress:
                     self.apply(transaction, rows)
                     transaction.marks[self.name] = progress

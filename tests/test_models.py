@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crowdtape.models import forecasts, segments, senses, sentiment, topics
 from crowdtape.operators.classifier import LinearClassifier
-from crowdtape.operators.regression import fit_token_ridge
+from crowdtape.operators.token_regression import fit_token_ridge
 from crowdtape.plans import learning
 from crowdtape.plans.inputs import Forum
 from crowdtape.storage import tables
@@ -63,18 +63,18 @@ def test_learned_valences_are_the_ridge_optimum(spark, sample_dir):
     assert_rows(tuples(learning.learn_lexicon_valences(spark, sample_dir)), expected, tolerance=1e-3)
 
 
-def test_a_vocabulary_that_is_fitted_in_blocks_reaches_the_same_optimum(spark):
+@pytest.mark.parametrize("block_tokens", [3, 6])
+def test_blocks_and_uncommon_words_reach_the_same_optimum(spark, monkeypatch, block_tokens):
+    monkeypatch.setattr("crowdtape.operators.token_regression.COMMON_TOKENS", 4)
     rng, words = random.Random(6), list("abcdef")
-    bags = [[word for word in [*words, "rare"] if rng.random() < 0.3] for _ in range(200)]
+    bags = [[word for word in words if rng.random() < 0.3] for _ in range(199)] + [["rare", "a"]]
     targets = [("a" in bag) - ("b" in bag) + rng.gauss(0, 0.3) for bag in bags]
-    examples = spark.createDataFrame(
-        list(zip(range(200), bags, targets)), "id int, tokens array<string>, target double"
-    )
-    vocabulary = spark.createDataFrame([(word,) for word in words], "token string")
+    rows = list(zip(range(200), bags, targets))
+    examples = spark.createDataFrame(rows, "id int, tokens array<string>, target double").coalesce(1)
 
-    fitted = fit_token_ridge(examples.coalesce(1), vocabulary, 10.0, block_tokens=3, tolerance=1e-3)
+    fitted = fit_token_ridge(examples, 2, 10.0, block_tokens, tolerance=1e-3)
     expected = ridge([[word in bag for word in words] for bag in bags], targets, 10)
-    assert_rows(tuples(fitted), zip(words, expected[1:]), tolerance=1e-3)
+    assert_rows(tuples(fitted, "token", "weight"), zip(words, expected[1:]), tolerance=1e-3)
 
 
 def test_calibration_is_the_isotonic_fit_however_the_points_are_batched(spark, sample_dir, configure):

@@ -125,6 +125,14 @@ def test_an_iteration_keeps_only_its_latest_state_in_the_shared_folder(spark):
     assert not Path(first_file.removeprefix("file:")).exists()
 
 
+def test_a_scope_removes_what_was_saved_in_it_by_any_thread(spark):
+    outside = scratch.materialize(spark.range(1))
+    with scratch.scratch_scope():
+        (inside,) = run_together(spark, lambda: scratch.materialize(spark.range(1)))
+    assert not Path(inside.inputFiles()[0].removeprefix("file:")).exists()
+    assert outside.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         return SimpleNamespace(
