@@ -43,6 +43,7 @@ _OPTIONS = {
     "--mode": {"choices": [mode.value for mode in scoring.Mode], "default": "new", "help": "which items to score"},
     "--look-back-days": {"type": float, "default": scoring.DEFAULT_LOOK_BACK.days, "help": "reach of a rescore"},
     "--clock": {"type": _utc_time, "help": "ISO time to use as now; UTC unless it names a zone"},
+    "--cutoff": {"type": _utc_time, "help": "ISO time that divides earlier from later data"},
     "--classifier": {"choices": ["linear", "trained", "onnx"], "help": "score with a classifier too"},
     "--model-dir": {"help": "folder with model.onnx, tokenizer.json and config.json"},
     "--whitelist": {"help": "CSV file of the only symbols that count"},
@@ -172,9 +173,8 @@ def _threads(run: Run) -> None:
 @_command("score", *_INPUT, *_SCORER, "--kind", "--mode", "--look-back-days")
 def _score(run: Run) -> None:
     """Score the stored items that are new, or score the recent ones again."""
-    scorer, clock, look_back = run.scorer(), run.clock(), timedelta(days=run.args.look_back_days)
-    for kind in [run.args.kind] if run.args.kind else ["post", "comment"]:
-        scoring.score_items(run.warehouse, kind, scorer, clock, run.args.mode, look_back)
+    kinds, look_back = run.args.kind or scoring.BOTH_KINDS, timedelta(days=run.args.look_back_days)
+    scoring.score_items(run.warehouse, kinds, run.scorer(), run.clock(), run.args.mode, look_back)
 
 
 @_command("rollup", "--warehouse", *_SYMBOLS)
@@ -235,16 +235,17 @@ def _queries(run: Run) -> None:
         print(f"{name}: {inspect.getdoc(query)}")
 
 
-@_command("query", "query", "--data", "--output-dir", "--landing-dir", "--model-dir", "--save")
+@_command("query", "query", "--data", "--output-dir", "--landing-dir", "--model-dir", "--clock", "--cutoff", "--save")
 def _query(run: Run) -> None:
     """Run a named query on a folder of Parquet input tables."""
     query = named_queries()[run.args.query]
-    folders = {name: path for name in ("output_dir", "landing_dir", "model_dir") if (path := getattr(run.args, name))}
+    options = ("output_dir", "landing_dir", "model_dir", "clock", "cutoff")
+    given = {name: value for name in options if (value := getattr(run.args, name))}
     try:
-        inspect.signature(query).bind(None, run.args.data, **folders)
+        inspect.signature(query).bind(None, run.args.data, **given)
     except TypeError as error:
         raise SystemExit(f"{run.args.query}: {error}") from error
-    result = query(run.spark, run.args.data, **folders)
+    result = query(run.spark, run.args.data, **given)
     if run.args.save:
         result.write.parquet(run.args.save)
     else:

@@ -78,8 +78,9 @@ def backfill_action() -> Column:
 
 def unpack_threads(warehouse: Warehouse, raw_threads: DataFrame, posts: DataFrame) -> dict[str, Change]:
     """Flatten the distinct trees of the given posts into `thread_comments`; quarantine unreadable documents."""
-    known = look_up(raw_threads, posts.select(F.col("id").alias("post_id")).distinct(), "post_id", "left_semi")
-    with warehouse.transaction() as transaction, cached(flatten_threads(known.distinct())) as rows:
+    post_ids = posts.select(F.col("id").alias("post_id")).distinct()
+    known = look_up(raw_threads.distinct(), post_ids, "post_id", "left_semi")
+    with warehouse.transaction() as transaction, cached(flatten_threads(known)) as rows:
         readable = F.col("problem").isNull()
         return {
             table.name: overwrite(transaction, table, rows.where(condition))

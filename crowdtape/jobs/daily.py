@@ -53,7 +53,9 @@ def revise_days(transaction: Transaction, days: Collection[str], symbols: Symbol
     months = {day.replace(day=1).isoformat() for day in dates}
     kept = transaction.read(DAILY_SENTIMENT, months).where(~F.col("date").isin(dates))
     revised = _daily_rows(transaction, stored_mentions(transaction, days), stored_scores(transaction), symbols)
-    return transaction.write(DAILY_SENTIMENT, kept.unionByName(revised), replacing=months)
+    change = transaction.write(DAILY_SENTIMENT, kept.unionByName(revised), replacing=months)
+    log.info("%s: %d days revised", DAILY_SENTIMENT.name, len(days))
+    return change
 
 
 def read_daily(warehouse: Warehouse) -> DataFrame:

@@ -19,8 +19,7 @@ from crowdtape.operators.observations import (
     comment_observations,
     post_observations,
     real_comments,
-    select_comments,
-    select_posts,
+    select_landed,
 )
 from crowdtape.operators.records import comment_records, fold_records, post_records
 from crowdtape.session import run_together
@@ -125,9 +124,9 @@ def ingest(
 
     Returns what was written to each table. Replayed or reordered batches leave the same tables.
     """
-    posts = select_posts(raw_posts, listings, limit)
+    posts, comments = select_landed(raw_posts, raw_comments, listings, limit)
     with warehouse.transaction() as transaction:
-        return Loader(transaction).load(posts, select_comments(raw_comments, posts), listings or ())
+        return Loader(transaction).load(posts, comments, listings or ())
 
 
 def ingest_by_listing(
@@ -149,8 +148,8 @@ def ingest_by_listing(
             finished = transaction.marks.get(LISTING_LOAD_MARK, {}).get(load_name, [])
             if listing in finished:
                 continue
-            posts = select_posts(raw_posts, [listing], limit)
-            Loader(transaction, progress).load(posts, select_comments(raw_comments, posts), [listing])
+            posts, comments = select_landed(raw_posts, raw_comments, [listing], limit)
+            Loader(transaction, progress).load(posts, comments, [listing])
             transaction.marks[LISTING_LOAD_MARK] = {load_name: [*finished, listing]}
         loaded.append(listing)
     return loaded

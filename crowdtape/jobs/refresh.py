@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from crowdtape.jobs.daily import refresh_daily, revise_days
 from crowdtape.jobs.ingest import Loader, ingest
-from crowdtape.jobs.scoring import Mode, score_items, store_scores, unscored
+from crowdtape.jobs.scoring import Scoring, score_items
 from crowdtape.operators.classifier import Scorer
 from crowdtape.operators.mentions import ALL_SYMBOLS, SymbolFilter
-from crowdtape.operators.observations import DEFAULT_LIMIT, DEFAULT_LISTINGS, select_comments, select_posts
+from crowdtape.operators.observations import DEFAULT_LIMIT, DEFAULT_LISTINGS, select_landed
 from crowdtape.session import run_together
 from crowdtape.storage.tables import ITEM_KINDS, ItemKind
 from crowdtape.storage.views import stored_items
@@ -33,7 +33,8 @@ def score_and_roll_up(
     Each stage is published on its own, so a restart scores nothing twice. `items` and `mentions` default
     to those in the warehouse.
     """
-    scored = {kind.scores.name: score_items(warehouse, kind.name, scorer, clock, items=items) for kind in ITEM_KINDS}
+    scored = score_items(warehouse, "post", scorer, clock, items=items)
+    scored |= score_items(warehouse, "comment", scorer, clock, items=items)
     refresh_daily(warehouse, symbols, mentions)
     return scored
 
@@ -67,13 +68,12 @@ def apply_delivery(
 
     Only the days on which the delivered items were created are scored and rolled up, however old they are.
     """
-    posts = select_posts(raw_posts, listings, limit)
-    changes = Loader(transaction).load(posts, select_comments(raw_comments, posts), listings or ())
+    posts, comments = select_landed(raw_posts, raw_comments, listings, limit)
+    changes = Loader(transaction).load(posts, comments, listings or ())
 
     def score_touched_days(kind: ItemKind) -> frozenset[str]:
         days = changes[kind.items.name].partitions
-        waiting = unscored(stored_items(transaction, kind, days), transaction.read(kind.scores), kind)
-        store_scores(transaction, kind, waiting, scorer, clock, Mode.NEW)
+        Scoring(scorer, clock).apply(transaction, kind, stored_items(transaction, kind, days))
         return days
 
     touched = run_together(transaction.spark, *(partial(score_touched_days, kind) for kind in ITEM_KINDS))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +20,11 @@ from crowdtape.storage.merge import insert_missing, upsert
 from crowdtape.storage.scratch import cached
 from crowdtape.storage.tables import ItemKind
 from crowdtape.storage.views import stored_items
-from crowdtape.storage.warehouse import Transaction, Warehouse
+from crowdtape.storage.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
+BOTH_KINDS = ("post", "comment")
 DEFAULT_LOOK_BACK = timedelta(days=14)
 
 
@@ -52,46 +56,60 @@ def import_scores(warehouse: Warehouse, post_scores: DataFrame, comment_scores:
         )
 
 
-def store_scores(
-    transaction: Transaction, kind: ItemKind, selected: DataFrame, scorer: Scorer, clock: datetime, mode: Mode
-) -> int:
-    """Score the selected items, write their rows and return how many there were. With none, nothing is written."""
-    with cached(selected.select(F.col("id").alias(kind.id_column), "text")) as texts:
-        count = texts.count()
-        if count:
-            scores = scorer.score(texts, [kind.id_column]).withColumn("scored_at", instant(clock))
-            if mode is Mode.RESCORE:
-                upsert(transaction, kind.scores, scores)
-            else:
-                transaction.write(kind.scores, scores)
-    log.info("%s: %d rows scored", kind.scores.name, count)
-    return count
+@dataclass(frozen=True)
+class Scoring:
+    """What to score with, and which items.
+
+    Mode `new` scores the items without a row. Mode `rescore` scores all that were created within `look_back`
+    of the clock and replaces their rows entirely, so a rescore without a classifier erases its earlier values.
+    """
+
+    scorer: Scorer
+    clock: datetime
+    mode: Mode = Mode.NEW
+    look_back: timedelta = DEFAULT_LOOK_BACK
+
+    def apply(self, transaction: Transaction, kind: ItemKind, items: DataFrame | None = None) -> int:
+        """Score the due items of one kind and return how many there were. With none, nothing is written."""
+        due = self._due(transaction, kind, self._stored(transaction, kind) if items is None else items)
+        with cached(due.select(F.col("id").alias(kind.id_column), "text")) as texts:
+            count = texts.count()
+            if count:
+                scores = self.scorer.score(texts, [kind.id_column]).withColumn("scored_at", instant(self.clock))
+                if self.mode is Mode.RESCORE:
+                    upsert(transaction, kind.scores, scores)
+                else:
+                    transaction.write(kind.scores, scores)
+        log.info("%s: %d rows scored", kind.scores.name, count)
+        return count
+
+    def _stored(self, snapshot: Snapshot, kind: ItemKind) -> DataFrame:
+        if self.mode is Mode.NEW:
+            return stored_items(snapshot, kind)
+        first_day = (self.clock - self.look_back).astimezone(timezone.utc).date().isoformat()
+        return stored_items(snapshot, kind, [day for day in snapshot.partitions(kind.items) if day >= first_day])
+
+    def _due(self, snapshot: Snapshot, kind: ItemKind, items: DataFrame) -> DataFrame:
+        if self.mode is Mode.NEW:
+            return unscored(items, snapshot.read(kind.scores), kind)
+        return created_since(items.where(F.col("kind") == kind.name), self.clock - self.look_back)
 
 
 def score_items(
     warehouse: Warehouse,
-    kind: str,
+    kinds: str | Sequence[str],
     scorer: Scorer,
     clock: datetime,
     mode: Mode | str = Mode.NEW,
     look_back: timedelta = DEFAULT_LOOK_BACK,
     items: DataFrame | None = None,
-) -> int:
-    """Score the posts or the comments, with or without tickers, and return how many were scored.
+) -> dict[str, int]:
+    """Score the kind `post`, `comment` or both, with or without tickers. Returns the rows scored per table.
 
-    Mode `new` scores those without a row. Mode `rescore` scores all that were created within `look_back` of
-    the clock and replaces their rows entirely, so a rescore without a classifier erases its earlier values.
     `items` (`kind`, `id`, `text`, `created_at`) defaults to the items in the warehouse.
     """
-    item_kind, mode = tables.item_kind(kind), Mode(mode)
+    chosen = [tables.item_kind(name) for name in dict.fromkeys([kinds] if isinstance(kinds, str) else kinds)]
+    scoring = Scoring(scorer, clock, Mode(mode), look_back)
     with warehouse.transaction() as transaction:
-        if mode is Mode.NEW:
-            items = stored_items(transaction, item_kind) if items is None else items
-            selected = unscored(items, transaction.read(item_kind.scores), item_kind)
-        else:
-            start = clock - look_back
-            first_day = start.astimezone(timezone.utc).date().isoformat()
-            recent_days = [day for day in transaction.partitions(item_kind.items) if day >= first_day]
-            items = stored_items(transaction, item_kind, recent_days) if items is None else items
-            selected = created_since(items.where(F.col("kind") == kind), start)
-        return store_scores(transaction, item_kind, selected, scorer, clock, mode)
+        counts = run_together(warehouse.spark, *(partial(scoring.apply, transaction, kind, items) for kind in chosen))
+    return {kind.scores.name: count for kind, count in zip(chosen, counts)}

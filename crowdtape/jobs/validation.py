@@ -74,7 +74,9 @@ def _summary(findings: DataFrame) -> DataFrame:
 def _offending_rows(rows: DataFrame, findings: DataFrame) -> DataFrame:
     broken = materialize(findings.unpivot(ROW_KEY, None, "rule", "offences").where(F.col("offences") > 0))
     as_json = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false", "timeZone": "UTC"})
-    return rows.join(broken, ROW_KEY).select(*ROW_KEY, "rule", as_json.alias("row_json")).distinct()
+    # Grouping by something other than the join key leaves Spark free to split a row's many copies in the join.
+    copies = rows.join(broken, ROW_KEY).groupBy("rule", as_json.alias("row_json"))
+    return copies.agg(*(F.min(name).alias(name) for name in ROW_KEY))
 
 
 def _labelled(parts: dict[str, DataFrame]) -> DataFrame:

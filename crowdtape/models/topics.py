@@ -2,99 +2,124 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.models.contexts import telling_words
 from crowdtape.operators.ordered import top_n
 from crowdtape.operators.tiles import BLOCK_SIZE, RANKING_DECIMALS, best_cells, compare_in_tiles
+from crowdtape.operators.vectors import sum_over_batches
 from crowdtape.session import ship_with_tasks
 from crowdtape.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
-VOCABULARY_SIZE = 4096
+TOPIC_MIXES = "ticker string, topic int, share double, top_words array<string>"
+FITTING_STEPS = 100
+MIXING_STEPS = 30
+# The weight that every topic has in a ticker's mix before any word is seen.
+TOPIC_PRIOR = 0.01
+NEGLIGIBLE = 1e-9
 
 
 def _sparse_vectors(words: DataFrame, value: Column) -> DataFrame:
     """One row per ticker with `slots` and `values`. No ticker has more entries than the vocabulary has words."""
-    entries = F.sort_array(F.collect_list(F.struct(F.col("slot").alias("slots"), value.cast("double").alias("values"))))
+    entries = F.sort_array(F.collect_list(F.struct(F.col("slot").alias("slots"), value.alias("values"))))
     return words.groupBy("ticker").agg(entries.alias("entries")).select("ticker", "entries.slots", "entries.values")
 
 
-def _with_features(vectors: DataFrame, width: int) -> DataFrame:
-    """Each ticker's vector as MLlib's `features`. The assembler drops again the zeros that are filled in here."""
-    slots, values = F.col("slots"), F.col("values")
+def _dense(vectors: pd.DataFrame, width: int) -> np.ndarray:
+    matrix = np.zeros((len(vectors), width))
+    rows = np.repeat(np.arange(len(vectors)), vectors["slots"].map(len))
+    matrix[rows, np.concatenate(vectors["slots"])] = np.concatenate(vectors["values"])
+    return matrix
 
-    def padded(value: Column, place: Column) -> Column:
-        gap = F.coalesce(F.get(slots, place + 1), F.lit(width)) - slots[place] - 1
-        return F.concat(F.array(value), F.array_repeat(F.lit(0.0), gap))
 
-    filled = F.concat(F.array_repeat(F.lit(0.0), slots[0]), F.flatten(F.transform(values, padded)))
-    dense = VectorSizeHint(inputCol="dense", size=width).transform(vectors.withColumn("dense", array_to_vector(filled)))
-    return VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense).select("ticker", "features")
+def _word_by_word(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    """How much each two words share tickers, flattened. A ticker counts in proportion to its words."""
+    documents = _dense(batch.to_pandas(), width)
+    return (documents.T @ (documents / documents.sum(axis=1, keepdims=True))).ravel()
 
 
-def topic_mixes(
-    items: DataFrame, topics: int = 20, top_words: int = 10, vocabulary_size: int = VOCABULARY_SIZE, seed: int = 1
-) -> DataFrame:
+def _anchor_words(together: np.ndarray, count: int) -> list[int]:
+    """Up to `count` weighty words, each with the company that the ones before it explain least."""
+    unexplained, anchors = np.sqrt(together), []
+    while len(anchors) < count and (mass := (unexplained**2).sum(axis=1)).max() > NEGLIGIBLE:
+        anchors.append(int(mass.argmax()))
+        direction = unexplained[anchors[-1]] / np.sqrt(mass.max())
+        unexplained = unexplained - np.outer(unexplained @ direction, direction)
+    return anchors
+
+
+def _fit_topics(together: np.ndarray, count: int) -> np.ndarray:
+    """One distribution over words per topic, largest topic first, by expectation maximization from the anchors."""
+    together = together / together.sum()
+    weights = together[_anchor_words(together, count)] + NEGLIGIBLE
+    for _ in range(FITTING_STEPS):
+        topics = weights / weights.sum(axis=1, keepdims=True)
+        weights = weights * (topics @ (together / (topics.T @ weights))) + NEGLIGIBLE**2
+    weights = weights[np.argsort(-weights.sum(axis=1))]
+    return weights / weights.sum(axis=1, keepdims=True)
+
+
+def _mix(documents: np.ndarray, topics: np.ndarray) -> np.ndarray:
+    """Each document's shares of the topics."""
+    shares = np.ones((len(documents), len(topics)))
+    for _ in range(MIXING_STEPS):
+        shares = shares * (documents / (shares @ topics) @ topics.T) + TOPIC_PRIOR
+    return shares / shares.sum(axis=1, keepdims=True)
+
+
+def topic_mixes(items: DataFrame, topics: int = 24, top_words: int = 10, vocabulary_size: int = 1024) -> DataFrame:
     """Per ticker and `topic`: the topic's `share` of the ticker's talk, and the topic's `top_words`.
 
-    Latent Dirichlet allocation runs on one document per ticker, the surplus of words near its mentions,
-    damped so that the biggest tickers do not each claim a topic. So the forum is read once, and the
-    iterations cost the same however large it is. Tickers that stand near nothing but filler have no rows.
+    A ticker's document is the surplus of words near its mentions, damped so that the biggest tickers do not
+    each claim a topic. One pass sums how the words go together, which is all that the topics depend on
+    (Arora et al., ICML 2013), and a second finds the mixes. Tickers near nothing but filler have no rows.
     """
-    spark = items.sparkSession
     words = materialize(telling_words(items, 10, vocabulary_size))
     vocabulary = [word for _, word in sorted(words.select("slot", "word").distinct().collect())]
-    if not vocabulary:
-        return spark.createDataFrame([], "ticker string, topic int, share double, top_words array<string>")
-    vectors = _sparse_vectors(words, F.sqrt(F.col("uses") - F.col("expected")))
-    # Documents are few bytes but much arithmetic, so they are spread over all cores whatever their size.
-    documents = materialize(_with_features(vectors.repartition(spark.sparkContext.defaultParallelism), len(vocabulary)))
-    model = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=1.0, learningOffset=1.0).fit(documents)
-    spelled = F.transform("termIndices", lambda slot: F.get(F.split(F.lit(" ".join(vocabulary)), " "), slot))
-    described = model.describeTopics(top_words).select("topic", spelled.alias("top_words"))
-    mixes = model.transform(documents).select(
-        "ticker", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-    )
-    return mixes.join(F.broadcast(described), "topic").select("ticker", "topic", "share", "top_words")
-
-
-def _unit_rows(vectors: pd.DataFrame, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width))
-    rows = np.repeat(np.arange(len(vectors)), vectors["slots"].map(len))
-    matrix[rows, np.concatenate(vectors["slots"])] = np.concatenate(vectors["values"])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    width = len(vocabulary)
+    if not width:
+        return items.sparkSession.createDataFrame([], TOPIC_MIXES)
+    documents = _sparse_vectors(words, F.sqrt(F.col("uses") - F.col("expected")))
+    together = sum_over_batches(documents, width**2, partial(_word_by_word, width=width))
+    model = _fit_topics(together.reshape(width, width), topics)
+    described = [[vocabulary[slot] for slot in np.argsort(-topic)[:top_words]] for topic in model]
+
+    def mixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for topic, shares in enumerate(_mix(_dense(batch, width), model).T):
+                yield batch[["ticker"]].assign(topic=topic, share=shares, top_words=[described[topic]] * len(batch))
+
+    return documents.mapInPandas(mixes, TOPIC_MIXES)
 
 
 def _nearest(left: pd.DataFrame, right: pd.DataFrame, n: int) -> pd.DataFrame:
     width = 1 + max(slots[-1] for slots in (*left["slots"], *right["slots"]))
+    x, y = _dense(left, width), _dense(right, width)
+    cosine = x @ y.T / np.outer(np.linalg.norm(x, axis=1), np.linalg.norm(y, axis=1))
     tickers, peers = left["ticker"].to_numpy(), right["ticker"].to_numpy()
-    cosine = np.where(tickers[:, None] == peers, np.nan, _unit_rows(left, width) @ _unit_rows(right, width).T)
-    best = best_cells(np.where(cosine > 0, cosine, np.nan), n)
+    best = best_cells(np.where((cosine > 0) & (tickers[:, None] != peers), cosine, np.nan), n)
     return pd.DataFrame({"ticker": tickers[best[0]], "peer": peers[best[1]], "similarity": cosine[best].clip(max=1.0)})
 
 
 def nearest_by_context(
-    items: DataFrame, n: int = 5, vocabulary_size: int = VOCABULARY_SIZE, block_size: int = BLOCK_SIZE
+    items: DataFrame, n: int = 5, vocabulary_size: int = 4096, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """For each ticker, the `n` others whose vectors have the greatest cosine `similarity`, if it is positive.
 
     A ticker's vector holds its positive pointwise mutual information with each nearby word, the quantity
     that skip-gram embeddings approximate (Levy and Goldberg, NIPS 2014). It needs one pass and no seed.
     """
-    words = telling_words(items, 5, vocabulary_size)
-    vectors = _sparse_vectors(words, F.log(F.col("uses") / F.col("expected")))
-    winners = compare_in_tiles(
-        vectors, partial(_nearest, n=n), "ticker string, peer string, similarity double", block_size
-    )
+    vectors = _sparse_vectors(telling_words(items, 5, vocabulary_size), F.log(F.col("uses") / F.col("expected")))
+    schema = "ticker string, peer string, similarity double"
+    winners = compare_in_tiles(vectors, partial(_nearest, n=n), schema, block_size)
     ranked = top_n(winners, ["ticker"], [F.round("similarity", RANKING_DECIMALS).desc(), "peer"], n)
     return ranked.select("ticker", "rank", "peer", "similarity")

@@ -32,28 +32,22 @@ def listing_positions(raw_posts: DataFrame, limit: int = DEFAULT_LIMIT) -> DataF
     return top_n(raw_posts.distinct(), ["batch_id", "listing"], ["seq"], limit, "position")
 
 
-def select_posts(raw_posts: DataFrame, listings: Sequence[str] | None, limit: int | None) -> DataFrame:
-    """The observations of the given listings that are among the first `limit` of their run. None means all.
+def select_landed(
+    raw_posts: DataFrame, raw_comments: DataFrame, listings: Sequence[str] | None, limit: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The first `limit` posts of the given listings in each run, and the real comments fetched with them.
 
-    Only three narrow columns are ranked. The last kept position of each listing then filters the wide rows.
+    None means no restriction. Only the narrow keys are ranked. They are written out, so Spark knows their
+    size and broadcasts them if they are few, and otherwise is free to split a thread with very many comments.
     """
-    if listings is not None:
-        raw_posts = raw_posts.where(F.col("listing").isin(list(listings)))
+    posts = raw_posts if listings is None else raw_posts.where(F.col("listing").isin(list(listings)))
+    keys = posts.select("batch_id", "seq", "listing", F.col("id").alias("post_id"))
     if limit is None:
-        return raw_posts
-    ranked = listing_positions(raw_posts.select("batch_id", "listing", "seq"), limit)
-    ends = materialize(ranked.groupBy("batch_id", "listing").agg(F.max("seq").alias("last_seq")))
-    return raw_posts.join(ends, ["batch_id", "listing"]).where(F.col("seq") <= F.col("last_seq")).drop("last_seq")
-
-
-def select_comments(raw_comments: DataFrame, posts: DataFrame) -> DataFrame:
-    """The real comments that were fetched along with one of the given post observations.
-
-    The threads are written out first: Spark then knows their size and broadcasts them if they are few, and
-    otherwise is free to split a thread that has very many comments.
-    """
-    threads = materialize(posts.select("batch_id", F.col("id").alias("post_id")).distinct())
-    return real_comments(raw_comments).join(threads, ["batch_id", "post_id"], "left_semi")
+        kept = materialize(keys.select("batch_id", "post_id").distinct())
+    else:
+        kept = materialize(listing_positions(keys, limit))
+        posts = posts.join(kept, ["batch_id", "seq"], "left_semi")
+    return posts, real_comments(raw_comments).join(kept, ["batch_id", "post_id"], "left_semi")
 
 
 def _common_shape(rows: DataFrame, kind: str, container: str, parent_id: Column, text: Column) -> DataFrame:

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtape.functions.fields import or_zero
+from crowdtape.operators.vectors import sum_over_batches
 from crowdtape.session import ship_with_tasks
 from crowdtape.storage.scratch import Saved, staged
 
@@ -31,13 +31,13 @@ MAX_STEPS = 500
 ACCURACY = 1e-4
 
 
-@dataclass(frozen=True)
 class _Design:
     """One batch of the 0/1 design matrix as coordinates. Slot 0 is the intercept, which every example has."""
 
-    rows: np.ndarray
-    slots: np.ndarray
-    targets: np.ndarray
+    def __init__(self, batch: pa.RecordBatch):
+        self.rows = batch["slots"].value_parent_indices().to_numpy()
+        self.slots = batch["slots"].flatten().to_numpy()
+        self.targets = batch["target"].to_numpy()
 
     def per_slot(self, per_example: np.ndarray) -> np.ndarray:
         """For each slot, the sum of a value over the examples that have it."""
@@ -55,22 +55,7 @@ class _Design:
 
 
 def _sum_over(examples: DataFrame, size: int, term: Callable[[_Design], np.ndarray]) -> np.ndarray:
-    """Add up a vector over all batches: first within each task, and then by a shuffle on its positions."""
-
-    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
-        for batch in batches:
-            slots = batch["slots"]
-            part = term(
-                _Design(*(a.to_numpy() for a in (slots.value_parent_indices(), slots.flatten(), batch["target"])))
-            )
-            total[: len(part)] += part
-        yield pa.record_batch({"at": np.flatnonzero(total), "value": total[total != 0]})
-
-    sums = examples.mapInArrow(partial_sum, "at long, value double").groupBy("at").agg(F.sum("value")).toArrow()
-    vector = np.zeros(size)
-    vector[sums[0].to_numpy()] = sums[1].to_numpy()
-    return vector
+    return sum_over_batches(examples, size, lambda batch: term(_Design(batch)))
 
 
 def _solve(examples: DataFrame, size: int, penalty: float) -> np.ndarray:

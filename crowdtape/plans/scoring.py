@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from crowdtape.analytics import scorers
 from crowdtape.functions.fields import OBSERVATION_ORDER
-from crowdtape.jobs.scoring import DEFAULT_LOOK_BACK, Mode, score_items
+from crowdtape.jobs.scoring import BOTH_KINDS, DEFAULT_LOOK_BACK, Mode, score_items
 from crowdtape.operators.classifier import Classifier, LinearClassifier, Scorer
 from crowdtape.operators.lexicon import lexicon_scores
 from crowdtape.operators.pretrained import OnnxModel, PretrainedClassifier
 from crowdtape.plans.inputs import CLOCK, Forum, warehouse_with_scores
-from crowdtape.storage.tables import ITEM_KINDS
 from crowdtape.storage.views import stored_scores
 
 
@@ -27,8 +26,7 @@ def _score_both_kinds(
     look_back: timedelta = DEFAULT_LOOK_BACK,
 ) -> DataFrame:
     warehouse = warehouse_with_scores(forum, output_dir)
-    for kind in ITEM_KINDS:
-        score_items(warehouse, kind.name, scorer, clock, mode, look_back, forum.items())
+    score_items(warehouse, BOTH_KINDS, scorer, clock, mode, look_back, forum.items())
     return stored_scores(warehouse.snapshot())
 
 

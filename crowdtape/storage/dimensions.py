@@ -24,6 +24,11 @@ def hashed_id(name: str, attempt: int = 0) -> Column:
     return F.when(F.col(name).isNotNull(), F.xxhash64(name, F.lit(attempt)))
 
 
+def _exceptions_mark(table: Table) -> str:
+    """The mark that is set once the table may hold an id that is not its name's hash."""
+    return f"{table.name}_has_exceptions"
+
+
 def register(transaction: Transaction, table: Table, rows: DataFrame) -> Change:
     """Give an unused id to each name in `rows` that the table lacks. Stored ids never change."""
     identifier, name = table.schema.names
@@ -43,12 +48,14 @@ def register(transaction: Transaction, table: Table, rows: DataFrame) -> Change:
         change += transaction.write(table, offers.where("granted"))
         if not outcome.get["refused"]:
             return change
+        transaction.marks[_exceptions_mark(table)] = True
 
 
 def adopt(transaction: Transaction, table: Table, known: DataFrame) -> Change:
     """Take over ids that were assigned elsewhere. Fails if they contradict each other or the stored ones."""
     change = transaction.write(table, known.join(transaction.read(table), table.schema.names, "left_anti"))
     verify_unique(transaction, table)
+    transaction.marks[_exceptions_mark(table)] = True
     return change
 
 
@@ -67,5 +74,7 @@ def with_ids(rows: DataFrame, snapshot: Snapshot, table: Table) -> DataFrame:
     shuffled by a key as uneven as the author.
     """
     identifier, name = table.schema.names
+    if not snapshot.marks.get(_exceptions_mark(table)):
+        return rows.withColumn(identifier, hashed_id(name))
     exceptions = broadcast_if_small(snapshot.read(table).where(F.col(identifier) != hashed_id(name)))
     return rows.join(exceptions, name, "left").withColumn(identifier, F.coalesce(identifier, hashed_id(name)))

@@ -43,11 +43,12 @@ def first_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the micro-batch that first brings it.
 
     `dropDuplicates` would send all copies of a row to one task. An aggregation merges them before the
-    shuffle. It remembers each row's first micro-batch by that batch's timestamp, which Spark logs and so
-    keeps across retries.
+    shuffle. It tells micro-batches apart by their timestamp, which Spark logs and so keeps across retries.
+    A row is new if it has only ever come with one timestamp.
     """
-    seen = rows.withColumn("_since", F.current_timestamp()).groupBy(rows.columns).agg(F.min("_since").alias("_since"))
-    return seen.where(F.col("_since") == F.current_timestamp()).drop("_since")
+    stamped = rows.withColumn("_batch", F.current_timestamp())
+    seen = stamped.groupBy(rows.columns).agg((F.min("_batch") == F.max("_batch")).alias("_new"))
+    return seen.where("_new").drop("_new")
 
 
 def append_to(table: Table) -> Apply:

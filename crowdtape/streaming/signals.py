@@ -20,6 +20,7 @@ from crowdtape.operators.records import scraped_position
 from crowdtape.operators.rollup import roll_up
 from crowdtape.sources.schemas import DOUBLE, LONG, STRING, STRINGS, TIMESTAMP, columns
 from crowdtape.storage.merge import merge, upsert
+from crowdtape.storage.scratch import materialize
 from crowdtape.storage.tables import POSITION, creation_day
 from crowdtape.storage.warehouse import Table, Transaction
 from crowdtape.streaming.runner import StreamJob, first_copies
@@ -193,7 +194,7 @@ def vote_jumps_job(raw_posts: DataFrame, min_gain: int = 50) -> StreamJob:
         known = transaction.read(LAST_SCORES).join(rows.select("id").distinct(), "id", "left_semi")
         known = known.select("id", observation_order().alias("known_at"), F.col("score").alias("known_score"))
         is_newer = F.col("known_at").isNull() | (observation_order() > F.col("known_at"))
-        fresh = look_up(rows, known, "id", "left").where(is_newer)
+        fresh = materialize(look_up(rows, known, "id", "left").where(is_newer))
         transaction.write(VOTE_JUMPS, in_order(fresh, ["id"], OBSERVATION_ORDER, run_chunk(), jumps))
         upsert(transaction, LAST_SCORES, fresh.groupBy("id").agg(*map(last_seen, LAST_SCORES.schema.names[1:])))
 

@@ -10,7 +10,7 @@ from crowdtape.jobs.daily import read_daily, refresh_daily
 from crowdtape.jobs.ingest import ingest, ingest_by_listing
 from crowdtape.jobs.scoring import import_scores
 from crowdtape.jobs.validation import validate_landing
-from crowdtape.operators.observations import select_comments, select_posts
+from crowdtape.operators.observations import select_landed
 from crowdtape.operators.records import fold_records, post_records
 from crowdtape.plans import loading
 from crowdtape.sources.folder import DataFolder
@@ -68,10 +68,11 @@ def test_the_limit_counts_distinct_rows_and_comments_follow_their_post(spark):
     posts = [post(1, 5, "a"), post(1, 5, "a"), post(1, 7, "b"), post(1, 9, "c"), post(2, 1, "c")]
     posts += [post(1, 1, "d", listing="Stocks")]
     comments = [comment(run, 1, f"on {id} in {run}", post_id=id) for run, id in [(1, "c"), (2, "c"), (3, "a")]]
-    kept = select_posts(frame(spark, "raw_posts", posts), ["stocks"], 2)
+    landed = frame(spark, "raw_posts", posts), frame(spark, "raw_comments", comments)
+    kept_posts, kept_comments = select_landed(*landed, ["stocks"], 2)
 
-    assert set(tuples(kept, "batch_id", "id")) == {(1, "a"), (1, "b"), (2, "c")}
-    assert tuples(select_comments(frame(spark, "raw_comments", comments), kept), "id") == [("on c in 2",)]
+    assert set(tuples(kept_posts, "batch_id", "id")) == {(1, "a"), (1, "b"), (2, "c")}
+    assert tuples(kept_comments, "id") == [("on c in 2",)]
 
 
 SIGHTING = st.tuples(st.sampled_from("abc"), st.sampled_from([None, "", "x", "y"]), st.none() | st.integers(-2, 9))

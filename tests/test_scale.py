@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crowdtape.operators.joins import broadcast_if_small, look_up
-from crowdtape.operators.observations import select_comments
+from crowdtape.operators.observations import select_landed
 from crowdtape.operators.ordered import top_n
 from crowdtape.operators.rollup import roll_up
 from crowdtape.plans import loading, quality, scoring
@@ -73,7 +73,8 @@ def test_a_hot_key_is_split_even_when_the_other_side_was_just_aggregated(one_hot
 
 
 def test_the_comments_of_a_hot_thread_are_selected_by_many_tasks(one_hot_thread):
-    selected = select_comments(one_hot_thread, one_hot_thread.select("batch_id", "id"))
+    posts = one_hot_thread.withColumns({"seq": F.col("id").cast("long"), "listing": F.lit("stocks")})
+    _, selected = select_landed(posts, one_hot_thread, None, None)
     assert selected.toArrow().num_rows == 60_000
     assert "skew=true" in plan_of(selected)
 

@@ -113,18 +113,18 @@ def test_new_mode_fills_gaps_and_a_rescore_replaces_recent_rows_entirely(spark,
     stored_posts = frame(spark, "post_scores", [score("p1", 0.5), score("p3", 0.9), score("orphan", 0.1)])
     import_scores(warehouse, stored_posts, frame(spark, "comment_scores", scenario.COMMENT_SCORES))
 
-    assert score_items(warehouse, "post", scorer, CLOCK, "rescore") == 2
+    assert score_items(warehouse, "post", scorer, CLOCK, "rescore") == {"post_scores": 2}
     assert stamped(tables.POST_SCORES) == ["p3", "p4"]
-    assert score_items(warehouse, "comment", scorer, CLOCK, "rescore", timedelta(days=14)) == 2
+    assert score_items(warehouse, "comment", scorer, CLOCK, "rescore", timedelta(days=14)) == {"comment_scores": 2}
     labels = tuples(warehouse.read(tables.COMMENT_SCORES), "comment_id", "model_label")
     assert labels == [("c1", "negative"), ("c3", None), ("c4", None)]
 
-    assert score_items(warehouse, "post", scorer, CLOCK) == 1
+    assert score_items(warehouse, "post", scorer, CLOCK) == {"post_scores": 1}
     assert stamped(tables.POST_SCORES) == ["p2", "p3", "p4"]
     assert warehouse.read(tables.POST_SCORES).count() == 5
 
     files = set(Path(warehouse.root.path).rglob("*"))
-    assert score_items(warehouse, "post", scorer, CLOCK) == 0
+    assert score_items(warehouse, "post", scorer, CLOCK) == {"post_scores": 0}
     assert set(Path(warehouse.root.path).rglob("*")) == files
 
 
