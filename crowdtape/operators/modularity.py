@@ -58,6 +58,11 @@ def _rename(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return rows.join(targets, column, "left").withColumn(column, F.coalesce("target", column)).drop("target")
 
 
+def _contract(level: _Level, merges: DataFrame) -> _Level:
+    """The graph in which each `src` of the merges has become part of its `target`."""
+    return _level(_rename(_rename(level.edges, "src", merges), "dst", merges))
+
+
 def _best_merges(level: _Level, step: int) -> Saved:
     """Each group's `target` in this pass, if any. The measure `prospect` ignores whose turn it is."""
     gain = F.col("weight") - F.col("own") * F.col("other") / level.total
@@ -112,10 +117,13 @@ def modular_groups(edges: DataFrame) -> DataFrame:
         if (choices.measures["prospect"] or 0.0) <= MIN_PROSPECT * max(level.modularity, 0.0):
             break
         merges = choices.rows.where(F.col("target").isNotNull())
-        contracted = _level(_rename(_rename(level.edges, "src", merges), "dst", merges))
+        contracted = _contract(level, merges)
         # Merges that each gain on their own can lose together. Such a pass is skipped.
         if contracted.modularity > level.modularity:
             level, members = contracted, _rename(members, "group", merges)
     if level is not graph and level.modularity < WEAK_MODULARITY:
-        members = _refine(graph, members)
+        refined = _refine(graph, members)
+        moves = refined.select(F.col("node").alias("src"), F.col("group").alias("target"))
+        if _contract(graph, moves).modularity > level.modularity:
+            members = refined
     return materialize(members.select("node", F.col("strength").cast("long"), "group"))

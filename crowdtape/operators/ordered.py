@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crowdtape.functions.fields import or_zero
+from crowdtape.operators.joins import broadcast_if_small
 from crowdtape.storage.scratch import Saved, materialize
 
 # Session setting: groups with more rows than this are split into chunks.
@@ -75,7 +76,7 @@ class ChunkedTimeline(Timeline):
         preceding, in_chunk = F.lag(F.struct(*carried)), self._window("_chunk")
         followed = F.lead(F.lit(True), 1, False).over(in_chunk)
         linked = (
-            rows.withColumn("_chunk", self.chunk)
+            self._spread(rows)
             .withColumn("previous", preceding.over(in_chunk))
             .withColumn("_inner", F.col("previous").isNotNull() & followed)
         )
@@ -93,8 +94,12 @@ class ChunkedTimeline(Timeline):
         running = (or_zero("_before") + F.col("_within")).alias("running_total")
         return self._accumulate(rows, column, F.sum).select(*rows.columns, running, F.col("_all").alias("group_total"))
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by chunk explicitly. A window would accept rows that are partitioned by their keys alone."""
+        return rows.withColumn("_chunk", self.chunk).repartition(*self.keys, "_chunk")
+
     def _accumulate(self, rows: DataFrame, column: str, aggregate: Callable[[str], Column]) -> DataFrame:
-        rows = rows.withColumn("_chunk", self.chunk)
+        rows = self._spread(rows)
         group = Window.partitionBy(*self.keys)
         carries = (
             rows.groupBy(*self.keys, "_chunk")
@@ -121,8 +126,10 @@ def in_order(
     hot = Saved(rows.groupBy(*keys).count().where(F.col("count") > limit), groups=F.count("*"))
     if not hot.measures["groups"]:
         return step(rows.repartition(*keys), Timeline(keys, order))
-    ordinary = step(rows.join(hot.rows, list(keys), "left_anti").repartition(*keys), Timeline(keys, order))
-    return ordinary.unionByName(step(rows.join(hot.rows, list(keys), "left_semi"), ChunkedTimeline(keys, order, chunk)))
+    hot_keys = broadcast_if_small(hot.rows)
+    ordinary, oversized = (rows.join(hot_keys, list(keys), how) for how in ("left_anti", "left_semi"))
+    whole = step(ordinary.repartition(*keys), Timeline(keys, order))
+    return whole.unionByName(step(oversized, ChunkedTimeline(keys, order, chunk)))
 
 
 def top_n(

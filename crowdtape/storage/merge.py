@@ -37,7 +37,7 @@ def insert_missing(transaction: Transaction, table: Table, rows: DataFrame) -> C
     """Append the rows with a new key and leave all stored rows as they are. `rows` has unique keys."""
     if not transaction.partitions(table):
         return transaction.write(table, rows)
-    with staged(transaction.spark, rows.to(table.schema)) as incoming:
+    with staged(transaction.spark, rows.select(table.schema.names)) as incoming:
         return transaction.write(table, not_stored(transaction, table, incoming))
 
 
@@ -61,7 +61,7 @@ def upsert(transaction: Transaction, table: Table, rows: DataFrame) -> Change:
     def replace(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return stored.join(incoming, list(table.key), "left_anti").unionByName(incoming)
 
-    with staged(transaction.spark, rows.to(table.schema)) as incoming:
+    with staged(transaction.spark, rows.select(table.schema.names)) as incoming:
         return merge(transaction, table, incoming, replace)
 
 

@@ -118,7 +118,7 @@ class Transaction(Snapshot):
         """Add rows to the table, and take the former content of the partitions in `replacing` out of it."""
         folder = WorkFolder(self._root / table.name, f"v{self.version + 1}")
         self._made.append(folder)
-        rows = rows.to(table.schema).withColumn(PARTITION_COLUMN, table.partition())
+        rows = rows.select(table.schema.names).to(table.schema).withColumn(PARTITION_COLUMN, table.partition())
         if table.period:
             # Gives each partition few files, while a partition that is very large still gets many writers.
             rows = rows.hint("rebalance", PARTITION_COLUMN)
@@ -130,9 +130,8 @@ class Transaction(Snapshot):
         if not added:
             folder.remove()
         if added or replacing:
-            kept = {
-                name: list(held) for name, held in self._folders.get(table.name, {}).items() if name not in replacing
-            }
+            stored = self._folders.get(table.name, {})
+            kept = {name: list(held) for name, held in stored.items() if name not in replacing}
             for name in added:
                 kept.setdefault(name, []).append(f"{folder.name}/{PARTITION_COLUMN}={name}")
             self._folders[table.name] = kept

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crowdtape.operators.joins import broadcast_if_small, look_up
 from crowdtape.operators.observations import select_landed
-from crowdtape.operators.ordered import top_n
+from crowdtape.operators.ordered import HOT_GROUP_ROWS, in_order, top_n
 from crowdtape.operators.rollup import roll_up
 from crowdtape.plans import loading, quality, scoring
 from crowdtape.plans.inputs import Forum
@@ -79,6 +79,33 @@ def test_the_comments_of_a_hot_thread_are_selected_by_many_tasks(one_hot_thread)
     assert "skew=true" in plan_of(selected)
 
 
+def hot_thread_after(step, one_hot_thread, configure):
+    # The group is under a megabyte, so Spark would otherwise merge its partitions again.
+    configure({HOT_GROUP_ROWS: "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = one_hot_thread.withColumn("one", F.lit(1)).repartition("post_id")
+    result = in_order(rows, ["post_id"], ["created_utc"], F.floor("created_utc"), step)
+    return result.toPandas().query("post_id == '0'").sort_values("created_utc")
+
+
+def test_the_running_total_of_a_hot_group_is_computed_by_many_tasks(one_hot_thread, configure):
+    def count_up(rows, timeline):
+        return timeline.with_running_total(rows, "one").withColumn("task", F.spark_partition_id())
+
+    hot = hot_thread_after(count_up, one_hot_thread, configure)
+    assert hot.running_total.tolist() == list(range(1, 20_001))
+    assert hot.task.value_counts().max() < 3000
+
+
+def test_the_previous_rows_of_a_hot_group_are_found_by_many_tasks(one_hot_thread, configure):
+    def look_back(rows, timeline):
+        linked = timeline.with_previous(rows, "id")
+        return linked.withColumns({"previous": F.col("previous.id"), "task_file": F.input_file_name()})
+
+    hot = hot_thread_after(look_back, one_hot_thread, configure)
+    assert hot.previous.tolist() == [None, *hot.id[:-1]]
+    assert hot.task_file.value_counts().max() < 3000
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(loading.top_posts_per_listing(spark, sample_dir)))
 
