@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crowdtape.jobs.ingest import Loader
 from crowdtape.operators.joins import look_up
 from crowdtape.operators.observations import DEFAULT_LISTINGS, comment_observations, post_observations
-from crowdtape.operators.records import comment_records, normalize_posts, post_records
+from crowdtape.operators.records import normalize_posts
 from crowdtape.session import run_together
 from crowdtape.sources.archive import accepted_lines, parse_archive, rejected_lines
 from crowdtape.sources.schemas import RAW_COMMENTS
@@ -56,7 +56,7 @@ def backfill_posts(warehouse: Warehouse, lines: DataFrame) -> dict[str, Change]:
         def store_posts() -> None:
             position = F.struct("batch_id", F.lit(backfill).alias("backfill"), "seq")
             loader.register_names(posts)
-            loader.merge_records(tables.POST, post_records(posts, position))
+            loader.merge_posts(posts, position)
 
         quarantined, *_ = run_together(
             warehouse.spark,
@@ -106,7 +106,7 @@ def load_unpacked_threads(warehouse: Warehouse) -> dict[str, Change]:
         loader.register_authors(comments)
         run_together(
             warehouse.spark,
-            lambda: loader.merge_records(tables.COMMENT, comment_records(comments)),
+            lambda: loader.merge_comments(comments),
             lambda: loader.link_tickers(comment_observations(comments), [tables.COMMENT]),
         )
         return loader.changes

@@ -21,8 +21,8 @@ log = logging.getLogger(__name__)
 RUN_MARK = "daily_runs"
 
 
-def _daily_rows(transaction: Transaction, mentions: DataFrame, scores: DataFrame, symbols: SymbolFilter) -> DataFrame:
-    daily = roll_up(with_sentiment(symbols.apply(mentions), scores), "ticker", "date")
+def _daily_rows(transaction: Transaction, scored_mentions: DataFrame, symbols: SymbolFilter) -> DataFrame:
+    daily = roll_up(symbols.apply(scored_mentions), "ticker", "date")
     run = transaction.marks[RUN_MARK] = transaction.marks.get(RUN_MARK, 0) + 1
     return daily.withColumn("run", F.lit(run))
 
@@ -40,19 +40,22 @@ def refresh_daily(
     with warehouse.transaction() as transaction:
         mentions = stored_mentions(transaction) if mentions is None else mentions
         scores = stored_scores(transaction) if scores is None else scores
-        change = upsert(transaction, DAILY_SENTIMENT, _daily_rows(transaction, mentions, scores, symbols))
+        daily = _daily_rows(transaction, with_sentiment(mentions, scores), symbols)
+        change = upsert(transaction, DAILY_SENTIMENT, daily)
     log.info("%s: %d rows written", DAILY_SENTIMENT.name, change.rows)
     return change
 
 
-def revise_days(transaction: Transaction, days: Collection[str], symbols: SymbolFilter = ALL_SYMBOLS) -> Change:
-    """Recompute the rows of some days, given as ISO dates, reading only those days' items."""
+def revise_days(
+    transaction: Transaction, days: Collection[str], scored_mentions: DataFrame, symbols: SymbolFilter = ALL_SYMBOLS
+) -> Change:
+    """Replace the rows of some days, given as ISO dates, by the rollup of all scored mentions of those days."""
     if not days:
         return Change()
     dates = [date.fromisoformat(day) for day in days]
     months = {day.replace(day=1).isoformat() for day in dates}
     kept = transaction.read(DAILY_SENTIMENT, months).where(~F.col("date").isin(dates))
-    revised = _daily_rows(transaction, stored_mentions(transaction, days), stored_scores(transaction), symbols)
+    revised = _daily_rows(transaction, scored_mentions, symbols)
     change = transaction.write(DAILY_SENTIMENT, kept.unionByName(revised), replacing=months)
     log.info("%s: %d days revised", DAILY_SENTIMENT.name, len(days))
     return change

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.functions.fields import username
@@ -25,6 +25,7 @@ from crowdtape.operators.records import comment_records, fold_records, post_reco
 from crowdtape.session import run_together
 from crowdtape.storage import tables
 from crowdtape.storage.dimensions import register, with_ids
+from crowdtape.storage.id_ranges import where_to_look
 from crowdtape.storage.merge import insert_missing, merge
 from crowdtape.storage.tables import ItemKind
 from crowdtape.storage.warehouse import Change, Table, Transaction, Warehouse
@@ -54,10 +55,7 @@ class Loader:
 
         def store_items() -> None:
             self.register_names(posts, comments, listings)
-            self._together(
-                lambda: self.merge_records(tables.POST, post_records(posts)),
-                lambda: self.merge_records(tables.COMMENT, comment_records(comments)),
-            )
+            self._together(lambda: self.merge_posts(posts), lambda: self.merge_comments(comments))
 
         observations = post_observations(posts).unionByName(comment_observations(comments))
         self._together(store_items, lambda: self.link_tickers(observations))
@@ -80,31 +78,39 @@ class Loader:
         usernames = rows.select(username().alias("username"))
         self._done(tables.AUTHORS, register(self._transaction, tables.AUTHORS, usernames))
 
-    def merge_records(self, kind: ItemKind, records: DataFrame) -> None:
-        """Insert unseen items and update the counters of known ones. Their names must be registered."""
-        for dimension in (tables.COMMUNITIES, tables.AUTHORS):
-            if dimension.schema.names[0] in kind.items.schema.names:
-                records = with_ids(records, self._transaction, dimension)
+    def merge_posts(self, posts: DataFrame, position: Column | None = None) -> None:
+        """Insert unseen posts and update the counters of known ones. Their names must be registered."""
+        records = with_ids(post_records(posts, position), self._transaction, tables.COMMUNITIES)
+        self._merge_records(tables.POST, records, post_observations(posts))
 
-        def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            return fold_records(stored.unionByName(incoming), kind.counters)
-
-        self._done(kind.items, merge(self._transaction, kind.items, records.select(kind.items.schema.names), combine))
+    def merge_comments(self, comments: DataFrame) -> None:
+        """Insert unseen comments and update the votes of known ones. Their authors must be registered."""
+        self._merge_records(tables.COMMENT, comment_records(comments), comment_observations(comments))
 
     def link_tickers(self, observations: DataFrame, kinds: Sequence[ItemKind] = tables.ITEM_KINDS) -> None:
         """Add the links and tickers that are not stored yet. An edit can add a link but never removes one."""
         transaction = self._transaction
 
         def add_links(kind: ItemKind) -> DataFrame:
-            links = ticker_links(observations.where(F.col("kind") == kind.name))
-            keyed = links.withColumns({kind.id_column: F.col("id"), "ticker_id": ticker_id("ticker")})
-            self._done(kind.links, insert_missing(transaction, kind.links, keyed))
+            seen = observations.where(F.col("kind") == kind.name)
+            links = ticker_links(seen).withColumns({kind.id_column: F.col("id"), "ticker_id": ticker_id("ticker")})
+            among = where_to_look(transaction, kind.links, seen)
+            self._done(kind.links, insert_missing(transaction, kind.links, links, among))
             return transaction.written(kind.links).select("ticker_id")
 
         linked = union_all(self._together(*(partial(add_links, kind) for kind in kinds))).distinct()
         tickers = linked.withColumn("ticker", ticker_of(F.col("ticker_id")))
         self._done(tables.TICKERS, insert_missing(transaction, tables.TICKERS, tickers))
 
+    def _merge_records(self, kind: ItemKind, records: DataFrame, observations: DataFrame) -> None:
+        def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            return fold_records(stored.unionByName(incoming), kind.counters)
+
+        table = kind.items
+        rows = with_ids(records, self._transaction, tables.AUTHORS).select(table.schema.names)
+        among = where_to_look(self._transaction, table, observations)
+        self._done(table, merge(self._transaction, table, rows, combine, among))
+
     def _together(self, *actions: Callable[[], object]) -> list:
         return run_together(self._transaction.spark, *actions)
 
@@ -159,7 +165,7 @@ def upsert_posts(transaction: Transaction, raw_posts: DataFrame) -> None:
     """Merge post observations into the posts table and its two dimensions, without linking tickers."""
     loader = Loader(transaction)
     loader.register_names(raw_posts)
-    loader.merge_records(tables.POST, post_records(raw_posts))
+    loader.merge_posts(raw_posts)
 
 
 def upsert_comments(transaction: Transaction, raw_comments: DataFrame) -> None:
@@ -167,4 +173,4 @@ def upsert_comments(transaction: Transaction, raw_comments: DataFrame) -> None:
     comments = real_comments(raw_comments)
     loader = Loader(transaction)
     loader.register_authors(comments)
-    loader.merge_records(tables.COMMENT, comment_records(comments))
+    loader.merge_comments(comments)

@@ -12,11 +12,12 @@ from crowdtape.jobs.daily import refresh_daily, revise_days
 from crowdtape.jobs.ingest import Loader, ingest
 from crowdtape.jobs.scoring import Scoring, score_items
 from crowdtape.operators.classifier import Scorer
+from crowdtape.operators.joins import union_all
 from crowdtape.operators.mentions import ALL_SYMBOLS, SymbolFilter
 from crowdtape.operators.observations import DEFAULT_LIMIT, DEFAULT_LISTINGS, select_landed
 from crowdtape.session import run_together
 from crowdtape.storage.tables import ITEM_KINDS, ItemKind
-from crowdtape.storage.views import stored_items
+from crowdtape.storage.views import StoredDays
 from crowdtape.storage.warehouse import Transaction, Warehouse
 
 
@@ -70,11 +71,12 @@ def apply_delivery(
     """
     posts, comments = select_landed(raw_posts, raw_comments, listings, limit)
     changes = Loader(transaction).load(posts, comments, listings or ())
+    days = frozenset().union(*(changes[kind.items.name].partitions for kind in ITEM_KINDS))
 
-    def score_touched_days(kind: ItemKind) -> frozenset[str]:
-        days = changes[kind.items.name].partitions
-        Scoring(scorer, clock).apply(transaction, kind, stored_items(transaction, kind, days))
-        return days
+    def score_touched_days(kind: ItemKind) -> DataFrame:
+        touched = StoredDays(transaction, kind, days)
+        Scoring(scorer, clock).store(transaction, kind, touched.unscored())
+        return touched.scored_mentions()
 
-    touched = run_together(transaction.spark, *(partial(score_touched_days, kind) for kind in ITEM_KINDS))
-    revise_days(transaction, frozenset().union(*touched), symbols)
+    mentions = run_together(transaction.spark, *(partial(score_touched_days, kind) for kind in ITEM_KINDS))
+    revise_days(transaction, days, union_all(mentions), symbols)

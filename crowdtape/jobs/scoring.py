@@ -70,8 +70,12 @@ class Scoring:
     look_back: timedelta = DEFAULT_LOOK_BACK
 
     def apply(self, transaction: Transaction, kind: ItemKind, items: DataFrame | None = None) -> int:
-        """Score the due items of one kind and return how many there were. With none, nothing is written."""
-        due = self._due(transaction, kind, self._stored(transaction, kind) if items is None else items)
+        """Score those items of one kind that are due, and return how many there were."""
+        items = self._stored(transaction, kind) if items is None else items
+        return self.store(transaction, kind, self._due(transaction, kind, items))
+
+    def store(self, transaction: Transaction, kind: ItemKind, due: DataFrame) -> int:
+        """Score items that are known to be due, and return how many there were. With none, nothing is written."""
         with cached(due.select(F.col("id").alias(kind.id_column), "text")) as texts:
             count = texts.count()
             if count:

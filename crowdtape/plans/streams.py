@@ -21,6 +21,9 @@ from crowdtape.storage.warehouse import Snapshot
 from crowdtape.streaming import intake, refresh, signals
 from crowdtape.streaming.runner import StreamJob
 
+# Streams that take rows in any order work off a backlog in pieces, so a failure repeats only one piece.
+BOUNDED = {"maxFilesPerTrigger": "2000"}
+
 
 def _caught_up(job: StreamJob, output_dir: str | None) -> Snapshot:
     warehouse = open_warehouse(job.rows.sparkSession, output_dir)
@@ -40,14 +43,16 @@ def incremental_refresh(
 
 def stream_archive_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate archive lines as they land, accepting or quarantining each once; the outcome of every line."""
-    stored = _caught_up(intake.archive_intake_job(DataFolder(spark, data_dir).stream("archive_lines")), output_dir)
+    stored = _caught_up(
+        intake.archive_intake_job(DataFolder(spark, data_dir).stream("archive_lines", **BOUNDED)), output_dir
+    )
     accepted = stored.read(ARCHIVE_POSTS).select("line_id", F.lit(ACCEPTED).alias("outcome"), "id")
     return accepted.unionByName(stored.read(QUARANTINED_LINES).drop("line"))
 
 
 def stream_comments_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The current state of every comment, kept from a stream of repeated and out-of-order observations."""
-    stored = _caught_up(intake.comments_job(DataFolder(spark, data_dir).stream("raw_comments")), output_dir)
+    stored = _caught_up(intake.comments_job(DataFolder(spark, data_dir).stream("raw_comments", **BOUNDED)), output_dir)
     last_batch = F.col("last_seen.batch_id").alias("last_batch_id")
     return named_comments(stored).select("id", "post_id", "username", "body", "created_at", "score", last_batch)
 
@@ -55,40 +60,44 @@ def stream_comments_upsert(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_ticker_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each link between an item and a ticker, emitted exactly once from the post and comment streams."""
     folder = DataFolder(spark, data_dir)
-    job = intake.link_log_job(folder.stream("raw_posts"), folder.stream("raw_comments"))
+    job = intake.link_log_job(folder.stream("raw_posts", **BOUNDED), folder.stream("raw_comments", **BOUNDED))
     return _caught_up(job, output_dir).read(intake.LINK_LOG)
 
 
 def stream_score_comments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classifier scores of comment texts as they arrive, once for each distinct version of a comment."""
     folder = DataFolder(spark, data_dir)
-    job = intake.version_scores_job(folder.stream("raw_comments"), LinearClassifier(folder.read("classifier_weights")))
+    job = intake.version_scores_job(
+        folder.stream("raw_comments", **BOUNDED), LinearClassifier(folder.read("classifier_weights"))
+    )
     return _caught_up(job, output_dir).read(intake.COMMENT_VERSION_SCORES).drop("digest")
 
 
 def stream_comment_post_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each streamed comment attached to its post's observation from the same scraper run."""
     folder = DataFolder(spark, data_dir)
-    job = intake.comments_with_posts_job(folder.stream("raw_posts"), folder.stream("raw_comments"))
+    job = intake.comments_with_posts_job(
+        folder.stream("raw_posts", **BOUNDED), folder.stream("raw_comments", **BOUNDED)
+    )
     return _caught_up(job, output_dir).read(intake.COMMENTS_WITH_POSTS)
 
 
 def stream_hourly_mentions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Live hourly counts of the comments and authors that mention each ticker."""
-    job = signals.hourly_mentions_job(DataFolder(spark, data_dir).stream("raw_comments"))
+    job = signals.hourly_mentions_job(DataFolder(spark, data_dir).stream("raw_comments", **BOUNDED))
     return _caught_up(job, output_dir).read(signals.HOURLY_MENTIONS)
 
 
 def stream_sliding_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A 24-hour comment sentiment per ticker that moves every six hours and is revised as votes change."""
     folder = DataFolder(spark, data_dir)
-    job = signals.sliding_sentiment_job(folder.stream("raw_comments"), folder.read("comment_scores"))
+    job = signals.sliding_sentiment_job(folder.stream("raw_comments", **BOUNDED), folder.read("comment_scores"))
     return _caught_up(job, output_dir).read(signals.SLIDING_SENTIMENT)
 
 
 def stream_ticker_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each ticker's comments grouped into bursts of talk with no silence of more than 30 minutes."""
-    job = signals.bursts_job(DataFolder(spark, data_dir).stream("raw_comments"))
+    job = signals.bursts_job(DataFolder(spark, data_dir).stream("raw_comments", **BOUNDED))
     return _caught_up(job, output_dir).read(signals.BURSTS)
 
 

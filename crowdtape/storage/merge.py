@@ -1,4 +1,4 @@
-"""Keyed writes. Each reads only the key columns of the whole table and rewrites as little as it can."""
+"""Keyed writes. Each searches only key columns and rewrites as little as it can."""
 
 from __future__ import annotations
 
@@ -22,34 +22,39 @@ def overwrite(transaction: Transaction, table: Table, rows: DataFrame) -> Change
     return transaction.write(table, rows, replacing=transaction.partitions(table))
 
 
-def not_stored(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
+def _stored_matches(snapshot: Snapshot, table: Table, rows: DataFrame, among: Column | None) -> DataFrame:
+    """The stored rows that have a key of `rows`. `among` is a cheap condition that all of them are known to meet."""
+    stored, key = snapshot.read(table), list(table.key)
+    return (stored if among is None else stored.where(among)).join(rows.select(key), key, "left_semi")
+
+
+def not_stored(snapshot: Snapshot, table: Table, rows: DataFrame, among: Column | None = None) -> DataFrame:
     """The rows whose key the table lacks.
 
     The stored keys are first narrowed to the incoming ones. When few rows come in, Spark broadcasts their
     keys and the large table is scanned without being shuffled, which a plain anti join cannot do.
     """
-    key = list(table.key)
-    known = snapshot.read(table).select(key).join(rows.select(key), key, "left_semi")
-    return rows.join(known, key, "left_anti")
+    return rows.join(_stored_matches(snapshot, table, rows, among), list(table.key), "left_anti")
 
 
-def insert_missing(transaction: Transaction, table: Table, rows: DataFrame) -> Change:
+def insert_missing(transaction: Transaction, table: Table, rows: DataFrame, among: Column | None = None) -> Change:
     """Append the rows with a new key and leave all stored rows as they are. `rows` has unique keys."""
     if not transaction.partitions(table):
         return transaction.write(table, rows)
     with staged(transaction.spark, rows.select(table.schema.names)) as incoming:
-        return transaction.write(table, not_stored(transaction, table, incoming))
+        return transaction.write(table, not_stored(transaction, table, incoming, among))
 
 
-def merge(transaction: Transaction, table: Table, rows: DataFrame, combine: Combine) -> Change:
+def merge(
+    transaction: Transaction, table: Table, rows: DataFrame, combine: Combine, among: Column | None = None
+) -> Change:
     """Replace the partitions that hold a key of `rows` by `combine(their rows, rows)`.
 
     Rows with a new key are appended to their partition without rewriting it. `rows` has unique keys.
     """
     if not transaction.partitions(table):
         return transaction.write(table, rows)
-    key = list(table.key)
-    touched = partitions_of(table, transaction.read(table).join(rows.select(key), key, "left_semi"))
+    touched = partitions_of(table, _stored_matches(transaction, table, rows, among))
     return transaction.write(table, combine(transaction.read(table, touched), rows), replacing=touched)
 
 

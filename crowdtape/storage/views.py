@@ -11,8 +11,9 @@ from crowdtape.functions.fields import vote_weight
 from crowdtape.functions.symbols import ticker_of
 from crowdtape.functions.times import utc_date
 from crowdtape.operators.joins import union_all
-from crowdtape.operators.mentions import ITEM_KEY, keyed_scores
+from crowdtape.operators.mentions import ITEM_KEY, keyed_scores, with_sentiment
 from crowdtape.storage import tables
+from crowdtape.storage.id_ranges import near_ids_of
 from crowdtape.storage.tables import ItemKind
 from crowdtape.storage.warehouse import Snapshot, Table
 
@@ -44,13 +45,15 @@ def stored_items(snapshot: Snapshot, kind: ItemKind, days: Collection[str] | Non
     )
 
 
+def _links(snapshot: Snapshot, kind: ItemKind) -> DataFrame:
+    """A ticker's id spells it, so the links need no join to name it."""
+    ticker = ticker_of(F.col("ticker_id")).alias("ticker")
+    return snapshot.read(kind.links).select(F.col(kind.id_column).alias("id"), ticker, "first_batch_id")
+
+
 def stored_links(snapshot: Snapshot) -> DataFrame:
-    """`kind`, `id`, `ticker` and `first_batch_id` of all links. A ticker's id spells it, so no join is needed."""
-    return _both_kinds(
-        lambda kind: snapshot.read(kind.links).select(
-            F.col(kind.id_column).alias("id"), ticker_of(F.col("ticker_id")).alias("ticker"), "first_batch_id"
-        )
-    )
+    """`kind`, `id`, `ticker` and `first_batch_id` of all links."""
+    return _both_kinds(lambda kind: _links(snapshot, kind))
 
 
 def stored_scores(snapshot: Snapshot) -> DataFrame:
@@ -58,9 +61,31 @@ def stored_scores(snapshot: Snapshot) -> DataFrame:
     return union_all(keyed_scores(snapshot.read(kind.scores), kind.name) for kind in tables.ITEM_KINDS)
 
 
-def stored_mentions(snapshot: Snapshot, days: Collection[str] | None = None) -> DataFrame:
-    """One row per stored item and linked ticker, for all days or some."""
-    return _both_kinds(lambda kind: stored_items(snapshot, kind, days)).join(stored_links(snapshot), ITEM_KEY)
+def stored_mentions(snapshot: Snapshot) -> DataFrame:
+    """One row per stored item and linked ticker."""
+    return _both_kinds(lambda kind: stored_items(snapshot, kind)).join(stored_links(snapshot), ITEM_KEY)
+
+
+class StoredDays:
+    """One kind's `items` of some days. Of the links and scores, only those near their ids are read."""
+
+    def __init__(self, snapshot: Snapshot, kind: ItemKind, days: Collection[str]):
+        self.items = stored_items(snapshot, kind, days)
+        self._near = near_ids_of(self.items, "id")
+        self._snapshot = snapshot
+        self._kind = kind
+
+    def _scores(self) -> DataFrame:
+        return keyed_scores(self._snapshot.read(self._kind.scores), self._kind.name).where(self._near)
+
+    def unscored(self) -> DataFrame:
+        """The items that have no score row."""
+        return self.items.join(self._scores(), "id", "left_anti")
+
+    def scored_mentions(self) -> DataFrame:
+        """One row per scored item and linked ticker, with its sentiment `s`."""
+        links = _links(self._snapshot, self._kind).where(self._near).withColumn("kind", F.lit(self._kind.name))
+        return with_sentiment(self.items.join(links, ITEM_KEY), self._scores())
 
 
 def forum_contents(snapshot: Snapshot) -> DataFrame:

@@ -13,6 +13,7 @@ from crowdtape.operators.observations import comment_observations, post_observat
 from crowdtape.operators.records import normalize_posts
 from crowdtape.sources.archive import accepted_lines, parse_archive, rejected_lines
 from crowdtape.sources.schemas import BINARY, DOUBLE, LONG, MODEL_COLUMNS, STRING, columns
+from crowdtape.storage.id_ranges import where_to_look
 from crowdtape.storage.merge import not_stored
 from crowdtape.storage.scratch import cached
 from crowdtape.storage.tables import ARCHIVE_POSTS, QUARANTINED_LINES
@@ -77,10 +78,12 @@ def link_log_job(raw_posts: DataFrame, raw_comments: DataFrame) -> StreamJob:
 def version_scores_job(raw_comments: DataFrame, classifier: Classifier) -> StreamJob:
     """Classify each distinct body of a comment once. Versions are recognized by the SHA-256 of their body."""
     table = COMMENT_VERSION_SCORES
-    versions = comment_observations(raw_comments).select("id", F.unhex(F.sha2("text", 256)).alias("digest"), "text")
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    versions = comment_observations(raw_comments).select("id", digest, "text", "created_at")
 
     def classify(transaction: Transaction, rows: DataFrame) -> None:
-        with cached(not_stored(transaction, table, rows.distinct())) as unseen:
+        among = where_to_look(transaction, table, rows)
+        with cached(not_stored(transaction, table, rows.drop("created_at").distinct(), among)) as unseen:
             scored = unseen.join(classifier.classify(unseen, table.key), list(table.key))
             transaction.write(table, scored.withColumnRenamed("text", "body"))
 

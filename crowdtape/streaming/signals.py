@@ -12,13 +12,14 @@ from crowdtape.functions.fields import OBSERVATION_ORDER, last_seen, observation
 from crowdtape.functions.sentiment import effective_sentiment
 from crowdtape.functions.text import tickers_in
 from crowdtape.functions.times import seconds_between, slot_number, utc_date, utc_hour, utc_week
-from crowdtape.operators.joins import look_up
+from crowdtape.operators.joins import look_up, union_all
 from crowdtape.operators.mentions import mentions_of, observed_tickers
 from crowdtape.operators.observations import comment_observations, post_observations
 from crowdtape.operators.ordered import Timeline, all_before, in_order, run_chunk
 from crowdtape.operators.records import scraped_position
 from crowdtape.operators.rollup import roll_up
 from crowdtape.sources.schemas import DOUBLE, LONG, STRING, STRINGS, TIMESTAMP, columns
+from crowdtape.storage.id_ranges import near_ids_of, where_to_look
 from crowdtape.storage.merge import merge, upsert
 from crowdtape.storage.scratch import materialize
 from crowdtape.storage.tables import POSITION, creation_day
@@ -87,9 +88,10 @@ def hourly_mentions_job(raw_comments: DataFrame) -> StreamJob:
     return StreamJob(HOURLY_MENTIONS.name, first_copies(members), count)
 
 
-def _fold_weights(rows: DataFrame) -> DataFrame:
+def _fold_weights(*parts: DataFrame) -> DataFrame:
     return (
-        rows.withColumn("ticker", F.explode_outer("tickers"))
+        union_all(parts)
+        .withColumn("ticker", F.explode_outer("tickers"))
         .groupBy("id")
         .agg(
             F.min_by("created_at", "first_seen").alias("created_at"),
@@ -122,12 +124,12 @@ def sliding_sentiment_job(raw_comments: DataFrame, comment_scores: DataFrame) ->
     )
 
     def revise(transaction: Transaction, rows: DataFrame) -> None:
-        change = merge(
-            transaction, COMMENT_WEIGHTS, _fold_weights(rows), lambda old, new: _fold_weights(old.unionByName(new))
-        )
+        among = where_to_look(transaction, COMMENT_WEIGHTS, rows)
+        change = merge(transaction, COMMENT_WEIGHTS, _fold_weights(rows), _fold_weights, among)
         start_days = _with_neighbour(change.partitions, -1)
+        comments = transaction.read(COMMENT_WEIGHTS, _with_neighbour(start_days, 1))
         windows = (
-            mentions_of(transaction.read(COMMENT_WEIGHTS, _with_neighbour(start_days, 1)).join(scores, "id"))
+            mentions_of(comments.join(scores.where(near_ids_of(comments, "id")), "id"))
             .withColumn("window_start", F.window("created_at", "24 hours", "6 hours").start)
             .where(SLIDING_SENTIMENT.partition().isin(start_days))
         )
@@ -191,7 +193,7 @@ def vote_jumps_job(raw_posts: DataFrame, min_gain: int = 50) -> StreamJob:
         )
 
     def compare(transaction: Transaction, rows: DataFrame) -> None:
-        known = transaction.read(LAST_SCORES).join(rows.select("id").distinct(), "id", "left_semi")
+        known = transaction.read(LAST_SCORES).where(where_to_look(transaction, LAST_SCORES, rows))
         known = known.select("id", observation_order().alias("known_at"), F.col("score").alias("known_score"))
         is_newer = F.col("known_at").isNull() | (observation_order() > F.col("known_at"))
         fresh = materialize(look_up(rows, known, "id", "left").where(is_newer))

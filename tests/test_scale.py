@@ -11,6 +11,7 @@ from crowdtape.operators.ordered import HOT_GROUP_ROWS, in_order, top_n
 from crowdtape.operators.rollup import roll_up
 from crowdtape.plans import loading, quality, scoring
 from crowdtape.plans.inputs import Forum
+from crowdtape.storage.id_ranges import MAX_RANGES, id_ranges, near_ids_of
 from tests.support import plan_of, tuples
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -106,6 +107,24 @@ def test_the_previous_rows_of_a_hot_group_are_found_by_many_tasks(one_hot_thread
     assert hot.task_file.value_counts().max() < 3000
 
 
+def test_a_few_days_of_items_become_narrow_id_ranges_in_the_scan(spark, sample_dir):
+    items = Forum(spark, sample_dir, "comment").items()
+    wanted = items.where(F.col("date").isin("2024-01-05", "2024-02-20"))
+    scores = Forum(spark, sample_dir).read("comment_scores").where(near_ids_of(wanted, "comment_id"))
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(comment_id", plan_of(scores))
+
+
+@pytest.mark.parametrize("ids_follow_time", [True, False])
+def test_id_ranges_hold_every_wanted_id_however_ids_are_handed_out(spark, ids_follow_time):
+    number = F.col("number")
+    items = spark.range(4000).toDF("number").withColumn("created_at", F.timestamp_seconds(number * 8640))
+    items = items.withColumn("id", F.lpad(number, 4, "0") if ids_follow_time else F.md5(number.cast("string")))
+    wanted = items.where(number % 100 < 10)
+    near = near_ids_of(wanted, "id")
+    assert wanted.where(near).count() == 400 and len(id_ranges(wanted)) <= MAX_RANGES
+    assert (items.where(near).count() < 2500) == ids_follow_time
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(loading.top_posts_per_listing(spark, sample_dir)))
 
