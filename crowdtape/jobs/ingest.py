@@ -21,7 +21,7 @@ from crowdtape.operators.observations import (
     real_comments,
     select_landed,
 )
-from crowdtape.operators.records import comment_records, fold_records, post_records
+from crowdtape.operators.records import comment_records, merge_records, post_records
 from crowdtape.session import run_together
 from crowdtape.storage import tables
 from crowdtape.storage.dimensions import register, with_ids
@@ -81,11 +81,11 @@ class Loader:
     def merge_posts(self, posts: DataFrame, position: Column | None = None) -> None:
         """Insert unseen posts and update the counters of known ones. Their names must be registered."""
         records = with_ids(post_records(posts, position), self._transaction, tables.COMMUNITIES)
-        self._merge_records(tables.POST, records, post_observations(posts))
+        self._merge_items(tables.POST, records, post_observations(posts))
 
     def merge_comments(self, comments: DataFrame) -> None:
         """Insert unseen comments and update the votes of known ones. Their authors must be registered."""
-        self._merge_records(tables.COMMENT, comment_records(comments), comment_observations(comments))
+        self._merge_items(tables.COMMENT, comment_records(comments), comment_observations(comments))
 
     def link_tickers(self, observations: DataFrame, kinds: Sequence[ItemKind] = tables.ITEM_KINDS) -> None:
         """Add the links and tickers that are not stored yet. An edit can add a link but never removes one."""
@@ -102,11 +102,8 @@ class Loader:
         tickers = linked.withColumn("ticker", ticker_of(F.col("ticker_id")))
         self._done(tables.TICKERS, insert_missing(transaction, tables.TICKERS, tickers))
 
-    def _merge_records(self, kind: ItemKind, records: DataFrame, observations: DataFrame) -> None:
-        def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            return fold_records(stored.unionByName(incoming), kind.counters)
-
-        table = kind.items
+    def _merge_items(self, kind: ItemKind, records: DataFrame, observations: DataFrame) -> None:
+        table, combine = kind.items, partial(merge_records, counters=kind.counters)
         rows = with_ids(records, self._transaction, tables.AUTHORS).select(table.schema.names)
         among = where_to_look(self._transaction, table, observations)
         self._done(table, merge(self._transaction, table, rows, combine, among))

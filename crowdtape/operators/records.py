@@ -30,19 +30,6 @@ def normalize_comments(raw_comments: DataFrame) -> DataFrame:
     return _with_defaults(raw_comments, ["body"], COMMENT.counters)
 
 
-def fold_records(rows: DataFrame, counters: Sequence[str]) -> DataFrame:
-    """One row per `id`: the counters of the row seen last, and everything else from the row seen first.
-
-    The fold is associative, commutative and idempotent, so it serves for observations and for stored
-    records alike, and neither the order of loads nor a replay can change the outcome.
-    """
-    changing = [*counters, "last_seen"]
-    frozen = [name for name in rows.columns if name not in (*changing, "id")]
-    first = F.min_by(F.struct(*frozen), "first_seen").alias("first")
-    last = F.max_by(F.struct(*changing), "last_seen").alias("last")
-    return rows.groupBy("id").agg(first, last).select("id", "first.*", "last.*")
-
-
 def scraped_position() -> Column:
     """Where a scraper observation stands in history."""
     return F.struct("batch_id", F.lit(0).alias("backfill"), "seq")
@@ -50,10 +37,12 @@ def scraped_position() -> Column:
 
 def _records(rows: DataFrame, position: Column, counters: Sequence[str], audited: Sequence[str]) -> DataFrame:
     """Fold first and build the audit copy afterwards, so that it is made once per item and is not shuffled."""
-    placed = rows.withColumns({"first_seen": position, "last_seen": position, "latest": F.struct(*counters)})
-    folded = fold_records(placed.drop("batch_id", "seq", "fetched_at"), ["latest"])
-    latest = {name: F.col("latest")[name] for name in counters}
-    return folded.withColumns({"raw_json": audit_json(audited), "username": username(), **latest}).drop("latest")
+    content = rows.drop("id", "batch_id", "seq", "fetched_at").columns
+    first = F.min(F.struct(position.alias("first_seen"), *content)).alias("first")
+    last = F.max(F.struct(position.alias("last_seen"), *counters)).alias("last")
+    folded = rows.groupBy("id").agg(first, last).select("id", "first.*", "last")
+    latest = {name: F.col("last")[name] for name in ("last_seen", *counters)}
+    return folded.withColumns({"raw_json": audit_json(audited), "username": username(), **latest}).drop("last")
 
 
 def post_records(raw_posts: DataFrame, position: Column | None = None) -> DataFrame:
@@ -70,6 +59,19 @@ def comment_records(comments: DataFrame) -> DataFrame:
     )
 
 
+def merge_records(stored: DataFrame, incoming: DataFrame, counters: Sequence[str]) -> DataFrame:
+    """One record per `id`: the counters of the side seen last, and everything else from the side seen first.
+
+    The merge is associative, commutative and idempotent, so neither the order of loads nor a replay can
+    change the outcome. As a join, it reuses the partitioning by id that incoming records already have.
+    """
+    frozen = stored.drop("id", "first_seen", "last_seen", *counters).columns
+    halves = F.struct("first_seen", *frozen).alias("first"), F.struct("last_seen", *counters).alias("last")
+    both = stored.select("id", *halves).alias("old").join(incoming.select("id", *halves).alias("new"), "id", "full")
+    first, last = F.least("old.first", "new.first"), F.greatest("old.last", "new.last")
+    return both.select("id", first.alias("first"), last.alias("last")).select("id", "first.*", "last.*")
+
+
 def read_audit_copies(records: DataFrame) -> DataFrame:
     """Add `json_author`, `json_text` and `json_score`, read from `raw_json` with their nulls kept."""
     copy = F.col("_copy")

@@ -21,7 +21,9 @@ DEFAULT_SETTINGS = {
     # The default INT96 encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    # Streams and iterations repeat the same plans, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

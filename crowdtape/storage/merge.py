@@ -75,4 +75,8 @@ def compact(transaction: Transaction, table: Table, max_folders: int = 8) -> Cha
     scattered = [name for name in transaction.partitions(table) if len(transaction.paths(table, [name])) > max_folders]
     if not scattered:
         return Change()
-    return transaction.write(table, transaction.read(table, scattered).hint("rebalance"), replacing=scattered)
+    rows = transaction.read(table, scattered)
+    if not table.period:
+        # Files that each hold a range of keys can be skipped by later searches for other keys.
+        rows = rows.repartitionByRange(*table.key) if table.key else rows.hint("rebalance")
+    return transaction.write(table, rows, replacing=scattered)

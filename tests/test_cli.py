@@ -34,6 +34,15 @@ def test_from_directory_files_and_landed_rows_to_the_filtered_daily_table(wareho
     assert "|comment_scores |4" in capsys.readouterr().out
 
 
+def test_a_landed_delivery_reaches_the_daily_table_through_the_stream(warehouse, data_dir, tmp_path):
+    landing = ["--data", data_dir, "--landing", f"{tmp_path}/landing"]
+    main(["land", *landing, "--name", "monday"])
+    with pytest.raises(FileExistsError):
+        main(["land", *landing, "--name", "monday"])
+    main(["follow", *landing, "--warehouse", warehouse.root.path, "--listings", "wallstreetbets"])
+    assert set(tuples(read_daily(warehouse), "ticker")) == {("GME",), ("I",)}
+
+
 def test_a_named_query_can_be_listed_and_saved(spark, data_dir, tmp_path, capsys):
     main(["queries"])
     assert "run_counts: What each scraper run contributed" in capsys.readouterr().out

@@ -11,7 +11,7 @@ from crowdtape.jobs.ingest import ingest, ingest_by_listing
 from crowdtape.jobs.scoring import import_scores
 from crowdtape.jobs.validation import validate_landing
 from crowdtape.operators.observations import select_landed
-from crowdtape.operators.records import fold_records, post_records
+from crowdtape.operators.records import merge_records, post_records
 from crowdtape.plans import loading
 from crowdtape.sources.folder import DataFolder
 from crowdtape.sources.schemas import SchemaMismatch
@@ -86,7 +86,7 @@ def test_any_split_into_overlapping_loads_gives_the_same_records(spark, sighting
         rows = [post(place % 3, place, id, title, score=score) for place, (id, title, score) in chosen]
         return post_records(frame(spark, "raw_posts", rows))
 
-    at_once, merged = load(0, 1), fold_records(load(1).unionByName(load(0)), tables.POST.counters)
+    at_once, merged = load(0, 1), merge_records(load(1), load(0), tables.POST.counters)
     assert tuples(merged, *at_once.columns) == tuples(at_once)
 
 
