@@ -1,5 +1,6 @@
 """Reports on forum talk, as functions from DataFrames to DataFrames.
 
-They take observations, items or mentions as described in `crowdtape.operators`. Windows appear only on
-aggregated rows whose number the calendar or the space of symbols bounds, however large the forum is.
+They take observations, items or mentions as described in `crowdtape.operators`. A plain window is used only
+on aggregated rows whose number the calendar, the scraper's runs or the space of symbols bounds. Other
+ordered steps go through `crowdtape.operators.ordered`, which splits hot groups.
 """
