@@ -7,7 +7,7 @@ table also tells the optimizer its true size and lets later steps read single co
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -36,8 +36,8 @@ def new_folder(spark: SparkSession, purpose: str) -> WorkFolder:
     return WorkFolder(Location(spark, shared_folder(spark)), f"crowdtape-{purpose}")
 
 
-def _write_and_read(rows: DataFrame, folder: WorkFolder) -> DataFrame:
-    rows.write.parquet(folder.path)
+def _write_and_read(rows: DataFrame, folder: WorkFolder, options: Mapping[str, str] | None = None) -> DataFrame:
+    rows.write.options(**(options or {})).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -45,13 +45,14 @@ class Saved:
     """Rows that were computed once and written out, with some aggregates that were measured on the way.
 
     The copy has no lineage. It lasts until `advance` replaces it, or else until the enclosing `scratch_scope`
-    or the application ends.
+    or the application ends. `options` go to the Parquet writer.
     """
 
     rows: DataFrame
     measures: dict[str, Any]
 
-    def __init__(self, rows: DataFrame, /, **measures: Column):
+    def __init__(self, rows: DataFrame, options: Mapping[str, str] | None = None, /, **measures: Column):
+        self._options = options
         self._write(rows, measures)
 
     def advance(self, rows: DataFrame, /, **measures: Column) -> None:
@@ -65,7 +66,7 @@ class Saved:
         if measures:
             rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
         self._folder = new_folder(rows.sparkSession, "step")
-        self.rows = _write_and_read(rows, self._folder)
+        self.rows = _write_and_read(rows, self._folder, self._options)
         self.measures = observation.get if measures else {}
         if (scope := _scoped_folders.get()) is None:
             self._folder.remove_on_exit()
@@ -86,9 +87,9 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute rows once for the several steps that use them."""
-    return Saved(rows).rows
+    return Saved(rows, options).rows
 
 
 @contextmanager
