@@ -2,20 +2,42 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdtape.llm.decontamination import build_index, contamination, find_matches
+from crowdtape.llm.discriminant import Discriminant
+from crowdtape.llm.labels import in_fold
+from crowdtape.llm.main_text import extract_main_text
+from crowdtape.llm.near_duplicates import near_duplicate_groups
 from crowdtape.llm.packing import pack_documents, pieces_of
+from crowdtape.llm.quality import fit_quality, with_quality
+from crowdtape.llm.sketches import Similarity
 from crowdtape.llm.tasks import ids_and_texts
 from crowdtape.llm.token_counts import with_token_counts
 from crowdtape.llm.token_files import read_token_files, write_token_files
 from crowdtape.llm.tokenizing import tokenizer_file
+from crowdtape.llm.top_k import quantized, top_k_inner_products
+from crowdtape.llm.toxicity import fit_toxicity, with_toxicity
+from crowdtape.llm.window_model import WindowModel
 from crowdtape.storage.scratch import new_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 1024
 SEQUENCE_TOKENS = 2048
+QUERY_EVERY = 50
+
+# The number of folds and the one that is held out, and the score from which a text counts as label 1.
+TOXICITY_FOLD, TOXICITY_THRESHOLD = (3, 1), 0.7
+QUALITY_FOLD, QUALITY_THRESHOLD = (5, 0), 0.3
+
+
+def duckdb_sql(name: str) -> str:
+    """The statement that gives a query's result in DuckDB, over views named like the input tables."""
+    return (resources.files("crowdtape.llm") / "sql" / f"{name}.sql").read_text("utf-8")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,3 +69,62 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_files(read_table(spark, data_dir, "documents"), folder.path, tokenizer_file(BYTE_TOKENIZER), end_id=2)
     folder.remove_on_exit()
     return read_token_files(spark, folder.path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without the furniture around it."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies at 85% overlap, and whether it is the one to keep."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(percent=85))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product, in units of 1/256."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantized("embedding", 256).alias("vector"))
+    return top_k_inner_products(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), k=5)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word runs from the benchmark, and from which items."""
+    index = build_index(read_table(spark, data_dir, "documents"))
+    return contamination(index, find_matches(index, read_table(spark, data_dir, "benchmark"))).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> WindowModel | None:
+    """The toxicity model of some documents, learned from the labels outside the held-out fold."""
+    return fit_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(~in_fold(*TOXICITY_FOLD)))
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> Discriminant:
+    """The quality model of some documents, learned from the labels outside the held-out fold."""
+    return fit_quality(docs, read_table(docs.sparkSession, data_dir, "labels").where(~in_fold(*QUALITY_FOLD)))
+
+
+def _predictions(scored: DataFrame, fold: tuple[int, int], threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", in_fold(*fold).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was kept from the model."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = with_toxicity(ids_and_texts(docs), toxicity_model(docs, data_dir))
+    return _predictions(scored, TOXICITY_FOLD, TOXICITY_THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good prose, and whether its label was kept from the model."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = with_quality(ids_and_texts(docs), quality_model(docs, data_dir))
+    return _predictions(scored, QUALITY_FOLD, QUALITY_THRESHOLD)

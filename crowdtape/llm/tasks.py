@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from crowdtape.operators.joins import broadcast_if_small
 from crowdtape.storage.scratch import new_folder
 
 MIN_TASK_BYTES = 2**19
@@ -23,6 +24,8 @@ SMALL_BYTES_PER_CORE = 8 * 2**20
 
 # Parquet looks at the size of a row group every hundred rows, too seldom for rows of a megabyte.
 LARGE_ROWS = {"parquet.block.size": str(32 * 2**20), "parquet.page.size.row.check.min": "1"}
+# Hashes do not compress, and a dictionary of them only costs time.
+HASHES = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 _shipped: WeakSet[SparkContext] = WeakSet()
 
@@ -69,3 +72,9 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, so that no other column is read or can clash with a working column."""
     return spread(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), "doc_id")
+
+
+def having_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on `doc_id`, in which null equals null. Texts are shuffled only if the ids are many."""
+    listed = broadcast_if_small(ids.select("doc_id"))
+    return docs.alias("docs").join(listed.alias("listed"), F.expr("docs.doc_id <=> listed.doc_id"), how)
