@@ -14,7 +14,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdtape.llm.arrays import bounds_of, by_bytes
@@ -25,7 +25,7 @@ from crowdtape.operators.joins import broadcast_if_small
 from crowdtape.storage.scratch import materialize
 
 PARSED = "page_id long, url string, lines array<string>, certain array<boolean>"
-DELETIONS = "page long, deleted array<int>"
+DELETIONS = "page binary, deleted array<int>"
 
 # A neighbour that has nearly all of a page's text is a copy of it, and says nothing about the template.
 COPY_SHARE = 0.9
@@ -104,16 +104,21 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield [list(deletions), list(deletions.values())]
 
 
-def _outlines(parsed: DataFrame) -> DataFrame:
-    """Pages with a hash and a size in place of each line, which is all that differencing moves."""
-    return parsed.select(
-        "page",
-        host_of("url").alias("host"),
-        F.concat(path_of("url"), F.regexp_extract("url", r"^[^?#]*(\?[^#]*)", 1)).alias("path"),
-        F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
-        F.transform("lines", lambda line: F.octet_length(line)).alias("sizes"),
-        "certain",
-    ).where((F.col("host") != "") & (F.size("certain") > 0))
+def _outline() -> Column:
+    """A page with a hash and a size in place of each line, which is all that differencing moves."""
+    hashes, sizes = F.transform("lines", lambda line: F.xxhash64(line)), F.transform("lines", F.octet_length)
+    return F.struct(host_of("url").alias("host"), hashes.alias("hashes"), sizes.alias("sizes"), "certain")
+
+
+def _distinct_outlines(parsed: DataFrame) -> DataFrame:
+    """Equal pages of a host count once, under their first path, so that they are not each other's neighbours."""
+    path = F.concat(path_of("url"), F.regexp_extract("url", r"^[^?#]*(\?[^#]*)", 1))
+    return (
+        parsed.groupBy("page", _outline().alias("outline"))
+        .agg(F.min(path).alias("path"))
+        .select("page", "path", "outline.*")
+        .where((F.col("host") != "") & (F.size("hashes") > 0))
+    )
 
 
 def _with_neighbours(outlines: DataFrame) -> DataFrame:
@@ -122,7 +127,7 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
     Pages are cut into ranges, which spreads a large host over many tasks. Only the two ends of a host's part in
     each range then meet across ranges.
     """
-    order = ["path", "hashes", "page"]
+    order = ["path", "page"]
     ranged = materialize(outlines.repartitionByRange("host", *order).withColumn("range", F.spark_partition_id()))
     seen, neighbours = F.struct("path", "hashes"), {"before": F.lag, "after": F.lead}
     in_range, in_host = (Window.partitionBy(*keys).orderBy(*order) for keys in (["host", "range"], ["host"]))
@@ -138,14 +143,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Per row of `pages`: `page_id`, `url` and the main `text` of its whole `html`, one line per block.
 
     Null or empty HTML gives an empty text, and broken markup is read as far as it goes. A page without a host, the
-    only page of its host, and one whose neighbours are copies of it lose only what their markup rules out. Every
+    only page of its host, and one between two near copies of it lose only what their markup rules out. Every
     row is answered, also if it repeats or has no id. Of two equally near neighbours the earlier counts. Other
     columns are ignored, and an empty table stays empty.
     """
     sources = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    parsed = map_batches(spread(sources, "page_id"), _parse, PARSED).withColumn("page", F.monotonically_increasing_id())
-    parsed = materialize(parsed, {"compression": "zstd"})
-    deletions = materialize(map_batches(_with_neighbours(_outlines(parsed)), _difference, DELETIONS))
+    parsed = map_batches(spread(sources, "page_id"), _parse, PARSED)
+    parsed = materialize(parsed.withColumn("page", F.unhex(F.md5(F.to_json(_outline())))), {"compression": "zstd"})
+    deletions = materialize(map_batches(_with_neighbours(_distinct_outlines(parsed)), _difference, DELETIONS))
 
     places = F.transform("lines", lambda _, place: place)
     kept = F.transform(F.array_except(places, F.coalesce("deleted", F.array())), lambda place: F.get("lines", place))
