@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,6 +34,9 @@ WIDE_SPACES = np.array([int.from_bytes(chr(code).encode()) for code in range(0x8
 # A cut lies between two bytes if a bit of the first one's ending matches a bit of the second one's opening.
 BEFORE_SPACE, BEFORE_PUNCTUATION = 1, 2
 
+# The Latin, Greek and Cyrillic letters lie below this code point. None of them composes with a letter before it.
+ALPHABETS_END = 0x530
+
 KEY_BYTES = 23
 KEY_MASKS = np.tril(np.full((KEY_BYTES + 2, 24), 0xFF, np.uint8), -1).view(np.uint64)
 KEY_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -94,6 +98,38 @@ class SafeCuts:
         return np.flatnonzero(cut)
 
 
+class PieceEncoder:
+    """Encodes pieces with a tokenizer that may be cut. A plain word goes straight to the tokenizer's model.
+
+    Normalizing and splitting cost the library most of its time, yet all they do to such a word is to respell it
+    letter by letter. The library is asked once how it spells each letter.
+    """
+
+    def __init__(self, tokenizer, special: list[str]):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spelling = {code: "".join(self._split(chr(code))) for code in range(ALPHABETS_END)}
+        letters = "".join(
+            chr(code)
+            for code, spelled in self._spelling.items()
+            if chr(code).isalpha() and self._split(f"a{chr(code)}a") == [f"a{spelled}a"]
+        )
+        plain = re.compile(f" ?[{letters}]+").fullmatch
+        self._is_plain = (lambda piece: False) if any(map(plain, special)) else plain
+
+    def _split(self, text: str) -> list[str]:
+        normal = self._tokenizer.normalizer.normalize_str(text) if self._tokenizer.normalizer else text
+        return [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    def __call__(self, pieces: list[str]) -> list[list[int]]:
+        tokenize, spelling = self._model.tokenize, self._spelling
+        return [
+            [token.id for token in tokenize(piece.translate(spelling))]
+            if self._is_plain(piece)
+            else self._tokenizer.encode(piece, add_special_tokens=False).ids
+            for piece in pieces
+        ]
+
+
 class Encoder:
     """A `tokenizers` (.json) or `sentencepiece` (.model) vocabulary, applied without added tokens or truncation.
 
@@ -131,7 +167,8 @@ class Encoder:
         self._library = lambda texts: [each.ids for each in model.encode_batch_fast(texts, add_special_tokens=False)]
         config = json.loads(model.to_str())
         if _may_be_cut(config):
-            self._cuts = SafeCuts([token["content"] for token in config["added_tokens"]])
+            special = [token["content"] for token in config["added_tokens"]]
+            self._cuts, self._library = SafeCuts(special), PieceEncoder(model, special)
 
     def lengths(self, texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> np.ndarray:
         """The number of tokens in each text. Their ids are never gathered."""

@@ -45,6 +45,13 @@ def test_cut_and_remembered_pieces_give_the_ids_of_whole_texts(name, texts):
     assert encoder.lengths(pa.array(texts)).tolist() == [len(each) for each in expected]
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_words_of_any_letter_give_the_ids_of_the_library(name):
+    texts = [f"{letter} {letter}e{letter}{letter} A{letter}" for letter in map(chr, range(0x600))]
+    ids, _ = encoder_and_library(name)[0].ids(pa.array(texts), end_id=1)
+    assert ids.tolist() == [each for own in library_ids(name, texts) for each in (*own, 1)]
+
+
 def test_other_tokenizers_are_given_whole_texts(tmp_path):
     texts = [prose(50, 1), "a,b", ""]
     pieces = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
