@@ -16,9 +16,12 @@ from crowdtape.llm import gru
 from crowdtape.llm.arrays import at_every_byte, balanced, bounds_of, byte_lengths, flat_bytes, owners, ranges
 from crowdtape.llm.words import ALPHANUMERIC, LOW_BYTES, ODD_MULTIPLIER, Words
 
-GRAM_BYTES = 4
+GRAM_BYTES = (4, 8)
 WINDOWS_AT_ONCE = 2048
 
+# A bad window is not isolated if one in so many is bad.
+USUAL_SPACING = 8
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -28,13 +31,14 @@ class Settings:
     stride: int = 24
     vector_size: int = 8
     state_size: int = 12
-    gram_bits: int = 17
+    gram_bits: int = 18
     min_word_texts: int = 4
     steps: int = 200
     batch_texts: int = 32
     learning_rate: float = 0.01
     vector_rate: float = 0.3
     word_dropout: float = 0.25
+    label_noise: float = 0.02
     seed: int = 0
 
 
@@ -64,18 +68,18 @@ class Windows:
 def character_grams(terms: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams of the bytes of each word with a space at either end, and how many each word has."""
     data, bounds = flat_bytes(pc.binary_join_element_wise(b"", terms, b"", b" "))
-    sizes = np.diff(bounds)
-    counts = np.maximum(sizes - GRAM_BYTES + 1, 1)
-    masks = np.repeat(LOW_BYTES[np.minimum(sizes, GRAM_BYTES)], counts)
-    grams = at_every_byte(data, "<u8")[ranges(bounds[:-1], counts)] & masks
-    return (grams * ODD_MULTIPLIER >> np.uint64(64 - bits)).view(np.int64), counts
+    places = np.maximum(np.diff(bounds) - min(GRAM_BYTES) + 1, 1)
+    starts = ranges(bounds[:-1], places)
+    ahead = at_every_byte(data, "<u8")[starts] & LOW_BYTES.take(np.repeat(bounds[1:], places) - starts, mode="clip")
+    grams = np.column_stack([ahead & LOW_BYTES[size] for size in GRAM_BYTES]).ravel()
+    return (grams * ODD_MULTIPLIER >> np.uint64(64 - bits)).view(np.int64), places * len(GRAM_BYTES)
 
 
 class WindowModel:
     """The word and n-gram vectors and the network. Row 0 of `word_vectors` stands for all unknown words."""
 
     def __init__(self, vocabulary: pa.Array, settings: Settings):
-        self.settings, self.vocabulary = settings, vocabulary
+        self.settings, self.vocabulary, self.isolation_discount = settings, vocabulary, 0.0
         self.word_vectors = np.zeros((len(vocabulary) + 1, settings.vector_size), np.float32)
         self.gram_vectors = np.zeros((2**settings.gram_bits, settings.vector_size), np.float32)
         rng = np.random.default_rng(settings.seed)
@@ -104,11 +108,19 @@ class WindowModel:
             logits[part] = gru.Pass(self.weights, inputs, numbers).logits
         return logits
 
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """Each text's highest window probability, or 0 if it has no words."""
-        scores = np.zeros(len(texts))
+    def peaks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's highest window logit, and how isolated that is: the log of its windows per bad one."""
+        peak, isolation = np.full(len(texts), -np.inf), np.zeros(len(texts))
         for part in balanced(byte_lengths(texts)):
             windows = Windows(texts[part], self.settings)
-            probabilities = gru.sigmoid(self.window_logits(windows, np.arange(windows.bounds[-1])))
-            np.maximum.at(scores[part], owners(np.diff(windows.bounds)), probabilities)
-        return scores
+            counts = np.diff(windows.bounds)
+            logits, text = self.window_logits(windows, np.arange(windows.bounds[-1])), owners(counts)
+            np.maximum.at(peak[part], text, logits)
+            bad = np.bincount(text[logits > 0], minlength=len(counts))
+            isolation[part] = np.log(np.maximum(counts / np.maximum(bad, 1) / USUAL_SPACING, 1))
+        return peak, isolation
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        """The probability of each text's worst window, less the discount for isolation; 0 if it has no words."""
+        peak, isolation = self.peaks(texts)
+        return gru.sigmoid(peak - self.isolation_discount * isolation)

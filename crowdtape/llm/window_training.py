@@ -20,6 +20,8 @@ TELLING_PRECISION = 0.95
 TELLING_MARGIN = 4.0
 
 MOMENTUM, SCALE_MOMENTUM = 0.9, 0.99
+MOST_RESPELLED = 0.6
+DISCOUNTS = (0.0, 1.0, 2.0, 4.0)
 
 
 def _originals(texts: pa.Array) -> np.ndarray:
@@ -62,11 +64,28 @@ def _initial_model(windows: Windows, labels: np.ndarray, settings: Settings) ->
     return model
 
 
-def _worst_windows(model: WindowModel, windows: Windows, texts: np.ndarray) -> np.ndarray:
+def _worst_windows(model: WindowModel, windows: Windows, texts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     counts = np.diff(windows.bounds)[texts]
     chosen = ranges(windows.bounds[texts], counts)
     worst_first = np.lexsort((-model.window_logits(windows, chosen), owners(counts)))
-    return chosen[worst_first[bounds_of(counts)[:-1]]]
+    return windows.select(chosen[worst_first[bounds_of(counts)[:-1]]])
+
+
+def _partly_unseen(model: WindowModel, terms: pa.Array, rng: np.random.Generator) -> tuple[np.ndarray, ...]:
+    """Word rows, n-grams and their counts, with some words made to look like new forms: unknown, and partly respelled."""
+    unseen = rng.random(len(terms)) < model.settings.word_dropout
+    grams, counts = character_grams(terms, model.settings.gram_bits)
+    respelled = rng.random(len(grams)) < np.repeat(unseen * rng.uniform(0, MOST_RESPELLED, len(terms)), counts)
+    grams[respelled] = rng.integers(len(model.gram_vectors), size=respelled.sum())
+    return model.word_rows(terms) * ~unseen, grams, counts
+
+
+def _loss_slope(logits: np.ndarray, labels: np.ndarray, noise: float) -> np.ndarray:
+    """The slope of the mean log loss if a share of the labels is wrong. A hopeless case then stops pulling."""
+    positive = gru.sigmoid(logits)
+    trust = np.where(labels == 1, 1 - noise, noise)
+    believed = positive * trust / (positive * trust + (1 - positive) * (1 - trust))
+    return ((positive - believed) / len(logits)).astype(np.float32)
 
 
 class _Adam:
@@ -86,10 +105,18 @@ class _Adam:
             self._weights[name] -= rate * mean / (1 - MOMENTUM**self._steps) / scale
 
 
+def _isolation_discount(model: WindowModel, texts: pa.Array, labels: np.ndarray) -> float:
+    """The smallest discount that errs about as little as any. It is 0 unless clean texts have bad windows by chance."""
+    peak, isolation = model.peaks(texts)
+    errors = np.array([((peak > discount * isolation) != labels).sum() for discount in DISCOUNTS])
+    return DISCOUNTS[np.argmax(errors <= errors.min() + len(labels) / 500)]
+
+
 def train_window_model(texts: pa.Array, labels: np.ndarray, settings: Settings = Settings()) -> WindowModel | None:
     """Minimise the log loss on batches with as many texts of label 0 as of label 1. None unless both have a text."""
     usable = _originals(texts)
-    windows, labels = Windows(texts.filter(usable), settings), labels[usable]
+    texts, labels = texts.filter(usable), labels[usable]
+    windows = Windows(texts, settings)
     by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
     if not all(map(len, by_label)):
         return None
@@ -98,11 +125,12 @@ def train_window_model(texts: pa.Array, labels: np.ndarray, settings: Settings =
     optimizer, rng = _Adam(model.weights), np.random.default_rng(settings.seed)
     for step in range(settings.steps):
         batch = np.concatenate([rng.choice(members, settings.batch_texts // 2) for members in by_label])
-        terms, numbers = windows.select(_worst_windows(model, windows, batch))
-        rows = model.word_rows(terms) * (rng.random(len(terms)) >= settings.word_dropout)
-        grams, counts = character_grams(terms, settings.gram_bits)
+        terms, numbers = _worst_windows(model, windows, batch)
+        # Rotating a window shows the network its words in every position.
+        numbers = np.roll(numbers, rng.integers(settings.window), axis=0)
+        rows, grams, counts = _partly_unseen(model, terms, rng)
         run = gru.Pass(model.weights, model.inputs(rows, grams, counts), numbers, traced=True)
-        gradients, d_inputs = run.gradients((gru.sigmoid(run.logits) - labels[batch].astype(np.float32)) / len(batch))
+        gradients, d_inputs = run.gradients(_loss_slope(run.logits, labels[batch], settings.label_noise))
 
         slowdown = min(1.0, 2 * (1 - step / settings.steps))
         optimizer.step(gradients, slowdown * settings.learning_rate)
@@ -110,4 +138,5 @@ def train_window_model(texts: pa.Array, labels: np.ndarray, settings: Settings =
         np.subtract.at(model.word_vectors, rows, moves[:, :size])
         gram_moves = moves[:, size:] / np.sqrt(counts, dtype=np.float32)[:, None]
         np.subtract.at(model.gram_vectors, grams, np.repeat(gram_moves, counts, axis=0))
+    model.isolation_discount = _isolation_discount(model, texts, labels)
     return model
