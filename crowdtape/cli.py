@@ -10,7 +10,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crowdtape.jobs import archives, daily, ingest, refresh, scoring, validation, whitelist
+from crowdtape.jobs import archives, daily, erasure, ingest, refresh, scoring, validation, votes, whitelist
 from crowdtape.operators.classifier import LinearClassifier, Scorer
 from crowdtape.operators.mentions import SymbolFilter
 from crowdtape.operators.observations import DEFAULT_LIMIT, DEFAULT_LISTINGS
@@ -62,7 +62,7 @@ _OPTIONS = {
 }
 
 Command = Callable[["Run"], None]
-_COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
+_COMMANDS: dict[str, tuple[Command, tuple[str, ...], dict[str, object]]] = {}
 
 _INPUT = ("--data", "--format", "--warehouse")
 _SELECTION = ("--listings", "--limit")
@@ -70,9 +70,9 @@ _SCORER = ("--clock", "--classifier", "--model-dir")
 _SYMBOLS = ("--whitelist", "--stop-list")
 
 
-def _command(name: str, *options: str) -> Callable[[Command], Command]:
+def _command(name: str, *options: str, **defaults: object) -> Callable[[Command], Command]:
     def register(command: Command) -> Command:
-        _COMMANDS[name] = command, options
+        _COMMANDS[name] = command, options, defaults
         return command
 
     return register
@@ -189,15 +189,27 @@ def _refresh(run: Run) -> None:
     refresh.full_refresh(run.warehouse, *run.landed(), run.scorer(), run.clock(), *run.selection(), run.symbols())
 
 
+@_command("votes", *_INPUT)
+def _votes(run: Run) -> None:
+    """Take only the votes of stored items from landed rows, and reweight their days."""
+    votes.refresh_votes(run.warehouse, *run.landed())
+
+
+@_command("erase", *_INPUT)
+def _erase(run: Run) -> None:
+    """Remove the items that were last seen as deleted by their authors."""
+    erasure.erase_items(run.warehouse, erasure.deleted_items(*run.landed()))
+
+
 @_command("land", "--data", "--format", "--landing", "--name")
 def _land(run: Run) -> None:
     """Hand whole scraper runs to the stream that 'follow' reads."""
     land_delivery(*run.landed(), run.args.landing, run.args.name)
 
 
-@_command("follow", *_INPUT, "--landing", "--every", *_SELECTION, *_SCORER, *_SYMBOLS)
+@_command("follow", *_INPUT, "--landing", "--every", *_SELECTION, *_SCORER, *_SYMBOLS, listings=(), limit=0)
 def _follow(run: Run) -> None:
-    """Keep all tables current from the deliveries in a landing folder."""
+    """Keep all tables current from the deliveries in a landing folder. By default all posts count."""
     deliveries = read_deliveries(run.spark, run.args.landing)
     job = refresh_job(deliveries, run.scorer(), run.clock, *run.selection(), run.symbols())
     job.start(run.warehouse, run.args.every).awaitTermination()
@@ -256,12 +268,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = ArgumentParser(prog="crowdtape", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, (command, options) in _COMMANDS.items():
+    for name, (command, options, defaults) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         for option in options:
             subparser.add_argument(option, **_OPTIONS[option])
+        subparser.set_defaults(**defaults)
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("crowdtape").setLevel(logging.INFO)
-    command, _ = _COMMANDS[args.command]
+    command, *_ = _COMMANDS[args.command]
     command(Run(args))

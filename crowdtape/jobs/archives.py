@@ -41,7 +41,7 @@ def backfill_posts(warehouse: Warehouse, lines: DataFrame) -> dict[str, Change]:
     add missed posts and refresh the counters of known ones, and the next run can refresh those again.
     """
     with warehouse.transaction() as transaction, cached(parse_archive(lines)) as parsed:
-        (latest,) = transaction.read(tables.POSTS).agg(F.max("last_seen")).first()
+        (latest,) = transaction.read(tables.POST_VOTES).agg(F.max("last_seen")).first()
         batch_id, backfill = (latest.batch_id, latest.backfill + 1) if latest else (0, 1)
         posts = accepted_lines(parsed).withColumns(
             {
@@ -91,7 +91,8 @@ def unpack_threads(warehouse: Warehouse, raw_threads: DataFrame, posts: DataFram
 def load_unpacked_threads(warehouse: Warehouse) -> dict[str, Change]:
     """Merge `thread_comments` into the comments, authors and link tables, like comments that landed flat.
 
-    A tree gives no position within its run, so a hash decides between two differing copies from the same run.
+    A tree gives no position within its run. Its nodes count as seen after that run's flat rows, so they bring new
+    votes but never replace a text from there. A hash decides between two differing nodes of one run.
     """
     with warehouse.transaction() as transaction:
         nodes = transaction.read(tables.THREAD_COMMENTS).dropna(subset=["id", "created_at"])
@@ -106,7 +107,7 @@ def load_unpacked_threads(warehouse: Warehouse) -> dict[str, Change]:
         loader.register_authors(comments)
         run_together(
             warehouse.spark,
-            lambda: loader.merge_comments(comments),
+            lambda: loader.merge_comments(comments, F.struct("batch_id", F.lit(1).alias("backfill"), "seq")),
             lambda: loader.link_tickers(comment_observations(comments), [tables.COMMENT]),
         )
         return loader.changes

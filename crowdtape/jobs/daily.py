@@ -9,16 +9,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtape.operators.mentions import ALL_SYMBOLS, SymbolFilter, with_sentiment
+from crowdtape.operators.mentions import ALL_SYMBOLS, ITEM_KEY, SymbolFilter, with_sentiment
 from crowdtape.operators.rollup import roll_up
 from crowdtape.storage.merge import upsert
+from crowdtape.storage.scratch import materialize
 from crowdtape.storage.tables import DAILY_SENTIMENT
-from crowdtape.storage.views import stored_mentions, stored_scores
-from crowdtape.storage.warehouse import Change, Transaction, Warehouse
+from crowdtape.storage.views import scored_mentions_of_days, stored_mentions, stored_scores
+from crowdtape.storage.warehouse import Change, Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
 RUN_MARK = "daily_runs"
+KEY = list(DAILY_SENTIMENT.key)
 
 
 def _daily_rows(transaction: Transaction, scored_mentions: DataFrame, symbols: SymbolFilter) -> DataFrame:
@@ -28,39 +30,63 @@ def _daily_rows(transaction: Transaction, scored_mentions: DataFrame, symbols: S
 
 
 def refresh_daily(
-    warehouse: Warehouse,
-    symbols: SymbolFilter = ALL_SYMBOLS,
-    mentions: DataFrame | None = None,
-    scores: DataFrame | None = None,
+    warehouse: Warehouse, symbols: SymbolFilter = ALL_SYMBOLS, scored_mentions: DataFrame | None = None
 ) -> Change:
     """Roll up all history and merge it into the daily table. Keys that the new rollup lacks stay as they are.
 
-    `mentions` and `scores` default to those in the warehouse. Unscored items do not count.
+    `scored_mentions` default to those in the warehouse. Unscored items do not count.
     """
     with warehouse.transaction() as transaction:
-        mentions = stored_mentions(transaction) if mentions is None else mentions
-        scores = stored_scores(transaction) if scores is None else scores
-        daily = _daily_rows(transaction, with_sentiment(mentions, scores), symbols)
-        change = upsert(transaction, DAILY_SENTIMENT, daily)
+        if scored_mentions is None:
+            scored_mentions = with_sentiment(stored_mentions(transaction), stored_scores(transaction))
+        change = upsert(transaction, DAILY_SENTIMENT, _daily_rows(transaction, scored_mentions, symbols))
     log.info("%s: %d rows written", DAILY_SENTIMENT.name, change.rows)
     return change
 
 
+def _months(days: Collection[str]) -> set[str]:
+    return {date.fromisoformat(day).replace(day=1).isoformat() for day in days}
+
+
 def revise_days(
     transaction: Transaction, days: Collection[str], scored_mentions: DataFrame, symbols: SymbolFilter = ALL_SYMBOLS
 ) -> Change:
-    """Replace the rows of some days, given as ISO dates, by the rollup of all scored mentions of those days."""
+    """Replace the rows of some days, given as ISO dates, by the rollup of all scored mentions of those days.
+
+    Stored rows of tickers that `symbols` excludes stay as they are, just as after `refresh_daily`.
+    """
+    if not days:
+        return Change()
+    stored = transaction.read(DAILY_SENTIMENT, _months(days))
+    outdated = symbols.apply(stored.where(F.col("date").isin(*map(date.fromisoformat, days))))
+    return _replace(transaction, days, outdated, _daily_rows(transaction, scored_mentions, symbols))
+
+
+def revise_rows(transaction: Transaction, days: Collection[str], keys: DataFrame) -> Change:
+    """Compute the stored rows with these (`ticker`, `date`) keys again from the stored items of their `days`.
+
+    A row that is left without a scored item is removed, and no row is added.
+    """
     if not days:
         return Change()
-    dates = [date.fromisoformat(day) for day in days]
-    months = {day.replace(day=1).isoformat() for day in dates}
-    kept = transaction.read(DAILY_SENTIMENT, months).where(~F.col("date").isin(dates))
-    revised = _daily_rows(transaction, scored_mentions, symbols)
-    change = transaction.write(DAILY_SENTIMENT, kept.unionByName(revised), replacing=months)
+    outdated = transaction.read(DAILY_SENTIMENT, _months(days)).join(keys, KEY, "left_semi")
+    revised = _daily_rows(transaction, scored_mentions_of_days(transaction, days), ALL_SYMBOLS)
+    return _replace(transaction, days, outdated, revised.join(outdated, KEY, "left_semi"))
+
+
+def _replace(transaction: Transaction, days: Collection[str], outdated: DataFrame, revised: DataFrame) -> Change:
+    kept = transaction.read(DAILY_SENTIMENT, _months(days)).join(outdated, KEY, "left_anti")
+    change = transaction.write(DAILY_SENTIMENT, kept.unionByName(revised), replacing=_months(days))
     log.info("%s: %d days revised", DAILY_SENTIMENT.name, len(days))
     return change
 
 
+def rows_fed_by(snapshot: Snapshot, days: Collection[str], items: DataFrame) -> DataFrame:
+    """Per `ticker` and `date`, how many of the given `items`, all of these `days`, count in its row. Computed now."""
+    feeding = scored_mentions_of_days(snapshot, days).join(items, ITEM_KEY, "left_semi")
+    return materialize(feeding.groupBy(KEY).agg(F.count("*").alias("items")))
+
+
 def read_daily(warehouse: Warehouse) -> DataFrame:
     """The published series: `ticker`, `date`, `sentiment`, `count` and `weight_sum`."""
     return warehouse.read(DAILY_SENTIMENT).drop("run")

@@ -1,4 +1,4 @@
-"""Load landed posts and comments into the seven forum tables."""
+"""Load landed posts and comments into the seven forum tables and the two tables of their votes."""
 
 from __future__ import annotations
 
@@ -21,12 +21,13 @@ from crowdtape.operators.observations import (
     real_comments,
     select_landed,
 )
-from crowdtape.operators.records import comment_records, merge_records, post_records
+from crowdtape.operators.records import comment_records, merge_records, post_records, vote_records
 from crowdtape.session import run_together
 from crowdtape.storage import tables
 from crowdtape.storage.dimensions import register, with_ids
 from crowdtape.storage.id_ranges import where_to_look
-from crowdtape.storage.merge import insert_missing, merge
+from crowdtape.storage.merge import delete, insert_missing, merge, stored_matches
+from crowdtape.storage.scratch import Saved, materialize, scratch_scope
 from crowdtape.storage.tables import ItemKind
 from crowdtape.storage.warehouse import Change, Table, Transaction, Warehouse
 
@@ -51,7 +52,7 @@ class Loader:
         self._progress = progress
 
     def load(self, posts: DataFrame, comments: DataFrame, listings: Sequence[str] = ()) -> dict[str, Change]:
-        """Update all seven tables from selected landed rows. The `listings` are registered even if empty."""
+        """Update all these tables from selected landed rows. The `listings` are registered even if empty."""
 
         def store_items() -> None:
             self.register_names(posts, comments, listings)
@@ -81,11 +82,12 @@ class Loader:
     def merge_posts(self, posts: DataFrame, position: Column | None = None) -> None:
         """Insert unseen posts and update the counters of known ones. Their names must be registered."""
         records = with_ids(post_records(posts, position), self._transaction, tables.COMMUNITIES)
-        self._merge_items(tables.POST, records, post_observations(posts))
+        self._merge_items(tables.POST, records, vote_records(posts, tables.POST.counters, position))
 
-    def merge_comments(self, comments: DataFrame) -> None:
+    def merge_comments(self, comments: DataFrame, position: Column | None = None) -> None:
         """Insert unseen comments and update the votes of known ones. Their authors must be registered."""
-        self._merge_items(tables.COMMENT, comment_records(comments), comment_observations(comments))
+        votes = vote_records(comments, tables.COMMENT.counters, position)
+        self._merge_items(tables.COMMENT, comment_records(comments, position), votes)
 
     def link_tickers(self, observations: DataFrame, kinds: Sequence[ItemKind] = tables.ITEM_KINDS) -> None:
         """Add the links and tickers that are not stored yet. An edit can add a link but never removes one."""
@@ -102,11 +104,30 @@ class Loader:
         tickers = linked.withColumn("ticker", ticker_of(F.col("ticker_id")))
         self._done(tables.TICKERS, insert_missing(transaction, tables.TICKERS, tickers))
 
-    def _merge_items(self, kind: ItemKind, records: DataFrame, observations: DataFrame) -> None:
-        table, combine = kind.items, partial(merge_records, counters=kind.counters)
-        rows = with_ids(records, self._transaction, tables.AUTHORS).select(table.schema.names)
-        among = where_to_look(self._transaction, table, observations)
-        self._done(table, merge(self._transaction, table, rows, combine, among))
+    def _merge_items(self, kind: ItemKind, records: DataFrame, votes: DataFrame) -> None:
+        transaction, rows = self._transaction, with_ids(records, self._transaction, tables.AUTHORS)
+        with scratch_scope():
+            if transaction.partitions(kind.votes):
+                writes = self._merging_writes(kind, rows, materialize(votes))
+            else:
+                writes = partial(transaction.write, kind.votes, votes), partial(transaction.write, kind.items, rows)
+            for table, change in zip((kind.votes, kind.items), self._together(*writes)):
+                self._done(table, change)
+
+    def _merging_writes(self, kind: ItemKind, rows: DataFrame, votes: DataFrame) -> tuple[Callable[[], Change], ...]:
+        """New counters rewrite only the narrow table. A stored text is replaced only by an earlier observation."""
+        transaction, among = self._transaction, where_to_look(self._transaction, kind.votes, votes)
+        stored = stored_matches(transaction, kind.votes, votes, among).select("id", F.col("first_seen").alias("since"))
+        outdated = (F.col("first_seen") < F.col("since")).alias("outdated")
+        known = Saved(votes.join(stored, "id").select("id", outdated), outdated=F.count_if("outdated"))
+
+        def write_texts() -> Change:
+            if known.measures["outdated"]:
+                delete(transaction, kind.items, known.rows.where("outdated").select("id"))
+            return transaction.write(kind.items, rows.join(known.rows.where("NOT outdated"), "id", "left_anti"))
+
+        combine = partial(merge_records, counters=kind.counters)
+        return partial(merge, transaction, kind.votes, votes, combine, among), write_texts
 
     def _together(self, *actions: Callable[[], object]) -> list:
         return run_together(self._transaction.spark, *actions)

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 
 from crowdtape.jobs.daily import refresh_daily, revise_days
 from crowdtape.jobs.ingest import Loader, ingest
-from crowdtape.jobs.scoring import Scoring, score_items
+from crowdtape.jobs.scoring import Scoring, score_items, texts_of
 from crowdtape.operators.classifier import Scorer
 from crowdtape.operators.joins import union_all
-from crowdtape.operators.mentions import ALL_SYMBOLS, SymbolFilter
+from crowdtape.operators.mentions import ALL_SYMBOLS, SymbolFilter, mentions_of, with_sentiment
 from crowdtape.operators.observations import DEFAULT_LIMIT, DEFAULT_LISTINGS, select_landed
 from crowdtape.session import run_together
 from crowdtape.storage.tables import ITEM_KINDS, ItemKind
-from crowdtape.storage.views import StoredDays
+from crowdtape.storage.views import StoredDays, stored_scores
 from crowdtape.storage.warehouse import Transaction, Warehouse
 
 
@@ -27,15 +27,18 @@ def score_and_roll_up(
     clock: datetime,
     symbols: SymbolFilter = ALL_SYMBOLS,
     items: DataFrame | None = None,
-    mentions: DataFrame | None = None,
+    items_with_tickers: DataFrame | None = None,
 ) -> dict[str, int]:
     """Score new posts, score new comments, then refresh the daily table. Returns the rows scored per table.
 
-    Each stage is published on its own, so a restart scores nothing twice. `items` and `mentions` default
-    to those in the warehouse.
+    Each stage is published on its own, so a restart scores nothing twice. `items` and `items_with_tickers`
+    default to those in the warehouse.
     """
     scored = score_items(warehouse, "post", scorer, clock, items=items)
     scored |= score_items(warehouse, "comment", scorer, clock, items=items)
+    mentions = None
+    if items_with_tickers is not None:
+        mentions = mentions_of(with_sentiment(items_with_tickers, stored_scores(warehouse.snapshot())))
     refresh_daily(warehouse, symbols, mentions)
     return scored
 
@@ -65,17 +68,17 @@ def apply_delivery(
     limit: int | None = None,
     symbols: SymbolFilter = ALL_SYMBOLS,
 ) -> None:
-    """Bring all ten tables up to date with some whole scraper runs.
+    """Bring all tables up to date with some whole scraper runs.
 
     Only the days on which the delivered items were created are scored and rolled up, however old they are.
     """
     posts, comments = select_landed(raw_posts, raw_comments, listings, limit)
     changes = Loader(transaction).load(posts, comments, listings or ())
-    days = frozenset().union(*(changes[kind.items.name].partitions for kind in ITEM_KINDS))
+    days = frozenset().union(*(changes[kind.votes.name].partitions for kind in ITEM_KINDS))
 
     def score_touched_days(kind: ItemKind) -> DataFrame:
         touched = StoredDays(transaction, kind, days)
-        Scoring(scorer, clock).store(transaction, kind, touched.unscored())
+        Scoring(scorer, clock).store(transaction, kind, texts_of(transaction, kind, touched.unscored()))
         return touched.scored_mentions()
 
     mentions = run_together(transaction.spark, *(partial(score_touched_days, kind) for kind in ITEM_KINDS))

@@ -12,14 +12,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdtape.functions.times import instant
+from crowdtape.functions.times import instant, utc_date
 from crowdtape.operators.classifier import Scorer
 from crowdtape.session import run_together
 from crowdtape.storage import tables
 from crowdtape.storage.merge import insert_missing, upsert
-from crowdtape.storage.scratch import cached
+from crowdtape.storage.scratch import Saved, cached, scratch_scope
 from crowdtape.storage.tables import ItemKind
-from crowdtape.storage.views import stored_items
+from crowdtape.storage.views import stored_items, stored_texts
 from crowdtape.storage.warehouse import Snapshot, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,13 +46,20 @@ def created_since(items: DataFrame, start: datetime) -> DataFrame:
     return items.where(F.col("created_at") >= instant(start))
 
 
+def texts_of(snapshot: Snapshot, kind: ItemKind, items: DataFrame) -> DataFrame:
+    """The stored texts of some items. Only the days on which they were written are read."""
+    wanted = Saved(items.select("id", "created_at"), days=F.collect_set(kind.items.partition()))
+    return stored_texts(snapshot, kind, wanted.measures["days"]).join(wanted.rows, "id", "left_semi")
+
+
 def import_scores(warehouse: Warehouse, post_scores: DataFrame, comment_scores: DataFrame) -> None:
     """Take over scores that were computed elsewhere, for the items that have none in the warehouse."""
+    undated = {"item_date": F.lit(None).cast("date")}
     with warehouse.transaction() as transaction:
         run_together(
             warehouse.spark,
-            lambda: insert_missing(transaction, tables.POST_SCORES, post_scores),
-            lambda: insert_missing(transaction, tables.COMMENT_SCORES, comment_scores),
+            lambda: insert_missing(transaction, tables.POST_SCORES, post_scores.withColumns(undated)),
+            lambda: insert_missing(transaction, tables.COMMENT_SCORES, comment_scores.withColumns(undated)),
         )
 
 
@@ -71,15 +78,17 @@ class Scoring:
 
     def apply(self, transaction: Transaction, kind: ItemKind, items: DataFrame | None = None) -> int:
         """Score those items of one kind that are due, and return how many there were."""
-        items = self._stored(transaction, kind) if items is None else items
-        return self.store(transaction, kind, self._due(transaction, kind, items))
+        with scratch_scope():
+            due = self._due_in_store(transaction, kind) if items is None else self._due(transaction, kind, items)
+            return self.store(transaction, kind, due)
 
     def store(self, transaction: Transaction, kind: ItemKind, due: DataFrame) -> int:
         """Score items that are known to be due, and return how many there were. With none, nothing is written."""
-        with cached(due.select(F.col("id").alias(kind.id_column), "text")) as texts:
+        keys = [kind.id_column, "item_date"]
+        with cached(due.select("id", utc_date("created_at"), "text").toDF(*keys, "text")) as texts:
             count = texts.count()
             if count:
-                scores = self.scorer.score(texts, [kind.id_column]).withColumn("scored_at", instant(self.clock))
+                scores = self.scorer.score(texts, keys).withColumn("scored_at", instant(self.clock))
                 if self.mode is Mode.RESCORE:
                     upsert(transaction, kind.scores, scores)
                 else:
@@ -87,11 +96,15 @@ class Scoring:
         log.info("%s: %d rows scored", kind.scores.name, count)
         return count
 
-    def _stored(self, snapshot: Snapshot, kind: ItemKind) -> DataFrame:
-        if self.mode is Mode.NEW:
-            return stored_items(snapshot, kind)
-        first_day = (self.clock - self.look_back).astimezone(timezone.utc).date().isoformat()
-        return stored_items(snapshot, kind, [day for day in snapshot.partitions(kind.items) if day >= first_day])
+    def _due_in_store(self, snapshot: Snapshot, kind: ItemKind) -> DataFrame:
+        days = snapshot.partitions(kind.items)
+        if self.mode is Mode.RESCORE:
+            start = self.clock - self.look_back
+            first_day = start.astimezone(timezone.utc).date().isoformat()
+            return created_since(stored_texts(snapshot, kind, [day for day in days if day >= first_day]), start)
+        if not snapshot.partitions(kind.scores):
+            return stored_texts(snapshot, kind, days)
+        return texts_of(snapshot, kind, unscored(stored_items(snapshot, kind), snapshot.read(kind.scores), kind))
 
     def _due(self, snapshot: Snapshot, kind: ItemKind, items: DataFrame) -> DataFrame:
         if self.mode is Mode.NEW:

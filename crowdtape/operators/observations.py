@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from crowdtape.functions.fields import named_author
 from crowdtape.functions.text import or_empty, post_text
 from crowdtape.functions.times import from_epoch
+from crowdtape.operators.joins import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES
 from crowdtape.operators.ordered import top_n
-from crowdtape.storage.scratch import materialize
+from crowdtape.storage.scratch import Saved, materialize
 
 DEFAULT_LISTINGS = ("stocks", "wallstreetbets", "investing")
 DEFAULT_LIMIT = 200
@@ -37,17 +38,21 @@ def select_landed(
 ) -> tuple[DataFrame, DataFrame]:
     """The first `limit` posts of the given listings in each run, and the real comments fetched with them.
 
-    None means no restriction. Only the narrow keys are ranked. They are written out, so Spark knows their
-    size and broadcasts them if they are few, and otherwise is free to split a thread with very many comments.
+    None means no restriction. Only the narrow keys are ranked. If few are kept they are broadcast, which costs the
+    several steps that read the selection next to nothing. Otherwise it takes a shuffle, and is written out once.
     """
     posts = raw_posts if listings is None else raw_posts.where(F.col("listing").isin(list(listings)))
     keys = posts.select("batch_id", "seq", "listing", F.col("id").alias("post_id"))
-    if limit is None:
-        kept = materialize(keys.select("batch_id", "post_id").distinct())
-    else:
-        kept = materialize(listing_positions(keys, limit))
-        posts = posts.join(kept, ["batch_id", "seq"], "left_semi")
-    return posts, real_comments(raw_comments).join(kept, ["batch_id", "post_id"], "left_semi")
+    chosen = keys.select("batch_id", "post_id").distinct() if limit is None else listing_positions(keys, limit)
+    kept = Saved(chosen, size=F.sum(F.octet_length("post_id") + 2 * ROW_OVERHEAD_BYTES))
+
+    def selected(rows: DataFrame, *key: str) -> DataFrame:
+        if (kept.measures["size"] or 0) <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(kept.rows), list(key), "left_semi")
+        return materialize(rows.join(kept.rows, list(key), "left_semi"))
+
+    comments = selected(real_comments(raw_comments), "batch_id", "post_id")
+    return posts if limit is None else selected(posts, "batch_id", "seq"), comments
 
 
 def _common_shape(rows: DataFrame, kind: str, container: str, parent_id: Column, text: Column) -> DataFrame:

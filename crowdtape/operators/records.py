@@ -52,11 +52,18 @@ def post_records(raw_posts: DataFrame, position: Column | None = None) -> DataFr
     return normalize_posts(records).withColumn("community", F.col("listing"))
 
 
-def comment_records(comments: DataFrame) -> DataFrame:
+def comment_records(comments: DataFrame, position: Column | None = None) -> DataFrame:
     """One record per comment, from landed rows without placeholders."""
-    return normalize_comments(
-        _records(comments.drop("kind"), scraped_position(), COMMENT.counters, COMMENT_AUDIT_FIELDS)
-    )
+    position = scraped_position() if position is None else position
+    return normalize_comments(_records(comments.drop("kind"), position, COMMENT.counters, COMMENT_AUDIT_FIELDS))
+
+
+def vote_records(rows: DataFrame, counters: Sequence[str], position: Column | None = None) -> DataFrame:
+    """The narrow part of each record: when the item was written, first and last seen, and its counters."""
+    position = scraped_position() if position is None else position
+    first = F.min(F.struct(position.alias("first_seen"), from_epoch(F.col("created_utc")).alias("created_at")))
+    last = F.max(F.struct(position.alias("last_seen"), *(or_zero(name).alias(name) for name in counters)))
+    return rows.groupBy("id").agg(first.alias("first"), last.alias("last")).select("id", "first.*", "last.*")
 
 
 def merge_records(stored: DataFrame, incoming: DataFrame, counters: Sequence[str]) -> DataFrame:

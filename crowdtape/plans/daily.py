@@ -7,21 +7,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crowdtape.jobs import refresh
-from crowdtape.jobs.daily import read_daily, refresh_daily
-from crowdtape.operators.mentions import SymbolFilter, items_with_tickers, mentions_of
-from crowdtape.operators.observations import DEFAULT_LIMIT, DEFAULT_LISTINGS
+from crowdtape.jobs import erasure, refresh, votes
+from crowdtape.jobs.daily import KEY, read_daily, refresh_daily
+from crowdtape.jobs.ingest import Loader
+from crowdtape.operators.mentions import SymbolFilter, items_with_tickers, mentions_of, with_sentiment
+from crowdtape.operators.observations import DEFAULT_LIMIT, DEFAULT_LISTINGS, real_comments
 from crowdtape.plans.inputs import CLOCK, CUTOFF, Forum, open_warehouse, split_at, warehouse_with_scores
 from crowdtape.sources.directory import equity_symbols
 from crowdtape.storage.merge import overwrite
 from crowdtape.storage.scratch import materialize
 from crowdtape.storage.tables import DAILY_SENTIMENT, SCORED_MENTIONS
+from crowdtape.storage.warehouse import Warehouse
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main result: vote-weighted sentiment, number of mentions and total weight per ticker and UTC day."""
     forum, warehouse = Forum(spark, data_dir), open_warehouse(spark, output_dir)
-    refresh_daily(warehouse, mentions=forum.mentions(), scores=forum.scores())
+    refresh_daily(warehouse, scored_mentions=forum.scored_mentions())
     return read_daily(warehouse)
 
 
@@ -38,7 +40,7 @@ def daily_sentiment_listed(
         materialize(equity_symbols(forum.read("symbol_feed_lines"))) if use_whitelist else None,
         forum.read("stop_symbols") if use_stop_list else None,
     )
-    refresh_daily(warehouse, symbols, forum.mentions(), forum.scores())
+    refresh_daily(warehouse, symbols, forum.scored_mentions())
     return read_daily(warehouse)
 
 
@@ -48,8 +50,8 @@ def daily_upsert(
     """Publish the rollup as of the cut-off, then merge in a full one with the stop list; `run` says which wrote."""
     forum, warehouse = Forum(spark, data_dir), open_warehouse(spark, output_dir)
     early, _ = split_at(forum.observations(), cutoff)
-    refresh_daily(warehouse, mentions=mentions_of(items_with_tickers(early)), scores=forum.scores())
-    refresh_daily(warehouse, SymbolFilter(stop_list=forum.read("stop_symbols")), forum.mentions(), forum.scores())
+    refresh_daily(warehouse, scored_mentions=mentions_of(with_sentiment(items_with_tickers(early), forum.scores())))
+    refresh_daily(warehouse, SymbolFilter(stop_list=forum.read("stop_symbols")), forum.scored_mentions())
     return warehouse.read(DAILY_SENTIMENT)
 
 
@@ -67,7 +69,9 @@ def score_and_roll_up(
     """Score new posts, score new comments and refresh the daily table, so that no item is left out of it."""
     forum = Forum(spark, data_dir)
     warehouse = warehouse_with_scores(forum, output_dir)
-    refresh.score_and_roll_up(warehouse, forum.scorer(), clock, items=forum.items(), mentions=forum.mentions())
+    refresh.score_and_roll_up(
+        warehouse, forum.scorer(), clock, items=forum.items_to_score(), items_with_tickers=forum.items_with_tickers()
+    )
     return read_daily(warehouse)
 
 
@@ -79,9 +83,43 @@ def full_refresh(
     listings: Sequence[str] | None = DEFAULT_LISTINGS,
     limit: int | None = DEFAULT_LIMIT,
 ) -> DataFrame:
-    """Build all ten tables from landed data alone: ingest, score every text and roll up."""
+    """Build all tables from landed data alone: ingest, score every text and roll up."""
     forum, warehouse = Forum(spark, data_dir), open_warehouse(spark, output_dir)
     refresh.full_refresh(
         warehouse, forum.read("raw_posts"), forum.read("raw_comments"), forum.scorer(), clock, listings, limit
     )
     return read_daily(warehouse)
+
+
+def _filled(forum: Forum, output_dir: str | None, raw_posts: DataFrame, raw_comments: DataFrame) -> Warehouse:
+    """A warehouse with all these items and their links, the folder's scores, and the daily table."""
+    warehouse = warehouse_with_scores(forum, output_dir)
+    with warehouse.transaction() as transaction:
+        Loader(transaction).load(raw_posts, real_comments(raw_comments))
+    refresh_daily(warehouse)
+    return warehouse
+
+
+def _with_tally(daily: DataFrame, tally: DataFrame, name: str) -> DataFrame:
+    return daily.join(tally.withColumnRenamed("items", name), KEY, "left").fillna({name: 0})
+
+
+def refresh_votes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """Store what was fetched before the cut-off, then take only the votes from the rest; the daily table after that."""
+    forum = Forum(spark, data_dir)
+    early, late = zip(split_at(forum.read("raw_posts"), cutoff), split_at(forum.read("raw_comments"), cutoff))
+    warehouse = _filled(forum, output_dir, *early)
+    before = read_daily(warehouse).select(*KEY, "weight_sum").withColumnRenamed("weight_sum", "old_weight_sum")
+    reweighted = votes.refresh_votes(warehouse, *late)
+    return _with_tally(read_daily(warehouse).join(before, KEY), reweighted, "reweighted")
+
+
+def erase_deleted_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store everything, then erase what its author has deleted; the daily table with the items each row lost."""
+    forum = Forum(spark, data_dir)
+    landed = forum.read("raw_posts"), forum.read("raw_comments")
+    warehouse = _filled(forum, output_dir, *landed)
+    report = erasure.erase_items(warehouse, erasure.deleted_items(*landed))
+    return _with_tally(read_daily(warehouse), report.daily_losses, "erased")

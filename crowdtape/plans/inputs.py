@@ -45,6 +45,17 @@ class Forum:
         """One row per item, with its first text."""
         return items_of(self.observations())
 
+    def items_to_score(self, since: datetime | None = None) -> DataFrame:
+        """Like `items`, but folded kind by kind, so that a join with one score table needs no second shuffle.
+
+        With `since`, only the items created from then on; older texts are dropped before the shuffle.
+        """
+        kinds = [_OBSERVATIONS[kind](self.read(f"raw_{kind}s")) for kind in self._kinds]
+        if since is None:
+            return union_all(map(items_of, kinds))
+        recent = F.col("created_at") >= instant(since)
+        return union_all(items_of(rows.withColumn("text", F.when(recent, rows.text))) for rows in kinds).where(recent)
+
     def items_with_tickers(self) -> DataFrame:
         """One row per item, with the tickers of all its texts."""
         return items_with_tickers(self.observations())

@@ -26,7 +26,8 @@ def _score_both_kinds(
     look_back: timedelta = DEFAULT_LOOK_BACK,
 ) -> DataFrame:
     warehouse = warehouse_with_scores(forum, output_dir)
-    score_items(warehouse, BOTH_KINDS, scorer, clock, mode, look_back, forum.items())
+    items = forum.items_to_score(clock - look_back if mode is Mode.RESCORE else None)
+    score_items(warehouse, BOTH_KINDS, scorer, clock, mode, look_back, items)
     return stored_scores(warehouse.snapshot())
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crowdtape.functions import fields
 from crowdtape.functions.text import tickers_in
-from crowdtape.jobs.scoring import DEFAULT_LOOK_BACK, created_since, unscored
+from crowdtape.jobs.scoring import DEFAULT_LOOK_BACK, unscored
 from crowdtape.operators.observations import real_comments
 from crowdtape.operators.records import POST_TEXT_FIELDS, normalize_comments, normalize_posts
 from crowdtape.plans.inputs import CLOCK, Forum
@@ -48,20 +48,20 @@ def extract_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 def unscored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that the next scoring run would pick up."""
     forum = Forum(spark, data_dir, "post")
-    return unscored(forum.items(), forum.read("post_scores"), tables.POST).select(_SCORING_INPUT)
+    return unscored(forum.items_to_score(), forum.read("post_scores"), tables.POST).select(_SCORING_INPUT)
 
 
 def unscored_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments that the next scoring run would pick up."""
     forum = Forum(spark, data_dir, "comment")
-    return unscored(forum.items(), forum.read("comment_scores"), tables.COMMENT).select(_SCORING_INPUT)
+    return unscored(forum.items_to_score(), forum.read("comment_scores"), tables.COMMENT).select(_SCORING_INPUT)
 
 
 def rescore_window(
     spark: SparkSession, data_dir: str, clock: datetime = CLOCK, look_back: timedelta = DEFAULT_LOOK_BACK
 ) -> DataFrame:
     """The items that a rescore would pick up, scored or not."""
-    return created_since(Forum(spark, data_dir).items(), clock - look_back).select("kind", *_SCORING_INPUT)
+    return Forum(spark, data_dir).items_to_score(clock - look_back).select("kind", *_SCORING_INPUT)
 
 
 def post_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from crowdtape.operators.joins import broadcast_if_small
+from crowdtape.storage.merge import not_stored
+from crowdtape.storage.scratch import staged
 from crowdtape.storage.warehouse import Change, Snapshot, Table, Transaction
 
 
@@ -30,21 +32,33 @@ def _exceptions_mark(table: Table) -> str:
 
 
 def register(transaction: Transaction, table: Table, rows: DataFrame) -> Change:
-    """Give an unused id to each name in `rows` that the table lacks. Stored ids never change."""
-    identifier, name = table.schema.names
-    names = rows.select(name).dropna().distinct()
+    """Give an unused id to each name in `rows` that the table lacks. Stored ids never change.
+
+    A filled table is first narrowed to the incoming names and ids, so a small delivery does not shuffle it.
+    """
+    names = rows.select(table.key[0]).dropna().distinct()
+    if not transaction.partitions(table):
+        return _grant_ids(transaction, table, names)
+    with staged(transaction.spark, names) as incoming:
+        return _grant_ids(transaction, table, incoming)
+
+
+def _offers(snapshot: Snapshot, table: Table, names: DataFrame, attempt: int) -> DataFrame:
+    """The id that each new name is offered, and whether it is `granted`."""
+    (identifier, name), stored = table.schema.names, snapshot.read(table)
+    offered = names.withColumn(identifier, hashed_id(name, attempt))
+    holders = stored.join(offered, identifier, "left_semi").withColumnRenamed(name, "holder")
+    first_in_line = F.row_number().over(Window.partitionBy(identifier).orderBy(name)) == 1
+    contested = not_stored(snapshot, table, offered).join(holders, identifier, "left")
+    return contested.withColumn("granted", F.col("holder").isNull() & first_in_line)
+
+
+def _grant_ids(transaction: Transaction, table: Table, names: DataFrame) -> Change:
     change = Change()
     for attempt in itertools.count():
-        stored = transaction.read(table)
-        first_in_line = F.row_number().over(Window.partitionBy(identifier).orderBy(name)) == 1
         outcome = Observation()
-        offers = (
-            names.join(stored, name, "left_anti")
-            .withColumn(identifier, hashed_id(name, attempt))
-            .join(stored.withColumnRenamed(name, "holder"), identifier, "left")
-            .withColumn("granted", F.col("holder").isNull() & first_in_line)
-            .observe(outcome, F.count_if(~F.col("granted")).alias("refused"))
-        )
+        refused = F.count_if(~F.col("granted")).alias("refused")
+        offers = _offers(transaction, table, names, attempt).observe(outcome, refused)
         change += transaction.write(table, offers.where("granted"))
         if not outcome.get["refused"]:
             return change

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from crowdtape.storage.scratch import staged
 from crowdtape.storage.warehouse import Change, Snapshot, Table, Transaction
@@ -22,7 +22,7 @@ def overwrite(transaction: Transaction, table: Table, rows: DataFrame) -> Change
     return transaction.write(table, rows, replacing=transaction.partitions(table))
 
 
-def _stored_matches(snapshot: Snapshot, table: Table, rows: DataFrame, among: Column | None) -> DataFrame:
+def stored_matches(snapshot: Snapshot, table: Table, rows: DataFrame, among: Column | None = None) -> DataFrame:
     """The stored rows that have a key of `rows`. `among` is a cheap condition that all of them are known to meet."""
     stored, key = snapshot.read(table), list(table.key)
     return (stored if among is None else stored.where(among)).join(rows.select(key), key, "left_semi")
@@ -34,7 +34,7 @@ def not_stored(snapshot: Snapshot, table: Table, rows: DataFrame, among: Column
     The stored keys are first narrowed to the incoming ones. When few rows come in, Spark broadcasts their
     keys and the large table is scanned without being shuffled, which a plain anti join cannot do.
     """
-    return rows.join(_stored_matches(snapshot, table, rows, among), list(table.key), "left_anti")
+    return rows.join(stored_matches(snapshot, table, rows, among), list(table.key), "left_anti")
 
 
 def insert_missing(transaction: Transaction, table: Table, rows: DataFrame, among: Column | None = None) -> Change:
@@ -54,11 +54,11 @@ def merge(
     """
     if not transaction.partitions(table):
         return transaction.write(table, rows)
-    touched = partitions_of(table, _stored_matches(transaction, table, rows, among))
+    touched = partitions_of(table, stored_matches(transaction, table, rows, among))
     return transaction.write(table, combine(transaction.read(table, touched), rows), replacing=touched)
 
 
-def upsert(transaction: Transaction, table: Table, rows: DataFrame) -> Change:
+def upsert(transaction: Transaction, table: Table, rows: DataFrame, among: Column | None = None) -> Change:
     """Replace stored rows by incoming ones with the same key, nulls included; add the rest; keep all others."""
     if not transaction.partitions(table):
         return transaction.write(table, rows)
@@ -67,7 +67,16 @@ def upsert(transaction: Transaction, table: Table, rows: DataFrame) -> Change:
         return stored.join(incoming, list(table.key), "left_anti").unionByName(incoming)
 
     with staged(transaction.spark, rows.select(table.schema.names)) as incoming:
-        return merge(transaction, table, incoming, replace)
+        return merge(transaction, table, incoming, replace, among)
+
+
+def delete(transaction: Transaction, table: Table, keys: DataFrame) -> int:
+    """Rewrite the partitions with rows that match `keys` in all its columns, without those. Returns their number."""
+    matches = transaction.read(table).join(keys, keys.columns, "left_semi")
+    found = dict(matches.groupBy(table.partition()).count().collect()) if transaction.partitions(table) else {}
+    if found:
+        transaction.write(table, transaction.read(table, found).join(keys, keys.columns, "left_anti"), replacing=found)
+    return sum(found.values())
 
 
 def compact(transaction: Transaction, table: Table, max_folders: int = 8) -> Change:

@@ -1,4 +1,4 @@
-"""The tables of a warehouse: seven for the forum itself, two of scores, the daily series, and side outputs."""
+"""The tables of a warehouse: seven for the forum itself, two each of votes and scores, the daily series and others."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crowdtape.functions.text import post_text
 from crowdtape.functions.times import utc_date, utc_week
@@ -24,6 +25,11 @@ def creation_day() -> Column:
     return utc_date("created_at")
 
 
+def score_period() -> Column:
+    """Scores lie by their item's day, so a rescore leaves old days alone. Imported ones lie by the week of scoring."""
+    return F.coalesce("item_date", utc_week("scored_at"))
+
+
 def calendar_month() -> Column:
     """Tables with one row per ticker and day are small enough to be partitioned by month."""
     return F.trunc("date", "month")
@@ -43,12 +49,9 @@ POSTS = Table(
         selftext=STRING,
         url=STRING,
         permalink=STRING,
-        score=LONG,
-        num_comments=LONG,
         created_at=TIMESTAMP,
         raw_json=STRING,
         first_seen=POSITION,
-        last_seen=POSITION,
     ),
     ("id",),
     creation_day,
@@ -61,16 +64,19 @@ COMMENTS = Table(
         parent_id=STRING,
         author_id=LONG,
         body=STRING,
-        score=LONG,
         created_at=TIMESTAMP,
         raw_json=STRING,
         first_seen=POSITION,
-        last_seen=POSITION,
     ),
     ("id",),
     creation_day,
 )
 
+# Counters change with every scraper run and texts never do, so the counters have narrow tables of their own.
+_SIGHTED = {"id": STRING, "created_at": TIMESTAMP, "first_seen": POSITION, "last_seen": POSITION}
+POST_VOTES = Table("post_votes", columns(**_SIGHTED, score=LONG, num_comments=LONG), ("id",), creation_day)
+COMMENT_VOTES = Table("comment_votes", columns(**_SIGHTED, score=LONG), ("id",), creation_day)
+
 POST_TICKERS = Table(
     "post_tickers", columns(post_id=STRING, ticker_id=LONG, first_batch_id=LONG), ("post_id", "ticker_id")
 )
@@ -78,8 +84,10 @@ COMMENT_TICKERS = Table(
     "comment_tickers", columns(comment_id=STRING, ticker_id=LONG, first_batch_id=LONG), ("comment_id", "ticker_id")
 )
 
-POST_SCORES = Table("post_scores", INPUTS["post_scores"], ("post_id",), lambda: utc_week("scored_at"))
-COMMENT_SCORES = Table("comment_scores", INPUTS["comment_scores"], ("comment_id",), POST_SCORES.period)
+POST_SCORES, COMMENT_SCORES = (
+    Table(name, StructType([*INPUTS[name], *columns(item_date=DATE)]), (INPUTS[name].names[0],), score_period)
+    for name in ("post_scores", "comment_scores")
+)
 
 # Rollups are numbered from 1, and `run` says which of them last wrote the row.
 DAILY_SENTIMENT = Table(
@@ -148,7 +156,7 @@ QUARANTINED_ROWS = Table(
 )
 
 FORUM_TABLES = (COMMUNITIES, AUTHORS, TICKERS, POSTS, COMMENTS, POST_TICKERS, COMMENT_TICKERS)
-CORE_TABLES = (*FORUM_TABLES, POST_SCORES, COMMENT_SCORES, DAILY_SENTIMENT)
+CORE_TABLES = (*FORUM_TABLES, POST_VOTES, COMMENT_VOTES, POST_SCORES, COMMENT_SCORES, DAILY_SENTIMENT)
 
 
 @dataclass(frozen=True)
@@ -157,6 +165,7 @@ class ItemKind:
 
     name: str
     items: Table
+    votes: Table
     links: Table
     scores: Table
     counters: tuple[str, ...]
@@ -168,8 +177,8 @@ class ItemKind:
         return f"{self.name}_id"
 
 
-POST = ItemKind("post", POSTS, POST_TICKERS, POST_SCORES, ("score", "num_comments"), post_text)
-COMMENT = ItemKind("comment", COMMENTS, COMMENT_TICKERS, COMMENT_SCORES, ("score",), lambda: F.col("body"))
+POST = ItemKind("post", POSTS, POST_VOTES, POST_TICKERS, POST_SCORES, ("score", "num_comments"), post_text)
+COMMENT = ItemKind("comment", COMMENTS, COMMENT_VOTES, COMMENT_TICKERS, COMMENT_SCORES, ("score",), lambda: F.col("body"))
 ITEM_KINDS = (POST, COMMENT)
 
 

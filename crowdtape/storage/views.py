@@ -22,23 +22,32 @@ def _both_kinds(rows_of: Callable[[ItemKind], DataFrame]) -> DataFrame:
     return union_all(rows_of(kind).withColumn("kind", F.lit(kind.name)) for kind in tables.ITEM_KINDS)
 
 
+def stored_records(snapshot: Snapshot, kind: ItemKind) -> DataFrame:
+    """One kind's items with their current counters and their `username`."""
+    counters = snapshot.read(kind.votes).select("id", "last_seen", *kind.counters)
+    return snapshot.read(kind.items).join(snapshot.read(tables.AUTHORS), "author_id", "left").join(counters, "id")
+
+
 def named_posts(snapshot: Snapshot) -> DataFrame:
-    """The stored posts with their `community` and `username`."""
-    posts = snapshot.read(tables.POSTS).join(snapshot.read(tables.COMMUNITIES), "community_id", "left")
-    return posts.join(snapshot.read(tables.AUTHORS), "author_id", "left")
+    """The stored posts with their counters, `community` and `username`."""
+    return stored_records(snapshot, tables.POST).join(snapshot.read(tables.COMMUNITIES), "community_id", "left")
 
 
 def named_comments(snapshot: Snapshot) -> DataFrame:
-    """The stored comments with their `username`."""
-    return snapshot.read(tables.COMMENTS).join(snapshot.read(tables.AUTHORS), "author_id", "left")
+    """The stored comments with their votes and `username`."""
+    return stored_records(snapshot, tables.COMMENT)
+
+
+def stored_texts(snapshot: Snapshot, kind: ItemKind, days: Collection[str]) -> DataFrame:
+    """`id`, `text` and `created_at` of one kind's items of some days."""
+    return snapshot.read(kind.items, days).select("id", kind.text().alias("text"), "created_at")
 
 
 def stored_items(snapshot: Snapshot, kind: ItemKind, days: Collection[str] | None = None) -> DataFrame:
-    """`kind`, `id`, `text`, `created_at`, `date` and `weight` of one kind's items, of all days or some."""
-    return snapshot.read(kind.items, days).select(
+    """`kind`, `id`, `created_at`, `date` and `weight` of one kind's items, of all days or some."""
+    return snapshot.read(kind.votes, days).select(
         F.lit(kind.name).alias("kind"),
         "id",
-        kind.text().alias("text"),
         "created_at",
         utc_date("created_at").alias("date"),
         vote_weight().alias("weight"),
@@ -58,7 +67,8 @@ def stored_links(snapshot: Snapshot) -> DataFrame:
 
 def stored_scores(snapshot: Snapshot) -> DataFrame:
     """Both score tables, keyed by `kind` and `id`."""
-    return union_all(keyed_scores(snapshot.read(kind.scores), kind.name) for kind in tables.ITEM_KINDS)
+    both = union_all(keyed_scores(snapshot.read(kind.scores), kind.name) for kind in tables.ITEM_KINDS)
+    return both.drop("item_date")
 
 
 def stored_mentions(snapshot: Snapshot) -> DataFrame:
@@ -88,6 +98,11 @@ class StoredDays:
         return with_sentiment(self.items.join(links, ITEM_KEY), self._scores())
 
 
+def scored_mentions_of_days(snapshot: Snapshot, days: Collection[str]) -> DataFrame:
+    """The scored mentions in the posts and comments of some days."""
+    return union_all(StoredDays(snapshot, kind, days).scored_mentions() for kind in tables.ITEM_KINDS)
+
+
 def forum_contents(snapshot: Snapshot) -> DataFrame:
     """All seven forum tables as one row per item, with names in place of ids and its sorted `tickers`."""
     shared = ["id", "username", "created_at", "score"]

@@ -1,4 +1,4 @@
-"""Keep all ten tables current from a landing folder of scraper runs."""
+"""Keep all tables current from a landing folder of scraper runs."""
 
 from __future__ import annotations
 

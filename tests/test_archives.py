@@ -3,13 +3,13 @@
 import json
 
 from crowdtape.jobs import archives
-from crowdtape.jobs.ingest import upsert_posts
+from crowdtape.jobs.ingest import upsert_comments, upsert_posts
 from crowdtape.plans import loading
 from crowdtape.sources.threads import flatten_threads
 from crowdtape.storage import tables, views
 from crowdtape.storage.warehouse import Warehouse
 from tests.odd_rows import node
-from tests.support import JAN_2, at, frame, land, post, tuples
+from tests.support import JAN_2, at, comment, frame, land, post, tuples
 
 
 def archive(spark, *lines):
@@ -81,3 +81,14 @@ def test_nested_comments_are_merged_like_flat_ones_and_broken_documents_quaranti
         ("missing", None),
         ("not_an_array", "{}"),
     ]
+
+
+def test_a_tree_brings_new_votes_but_keeps_the_flat_text_of_its_own_run(spark, warehouse):
+    flat = [comment(1, number, f"c{number}", "first text", score=1) for number in range(100)]
+    with warehouse.transaction() as transaction:
+        upsert_comments(transaction, frame(spark, "raw_comments", flat))
+    nodes = [node(row["id"], body="[removed]", score=9, created_utc=JAN_2) for row in flat]
+    threads, posts = frame(spark, "raw_threads", [thread(json.dumps(nodes), 1)]), frame(spark, "raw_posts", [post(1, 1, "p1")])
+    archives.unpack_threads(warehouse, threads, posts)
+    archives.load_unpacked_threads(warehouse)
+    assert tuples(views.named_comments(warehouse.snapshot()), "body", "score") == [("first text", 9)] * 100

@@ -4,9 +4,10 @@ import pytest
 
 from crowdtape.cli import main
 from crowdtape.jobs.daily import read_daily
+from crowdtape.storage.tables import POSTS
 from tests import scenario
 from tests.odd_rows import LEXICON
-from tests.support import assert_rows, land, tuples
+from tests.support import assert_rows, land, post, tuples
 
 
 @pytest.fixture
@@ -53,3 +54,12 @@ def test_a_named_query_can_be_listed_and_saved(spark, data_dir, tmp_path, capsys
 def test_a_query_says_which_folder_it_lacks(data_dir):
     with pytest.raises(SystemExit, match="model_dir"):
         main(["query", "pretrained_model_sentiment", "--data", data_dir])
+
+
+def test_the_stream_takes_all_posts_of_all_listings_by_default(warehouse, tmp_path):
+    posts = [post(1, number, f"p{number}", listing="options") for number in range(250)]
+    data_dir = land(tmp_path / "in", raw_posts=posts, raw_comments=[], lexicon_words=LEXICON)
+    landing = ["--data", data_dir, "--landing", f"{tmp_path}/landing"]
+    main(["land", *landing, "--name", "monday"])
+    main(["follow", *landing, "--warehouse", warehouse.root.path])
+    assert warehouse.read(POSTS).count() == 250
