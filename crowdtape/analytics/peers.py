@@ -6,10 +6,11 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.functions.sentiment import TOLERANCE
+from crowdtape.operators.joins import look_up
 from crowdtape.operators.ordered import top_n
 from crowdtape.operators.rollup import roll_up
 from crowdtape.operators.tiles import BLOCK_SIZE, RANKING_DECIMALS, best_cells, compare_in_tiles
@@ -33,12 +34,16 @@ def _on_calendar(series: pd.DataFrame, calendar: np.ndarray) -> tuple[np.ndarray
     return values, mask
 
 
-def _pearson(x: np.ndarray, y: np.ndarray) -> float:
-    return np.nan if min(np.ptp(x), np.ptp(y)) < TOLERANCE else np.corrcoef(x, y)[0, 1]
+def _centred(values: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Each row's values on its shared days, centred and scaled to length 1; NaN if they do not vary."""
+    values = np.where(shared, values, np.nan)
+    varies = np.nanmax(values, axis=1) - np.nanmin(values, axis=1) >= TOLERANCE
+    centred = np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True))
+    return centred / np.where(varies, np.linalg.norm(centred, axis=1), np.nan)[:, None]
 
 
 def _best_correlations(left: pd.DataFrame, right: pd.DataFrame, n: int, min_days: int) -> pd.DataFrame:
-    """Correlations over shared days by masked matrix products. Nearly flat stretches are redone one by one."""
+    """Correlations over shared days by masked matrix products. Nearly flat stretches are redone after centring."""
     calendar = np.unique(np.concatenate([*left["days"], *right["days"]]))
     (x, has_x), (y, has_y) = _on_calendar(left, calendar), _on_calendar(right, calendar)
     days, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
@@ -50,9 +55,11 @@ def _best_correlations(left: pd.DataFrame, right: pd.DataFrame, n: int, min_days
     tickers, peers = left["ticker"].to_numpy(), right["ticker"].to_numpy()
     eligible = (days >= min_days) & (tickers[:, None] != peers)
     flat = (spread_x <= CANCELLATION * squares_x + TOLERANCE) | (spread_y <= CANCELLATION * squares_y + TOLERANCE)
-    for row, column in np.argwhere(eligible & flat):
-        shared = has_x[row] * has_y[column] > 0
-        correlation[row, column] = _pearson(x[row, shared], y[column, shared])
+    doubtful = np.argwhere(eligible & flat)
+    for first in range(0, len(doubtful), BLOCK_SIZE):
+        rows, columns = doubtful[first : first + BLOCK_SIZE].T
+        shared = has_x[rows] * has_y[columns] > 0
+        correlation[rows, columns] = (_centred(x[rows], shared) * _centred(y[columns], shared)).sum(axis=1)
     correlation = np.where(eligible, correlation.clip(-1, 1), np.nan)
     best = best_cells(correlation, n)
     pairs = pd.DataFrame({"ticker": tickers[best[0]], "peer": peers[best[1]]})
@@ -73,33 +80,31 @@ def correlated_peers(
         .where((F.size("days") >= min_days) & (F.array_max("values") - F.array_min("values") >= TOLERANCE))
     )
     compare = partial(_best_correlations, n=n, min_days=min_days)
-    winners = compare_in_tiles(series, compare, "ticker string, peer string, days long, correlation double", block_size)
+    schema = "ticker string, peer string, days long, correlation double"
+    winners = compare_in_tiles(series, compare, schema, min_days, block_size)
     ranked = top_n(winners, ["ticker"], [F.round("correlation", RANKING_DECIMALS).desc(), "peer"], n)
     return ranked.select("ticker", "rank", "peer", "days", "correlation")
 
 
-def _overlapping_sketches(left: pd.DataFrame, right: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Probe a sorted index of the right block's hashes, so the work follows the hashes that are really shared."""
-    lengths = right["sketch"].map(len).to_numpy()
-    hashes = np.concatenate(right["sketch"])
-    order = np.argsort(hashes)
-    hashes, owners = hashes[order], np.repeat(np.arange(len(right)), lengths)[order]
-    others = list(right.itertuples())
-    found = []
-    for one in left.itertuples():
-        first = np.searchsorted(hashes, one.sketch)
-        hits = np.searchsorted(hashes, one.sketch, side="right") - first
-        places = np.repeat(first - hits.cumsum() + hits, hits) + np.arange(hits.sum())
-        shared = np.bincount(owners[places], minlength=len(right))
-        for number in np.flatnonzero(shared >= threshold * np.maximum(lengths, len(one.sketch))):
-            other = others[number]
-            if one.ticker < other.ticker:
-                # Up to the lower of the two horizons both sketches are complete samples of their audiences.
-                horizon = min(one.horizon, other.horizon)
-                either = (one.sketch <= horizon).sum() + (other.sketch <= horizon).sum() - shared[number]
-                found.append((one.ticker, other.ticker, shared[number] / either, one.audience, other.audience))
-    pairs = pd.DataFrame(found, columns=["ticker_a", "ticker_b", "overlap", "audience_a", "audience_b"])
-    return pairs[pairs["overlap"] >= threshold].astype({"overlap": float, "audience_a": int, "audience_b": int})
+def overlap_candidates(sketches: DataFrame, least_shared: Column, block_size: int) -> DataFrame:
+    """The pairs (`ticker_a`, `ticker_b`) that may have `least_shared` values of each one's `sketch` in common.
+
+    Such a pair shares one of the rarest values of both (Chaudhuri et al., ICDE 2006), so each sketch withholds its
+    commonest, such as a bot that names every ticker. A value that is still common is spread over several tasks.
+    """
+    values = sketches.select("ticker", least_shared.cast("int").alias("least"), F.explode("sketch").alias("hash"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "hash")))["hash"]
+    postings = materialize(
+        look_up(values, values.groupBy("hash").count(), "hash")
+        .groupBy("ticker", "least")
+        .agg(rarest_first.alias("hashes"), F.count("*").cast("int").alias("size"))
+        .select("ticker", "least", "size", F.explode(F.slice("hashes", 1, F.col("size") - F.col("least") + 1)).alias("hash"))
+    )
+    parted = look_up(postings, postings.groupBy("hash").agg(F.ceil(F.count("*") / block_size).alias("parts")), "hash")
+    left = parted.withColumn("part", F.pmod(F.xxhash64("ticker"), F.col("parts"))).alias("a")
+    right = parted.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("b")
+    met = left.join(right, ["hash", "part"]).where("a.ticker < b.ticker AND a.least <= b.size AND b.least <= a.size")
+    return met.select("a.ticker", "b.ticker").toDF("ticker_a", "ticker_b").distinct()
 
 
 def shared_audiences(
@@ -119,9 +124,14 @@ def shared_audiences(
     smallest = top_n(audiences.select("ticker", F.xxhash64("author").alias("hash")), ["ticker"], ["hash"], sketch_size)
     horizon = F.when(F.col("audience") > sketch_size, F.array_max("sketch")).otherwise(F.lit(2**63 - 1))
     sketches = smallest.groupBy("ticker").agg(F.collect_set("hash").alias("sketch")).join(sizes, "ticker")
-    return compare_in_tiles(
-        sketches.withColumn("horizon", horizon),
-        partial(_overlapping_sketches, threshold=threshold),
-        "ticker_a string, ticker_b string, overlap double, audience_a long, audience_b long",
-        block_size,
-    )
+    sketches = materialize(sketches.withColumn("horizon", horizon))
+
+    size, smallest_size = F.size("sketch"), min(min_audience, sketch_size)
+    bound = threshold * F.greatest(size, (size + smallest_size) / (1 + threshold))
+    pairs = overlap_candidates(sketches, F.ceil(bound - TOLERANCE), block_size)
+    for side in "ab":
+        pairs = pairs.join(sketches.toDF(*(f"{name}_{side}" for name in sketches.columns)), f"ticker_{side}")
+    # Up to the lower of the two horizons both sketches are complete samples of their audiences.
+    either = F.filter(F.array_union("sketch_a", "sketch_b"), lambda value: value <= F.least("horizon_a", "horizon_b"))
+    overlap = (F.size(F.array_intersect("sketch_a", "sketch_b")) / F.size(either)).alias("overlap")
+    return pairs.select("ticker_a", "ticker_b", overlap, "audience_a", "audience_b").where(F.col("overlap") >= threshold)

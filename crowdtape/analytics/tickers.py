@@ -11,14 +11,32 @@ from crowdtape.operators.cooccurrence import co_occurrence
 from crowdtape.operators.graph import connected_components
 from crowdtape.operators.joins import look_up
 from crowdtape.operators.mentions import SymbolFilter, observed_tickers
+from crowdtape.storage.scratch import materialize
+
+
+def without_twins(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `ticker` with its `twin`, and the items with only those tickers that are their own twin.
+
+    Of tickers that are named by exactly the same two or more items, the first is the twin of all. One with a single
+    item has none. Long lists that were pasted a few times thereby shrink to a few tickers before pairs are counted.
+    """
+    named = materialize(items.select(F.monotonically_increasing_id().alias("item"), "tickers"))
+    named = named.select("item", F.explode("tickers").alias("ticker"))
+    digest = F.struct(F.count("*").alias("items"), *(F.bit_xor(F.xxhash64("item", F.lit(seed))) for seed in (0, 1)))
+    digests = materialize(named.groupBy("ticker").agg(digest.alias("digest")))
+    firsts = digests.where(F.col("digest.items") > 1).groupBy("digest").agg(F.min("ticker").alias("twin"))
+    twins = materialize(look_up(digests, firsts, "digest", "left").drop("digest"))
+    remaining = named.join(twins.where(F.col("ticker") == F.col("twin")), "ticker", "left_semi")
+    return twins, remaining.groupBy("item").agg(F.collect_list("ticker").alias("tickers"))
 
 
 def themes(items: DataFrame, one_in: int = 20) -> DataFrame:
     """Each ticker's cluster. Two tickers are linked if at least two of their items, and one in `one_in`, name both."""
-    tickers, pairs = co_occurrence(items)
+    twins, reduced = without_twins(items)
     either = F.col("items_a") + F.col("items_b") - F.col("together")
-    links = pairs.where(F.col("together") * one_in >= either).select("ticker_a", "ticker_b").toDF("src", "dst")
-    members = connected_components(tickers.select(F.col("ticker").alias("node")), links).toDF("ticker", "cluster_id")
+    close = co_occurrence(reduced)[1].where(F.col("together") * one_in >= either).select("ticker_a", "ticker_b")
+    links = close.union(twins.dropna()).toDF("src", "dst")
+    members = connected_components(twins.select(F.col("ticker").alias("node")), links).toDF("ticker", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return look_up(members, sizes, "cluster_id").select("ticker", "cluster_id", "cluster_size")
 

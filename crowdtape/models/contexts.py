@@ -12,9 +12,8 @@ from crowdtape.storage.scratch import Saved, materialize
 # A word with its dollar sign, if it has one, or a mark that ends a sentence.
 TOKEN_PATTERN = rf"\$?{WORD_CHARACTER}+|[.!?]"
 
-# Where a word stands beside a ticker at least twice as often as expected, the excess beyond a margin for
-# noise is surplus. The word is filler unless at least this share of all its uses is surplus.
-MIN_FOCUS = 0.25
+# What a word counts for that tells nothing about any ticker, such as "the". A perfectly telling word counts 1.
+FILLER_IMPORTANCE = 0.001
 
 
 def is_ticker(token: Column) -> Column:
@@ -42,34 +41,27 @@ def occurrences(texts: DataFrame, radius: int) -> DataFrame:
     )
 
 
-def telling_words(items: DataFrame, radius: int, vocabulary_size: int, min_uses: int = 5) -> DataFrame:
-    """Per `ticker` and `word` with more `uses` near it than are `expected` by chance: both, and the word's `slot`.
+def context_words(items: DataFrame, radius: int) -> tuple[DataFrame, DataFrame]:
+    """All tickers, and per `ticker` and nearby `word` its `uses`, the uses `expected` by chance and its `importance`.
 
-    The model's vocabulary is the `vocabulary_size` words that tell tickers apart best, numbered from 0. A word
-    that is spread over tickers like talk in general, such as "the" or "earnings", is filler.
+    No word is left out. Where one stands beside a ticker at least twice as often as expected, the excess beyond a
+    margin for noise is surplus, and a word's importance grows with the share of its uses that are.
     """
+    token, uses = F.col("token"), F.col("uses")
+    word = F.when(token.rlike(r"\A\p{L}{3,}\z") & ~is_ticker(token), F.lower(token)).alias("word")
     nearby = occurrences(items, radius).select("ticker", F.explode("around").alias("token"))
-    words = nearby.where(F.col("token").rlike(r"\A\p{L}{3,}\z") & ~is_ticker(F.col("token")))
-    pairs = Saved(
-        words.groupBy("ticker", F.lower("token").alias("word")).agg(F.count("*").alias("uses")), total=F.sum("uses")
+    seen = Saved(
+        nearby.groupBy("ticker", word).agg(F.count("*").alias("uses")),
+        total=F.sum(F.when(F.col("word").isNotNull(), uses)),
     )
-    counts = pairs.rows
+    counts = pairs = seen.rows.dropna()
     for key in ("ticker", "word"):
-        counts = look_up(counts, pairs.rows.groupBy(key).agg(F.sum("uses").alias(f"{key}_uses")), key)
-    expected = F.col("ticker_uses") / (pairs.measures["total"] or 1) * F.col("word_uses")
-    counts = materialize(counts.where(F.col("word_uses") >= min_uses).withColumn("expected", expected))
+        counts = look_up(counts, pairs.groupBy(key).agg(F.sum(uses).alias(f"{key}_uses")), key)
+    expected = F.col("ticker_uses") / (seen.measures["total"] or 1) * F.col("word_uses")
+    counts = materialize(counts.select("ticker", "word", uses, expected.alias("expected")))
 
-    uses = F.col("uses")
     excess = uses - F.col("expected") - 2 * F.sqrt("expected") - 1
     surplus = F.when((uses >= 2 * F.col("expected")) & (excess > 0), excess).otherwise(0.0)
-    best = (
-        counts.groupBy("word")
-        .agg((F.sum(surplus) / F.sum(uses)).alias("focus"), F.sum(surplus).alias("surplus"))
-        .where(F.col("focus") >= MIN_FOCUS)
-        .orderBy(F.desc("surplus"), "word")
-        .limit(vocabulary_size)
-    )
-    listed = best.agg(F.sort_array(F.collect_list("word")).alias("words"))
-    vocabulary = listed.select(F.posexplode("words").alias("slot", "word"))
-    favoured = counts.where(uses > F.col("expected"))
-    return favoured.join(F.broadcast(vocabulary), "word").select("ticker", "word", "slot", "uses", "expected")
+    importance = ((F.sum(surplus) / F.sum(uses)) ** 2 + FILLER_IMPORTANCE).alias("importance")
+    weighted = materialize(look_up(counts, counts.groupBy("word").agg(importance), "word"))
+    return seen.rows.select("ticker").distinct(), weighted

@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 from crowdtape.functions.sentiment import TOLERANCE
 from crowdtape.storage.scratch import Saved
 
+MAX_STEPS = 5000
+
+
+def cluster(points: DataFrame, count: int, name: str, seed: int = 1, **options: str) -> DataFrame:
+    """Replace `features` by the number of their k-means cluster. Raises if the centres never come to rest."""
+    model = KMeans(k=count, seed=seed, maxIter=MAX_STEPS, tol=5e-3, predictionCol=name, **options).fit(points)
+    if model.summary.numIter >= MAX_STEPS:
+        raise RuntimeError(f"k-means did not converge in {MAX_STEPS} steps")
+    return model.transform(points).drop("features")
+
 
 def segment_authors(scored_comments: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Per named author: `comments`, `mean_weight`, `mean_s`, and a `segment` numbered from 0."""
@@ -27,5 +37,4 @@ def segment_authors(scored_comments: DataFrame, segments: int = 5, seed: int = 1
         return authors.rows.withColumn("segment", F.lit(0))
     scaled = [(features[name] - stats[f"{name}_mean"]) / stats[f"{name}_spread"] for name in varying]
     points = authors.rows.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    return cluster(points, segments, "segment", seed)

@@ -2,124 +2,118 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdtape.models.contexts import telling_words
+from crowdtape.models.contexts import context_words
+from crowdtape.models.segments import cluster
+from crowdtape.operators.joins import look_up
 from crowdtape.operators.ordered import top_n
-from crowdtape.operators.tiles import BLOCK_SIZE, RANKING_DECIMALS, best_cells, compare_in_tiles
-from crowdtape.operators.vectors import sum_over_batches
+from crowdtape.operators.tiles import RANKING_DECIMALS, best_cells
 from crowdtape.session import ship_with_tasks
 from crowdtape.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
-TOPIC_MIXES = "ticker string, topic int, share double, top_words array<string>"
-FITTING_STEPS = 100
-MIXING_STEPS = 30
-# The weight that every topic has in a ticker's mix before any word is seen.
+# Words are hashed into so many slots, which bounds a ticker's vector whatever the vocabulary.
+TOPIC_SLOTS, PEER_SLOTS = 2**10, 2**14
+# The weight of the forum's overall mix in a ticker's mix, on the scale of one use of a telling word.
 TOPIC_PRIOR = 0.01
-NEGLIGIBLE = 1e-9
-
-
-def _sparse_vectors(words: DataFrame, value: Column) -> DataFrame:
-    """One row per ticker with `slots` and `values`. No ticker has more entries than the vocabulary has words."""
-    entries = F.sort_array(F.collect_list(F.struct(F.col("slot").alias("slots"), value.alias("values"))))
-    return words.groupBy("ticker").agg(entries.alias("entries")).select("ticker", "entries.slots", "entries.values")
-
-
-def _dense(vectors: pd.DataFrame, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width))
-    rows = np.repeat(np.arange(len(vectors)), vectors["slots"].map(len))
-    matrix[rows, np.concatenate(vectors["slots"])] = np.concatenate(vectors["values"])
-    return matrix
-
-
-def _word_by_word(batch: pa.RecordBatch, width: int) -> np.ndarray:
-    """How much each two words share tickers, flattened. A ticker counts in proportion to its words."""
-    documents = _dense(batch.to_pandas(), width)
-    return (documents.T @ (documents / documents.sum(axis=1, keepdims=True))).ravel()
-
-
-def _anchor_words(together: np.ndarray, count: int) -> list[int]:
-    """Up to `count` weighty words, each with the company that the ones before it explain least."""
-    unexplained, anchors = np.sqrt(together), []
-    while len(anchors) < count and (mass := (unexplained**2).sum(axis=1)).max() > NEGLIGIBLE:
-        anchors.append(int(mass.argmax()))
-        direction = unexplained[anchors[-1]] / np.sqrt(mass.max())
-        unexplained = unexplained - np.outer(unexplained @ direction, direction)
-    return anchors
 
 
-def _fit_topics(together: np.ndarray, count: int) -> np.ndarray:
-    """One distribution over words per topic, largest topic first, by expectation maximization from the anchors."""
-    together = together / together.sum()
-    weights = together[_anchor_words(together, count)] + NEGLIGIBLE
-    for _ in range(FITTING_STEPS):
-        topics = weights / weights.sum(axis=1, keepdims=True)
-        weights = weights * (topics @ (together / (topics.T @ weights))) + NEGLIGIBLE**2
-    weights = weights[np.argsort(-weights.sum(axis=1))]
-    return weights / weights.sum(axis=1, keepdims=True)
+def _hashed_vectors(words: DataFrame, slots: int) -> DataFrame:
+    """One row per ticker with the `slots` and `values` of its unit vector, and the `length` that it had."""
+    slot = F.pmod(F.xxhash64("word"), F.lit(slots)).cast("int").alias("slots")
+    entries = F.sort_array(F.collect_list(F.struct("slots", "weight"))).alias("entries")
+    summed = words.groupBy("ticker", slot).agg(F.sum("weight").alias("weight"))
+    vectors = summed.groupBy("ticker").agg(entries, F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    values = F.transform("entries.weight", lambda weight: weight / F.col("length")).alias("values")
+    return vectors.select("ticker", "entries.slots", values, "length")
 
 
-def _mix(documents: np.ndarray, topics: np.ndarray) -> np.ndarray:
-    """Each document's shares of the topics."""
-    shares = np.ones((len(documents), len(topics)))
-    for _ in range(MIXING_STEPS):
-        shares = shares * (documents / (shares @ topics) @ topics.T) + TOPIC_PRIOR
-    return shares / shares.sum(axis=1, keepdims=True)
+def _main_topics(words: DataFrame, topics: int) -> DataFrame:
+    """Each ticker's `topic`, by k-means on the vectors. Tickers with more evidence pull harder."""
+    sparse = _hashed_vectors(words, TOPIC_SLOTS).withColumn("entries", F.map_from_arrays("slots", "values"))
+    every_slot = F.sequence(F.lit(0), F.lit(TOPIC_SLOTS - 1))
+    dense = F.transform(every_slot, lambda slot: F.coalesce(F.try_element_at("entries", slot), F.lit(0.0)))
+    points = materialize(sparse.select("ticker", "length", dense.alias("features")).sortWithinPartitions("ticker"))
+    clustered = cluster(points.withColumn("features", array_to_vector("features")), topics, "topic", weightCol="length")
+    return clustered.select("ticker", "topic")
 
 
-def topic_mixes(items: DataFrame, topics: int = 24, top_words: int = 10, vocabulary_size: int = 1024) -> DataFrame:
-    """Per ticker and `topic`: the topic's `share` of the ticker's talk, and the topic's `top_words`.
+def topic_mixes(items: DataFrame, topics: int = 24, top_words: int = 10) -> DataFrame:
+    """For every ticker and `topic`: the topic's `share` of the ticker's talk, and the topic's `top_words`.
 
-    A ticker's document is the surplus of words near its mentions, damped so that the biggest tickers do not
-    each claim a topic. One pass sums how the words go together, which is all that the topics depend on
-    (Arora et al., ICML 2013), and a second finds the mixes. Tickers near nothing but filler have no rows.
+    A ticker's document is the surplus of words near its mentions, damped so that the biggest tickers do not each
+    claim a topic. Clusters of documents are the topics. Each word is divided among the topics by where it is used,
+    and a ticker's mix is the sum over its words. A ticker near no word gets the forum's overall mix.
     """
-    words = materialize(telling_words(items, 10, vocabulary_size))
-    vocabulary = [word for _, word in sorted(words.select("slot", "word").distinct().collect())]
-    width = len(vocabulary)
-    if not width:
-        return items.sparkSession.createDataFrame([], TOPIC_MIXES)
-    documents = _sparse_vectors(words, F.sqrt(F.col("uses") - F.col("expected")))
-    together = sum_over_batches(documents, width**2, partial(_word_by_word, width=width))
-    model = _fit_topics(together.reshape(width, width), topics)
-    described = [[vocabulary[slot] for slot in np.argsort(-topic)[:top_words]] for topic in model]
-
-    def mixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for topic, shares in enumerate(_mix(_dense(batch, width), model).T):
-                yield batch[["ticker"]].assign(topic=topic, share=shares, top_words=[described[topic]] * len(batch))
-
-    return documents.mapInPandas(mixes, TOPIC_MIXES)
-
-
-def _nearest(left: pd.DataFrame, right: pd.DataFrame, n: int) -> pd.DataFrame:
-    width = 1 + max(slots[-1] for slots in (*left["slots"], *right["slots"]))
-    x, y = _dense(left, width), _dense(right, width)
-    cosine = x @ y.T / np.outer(np.linalg.norm(x, axis=1), np.linalg.norm(y, axis=1))
-    tickers, peers = left["ticker"].to_numpy(), right["ticker"].to_numpy()
-    best = best_cells(np.where((cosine > 0) & (tickers[:, None] != peers), cosine, np.nan), n)
-    return pd.DataFrame({"ticker": tickers[best[0]], "peer": peers[best[1]], "similarity": cosine[best].clip(max=1.0)})
-
-
-def nearest_by_context(
-    items: DataFrame, n: int = 5, vocabulary_size: int = 4096, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """For each ticker, the `n` others whose vectors have the greatest cosine `similarity`, if it is positive.
-
-    A ticker's vector holds its positive pointwise mutual information with each nearby word, the quantity
-    that skip-gram embeddings approximate (Levy and Goldberg, NIPS 2014). It needs one pass and no seed.
+    tickers, words = context_words(items, 10)
+    if words.isEmpty():
+        wordless = F.array().cast("array<string>")
+        return tickers.withColumns({"topic": F.lit(0), "share": F.lit(1.0), "top_words": wordless})
+    weight, surplus = F.col("weight"), F.greatest(F.col("uses") - F.col("expected"), F.lit(0.01))
+    words = words.select("ticker", "word", (F.sqrt(surplus) * F.col("importance")).alias("weight"))
+
+    usage = look_up(words, _main_topics(words, topics), "ticker").groupBy("word", "topic").agg(F.sum(weight).alias("mass"))
+    usage = materialize(usage.withColumn("part", F.col("mass") / F.sum("mass").over(Window.partitionBy("word"))))
+    masses = dict(usage.groupBy("topic").sum("mass").collect())
+    overall = F.map_from_arrays(F.lit(list(masses)), F.lit([TOPIC_PRIOR * mass / sum(masses.values()) for mass in masses.values()]))
+    mixes = (
+        words.join(usage, "word")
+        .select("ticker", "topic", (weight * F.col("part")).alias("weight"))
+        .union(tickers.select("ticker", F.explode(overall)))
+        .groupBy("ticker", "topic")
+        .agg(F.sum(weight).alias("weight"))
+        .withColumn("share", weight / F.sum(weight).over(Window.partitionBy("ticker")))
+    )
+    in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("top_words")
+    described = top_n(usage, ["topic"], [F.desc("mass"), "word"], top_words).groupBy("topic").agg(in_rank_order)
+    return mixes.join(F.broadcast(described), "topic").select("ticker", "topic", "share", "top_words")
+
+
+def peer_buckets(words: DataFrame, probes: int, block_size: int) -> DataFrame:
+    """Each ticker under the `probes` weightiest of the words that it shares. A common word has several `part`s."""
+    spread = words.groupBy("word").agg(F.count("*").alias("tickers")).where(F.col("tickers") > 1)
+    shared = look_up(words, spread, "word", "left_semi")
+    chosen = materialize(top_n(shared, ["ticker"], [F.desc("weight"), "word"], probes).select("ticker", "word"))
+    parts = chosen.groupBy("word").agg(F.ceil(F.count("*") / block_size).alias("parts"))
+    # The two tickers that a word suits best join its bucket uninvited, so that no ticker is alone in a bucket.
+    hosts = top_n(shared, ["word"], [F.desc("weight"), "ticker"], 2).select("ticker", "word")
+    dealt = look_up(chosen.union(hosts).distinct(), parts, "word")
+    return dealt.select("ticker", "word", F.pmod(F.xxhash64("ticker", "word"), F.col("parts")).alias("part"))
+
+
+def _nearest(bucket: pd.DataFrame, n: int) -> pd.DataFrame:
+    bucket = bucket.sort_values("ticker")
+    slots, columns = np.unique(np.concatenate(bucket["slots"].tolist()), return_inverse=True)
+    vectors = np.zeros((len(bucket), len(slots)))
+    vectors[np.repeat(np.arange(len(bucket)), bucket["slots"].map(len)), columns] = np.concatenate(bucket["values"].tolist())
+    cosine, tickers = vectors @ vectors.T, bucket["ticker"].to_numpy()
+    np.fill_diagonal(cosine, np.nan)
+    best = best_cells(cosine, n)
+    return pd.DataFrame({"ticker": tickers[best[0]], "peer": tickers[best[1]], "similarity": cosine[best].clip(max=1.0)})
+
+
+def nearest_by_context(items: DataFrame, n: int = 5, probes: int = 8, block_size: int = 500) -> DataFrame:
+    """For each ticker that shares a nearby word with another, up to `n` peers by cosine `similarity`.
+
+    A ticker's vector holds its smoothed pointwise mutual information with each nearby word, the quantity that
+    skip-gram embeddings approximate (Levy and Goldberg, NIPS 2014). The search is approximate: a ticker meets about
+    `probes` times `block_size` others at most, which share one of its weightiest words.
     """
-    vectors = _sparse_vectors(telling_words(items, 5, vocabulary_size), F.log(F.col("uses") / F.col("expected")))
-    schema = "ticker string, peer string, similarity double"
-    winners = compare_in_tiles(vectors, partial(_nearest, n=n), schema, block_size)
+    information = F.log1p(F.col("uses") / F.col("expected"))
+    words = context_words(items, 5)[1].withColumn("weight", information * F.col("importance"))
+    winners = (
+        peer_buckets(words, probes, block_size)
+        .join(_hashed_vectors(words, PEER_SLOTS), "ticker")
+        .groupBy("word", "part")
+        .applyInPandas(lambda bucket: _nearest(bucket, n), "ticker string, peer string, similarity double")
+        .groupBy("ticker", "peer")
+        .agg(F.max("similarity").alias("similarity"))
+    )
     ranked = top_n(winners, ["ticker"], [F.round("similarity", RANKING_DECIMALS).desc(), "peer"], n)
     return ranked.select("ticker", "rank", "peer", "similarity")

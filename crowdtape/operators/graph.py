@@ -1,15 +1,25 @@
 """Graph algorithms on edge tables with the columns `src` and `dst`, and `weight` where it matters.
 
-Every step is a join or a partially aggregated group-by, so no node's neighbours are gathered in a list.
+Every step is a join or a partially aggregated group-by, so no hub's neighbours are gathered in a list.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.operators.joins import look_up
-from crowdtape.storage.scratch import Saved, materialize
+from crowdtape.session import ship_with_tasks
+from crowdtape.storage.scratch import Saved, materialize, staged
+
+ship_with_tasks(__name__)
+
+# Only nodes with up to this many times the required neighbours are peeled within a task.
+FRAGILE_FACTOR = 8
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -58,25 +68,39 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     return nodes.rows.join(ranks.rows, "number").select("node", "received", "rank")
 
 
+def _peel(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The nodes with fewer than `k` neighbours, and all of their batch that fall under `k` once those are gone."""
+    for batch in batches:
+        neighbours = dict(zip(batch["node"].to_pylist(), map(set, batch["neighbours"].to_pylist())))
+        leaving = [node for node, own in neighbours.items() if len(own) < k]
+        for node in leaving:
+            for other in (other for other in neighbours[node] if other in neighbours and other != node):
+                neighbours[other].discard(node)
+                if len(neighbours[other]) == k - 1:
+                    leaving.append(other)
+        yield pa.record_batch({"node": pa.array(leaving, batch["node"].type)})
+
+
 def k_core(edges: DataFrame, k: int) -> DataFrame:
     """The largest set of nodes that each have `k` neighbours within it: `node`, `core_degree` and `degree`.
 
-    Directions and repeats are ignored. Nodes with too few neighbours are peeled off until none is left.
+    Directions and repeats are ignored. Nodes with too few neighbours are peeled off with their edges until none
+    is left. Between shuffles, each task peels the thinly linked nodes that it holds as far as it can.
     """
 
-    def degrees(links: DataFrame, name: str) -> DataFrame:
-        return links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias(name))
+    def degrees(links: DataFrame) -> DataFrame:
+        return links.groupBy("src").agg(F.count("*").alias("degree"))
 
-    links = materialize(both_ways(edges.select("src", "dst")).distinct())
-    weak = F.count_if(F.col("core_degree") < k)
-    state = Saved(degrees(links, "degree").withColumn("core_degree", F.col("degree")), weak=weak)
+    links, weak = Saved(both_ways(edges.select("src", "dst")).distinct()), F.count_if(F.col("degree") < k)
+    at_first = materialize(degrees(links.rows))
+    state = Saved(at_first, weak=weak)
     while state.measures["weak"]:
-        leaving = state.rows.where(F.col("core_degree") < k).select(F.col("node").alias("dst"))
-        losses = degrees(links.join(leaving, "dst", "left_semi"), "lost")
-        staying = state.rows.where(F.col("core_degree") >= k).join(losses, "node", "left")
-        remaining = F.col("core_degree") - F.coalesce("lost", F.lit(0))
-        state.advance(staying.withColumn("core_degree", remaining).drop("lost"), weak=weak)
-    return state.rows.select("node", "core_degree", "degree")
+        fragile = links.rows.join(state.rows.where(F.col("degree") <= FRAGILE_FACTOR * k), "src", "left_semi")
+        lists = fragile.groupBy(F.col("src").alias("node")).agg(F.collect_list("dst").alias("neighbours"))
+        with staged(edges.sparkSession, lists.mapInArrow(partial(_peel, k=k), lists.select("node").schema)) as gone:
+            links.advance(links.rows.join(gone.toDF("src"), "src", "left_anti").join(gone.toDF("dst"), "dst", "left_anti"))
+        state.advance(degrees(links.rows), weak=weak)
+    return state.rows.toDF("node", "core_degree").join(at_first.toDF("node", "degree"), "node")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

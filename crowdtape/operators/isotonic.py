@@ -1,7 +1,7 @@
 """Isotonic regression of success rates, per group, by pooling adjacent violators.
 
 Adjacent violators may be pooled in any order. So points are first pooled within each sorted Arrow batch,
-all over the cluster, and only the few pools that each batch leaves meet in their group's last step.
+all over the cluster, and then the pools in the same way, until few are left to meet in their group's last step.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.session import ship_with_tasks
-from crowdtape.storage.scratch import materialize
+from crowdtape.storage.scratch import Saved
 
 ship_with_tasks(__name__)
 
@@ -43,15 +43,22 @@ def _pool_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield _pool(points)
 
 
-def rising_rates(points: DataFrame) -> DataFrame:
+def rising_rates(points: DataFrame, few_pools: int = 10_000) -> DataFrame:
     """Add `rate` to rows of `group`, a distinct `x`, `trials` and `successes`.
 
     Within a group the rates never fall as `x` rises, and of all such rates they have the least squared error.
     """
     ordered = points.repartitionByRange("group", "x").sortWithinPartitions("group", "x")
-    pooled = materialize(ordered.mapInPandas(_pool_batches, POOLED_POINTS).drop("rate"))
-    pools = pooled.groupBy("group", F.col("pool").alias("x")).agg(
+    pooled = Saved(
+        ordered.mapInPandas(_pool_batches, POOLED_POINTS).drop("rate"),
+        points=F.count("*"),
+        pools=F.count_if(F.col("x") == F.col("pool")),
+    )
+    pools = pooled.rows.groupBy("group", F.col("pool").alias("x")).agg(
         F.sum("trials").alias("trials"), F.sum("successes").alias("successes")
     )
-    rates = pools.groupBy("group").applyInPandas(_pool, POOLED_POINTS).select("group", F.col("x").alias("pool"), "rate")
-    return pooled.join(rates, ["group", "pool"]).drop("pool")
+    if few_pools < pooled.measures["pools"] <= pooled.measures["points"] / 2:
+        rated = rising_rates(pools, few_pools)
+    else:
+        rated = pools.groupBy("group").applyInPandas(_pool, POOLED_POINTS)
+    return pooled.rows.join(rated.select("group", F.col("x").alias("pool"), "rate"), ["group", "pool"]).drop("pool")

@@ -18,12 +18,17 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), parts)
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a table of flat columns and mark it for broadcast if it fits; otherwise it is shuffled."""
+def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure a table of flat columns."""
     texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in rows.schema if f.dataType == StringType()]
     row_bytes = sum(texts, F.lit(ROW_OVERHEAD_BYTES + 8 * len(rows.columns)))
     (size,) = rows.agg(F.sum(row_bytes)).first()
-    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+    return (size or 0) <= max_bytes
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a table of flat columns for broadcast if it fits; otherwise it is shuffled."""
+    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
 
 
 def look_up(rows: DataFrame, side: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -5,7 +5,7 @@ An item is a post or a comment, identified by `id` and `kind`. A mention is an i
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,9 +25,9 @@ def _with_ticker_rows(observations: DataFrame) -> DataFrame:
     return observations.withColumn("ticker", F.explode_outer(tickers_in("text")))
 
 
-def _fold(observations: DataFrame, *more: Column) -> DataFrame:
+def _fold(observations: DataFrame, *more: Column, key: Sequence[str] = tuple(ITEM_KEY)) -> DataFrame:
     firsts = map(first_seen, ("container", "parent_id", "author", "created_at", "fetched_at"))
-    folded = observations.groupBy(ITEM_KEY).agg(*firsts, last_seen("score"), *more)
+    folded = observations.groupBy(*key).agg(*firsts, last_seen("score"), *more)
     return folded.withColumns({"date": utc_date("created_at"), "score": or_zero("score"), "weight": vote_weight()})
 
 
@@ -39,6 +39,12 @@ def items_of(observations: DataFrame) -> DataFrame:
     return _fold(observations, first_seen("text"))
 
 
+def items_of_kind(observations: DataFrame, kind: str) -> DataFrame:
+    """`items_of` for one kind. They are partitioned by `id` alone, so a join with that kind's scores moves no text."""
+    own = observations.where(F.col("kind") == kind)
+    return _fold(own, first_seen("text"), key=["id"]).withColumn("kind", F.lit(kind))
+
+
 def items_with_tickers(observations: DataFrame) -> DataFrame:
     """Like `items_of`, but with the `tickers` of all versions of the text in place of the text.
 

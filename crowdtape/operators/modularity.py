@@ -7,21 +7,23 @@ shrinks with every pass, and the outcome depends on nothing but the input.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdtape.functions.sentiment import TOLERANCE
 from crowdtape.operators.graph import both_ways, connected_components
 from crowdtape.operators.joins import look_up
-from crowdtape.storage.scratch import Saved, materialize
+from crowdtape.storage.scratch import Saved, materialize, scratch_scope
 
-MAX_CONTRACTIONS = 40
-# Contraction ends when the best merges of all groups together would add less than this share.
+# Contraction has converged when the best merges of all groups together would add less than this share.
 MIN_PROSPECT = 0.1
-# A result below this modularity suggests that early merges mixed up the groups, and is refined node by node.
-WEAK_MODULARITY = 0.15
-REFINING_PASSES = 12
+# Refinement has converged when a pass adds less than this share.
+MIN_GAIN = 0.02
+# A pass may be unlucky in which half it lets move, so contraction gives up only after this many futile ones in a row.
+PATIENCE = 8
 
 
 @dataclass(frozen=True)
@@ -98,32 +100,40 @@ def _move_nodes(graph: _Level, members: DataFrame, step: int) -> DataFrame:
     )
 
 
-def _refine(graph: _Level, members: DataFrame) -> DataFrame:
-    """Move single nodes, then split the groups that this has disconnected, which never lowers modularity."""
-    state = Saved(members)
-    for step in range(REFINING_PASSES):
-        state.advance(_move_nodes(graph, state.rows, MAX_CONTRACTIONS + step))
-    groups = state.rows.select("node", "group")
+def _modularity(graph: _Level, members: DataFrame) -> float:
+    with scratch_scope():
+        return _contract(graph, members.select("node", "group").toDF("src", "target")).modularity
+
+
+def _refine(graph: _Level, members: DataFrame, modularity: float) -> DataFrame:
+    """Move single nodes while that pays. Then split the groups that fell apart, which never lowers modularity."""
+    for step in itertools.count(-1, -1):
+        moved = materialize(_move_nodes(graph, members, step))
+        gain = _modularity(graph, moved) - modularity
+        if gain > TOLERANCE:
+            members, modularity = moved, modularity + gain
+        if gain <= MIN_GAIN * abs(modularity) + TOLERANCE:
+            break
+    groups = members.select("node", "group")
     inside = graph.edges.join(groups.toDF("src", "group"), "src").join(groups.toDF("dst", "group"), ["dst", "group"])
-    return connected_components(state.rows.drop("group"), inside).withColumnRenamed("component", "group")
+    return connected_components(members.drop("group"), inside).withColumnRenamed("component", "group")
 
 
 def modular_groups(edges: DataFrame) -> DataFrame:
     """Per `node` of an undirected weighted graph: its `strength` (total edge weight) and its `group`."""
     graph = level = _level(both_ways(edges))
-    members = graph.strengths.withColumn("group", F.col("node"))
-    for step in range(MAX_CONTRACTIONS):
+    members, futile = Saved(graph.strengths.withColumn("group", F.col("node"))), 0
+    for step in itertools.count():
         choices = _best_merges(level, step)
-        if (choices.measures["prospect"] or 0.0) <= MIN_PROSPECT * max(level.modularity, 0.0):
+        if futile == PATIENCE or (choices.measures["prospect"] or 0.0) <= MIN_PROSPECT * max(level.modularity, 0.0):
             break
         merges = choices.rows.where(F.col("target").isNotNull())
         contracted = _contract(level, merges)
         # Merges that each gain on their own can lose together. Such a pass is skipped.
         if contracted.modularity > level.modularity:
-            level, members = contracted, _rename(members, "group", merges)
-    if level is not graph and level.modularity < WEAK_MODULARITY:
-        refined = _refine(graph, members)
-        moves = refined.select(F.col("node").alias("src"), F.col("group").alias("target"))
-        if _contract(graph, moves).modularity > level.modularity:
-            members = refined
-    return materialize(members.select("node", F.col("strength").cast("long"), "group"))
+            level, futile = contracted, 0
+            members.advance(_rename(members.rows, "group", merges))
+        else:
+            futile += 1
+    refined = _refine(graph, members.rows, level.modularity)
+    return materialize(refined.select("node", F.col("strength").cast("long"), "group"))

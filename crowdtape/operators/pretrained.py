@@ -80,7 +80,7 @@ class OnnxModel:
 
     def logits(self, texts: list[str]) -> np.ndarray:
         """Tokenize, pad to the longest of the texts and run the graph."""
-        encoded = [self._tokenizer.encode(text).ids for text in texts]
+        encoded = [each.ids for each in self._tokenizer.encode_batch(texts)]
         lengths = np.array([len(ids) for ids in encoded])
         mask = np.arange(max(lengths.max(), 1)) < lengths[:, None]
         ids = np.full(mask.shape, self.pad_token_id, dtype=np.int64)

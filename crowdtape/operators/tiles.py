@@ -1,35 +1,57 @@
-"""Comparing tickers with each other by blocked matrix arithmetic.
+"""Comparing the daily series of tickers with each other by blocked matrix arithmetic.
 
-Each ticker is first reduced to one row of bounded size, such as a sketch or a daily series. Rows are hashed
-into blocks, and a task compares two blocks in numpy and returns only its few winners. The work depends on
-the number of tickers alone, is the same for every task, and never turns into a table of all pairs.
+Series that cover about the same time form blocks, and a task compares two blocks in numpy and returns only its
+few winners. Blocks that hardly overlap in time never meet. The work depends on the number of tickers alone, and
+never turns into a table of all pairs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from crowdtape.session import ship_with_tasks
-from crowdtape.storage.scratch import Saved
+from crowdtape.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
 BLOCK_SIZE = 1000
+ERA_DAYS = 91
 RANKING_DECIMALS = 9
 
 Compare = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
 
 
-def compare_in_tiles(summaries: DataFrame, compare: Compare, schema: str, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The rows of `compare(left, right)` for every ordered pair of blocks, each sorted by its unique `ticker`."""
-    state = Saved(summaries, rows=F.count("*"))
-    blocks = max(math.ceil(state.measures["rows"] / block_size), 1)
+def _blocks(eras: list[Row], min_days: int, block_size: int) -> list[tuple]:
+    """For each era: its first block, its number of blocks, and the blocks that can share `min_days` days with it."""
+    sizes = [math.ceil(era.series / block_size) for era in eras]
+    owned = [range(stop - size, stop) for size, stop in zip(sizes, accumulate(sizes))]
+
+    def partners(era: Row) -> list[int]:
+        overlaps = (min(era.last, other.last) - max(era.first, other.first) + 1 for other in eras)
+        return [block for days, blocks in zip(overlaps, owned) if days >= min_days for block in blocks]
+
+    return [(era.era, blocks.start, len(blocks), partners(era)) for era, blocks in zip(eras, owned)]
+
+
+def compare_in_tiles(
+    series: DataFrame, compare: Compare, schema: str, min_days: int, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """The rows of `compare(left, right)` for every ordered pair of blocks that can share `min_days` of their `days`.
+
+    Each block is sorted by its unique `ticker`. The driver sees one row per era, a pair of first and last quarter.
+    """
+    first, last = F.array_min("days"), F.array_max("days")
+    series = materialize(series.withColumn("era", F.concat_ws(" ", F.floor(first / ERA_DAYS), F.floor(last / ERA_DAYS))))
+    eras = series.groupBy("era").agg(F.count("*").alias("series"), F.min(first).alias("first"), F.max(last).alias("last"))
+    blocks = _blocks(eras.collect(), min_days, block_size)
+    layout = series.sparkSession.createDataFrame(blocks, "era string, start long, blocks long, partners array<long>")
 
     def compare_tile(tile: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         low, high = (rows[rows["block"] == block].sort_values("ticker", ignore_index=True) for block in tile)
@@ -38,10 +60,11 @@ def compare_in_tiles(summaries: DataFrame, compare: Compare, schema: str, block_
         return compare(low, high) if tile[0] == tile[1] else pd.concat([compare(low, high), compare(high, low)])
 
     return (
-        state.rows.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        series.join(layout, "era")
+        .withColumn("block", F.col("start") + F.pmod(F.xxhash64("ticker"), F.col("blocks")))
+        .select(*series.columns, "block", F.explode("partners").alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .repartition(blocks * (blocks + 1) // 2, "low", "high")
+        .repartition(sum(size * len(partners) for *_, size, partners in blocks) // 2 + 1, "low", "high")
         .groupBy("low", "high")
         .applyInPandas(compare_tile, schema)
     )

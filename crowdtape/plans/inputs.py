@@ -11,7 +11,14 @@ from crowdtape.functions.times import instant
 from crowdtape.jobs.scoring import DEFAULT_LOOK_BACK, import_scores
 from crowdtape.operators.classifier import LinearClassifier, Scorer
 from crowdtape.operators.joins import union_all
-from crowdtape.operators.mentions import items_of, items_with_tickers, keyed_scores, mentions_of, with_sentiment
+from crowdtape.operators.mentions import (
+    items_of,
+    items_of_kind,
+    items_with_tickers,
+    keyed_scores,
+    mentions_of,
+    with_sentiment,
+)
 from crowdtape.operators.observations import comment_observations, post_observations
 from crowdtape.sources.folder import DataFolder
 from crowdtape.storage.scratch import new_folder
@@ -50,11 +57,9 @@ class Forum:
 
         With `since`, only the items created from then on; older texts are dropped before the shuffle.
         """
-        kinds = [_OBSERVATIONS[kind](self.read(f"raw_{kind}s")) for kind in self._kinds]
-        if since is None:
-            return union_all(map(items_of, kinds))
-        recent = F.col("created_at") >= instant(since)
-        return union_all(items_of(rows.withColumn("text", F.when(recent, rows.text))) for rows in kinds).where(recent)
+        recent = F.lit(True) if since is None else F.col("created_at") >= instant(since)
+        observations = self.observations().withColumn("text", F.when(recent, F.col("text")))
+        return union_all(items_of_kind(observations, kind) for kind in self._kinds).where(recent)
 
     def items_with_tickers(self) -> DataFrame:
         """One row per item, with the tickers of all its texts."""

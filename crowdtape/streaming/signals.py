@@ -20,7 +20,7 @@ from crowdtape.operators.records import scraped_position
 from crowdtape.operators.rollup import roll_up
 from crowdtape.sources.schemas import DOUBLE, LONG, STRING, STRINGS, TIMESTAMP, columns
 from crowdtape.storage.id_ranges import near_ids_of, where_to_look
-from crowdtape.storage.merge import merge, upsert
+from crowdtape.storage.merge import merge, partitions_of, upsert
 from crowdtape.storage.scratch import materialize
 from crowdtape.storage.tables import POSITION, creation_day
 from crowdtape.storage.warehouse import Table, Transaction
@@ -155,7 +155,8 @@ def bursts_job(raw_comments: DataFrame, gap: timedelta = timedelta(minutes=30))
     """Keep each ticker's bursts: its mentions up to a silence longer than `gap`. A late row can join two.
 
     Mentions within one slot of the gap's length always share a burst, so they are summed first. However
-    busy a ticker is, its timeline then has at most a few rows per slot.
+    busy a ticker is, its timeline then has at most a few rows per slot. Only the delivered tickers are
+    recomputed, and only the weeks in which a stored burst changes are rewritten.
     """
     gap_seconds = int(gap.total_seconds())
     mentions = observed_tickers(comment_observations(raw_comments)).select("ticker", "id", "created_at")
@@ -170,8 +171,16 @@ def bursts_job(raw_comments: DataFrame, gap: timedelta = timedelta(minutes=30))
             F.max("created_at").alias("ended_at"),
             F.count("*").alias("mentions"),
         )
-        stretches = transaction.read(BURSTS, within_reach).unionByName(slots.select(BURSTS.schema.names))
-        transaction.write(BURSTS, _join_stretches(stretches, gap_seconds), replacing=within_reach)
+        if not within_reach:
+            transaction.write(BURSTS, _join_stretches(slots, gap_seconds))
+            return
+        slots = materialize(slots.select(BURSTS.schema.names))
+        before = materialize(transaction.read(BURSTS, within_reach).join(slots, "ticker", "left_semi"))
+        after = materialize(_join_stretches(before.unionByName(slots), gap_seconds).select(before.columns))
+        ended, formed = before.subtract(after), after.subtract(before)
+        weeks = partitions_of(BURSTS, ended)
+        kept = transaction.read(BURSTS, weeks).join(ended, ["ticker", "started_at"], "left_anti")
+        transaction.write(BURSTS, kept.unionByName(formed), replacing=weeks)
 
     return StreamJob(BURSTS.name, first_copies(mentions), extend)
 

@@ -1,5 +1,6 @@
 """Learned models: exact optima where there is one, and held-out accuracy otherwise. Texts are made up for the tests."""
 
+import itertools
 import random
 import re
 from collections import Counter
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crowdtape.models import forecasts, segments, senses, sentiment, topics
+from crowdtape.models.contexts import context_words
 from crowdtape.operators.classifier import LinearClassifier
 from crowdtape.operators.token_regression import fit_token_ridge
 from crowdtape.plans import learning
@@ -203,8 +205,8 @@ def sector_talk(spark):
 
 def test_topics_recover_the_sectors_and_leave_out_filler(sector_talk):
     rows = topics.topic_mixes(sector_talk, topics=6, top_words=4).toPandas()
-    assert rows.groupby("ticker").share.sum().tolist() == pytest.approx([1.0] * 12)
-    for main in rows.loc[rows.groupby("ticker").share.idxmax()].itertuples():
+    assert rows.groupby("ticker").share.sum().tolist() == pytest.approx([1.0] * 13)
+    for main in rows.loc[rows.groupby("ticker").share.idxmax().drop("LONE")].itertuples():
         assert set(main.top_words) == set(SECTORS[main.ticker[:-1]].split())
 
 
@@ -216,6 +218,28 @@ def test_the_nearest_tickers_are_those_of_the_same_sector(sector_talk):
     )
 
 
+def test_no_ticker_is_lost_however_many_words_tell_them_apart(spark):
+    names = ["".join(letters) for letters in itertools.product("ABCDEFGHIJKLMNOPQ", repeat=3)][:4500]
+    rows = [("post", name, f"{name} about{name.lower()} pair{names[number // 50].lower()}") for number, name in enumerate(names)]
+    items = spark.createDataFrame(rows, "kind string, id string, text string")
+    assert topics.topic_mixes(items, topics=3).select("ticker").distinct().count() == len(names)
+    assert topics.nearest_by_context(items).count() == 5 * len(names)
+
+
+def test_every_ticker_of_the_forum_has_a_mix_and_nearly_exact_peers(spark, sample_dir):
+    tickers, words = context_words(Forum(spark, sample_dir).items(), 5)
+    assert set(tuples(learning.ticker_topics(spark, sample_dir), "ticker")) == set(tuples(tickers))
+
+    words = words.toPandas()
+    words["weight"] = np.log1p(words.uses / words.expected) * words.importance
+    vectors = words.pivot(index="ticker", columns="word", values="weight").fillna(0.0)
+    vectors = vectors.div(np.linalg.norm(vectors, axis=1), axis=0)
+    fifth_best = dict(zip(vectors.index, np.sort(vectors.values @ vectors.values.T, axis=1)[:, -6]))
+    peers = learning.similar_tickers(spark, sample_dir).toPandas()
+    assert set(peers.ticker) == set(words.ticker[words.duplicated("word", keep=False)])
+    assert (peers.similarity >= peers.ticker.map(fifth_best) - 1e-3).mean() > 0.9
+
+
 def test_context_decides_for_a_symbol_that_is_also_a_word(spark):
     stock_talk = [f"bought {sign}{ticker} calls" for ticker in ("ZQX", "ZQY") for sign in ("$", "", "")] * 20
     other_talk = [f"so funny {word} honestly" for word in ("LOL", "OMG")] * 40

@@ -6,10 +6,14 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from crowdtape.analytics.peers import correlated_peers, shared_audiences
+from crowdtape.analytics.peers import correlated_peers, overlap_candidates, shared_audiences
+from crowdtape.analytics.tickers import themes, without_twins
 from crowdtape.operators.cooccurrence import co_occurrence
+from crowdtape.operators.tiles import compare_in_tiles
 from crowdtape.plans import tickers
 from tests.support import ask, assert_rows, tuples
 
@@ -76,3 +80,25 @@ def test_audience_overlap_beyond_the_sketch_size_and_across_tiles(spark):
     rows = [(ticker, f"author{author}") for ticker, span in spans.items() for author in span]
     reported = shared_audiences(spark.createDataFrame(rows, "ticker string, author string"), block_size=4)
     assert_overlaps(tuples(reported), {ticker: set(span) for ticker, span in spans.items()})
+
+
+def test_a_list_pasted_twice_is_one_cluster_without_its_pairs_being_listed(spark):
+    screen = [f"T{number}" for number in range(2000)]
+    items = spark.createDataFrame([(screen,), ([*screen, "once"],)], "tickers array<string>")
+    assert tuples(without_twins(items)[1], "tickers") == [(["T0"],)] * 2
+    assert Counter(tuples(themes(items), "cluster_id", "cluster_size")) == {("T0", 2000): 2000, ("once", 1): 1}
+
+
+def test_a_bot_in_every_audience_brings_no_candidates(spark):
+    rows = [(f"T{number}", [-1, *range(10 * (number // 2), 10 * (number // 2) + 10)]) for number in range(2000)]
+    sketches = spark.createDataFrame(rows, "ticker string, sketch array<long>")
+    assert overlap_candidates(sketches, F.lit(2), block_size=100).count() == 1000
+
+
+def test_series_of_different_times_never_meet(spark):
+    def tile_sizes(left, right):
+        return pd.DataFrame({"pairs": [len(left) * len(right)]})
+
+    rows = [(f"T{number}", list(range(400 * (number % 5), 400 * (number % 5) + 20))) for number in range(50)]
+    series = spark.createDataFrame(rows, "ticker string, days array<int>")
+    assert sum(pairs for (pairs,) in tuples(compare_in_tiles(series, tile_sizes, "pairs long", 10, 4))) == 5 * 10**2

@@ -10,7 +10,7 @@ from crowdtape.plans.catalog import duckdb_sql
 from crowdtape.sources.folder import DataFolder
 from crowdtape.storage import tables
 from crowdtape.storage.warehouse import Transaction, Warehouse
-from crowdtape.streaming import intake
+from crowdtape.streaming import intake, signals
 from crowdtape.streaming.refresh import land_delivery
 from tests import scenario
 from tests.odd_rows import LEXICON, odd_tables
@@ -125,3 +125,15 @@ def test_the_incremental_refresh_revises_exactly_the_days_that_a_delivery_touche
     assert_rows(third, [*scenario.DAILY_AFTER[2], ("ZQX", at(JAN_2 + 5 * DAY).date(), 2 / 19**0.5, 1, 2)])
     assert warehouse.snapshot().paths(tables.POSTS, ["2024-01-01", "2024-01-02"]) == january
     assert tuples(warehouse.read(tables.DAILY_SENTIMENT).where("run = 3"), "ticker") == [("ZQX",)]
+
+
+def test_a_late_mention_rewrites_only_the_week_of_its_burst(spark, warehouse, tmp_path):
+    def deliver(*rows):
+        folder = DataFolder(spark, land(tmp_path / "in", raw_comments=rows))
+        signals.bursts_job(folder.stream("raw_comments")).catch_up(warehouse)
+        return warehouse.snapshot().paths(signals.BURSTS)
+
+    before = deliver(*(comment(1, week, f"c{week}", "ZQX ZQY", created_utc=JAN_2 + 7 * DAY * week) for week in range(3)))
+    after = deliver(comment(2, 1, "late", "ZQX", created_utc=JAN_2 + 60))
+    assert after[0] != before[0] and after[1:] == before[1:]
+    assert tuples(warehouse.read(signals.BURSTS), "mentions") == [(1,)] * 5 + [(2,)]
