@@ -94,11 +94,12 @@ def overlap_candidates(sketches: DataFrame, least_shared: Column, block_size: in
     """
     values = sketches.select("ticker", least_shared.cast("int").alias("least"), F.explode("sketch").alias("hash"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "hash")))["hash"]
+    prefix = F.slice("hashes", 1, F.col("size") - F.col("least") + 1)
     postings = materialize(
         look_up(values, values.groupBy("hash").count(), "hash")
         .groupBy("ticker", "least")
         .agg(rarest_first.alias("hashes"), F.count("*").cast("int").alias("size"))
-        .select("ticker", "least", "size", F.explode(F.slice("hashes", 1, F.col("size") - F.col("least") + 1)).alias("hash"))
+        .select("ticker", "least", "size", F.explode(prefix).alias("hash"))
     )
     parted = look_up(postings, postings.groupBy("hash").agg(F.ceil(F.count("*") / block_size).alias("parts")), "hash")
     left = parted.withColumn("part", F.pmod(F.xxhash64("ticker"), F.col("parts"))).alias("a")
@@ -134,4 +135,5 @@ def shared_audiences(
     # Up to the lower of the two horizons both sketches are complete samples of their audiences.
     either = F.filter(F.array_union("sketch_a", "sketch_b"), lambda value: value <= F.least("horizon_a", "horizon_b"))
     overlap = (F.size(F.array_intersect("sketch_a", "sketch_b")) / F.size(either)).alias("overlap")
-    return pairs.select("ticker_a", "ticker_b", overlap, "audience_a", "audience_b").where(F.col("overlap") >= threshold)
+    measured = pairs.select("ticker_a", "ticker_b", overlap, "audience_a", "audience_b")
+    return measured.where(F.col("overlap") >= threshold)

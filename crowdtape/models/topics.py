@@ -58,10 +58,12 @@ def topic_mixes(items: DataFrame, topics: int = 24, top_words: int = 10) -> Data
     weight, surplus = F.col("weight"), F.greatest(F.col("uses") - F.col("expected"), F.lit(0.01))
     words = words.select("ticker", "word", (F.sqrt(surplus) * F.col("importance")).alias("weight"))
 
-    usage = look_up(words, _main_topics(words, topics), "ticker").groupBy("word", "topic").agg(F.sum(weight).alias("mass"))
+    assigned = look_up(words, _main_topics(words, topics), "ticker")
+    usage = assigned.groupBy("word", "topic").agg(F.sum(weight).alias("mass"))
     usage = materialize(usage.withColumn("part", F.col("mass") / F.sum("mass").over(Window.partitionBy("word"))))
     masses = dict(usage.groupBy("topic").sum("mass").collect())
-    overall = F.map_from_arrays(F.lit(list(masses)), F.lit([TOPIC_PRIOR * mass / sum(masses.values()) for mass in masses.values()]))
+    priors = [TOPIC_PRIOR * mass / sum(masses.values()) for mass in masses.values()]
+    overall = F.map_from_arrays(F.lit(list(masses)), F.lit(priors))
     mixes = (
         words.join(usage, "word")
         .select("ticker", "topic", (weight * F.col("part")).alias("weight"))
@@ -91,11 +93,12 @@ def _nearest(bucket: pd.DataFrame, n: int) -> pd.DataFrame:
     bucket = bucket.sort_values("ticker")
     slots, columns = np.unique(np.concatenate(bucket["slots"].tolist()), return_inverse=True)
     vectors = np.zeros((len(bucket), len(slots)))
-    vectors[np.repeat(np.arange(len(bucket)), bucket["slots"].map(len)), columns] = np.concatenate(bucket["values"].tolist())
-    cosine, tickers = vectors @ vectors.T, bucket["ticker"].to_numpy()
+    rows = np.repeat(np.arange(len(bucket)), bucket["slots"].map(len))
+    vectors[rows, columns] = np.concatenate(bucket["values"].tolist())
+    cosine, tickers = (vectors @ vectors.T).clip(max=1.0), bucket["ticker"].to_numpy()
     np.fill_diagonal(cosine, np.nan)
     best = best_cells(cosine, n)
-    return pd.DataFrame({"ticker": tickers[best[0]], "peer": tickers[best[1]], "similarity": cosine[best].clip(max=1.0)})
+    return pd.DataFrame({"ticker": tickers[best[0]], "peer": tickers[best[1]], "similarity": cosine[best]})
 
 
 def nearest_by_context(items: DataFrame, n: int = 5, probes: int = 8, block_size: int = 500) -> DataFrame:

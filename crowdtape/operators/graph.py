@@ -98,7 +98,8 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
         fragile = links.rows.join(state.rows.where(F.col("degree") <= FRAGILE_FACTOR * k), "src", "left_semi")
         lists = fragile.groupBy(F.col("src").alias("node")).agg(F.collect_list("dst").alias("neighbours"))
         with staged(edges.sparkSession, lists.mapInArrow(partial(_peel, k=k), lists.select("node").schema)) as gone:
-            links.advance(links.rows.join(gone.toDF("src"), "src", "left_anti").join(gone.toDF("dst"), "dst", "left_anti"))
+            staying = links.rows.join(gone.toDF("src"), "src", "left_anti")
+            links.advance(staying.join(gone.toDF("dst"), "dst", "left_anti"))
         state.advance(degrees(links.rows), weak=weak)
     return state.rows.toDF("node", "core_degree").join(at_first.toDF("node", "degree"), "node")
 

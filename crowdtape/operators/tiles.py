@@ -48,8 +48,9 @@ def compare_in_tiles(
     Each block is sorted by its unique `ticker`. The driver sees one row per era, a pair of first and last quarter.
     """
     first, last = F.array_min("days"), F.array_max("days")
-    series = materialize(series.withColumn("era", F.concat_ws(" ", F.floor(first / ERA_DAYS), F.floor(last / ERA_DAYS))))
-    eras = series.groupBy("era").agg(F.count("*").alias("series"), F.min(first).alias("first"), F.max(last).alias("last"))
+    era = F.concat_ws(" ", F.floor(first / ERA_DAYS), F.floor(last / ERA_DAYS))
+    series = materialize(series.withColumn("era", era))
+    eras = series.groupBy("era").agg(F.count("*"), F.min(first), F.max(last)).toDF("era", "series", "first", "last")
     blocks = _blocks(eras.collect(), min_days, block_size)
     layout = series.sparkSession.createDataFrame(blocks, "era string, start long, blocks long, partners array<long>")
 

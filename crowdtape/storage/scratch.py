@@ -7,9 +7,9 @@ table also tells the optimizer its true size and lets later steps read single co
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -92,6 +92,13 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
     return Saved(rows, options).rows
 
 
+def result_of(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and remove everything that it saved on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, compute())
+
+
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the copy is read through `spark` and removed at the end of the block."""

@@ -178,7 +178,9 @@ class ItemKind:
 
 
 POST = ItemKind("post", POSTS, POST_VOTES, POST_TICKERS, POST_SCORES, ("score", "num_comments"), post_text)
-COMMENT = ItemKind("comment", COMMENTS, COMMENT_VOTES, COMMENT_TICKERS, COMMENT_SCORES, ("score",), lambda: F.col("body"))
+COMMENT = ItemKind(
+    "comment", COMMENTS, COMMENT_VOTES, COMMENT_TICKERS, COMMENT_SCORES, ("score",), lambda: F.col("body")
+)
 ITEM_KINDS = (POST, COMMENT)
 
 

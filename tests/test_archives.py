@@ -88,7 +88,7 @@ def test_a_tree_brings_new_votes_but_keeps_the_flat_text_of_its_own_run(spark, w
     with warehouse.transaction() as transaction:
         upsert_comments(transaction, frame(spark, "raw_comments", flat))
     nodes = [node(row["id"], body="[removed]", score=9, created_utc=JAN_2) for row in flat]
-    threads, posts = frame(spark, "raw_threads", [thread(json.dumps(nodes), 1)]), frame(spark, "raw_posts", [post(1, 1, "p1")])
-    archives.unpack_threads(warehouse, threads, posts)
+    threads = frame(spark, "raw_threads", [thread(json.dumps(nodes), 1)])
+    archives.unpack_threads(warehouse, threads, frame(spark, "raw_posts", [post(1, 1, "p1")]))
     archives.load_unpacked_threads(warehouse)
     assert tuples(views.named_comments(warehouse.snapshot()), "body", "score") == [("first text", 9)] * 100

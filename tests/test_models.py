@@ -220,7 +220,7 @@ def test_the_nearest_tickers_are_those_of_the_same_sector(sector_talk):
 
 def test_no_ticker_is_lost_however_many_words_tell_them_apart(spark):
     names = ["".join(letters) for letters in itertools.product("ABCDEFGHIJKLMNOPQ", repeat=3)][:4500]
-    rows = [("post", name, f"{name} about{name.lower()} pair{names[number // 50].lower()}") for number, name in enumerate(names)]
+    rows = [("post", name, f"{name} about{name.lower()} in{names[at // 50].lower()}") for at, name in enumerate(names)]
     items = spark.createDataFrame(rows, "kind string, id string, text string")
     assert topics.topic_mixes(items, topics=3).select("ticker").distinct().count() == len(names)
     assert topics.nearest_by_context(items).count() == 5 * len(names)

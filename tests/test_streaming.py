@@ -133,7 +133,7 @@ def test_a_late_mention_rewrites_only_the_week_of_its_burst(spark, warehouse, tm
         signals.bursts_job(folder.stream("raw_comments")).catch_up(warehouse)
         return warehouse.snapshot().paths(signals.BURSTS)
 
-    before = deliver(*(comment(1, week, f"c{week}", "ZQX ZQY", created_utc=JAN_2 + 7 * DAY * week) for week in range(3)))
+    before = deliver(*(comment(1, day, f"c{day}", "ZQX ZQY", created_utc=JAN_2 + DAY * day) for day in (0, 7, 14)))
     after = deliver(comment(2, 1, "late", "ZQX", created_utc=JAN_2 + 60))
     assert after[0] != before[0] and after[1:] == before[1:]
     assert tuples(warehouse.read(signals.BURSTS), "mentions") == [(1,)] * 5 + [(2,)]

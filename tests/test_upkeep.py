@@ -63,8 +63,9 @@ def rewritten(before, warehouse):
 
 def test_new_votes_rewrite_no_text_and_the_stream_keeps_filtered_rows(spark, filled, scorer, written_plans):
     before, symbols = filled.snapshot(), SymbolFilter(stop_list=spark.createDataFrame([("AI",)], "symbol string"))
+    delivery = landed(spark, [{**POSTS[0], "batch_id": 2, "score": 7}])
     with filled.transaction() as transaction:
-        apply_delivery(transaction, *landed(spark, [{**POSTS[0], "batch_id": 2, "score": 7}]), scorer, CLOCK, symbols=symbols)
+        apply_delivery(transaction, *delivery, scorer, CLOCK, symbols=symbols)
     assert rewritten(before, filled) == {"post_votes", "daily_sentiment"}
     assert len(re.findall("BroadcastHashJoin .* LeftSemi", written_plans["authors"])) == 2
 
