@@ -22,7 +22,7 @@ from crowdtape.llm.arrays import by_bytes
 from crowdtape.llm.postings import SEGMENT, Phrases, PostingLists, invert, passages
 from crowdtape.llm.tasks import LARGE_ROWS, having_id, ids_and_texts, map_batches
 from crowdtape.operators.joins import union_all
-from crowdtape.storage.scratch import materialize
+from crowdtape.storage.scratch import materialize, result_of
 
 MATCHES = "segment long, place int, doc_id long, item_id string, start long, stop long"
 SEGMENT_BYTES = 2**21
@@ -118,6 +118,6 @@ def contamination(index: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
-    """The rows, with all their columns, in which no item has a match. Rows that share an id, or lack one, go together."""
-    matches = find_matches(build_index(docs), items, window_words, slop)
-    return having_id(docs, materialize(matches.select("doc_id").distinct()), "left_anti")
+    """The rows, unchanged, in which no item has a match. Rows that share an id, or lack one, go together."""
+    hit = result_of(lambda: find_matches(build_index(docs), items, window_words, slop).select("doc_id").distinct())
+    return having_id(docs, hit, "left_anti")

@@ -8,7 +8,7 @@ from functools import lru_cache
 from html import unescape
 
 # What the enclosing elements say about a line. SKIPPED text, such as a menu or a script, yields no line.
-SKIPPED, IN_MAIN, IN_ARTICLE, PROSE, IN_HEADER = 1, 2, 4, 8, 16
+SKIPPED, IN_MAIN, IN_ARTICLE, PROSE, IN_HEADER, HEADING, LINK = 1, 2, 4, 8, 16, 32, 64
 
 # HTML elements by their role.
 INLINE = frozenset(
@@ -19,16 +19,18 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW_TEXT = frozenset("iframe noscript script style textarea title".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
-FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
+)
 CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 
-# Words in a class, id or ARIA role that mark page furniture, and first words that only describe a layout or topic.
+# Words in a class, id or ARIA role that mark page furniture, and words which show that a name only describes a page.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies search share sidebar social sponsor sponsored subscribe".split()
 )
-DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
+DESCRIPTIVE_WORDS = frozenset("category closed enabled has layout no open tag with without".split())
 
 # A comment, a tag (closing slash, name, attributes) or a declaration. Each may be cut off by the end of the page.
 MARKUP = re.compile(
@@ -41,8 +43,8 @@ RAW_TEXT_ENDS = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.I) for name in RA
 
 def _names_furniture(names: str) -> bool:
     for name in names.split():
-        words = re.findall("[a-z]+", name)
-        if FURNITURE_WORDS.intersection(words) and words[0] not in DESCRIPTIVE_WORDS:
+        words = set(re.findall("[a-z]+", name))
+        if words & FURNITURE_WORDS and not words & DESCRIPTIVE_WORDS:
             return True
     return False
 
@@ -53,17 +55,23 @@ def _marks_within(outer: int, tag: str, attribute_text: str) -> int:
     attributes = {name: "".join(value) for name, *value in ATTRIBUTE.findall(attribute_text.lower())}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    if tag in FURNITURE_TAGS or hidden or (tag not in ("html", "body", "main") and _names_furniture(names)):
+    if not hidden and (tag == "main" or attributes.get("role") == "main"):
+        # What wraps the main part is layout, even if it is a form or is named after a sidebar.
+        return outer & IN_ARTICLE | IN_MAIN
+    if tag in FURNITURE_TAGS or hidden or (tag not in ("html", "body") and _names_furniture(names)):
         return outer | SKIPPED
     if tag == "header" or "header" in names.split():
         return outer | (IN_HEADER if outer & (IN_MAIN | IN_ARTICLE) else SKIPPED)
     if tag == "article" or attributes.get("itemprop") == "articlebody":
         return outer & ~PROSE | IN_ARTICLE
-    if tag == "main" or attributes.get("role") == "main":
-        return outer & ~PROSE | IN_MAIN
     if tag in HEADINGS:
-        return outer & ~IN_HEADER | PROSE
-    return outer | PROSE if tag in PROSE_TAGS else outer
+        return outer & ~IN_HEADER | PROSE | HEADING
+    return outer | (PROSE if tag in PROSE_TAGS else LINK if tag == "a" else 0)
+
+
+def is_certain(marks: int) -> bool:
+    """Whether the markup leaves no doubt that a line is main text."""
+    return bool(marks & PROSE and marks & (IN_ARTICLE | IN_MAIN))
 
 
 class _Page:
@@ -74,16 +82,22 @@ class _Page:
         self._open: list[tuple[str, int]] = [("", 0)]
         self._depths: Counter[str] = Counter()
         self._pieces: list[str] = []
+        self._unlinked: list[str] = []
 
     def add_text(self, text: str) -> None:
         if text and not self._open[-1][1] & (SKIPPED | IN_HEADER):
             self._pieces.append(unescape(text))
+            if not self._open[-1][1] & LINK:
+                self._unlinked.append(self._pieces[-1])
 
     def end_line(self) -> None:
+        """A line of nothing but links is a menu entry, unless it is a heading or belongs to an article's prose."""
         if self._pieces:
-            if line := " ".join("".join(self._pieces).split()):
-                self.lines.append((line, self._open[-1][1]))
-            self._pieces = []
+            line, marks = " ".join("".join(self._pieces).split()), self._open[-1][1]
+            only_links = len(self._unlinked) < len(self._pieces) and not any(map(str.isalnum, "".join(self._unlinked)))
+            if line and (not only_links or marks & HEADING or is_certain(marks)):
+                self.lines.append((line, marks))
+            self._pieces, self._unlinked = [], []
 
     def open(self, tag: str, attributes: str) -> None:
         innermost = self._open[-1][0]

@@ -90,10 +90,10 @@ class Code:
         checkpoints = bit[document_start + self.stride * ranges(0, counts)] - bit[document_start]
         return words.astype(">u4").view(np.uint8)[: byte_bounds[-1]], byte_bounds, checkpoints.astype("<u4")
 
-    def decode(self, data: np.ndarray, n_bytes: np.ndarray, n_tokens: np.ndarray, checkpoints: np.ndarray) -> np.ndarray:
-        """The ids of some documents, end to end. All stretches advance together, one table look-up per id."""
+    def decode(self, data: np.ndarray, n_bytes: np.ndarray, n_tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The ids of some documents, from all their checkpoint `offsets` at once, by one table look-up per id."""
         counts = self.checkpoint_counts(n_tokens)
-        bit = np.repeat(8 * bounds_of(n_bytes)[:-1], counts) + checkpoints
+        bit = np.repeat(8 * bounds_of(n_bytes)[:-1], counts) + offsets
         ahead = at_every_byte(data, ">u4").astype(np.uint32)
         entries = np.empty((self.stride, len(bit)), np.uint32)
         for entry in entries:

@@ -26,7 +26,7 @@ from crowdtape.llm.sketches import Similarity, Tile, shingle_sets
 from crowdtape.llm.tasks import HASHES, having_id, ids_and_texts, map_batches
 from crowdtape.operators.graph import both_ways, connected_components
 from crowdtape.operators.joins import look_up
-from crowdtape.storage.scratch import materialize
+from crowdtape.storage.scratch import materialize, result_of
 
 SKETCHED = "doc_id long, n_shingles long, fingerprint binary, sketch array<long>"
 LINKS = "src long, dst long"
@@ -100,7 +100,7 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
     nodes = materialize(nodes.select("node", "fingerprint", "doc_id"))
     texts = ids_and_texts(having_id(docs, nodes, "left_semi"))
     sets = map_batches(texts, _shingle, "fingerprint binary, shingles binary", similarity)
-    return sets.join(nodes, "fingerprint").select("node", "shingles")
+    return sets.dropDuplicates(["fingerprint"]).join(nodes, "fingerprint").select("node", "shingles")
 
 
 def _tiled(members: DataFrame, block_nodes: int) -> DataFrame:
@@ -171,17 +171,7 @@ def _left_apart(lists: DataFrame, pivot_links: DataFrame) -> DataFrame:
     return members.distinct().withColumn("probe", F.col("label") != F.col("circle"))
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = 512) -> DataFrame:
-    """Per row: `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to) and `kept`.
-
-    Words are what lies between ASCII white space, with A-Z in lower case, and whole texts count. Shingles are
-    compared by 64-bit hashes. A task holds two blocks at a time, each of about `block_nodes` sets or fewer.
-
-    A null or wordless text has no shingles, is linked to nothing and is kept. Every row is answered, so rows that
-    repeat get the same answer, and rows that share an id are each judged by their own text. A row with a null id
-    is kept only if its whole group has no id. Other columns are ignored. An empty table stays empty.
-    """
-    docs = docs.select("doc_id", "text")
+def _groups(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     sketched = materialize(map_batches(ids_and_texts(docs), _sketch, SKETCHED, similarity), HASHES)
     nodes = materialize(_distinct_sets(sketched), HASHES)
     lists = materialize(_with_pivots(_postings(nodes, similarity)))
@@ -199,6 +189,19 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     )
 
 
+def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = 512) -> DataFrame:
+    """Per row: `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to) and `kept`.
+
+    Words are what lies between ASCII white space, with A-Z in lower case, and whole texts count. Shingles are
+    compared by 64-bit hashes. A task holds two blocks at a time, each of about `block_nodes` sets or fewer.
+
+    A null or wordless text has no shingles, is linked to nothing and is kept. Every row is answered, so rows that
+    repeat get the same answer, and rows that share an id are each judged by their own text. A row with a null id
+    is kept only if its whole group has no id. Other columns are ignored. An empty table stays empty.
+    """
+    return result_of(lambda: _groups(docs.select("doc_id", "text"), similarity, block_nodes))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that are kept, with all their columns: of each group of near copies the one with the smallest id.
 

@@ -94,10 +94,10 @@ class OpenWindows:
         return self._windows[level].pop()
 
 
-def fill_windows(documents: Iterable[Piece], capacity: int, min_gap: int, max_open_tokens: int) -> Iterator[list[Piece]]:
+def fill_windows(docs: Iterable[Piece], capacity: int, min_gap: int, max_open_tokens: int) -> Iterator[list[Piece]]:
     """The windows for a stream of whole documents."""
     windows = OpenWindows(capacity)
-    for rest in documents:
+    for rest in docs:
         while len(rest.ids) > capacity:
             head, rest = rest.split(capacity)
             yield [head]
@@ -152,7 +152,8 @@ def pack_documents(
     """
     if capacity < 1 or min_gap < 1:
         raise ValueError("capacity and min_gap must be positive")
-    packed = map_batches(ids_and_texts(docs), _pack, SEQUENCES, tokenizer_path, end_id, capacity, min_gap, max_open_tokens)
+    texts = ids_and_texts(docs)
+    packed = map_batches(texts, _pack, SEQUENCES, tokenizer_path, end_id, capacity, min_gap, max_open_tokens)
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "ids", "pieces")
 
 

@@ -10,37 +10,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.llm.arrays import balanced, by_bytes, byte_lengths
-from crowdtape.llm.discriminant import Discriminant, moments
+from crowdtape.llm.discriminant import Discriminant
 from crowdtape.llm.labels import binary_labels
 from crowdtape.llm.tasks import ids_and_texts, map_batches, ship_library
 from crowdtape.llm.text_statistics import STATISTICS, text_statistics
-from crowdtape.operators.joins import broadcast_if_small
+from crowdtape.operators.joins import fits_broadcast
+from crowdtape.storage.scratch import materialize
 
-MOMENTS_SHAPE = (2, len(STATISTICS) + 1, len(STATISTICS) + 1)
 
-
-def _sum_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    totals = np.zeros(MOMENTS_SHAPE)
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in by_bytes(batches, "text"):
-        statistics, labels = text_statistics(batch["text"]), batch["label"].to_numpy()
-        totals += [moments(statistics[labels == label]) for label in (0, 1)]
-    yield [np.arange(totals.size), totals.ravel()]
+        yield [batch["doc_id"], *text_statistics(batch["text"]).T.copy()]
+
+
+def _moments_by_label(statistics: DataFrame) -> np.ndarray:
+    """What `moments` gives for the rows of label 0 and of label 1, as one partially aggregated sum."""
+    terms = ["1D", *STATISTICS]
+    rows, columns = np.triu_indices(len(terms))
+    products = (F.expr(f"sum({terms[row]} * {terms[column]})") for row, column in zip(rows, columns))
+    totals = np.zeros((2, len(terms), len(terms)))
+    for label, *sums in statistics.groupBy("label").agg(*products).collect():
+        totals[label, rows, columns] = totals[label, columns, rows] = sums
+    return totals
 
 
 def fit_quality(
     docs: DataFrame, labels: DataFrame, column: str = "quality", pooling: float = 0.5, shrinkage: float = 0.03
 ) -> Discriminant:
-    """Fit on all labelled documents in one pass. Only a few hundred sums leave each task.
+    """Fit on all labelled documents in one pass. Statistics meet the labels, so no text is shuffled.
 
     Labels that are null, contradict each other or match no document are ignored. If one of the two labels has no
     example, the model gives every text the share of label 1 among the labels, with one of each added.
     """
-    labelled = ids_and_texts(docs).join(broadcast_if_small(binary_labels(labels, column)), "doc_id")
-    parts = map_batches(labelled.select("text", "label"), _sum_moments, "cell long, total double")
-    totals = np.zeros(MOMENTS_SHAPE)
-    for cell, total in parts.groupBy("cell").sum("total").collect():
-        totals.flat[cell] = total
-    return Discriminant.fit(totals, pooling, shrinkage)
+    labels = materialize(binary_labels(labels, column))
+    if fits_broadcast(labels):
+        docs = docs.join(F.broadcast(labels), "doc_id", "left_semi")
+    schema = ", ".join(["doc_id long", *(f"{name} double" for name in STATISTICS)])
+    labelled = map_batches(ids_and_texts(docs), _measure, schema).join(labels, "doc_id")
+    return Discriminant.fit(_moments_by_label(labelled), pooling, shrinkage)
 
 
 def _quality(docs: DataFrame, model: Discriminant) -> Column:

@@ -45,16 +45,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def packing_report(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its `ids` and their checksum."""
     pieces = pieces_of(pack_documents(docs, tokenizer_file(WORD_TOKENIZER), end_id=1, capacity=SEQUENCE_TOKENS))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens, piece by piece."""
-    return packing_report(read_table(spark, data_dir, "documents"))
+    return training_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

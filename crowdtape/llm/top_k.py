@@ -92,7 +92,9 @@ def _best_entries(entries: np.ndarray, k: int) -> np.ndarray:
     return entries[rank < k]
 
 
-def _scan(batches: Iterator[pa.RecordBatch], shared: Broadcast, choose: Callable, k: int, slices: int) -> Iterator[list]:
+def _scan(
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, choose: Callable, k: int, slices: int
+) -> Iterator[list]:
     """Resolve the entries that `choose` takes from a partition's lists, and keep the k best that reach the cutoff."""
     block: QueryBlock = shared.value
     best = {first: np.zeros((0, 3), np.int64) for first in range(0, len(block.ids), QUERIES_AT_ONCE)}
@@ -155,5 +157,6 @@ def top_k_inner_products(
     width = asked.measures["width"] or 1
     blocks = max(1, math.ceil(asked.measures["count"] * width / block_values))
     dealt = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-    found = (_search_block(rows, asked.rows.where(dealt == block).toArrow(), width, k, slices) for block in range(blocks))
+    in_turn = (asked.rows.where(dealt == block).toArrow() for block in range(blocks))
+    found = (_search_block(rows, block, width, k, slices) for block in in_turn)
     return union_all(found).select("query_id", "rank", "vec_id", "score")

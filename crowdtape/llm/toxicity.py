@@ -63,7 +63,8 @@ def _toxicity(docs: DataFrame, model: WindowModel | None) -> Column:
     def toxicity(texts: pa.Array) -> pa.Array:
         return pa.array(shared.value.score(texts))
 
-    return toxicity(F.col("text").cast("string"))
+    # This keeps the optimizer from moving a filter on the score to before a repartitioning.
+    return toxicity.asNondeterministic()(F.col("text").cast("string"))
 
 
 def with_toxicity(docs: DataFrame, model: WindowModel | None) -> DataFrame:

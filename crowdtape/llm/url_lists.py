@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.llm.urls import host_of, path_of
-from crowdtape.operators.joins import broadcast_if_small
+from crowdtape.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
 from crowdtape.operators.ordered import Timeline, in_order
 from crowdtape.storage.scratch import Saved, materialize
 
@@ -30,12 +30,13 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     """
     strictness = F.array_position(F.lit(list(ACTIONS)), F.lower(F.trim("action")))
     expiry = F.col("expires_at").cast("timestamp")
+    terms = F.struct(strictness.alias("strictness"), expiry.isNull().alias("lasts"), expiry.alias("end"))
     changes = materialize(
         entries.select(
             host_of("pattern").alias("domain"),
             path_of("pattern").alias("path"),
             F.col("listed_at").cast("timestamp").alias("valid_from"),
-            F.struct(strictness.alias("strictness"), expiry.isNull().alias("lasts"), expiry.alias("end")).alias("terms"),
+            terms.alias("terms"),
         )
         .where((F.col("domain") != "") & F.col("valid_from").isNotNull() & (F.col("terms.strictness") > 0))
         .groupBy("domain", "path", "valid_from")
@@ -69,7 +70,8 @@ def _time_grids(intervals: DataFrame) -> DataFrame:
     """For each pattern, equal cells over its history, as many as give each about INTERVALS_PER_CELL intervals."""
     start, cells = F.unix_micros("valid_from"), F.ceil(F.count("*") / INTERVALS_PER_CELL)
     width = F.floor((F.max(start) - F.min(start)) / cells) + 1
-    return intervals.groupBy("domain", "path").agg(F.min(start).alias("origin"), width.alias("width"), cells.alias("cells"))
+    by_pattern = intervals.groupBy("domain", "path")
+    return by_pattern.agg(F.min(start).alias("origin"), width.alias("width"), cells.alias("cells"))
 
 
 def _covering_patterns(captures: DataFrame, most_labels: int, most_slashes: int) -> DataFrame:
@@ -124,7 +126,9 @@ def with_list_verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
     active = _active_entries(captures.select("url", fetched).dropna(), materialize(validity_intervals(entries)))
     listing = F.struct(F.concat("domain", "path").alias("pattern"), "action", "valid_from", "valid_to")
     decisive = F.max_by(listing, F.struct(F.length("domain"), F.length("path"))).alias("listing")
-    verdicts = broadcast_if_small(materialize(active.groupBy("url", "fetched_at").agg(decisive)))
+    verdicts = materialize(active.groupBy("url", "fetched_at").agg(decisive))
+    # A listing is not measured, but is no larger than the rest of its row.
+    verdicts = broadcast_if_small(verdicts, MAX_BROADCAST_BYTES // 2)
 
     rows = captures.drop("listing", "blocked").alias("capture")
     same = F.expr("capture.url = verdict.url AND CAST(capture.fetched_at AS timestamp) = verdict.fetched_at")

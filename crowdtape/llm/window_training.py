@@ -72,7 +72,7 @@ def _worst_windows(model: WindowModel, windows: Windows, texts: np.ndarray) -> t
 
 
 def _partly_unseen(model: WindowModel, terms: pa.Array, rng: np.random.Generator) -> tuple[np.ndarray, ...]:
-    """Word rows, n-grams and their counts, with some words made to look like new forms: unknown, and partly respelled."""
+    """Word rows, n-grams and their counts, with some words made to look new: unknown, and partly respelled."""
     unseen = rng.random(len(terms)) < model.settings.word_dropout
     grams, counts = character_grams(terms, model.settings.gram_bits)
     respelled = rng.random(len(grams)) < np.repeat(unseen * rng.uniform(0, MOST_RESPELLED, len(terms)), counts)

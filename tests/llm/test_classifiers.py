@@ -113,7 +113,8 @@ def test_held_out_labels_never_reach_a_model(spark, sample_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("query", "column", "least_recall"), [(queries.toxicity_scores, "toxic", 0.9), (queries.quality_scores, "quality", 0.97)]
+    ("query", "column", "least_recall"),
+    [(queries.toxicity_scores, "toxic", 0.9), (queries.quality_scores, "quality", 0.97)],
 )
 def test_held_out_recall_of_both_labels(spark, query, column, least_recall):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")

@@ -63,7 +63,8 @@ def benchmark(spark, rows):
 
 def test_odd_documents_and_items(spark, tmp_path):
     ending = " ".join(ODD_ROWS[-1][1].split()[-25:])
-    items = [(1, None), (2, "?!"), (9, ending.upper()), (10, ending), (10, ending), (3, "same-ROW"), (None, "lost its id")]
+    items = [(1, None), (2, "?!"), (9, ending.upper()), (10, ending), (10, ending)]
+    items += [(3, "same-ROW"), (None, "lost its id")]
     index = build_index(documents(spark, ODD_ROWS, clashing=["segment", "item_id"]), str(tmp_path / "index"), 64)
     rows = contamination(index, find_matches(index, benchmark(spark, items), block_bytes=150)).collect()
     hits = {8: (25, ("10", "9")), 5: (2, ("3",)), None: (3, ())}

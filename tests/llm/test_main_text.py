@@ -9,8 +9,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from crowdtape.llm import queries
+from crowdtape.llm.alignment import aligned
 from crowdtape.llm.html_lines import text_lines
-from crowdtape.llm.main_text import aligned, extract_main_text
+from crowdtape.llm.main_text import extract_main_text
 from tests.llm.corpus import prose
 
 LINES = st.lists(st.integers(0, 2), max_size=70)
@@ -38,6 +39,8 @@ def test_alignment_is_a_longest_common_subsequence(ours, theirs, max_cells):
         ("<header>Site</header>out<article><header><h1>Title</h1>by me</header><p>in</article>", ["Title", "in"]),
         ('<main class="sidebar"><div class="has-sidebar">in</div><div id="comments"><article>no', ["in"]),
         ('<p hidden>no</p><p style="display: none">no</p><p>cut <a href="/o', ["cut"]),
+        ("<div><a>Home</a> | <a>News</a></div><h1><a>Title</a></h1>", ["Title"]),
+        ("<form>no<main><p><a>A source</a></p></main></form>", ["A source"]),
     ],
 )
 def test_lines_of_a_page(source, lines):
@@ -51,7 +54,8 @@ def unmarked_page(section, paragraphs):
 
 
 def pages(spark, rows):
-    return spark.createDataFrame([(*row[:3], "extra") for row in rows], "page_id long, url string, html string, text string")
+    schema = "page_id long, url string, html string, text string"
+    return spark.createDataFrame([(*row[:3], "extra") for row in rows], schema)
 
 
 def test_differencing_finds_each_sections_template_across_partitions_and_odd_pages(spark, configure):
@@ -63,8 +67,9 @@ def test_differencing_finds_each_sections_template_across_partitions_and_odd_pag
         page = unmarked_page(section, paragraphs)
         rows.append((number, f"http://big.example/{section}/{number}", page, "\n".join(paragraphs)))
     quote = "<article><p>A famous quote.</p><div>Print this</div><p>{}</p></article>"
+    for key, own in [(70, prose(9, 70)), (71, prose(9, 71))]:
+        rows.append((key, f"http://quotes.example/{key}", quote.format(own), f"A famous quote.\n{own}"))
     rows += [
-        *((key, f"http://quotes.example/{key}", quote.format(prose(9, key)), f"A famous quote.\n{prose(9, key)}") for key in (70, 71)),
         *[(80, "http://copies.example/a", "<div>Same</div>", "Same")] * 2,
         *[(81, "http://big.example/topicA/0", *rows[0][2:])] * 3,
         (None, "http://alone.example", "<div>Welcome</div>", "Welcome"),

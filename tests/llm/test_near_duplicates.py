@@ -88,4 +88,5 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
-    assert assert_matches_sql(queries.near_duplicates(spark, sample_dir), sample_dir, queries.duckdb_sql("near_duplicates"))
+    found = queries.near_duplicates(spark, sample_dir)
+    assert assert_matches_sql(found, sample_dir, queries.duckdb_sql("near_duplicates"))

@@ -1,5 +1,7 @@
 """Exact top-k search by uniform thresholds."""
 
+from operator import mul
+
 import numpy as np
 import pytest
 
@@ -10,7 +12,7 @@ from tests.support import assert_matches_sql
 
 def brute_force(vectors, query_ids, k):
     for query in query_ids:
-        scored = [(-sum(a * b for a, b in zip(vectors[query], own)), key) for key, own in vectors.items() if key != query]
+        scored = [(-sum(map(mul, vectors[query], own)), key) for key, own in vectors.items() if key != query]
         yield from ((query, rank, key, -score) for rank, (score, key) in enumerate(sorted(scored)[:k], 1))
 
 
@@ -45,4 +47,5 @@ def test_odd_vectors(spark):
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
-    assert assert_matches_sql(queries.nearest_vectors(spark, sample_dir), sample_dir, queries.duckdb_sql("nearest_vectors"))
+    found = queries.nearest_vectors(spark, sample_dir)
+    assert assert_matches_sql(found, sample_dir, queries.duckdb_sql("nearest_vectors"))

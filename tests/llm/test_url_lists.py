@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from crowdtape.llm.url_lists import validity_intervals, with_list_verdicts
+from crowdtape.llm.url_lists import ACTIONS, validity_intervals, with_list_verdicts
 from crowdtape.operators.ordered import HOT_GROUP_ROWS
 from tests.support import DAY, JAN_2, at, plan_of, tuples
 
@@ -14,7 +14,8 @@ def day(number):
 
 def entries(spark, rows):
     dated = [(pattern, action, day(start), day(end), "extra") for pattern, action, start, end in rows]
-    return spark.createDataFrame(dated, "pattern string, action string, listed_at timestamp, expires_at timestamp, path string")
+    schema = "pattern string, action string, listed_at timestamp, expires_at timestamp, path string"
+    return spark.createDataFrame(dated, schema)
 
 
 def captures(spark, rows):
@@ -65,7 +66,7 @@ def test_a_long_history_of_a_hot_host_equals_a_replay(spark, configure):
     configure({HOT_GROUP_ROWS: "20"})
     rng = random.Random(1)
     starts = sorted(rng.sample(range(2000), 300))
-    history = [("a.example", rng.choice(["block", "allow", "delist"]), at / 64, rng.choice([None, (at + 4) / 64])) for at in starts]
+    history = [("a.example", rng.choice(ACTIONS), start / 64, rng.choice([None, (start + 4) / 64])) for start in starts]
     fetches = [(f"http://a.example/{number}", number / 64) for number in range(-20, 2020)]
 
     def replayed(when):
@@ -77,5 +78,6 @@ def test_a_long_history_of_a_hot_host_equals_a_replay(spark, configure):
 
 
 def test_empty_tables(spark):
-    assert tuples(with_list_verdicts(captures(spark, [("http://a.example", 1)]), entries(spark, [])), "blocked") == [(False,)]
+    unlisted = with_list_verdicts(captures(spark, [("http://a.example", 1)]), entries(spark, []))
+    assert tuples(unlisted, "blocked") == [(False,)]
     assert with_list_verdicts(captures(spark, []), entries(spark, LIST)).collect() == []
