@@ -31,7 +31,7 @@ def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, and one row per id. Texts without words are no copies."""
-    return drop_near_duplicates(docs, Similarity(percent=85, shingle_words=5))
+    return drop_near_duplicates(docs, Similarity(percent=80, shingle_words=5))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +40,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens and list the pieces. A null or empty text is one end token."""
-    return queries.packing_report(docs)
+    """Pack every row into sequences of 2,048 tokens and return the pieces. A null or empty text is one end token."""
+    return queries.training_pieces(docs)
 
 
 STAGES = [
