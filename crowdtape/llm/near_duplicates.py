@@ -189,7 +189,7 @@ def _groups(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFr
     )
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = 512) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = 1024) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to) and `kept`.
 
     Words are what lies between ASCII white space, with A-Z in lower case, and whole texts count. Shingles are

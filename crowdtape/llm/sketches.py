@@ -71,7 +71,8 @@ class Tile:
     """Some sorted, non-empty sets, with their values numbered so that one set can be held against many."""
 
     def __init__(self, values: np.ndarray, sizes: np.ndarray, similarity: Similarity):
-        universe, self._values = np.unique(values, return_inverse=True)
+        universe, self._values, uses = np.unique(values, return_inverse=True, return_counts=True)
+        self._sharable = sums(uses[self._values] > 1, bounds_of(sizes))
         self._sizes, self._starts, self._similarity = sizes, bounds_of(sizes)[:-1], similarity
         self._places = np.arange(similarity.sketch_size, dtype=np.int32)
         retained = self._values.take(self._starts[:, None] + self._places, mode="clip")
@@ -80,11 +81,12 @@ class Tile:
         self._rank_in_probe = np.full(len(universe) + 1, -1, np.int32)
 
     def near_copies(self, probe: int, others: np.ndarray) -> np.ndarray:
-        """Those of the `others` that pass the tests of size, of the sketches and then of the full sets."""
+        """Those `others` that have enough values in other sets, pass the sketch test, and match on the full sets."""
         size, sizes, percent = self._sizes[probe], self._sizes[others], self._similarity.percent
         own = self._values[self._starts[probe] :][:size]
         self._rank_in_probe[own] = np.arange(size)
-        others = others[100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes)]
+        at_most = np.minimum(self._sharable[probe], self._sharable[others])
+        others = others[100 * at_most >= percent * (size + sizes - at_most)]
         needed = np.maximum(self._least_overlap[probe], self._least_overlap[others])
         others = others[self._shared_in_union_sketch(others) >= needed]
         shared = self._shared_in_full(others)
