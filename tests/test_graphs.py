@@ -8,6 +8,7 @@ import pytest
 from crowdtape.operators.graph import connected_components, k_core
 from crowdtape.operators.modularity import modular_groups
 from crowdtape.plans import people
+from crowdtape.storage.scratch import Saved
 from tests.support import ask, assert_rows, tuples
 
 
@@ -105,3 +106,18 @@ def test_faint_groups_in_a_dense_graph_are_found_by_refinement(spark):
     connected = components(group_of, [(a, b) for a, b in edges if group_of[a] == group_of[b]])
     assert len(set(connected.values())) == len(set(group_of.values()))
     assert modularity(edges, group_of) > 0.1
+
+
+def test_a_long_band_is_peeled_in_few_passes_over_ever_fewer_edges(spark, monkeypatch):
+    edge_counts, advance = [], Saved.advance
+
+    def counted(self, rows, **measures):
+        advance(self, rows, **measures)
+        if "dst" in rows.columns:
+            edge_counts.append(self.rows.count())
+
+    monkeypatch.setattr(Saved, "advance", counted)
+    band = [(node, node + step) for node in range(60) for step in range(1, 5)]
+    clique = [(a, b) for a in range(100, 106) for b in range(100, a)]
+    assert k_core(edge_table(spark, band + clique), 5).count() == 6
+    assert edge_counts == [2 * len(clique)]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crowdtape.models import forecasts, segments, senses, sentiment, topics
 from crowdtape.models.contexts import context_words
+from crowdtape.operators import isotonic
 from crowdtape.operators.classifier import LinearClassifier
 from crowdtape.operators.token_regression import fit_token_ridge
 from crowdtape.plans import learning
@@ -270,3 +271,14 @@ def test_the_disambiguated_rollup_keeps_stocks_and_drops_ordinary_capitals(spark
         return sum(kept[row["ticker"]] for row in group) / sum(row["n"] for row in group)
 
     assert share_kept(True) > 0.95 and share_kept(False) < 0.1
+
+
+def test_pooling_repeats_until_few_pools_are_left_and_changes_no_rate(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    rng, sizes, rising_rates = random.Random(3), [], isotonic.rising_rates
+    rows = [("g", x / 3000, 1, int(rng.random() < x / 3000)) for x in range(3000)]
+    points = spark.createDataFrame(rows, "group string, x double, trials long, successes long")
+    in_two_steps = tuples(rising_rates(points))
+    monkeypatch.setattr(isotonic, "rising_rates", lambda *args: sizes.append(args[0].count()) or rising_rates(*args))
+    assert_rows(tuples(rising_rates(points, few_pools=10)), in_two_steps)
+    assert len(sizes) > 1 and sizes[-1] < 100

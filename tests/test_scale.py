@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from crowdtape.operators import observations
 from crowdtape.operators.joins import broadcast_if_small, look_up
 from crowdtape.operators.observations import select_landed
 from crowdtape.operators.ordered import HOT_GROUP_ROWS, in_order, top_n
@@ -73,7 +74,10 @@ def test_a_hot_key_is_split_even_when_the_other_side_was_just_aggregated(one_hot
     assert "skew=true" in plan_of(joined)
 
 
-def test_the_comments_of_a_hot_thread_are_selected_by_many_tasks(one_hot_thread):
+def test_the_comments_of_a_hot_thread_are_selected_by_many_tasks(one_hot_thread, monkeypatch):
+    # As with too many posts to broadcast, but without writing the selection out, so that its plan can be seen.
+    monkeypatch.setattr(observations, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(observations, "materialize", lambda rows: rows)
     posts = one_hot_thread.withColumns({"seq": F.col("id").cast("long"), "listing": F.lit("stocks")})
     _, selected = select_landed(posts, one_hot_thread, None, None)
     assert selected.toArrow().num_rows == 60_000
