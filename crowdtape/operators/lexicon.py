@@ -91,20 +91,20 @@ def _valence_rows(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def lexicon_scores(texts: DataFrame, lexicon: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Score the whole `text` of each row, identified by the unique `keys`.
+    """Score the whole `text` of each row, identified by its `keys`. Rows with equal keys must be copies.
 
     `lex_compound` is the sentiment from -1 to 1. `lex_pos`, `lex_neg` and `lex_neu` are the shares of the
     text that are positive, negative and neutral. A text without tokens gets four zeros.
     """
-    v = F.col("v")
+    v, copies = F.col("v"), F.count_if(F.coalesce("at", F.lit(0)) == 0)
     sums = (
         _valence_rows(_token_rows(texts, keys), broadcast_if_small(lexicon))
         .groupBy(*keys)
         .agg(
-            F.sum(v).alias("valence"),
-            F.sum(F.when(_sign(v) > 0, v + 1).otherwise(0.0)).alias("positive"),
-            F.sum(F.when(_sign(v) < 0, 1 - v).otherwise(0.0)).alias("negative"),
-            (F.max("token_count") - F.count_if(_sign(v) != 0)).alias("neutral"),
+            (F.sum(v) / copies).alias("valence"),
+            (F.sum(F.when(_sign(v) > 0, v + 1).otherwise(0.0)) / copies).alias("positive"),
+            (F.sum(F.when(_sign(v) < 0, 1 - v).otherwise(0.0)) / copies).alias("negative"),
+            (F.max("token_count") - F.count_if(_sign(v) != 0) / copies).alias("neutral"),
             F.max("emphasis").alias("emphasis"),
         )
     )

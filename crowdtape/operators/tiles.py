@@ -45,7 +45,7 @@ def compare_in_tiles(
 ) -> DataFrame:
     """The rows of `compare(left, right)` for every ordered pair of blocks that can share `min_days` of their `days`.
 
-    Each block is sorted by its unique `ticker`. The driver sees one row per era, a pair of first and last quarter.
+    Each block is sorted by its unique `ticker`. One row is collected per era, a pair of first and last quarter.
     """
     first, last = F.array_min("days"), F.array_max("days")
     era = F.concat_ws(" ", F.floor(first / ERA_DAYS), F.floor(last / ERA_DAYS))

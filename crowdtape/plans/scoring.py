@@ -12,6 +12,7 @@ from crowdtape.functions.fields import OBSERVATION_ORDER
 from crowdtape.jobs.scoring import BOTH_KINDS, DEFAULT_LOOK_BACK, Mode, score_items
 from crowdtape.operators.classifier import Classifier, LinearClassifier, Scorer
 from crowdtape.operators.lexicon import lexicon_scores
+from crowdtape.operators.partitions import spread
 from crowdtape.operators.pretrained import OnnxModel, PretrainedClassifier
 from crowdtape.plans.inputs import CLOCK, Forum, warehouse_with_scores
 from crowdtape.storage.views import stored_scores
@@ -68,7 +69,7 @@ def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-list sentiment of every landed comment row, with rules for capitals, boosters, negation and contrast."""
     forum = Forum(spark, data_dir)
     texts = forum.read("raw_comments").select(*OBSERVATION_ORDER, F.col("body").alias("text"))
-    return lexicon_scores(texts.dropDuplicates(OBSERVATION_ORDER), forum.read("lexicon_words"), OBSERVATION_ORDER)
+    return lexicon_scores(spread(texts, "seq"), forum.read("lexicon_words"), OBSERVATION_ORDER)
 
 
 def classifier_sentiment(spark: SparkSession, data_dir: str, classifier: Classifier | None = None) -> DataFrame:
