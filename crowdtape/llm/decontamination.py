@@ -62,7 +62,7 @@ def _search(batches: Iterator[pa.RecordBatch], shared: Broadcast, slop: int) ->
 
 
 def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """All items, in blocks of about `block_bytes` that the driver holds one at a time."""
+    """All items, in blocks of about `block_bytes` that are collected one at a time."""
     items = materialize(items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct())
     (size,) = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
     blocks = max(1, math.ceil((size or 0) / block_bytes))

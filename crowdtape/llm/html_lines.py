@@ -38,6 +38,7 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 TELLING_ATTRIBUTE = re.compile("class|id|role|style|itemprop", re.I)
+OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 RAW_TEXT_ENDS = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.I) for name in RAW_TEXT}
 
 
@@ -86,7 +87,7 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         if text and not self._open[-1][1] & (SKIPPED | IN_HEADER):
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             if not self._open[-1][1] & LINK:
                 self._unlinked.append(self._pieces[-1])
 

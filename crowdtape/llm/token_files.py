@@ -62,7 +62,7 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
 
 
 def _global_counts(tokenized: DataFrame) -> np.ndarray:
-    """How often each id occurs in the corpus. The driver gets at most one row per id of the vocabulary."""
+    """How often each id occurs in the corpus. At most one row is collected per id of the vocabulary."""
     rows = map_batches(tokenized, _count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     ids = rows["id"].to_numpy()
     counts = np.zeros(ids.max(initial=0) + 1, np.int64)

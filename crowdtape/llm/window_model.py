@@ -17,7 +17,7 @@ from crowdtape.llm.arrays import at_every_byte, balanced, bounds_of, byte_length
 from crowdtape.llm.words import ALPHANUMERIC, LOW_BYTES, ODD_MULTIPLIER, Words
 
 GRAM_BYTES = (4, 8)
-WINDOWS_AT_ONCE = 2048
+WINDOWS_AT_ONCE, GRAMS_AT_ONCE = 2048, 2**14
 
 # A bad window is not isolated if one in so many is bad.
 USUAL_SPACING = 8
@@ -94,7 +94,10 @@ class WindowModel:
         size, bounds = self.settings.vector_size, bounds_of(counts)
         inputs = np.zeros((len(rows) + 1, 2 * size), np.float32)
         inputs[:-1, :size] = self.word_vectors.take(rows, axis=0)
-        inputs[:-1, size:] = np.add.reduceat(self.gram_vectors.take(grams, axis=0), bounds[:-1])
+        for first in range(0, len(grams), GRAMS_AT_ONCE):
+            vectors = self.gram_vectors.take(grams[first : first + GRAMS_AT_ONCE], axis=0)
+            words = slice(np.searchsorted(bounds, first, "right") - 1, np.searchsorted(bounds, first + len(vectors)))
+            inputs[words, size:] += np.add.reduceat(vectors, np.maximum(bounds[words] - first, 0))
         inputs[:-1, size:] /= np.sqrt(counts, dtype=np.float32)[:, None]
         return inputs
 

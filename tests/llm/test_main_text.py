@@ -40,8 +40,10 @@ def test_alignment_is_a_longest_common_subsequence(ours, theirs, max_cells):
         ('<main class="sidebar"><div class="has-sidebar">in</div><div id="comments"><article>no', ["in"]),
         ('<p hidden>no</p><p style="display: none">no</p><p>cut <a href="/o', ["cut"]),
         ("<div><a>Home</a> | <a>News</a></div><h1><a>Title</a></h1>", ["Title"]),
+        ("a&#" + "9" * 5000 + ";b", ["a\ufffdb"]),
         ("<form>no<main><p><a>A source</a></p></main></form>", ["A source"]),
     ],
+    ids=lambda value: str(value)[:20],
 )
 def test_lines_of_a_page(source, lines):
     assert [line for line, _ in text_lines(source)] == lines
