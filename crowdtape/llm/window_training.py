@@ -105,11 +105,17 @@ class _Adam:
             self._weights[name] -= rate * mean / (1 - MOMENTUM**self._steps) / scale
 
 
-def _isolation_discount(model: WindowModel, texts: pa.Array, labels: np.ndarray) -> float:
-    """The smallest discount that errs about as little as any. It is 0 unless clean texts have bad windows by chance."""
+def _calibrate(model: WindowModel, texts: pa.Array, labels: np.ndarray) -> None:
+    """Adjust the network, which has seen only spoiled windows, to whole texts.
+
+    If nearly all positive texts clear the boundary by a margin, it moves a third of the way towards them. The
+    discount is the smallest that errs about as little as any: 0, unless clean texts have bad windows by chance.
+    """
+    margin = np.quantile(model.peaks(texts.filter(labels == 1))[0], 0.01)
+    model.weights["bias"] -= max(margin, 0) / 3
     peak, isolation = model.peaks(texts)
     errors = np.array([((peak > discount * isolation) != labels).sum() for discount in DISCOUNTS])
-    return DISCOUNTS[np.argmax(errors <= errors.min() + len(labels) / 500)]
+    model.isolation_discount = DISCOUNTS[np.argmax(errors <= errors.min() + len(labels) / 500)]
 
 
 def train_window_model(texts: pa.Array, labels: np.ndarray, settings: Settings = Settings()) -> WindowModel | None:
@@ -138,5 +144,5 @@ def train_window_model(texts: pa.Array, labels: np.ndarray, settings: Settings =
         np.subtract.at(model.word_vectors, rows, moves[:, :size])
         gram_moves = moves[:, size:] / np.sqrt(counts, dtype=np.float32)[:, None]
         np.subtract.at(model.gram_vectors, grams, np.repeat(gram_moves, counts, axis=0))
-    model.isolation_discount = _isolation_discount(model, texts, labels)
+    _calibrate(model, texts, labels)
     return model
