@@ -92,3 +92,21 @@ def test_a_tree_brings_new_votes_but_keeps_the_flat_text_of_its_own_run(spark, w
     archives.unpack_threads(warehouse, threads, frame(spark, "raw_posts", [post(1, 1, "p1")]))
     archives.load_unpacked_threads(warehouse)
     assert tuples(views.named_comments(warehouse.snapshot()), "body", "score") == [("first text", 9)] * 100
+
+
+def test_refetched_trees_replace_only_texts_that_were_first_stored_from_a_later_run(spark, sample_dir, warehouse):
+    def table(name):
+        return spark.read.parquet(f"{sample_dir}/{name}.parquet")
+
+    def stored():
+        rows = tuples(warehouse.read(tables.COMMENTS), "id", "first_seen.batch_id", "body")
+        return {id: first for id, *first in rows}
+
+    with warehouse.transaction() as transaction:
+        upsert_comments(transaction, table("raw_comments"))
+    before = stored()
+    archives.unpack_threads(warehouse, table("refetched_threads"), table("raw_posts"))
+    archives.load_unpacked_threads(warehouse)
+    after = stored()
+    assert warehouse.read(tables.COMMENTS).count() == warehouse.read(tables.COMMENT_VOTES).count() == len(after)
+    assert all(after[id] == first or after[id][0] < first[0] for id, first in before.items())

@@ -282,3 +282,10 @@ def test_pooling_repeats_until_few_pools_are_left_and_changes_no_rate(spark, con
     monkeypatch.setattr(isotonic, "rising_rates", lambda *args: sizes.append(args[0].count()) or rising_rates(*args))
     assert_rows(tuples(rising_rates(points, few_pools=10)), in_two_steps)
     assert len(sizes) > 1 and sizes[-1] < 100
+
+
+def test_word_senses_beat_the_stop_list_on_hand_labels(spark, sample_dir):
+    labels = spark.read.parquet(f"{sample_dir}/mention_labels.parquet").withColumnRenamed("is_stock", "truth")
+    rows = learning.ticker_disambiguation(spark, sample_dir).join(labels, ["kind", "id", "ticker"]).toPandas()
+    stopped = rows.ticker.isin([row["symbol"] for row in ask(sample_dir, "FROM stop_symbols")])
+    assert (rows.is_stock == rows.truth).mean() > (stopped != rows.truth).mean()
