@@ -8,7 +8,7 @@ from functools import lru_cache
 from html import unescape
 
 # What the enclosing elements say about a line. SKIPPED text, such as a menu or a script, yields no line.
-SKIPPED, IN_MAIN, IN_ARTICLE, PROSE, IN_HEADER, HEADING, LINK = 1, 2, 4, 8, 16, 32, 64
+SKIPPED, IN_MAIN, IN_ARTICLE, IN_CONTENT, PROSE, IN_HEADER, HEADING, LINK = (1 << bit for bit in range(8))
 
 # HTML elements by their role.
 INLINE = frozenset(
@@ -31,6 +31,8 @@ FURNITURE_WORDS = frozenset(
     "pagination popup promo related replies search share sidebar social sponsor sponsored subscribe".split()
 )
 DESCRIPTIVE_WORDS = frozenset("category closed enabled has layout no open tag with without".split())
+# A class or id made of only these words, such as "entry-content", suggests the article.
+CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 
 # A comment, a tag (closing slash, name, attributes) or a declaration. Each may be cut off by the end of the page.
 MARKUP = re.compile(
@@ -65,6 +67,8 @@ def _marks_within(outer: int, tag: str, attribute_text: str) -> int:
         return outer | (IN_HEADER if outer & (IN_MAIN | IN_ARTICLE) else SKIPPED)
     if tag == "article" or attributes.get("itemprop") == "articlebody":
         return outer & ~PROSE | IN_ARTICLE
+    if tag != "body" and any(CONTENT_WORDS.issuperset(re.split("[-_]+", name)) for name in names.split()):
+        outer |= IN_CONTENT
     if tag in HEADINGS:
         return outer & ~IN_HEADER | PROSE | HEADING
     return outer | (PROSE if tag in PROSE_TAGS else LINK if tag == "a" else 0)
@@ -72,7 +76,7 @@ def _marks_within(outer: int, tag: str, attribute_text: str) -> int:
 
 def is_certain(marks: int) -> bool:
     """Whether the markup leaves no doubt that a line is main text."""
-    return bool(marks & PROSE and marks & (IN_ARTICLE | IN_MAIN))
+    return bool(marks & PROSE and marks & (IN_ARTICLE | IN_MAIN | IN_CONTENT))
 
 
 class _Page:
@@ -116,10 +120,21 @@ class _Page:
             self._depths[closed] -= 1
 
 
+def _marked_part(lines: list[tuple[str, int]]) -> list[tuple[str, int]]:
+    """The article, or else the main part. A mere name counts only if it covers most of the text."""
+    for part in (IN_ARTICLE, IN_MAIN):
+        if marked := [line for line in lines if line[1] & part]:
+            return marked
+    named = [place for place, (_, marks) in enumerate(lines) if marks & IN_CONTENT]
+    if 2 * sum(len(lines[place][0]) for place in named) <= sum(len(line) for line, _ in lines):
+        return lines
+    return [line for line in lines[: named[0]] if line[1] & HEADING] + [lines[place] for place in named]
+
+
 def text_lines(html: str) -> list[tuple[str, int]]:
     """Each block of text with its marks, in page order: references decoded, white space collapsed, none empty.
 
-    If the page marks its article, or else its main part, only the lines inside are returned.
+    If the page marks its article, only the lines inside are returned.
     """
     page, position = _Page(), 0
     while found := MARKUP.search(html, position):
@@ -137,5 +152,4 @@ def text_lines(html: str) -> list[tuple[str, int]]:
             page.open(tag, attributes)
     page.add_text(html[position:])
     page.end_line()
-    marked = ([line for line in page.lines if line[1] & part] for part in (IN_ARTICLE, IN_MAIN))
-    return next(filter(None, marked), page.lines)
+    return _marked_part(page.lines)

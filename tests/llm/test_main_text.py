@@ -41,6 +41,8 @@ def test_alignment_is_a_longest_common_subsequence(ours, theirs, max_cells):
         ('<p hidden>no</p><p style="display: none">no</p><p>cut <a href="/o', ["cut"]),
         ("<div><a>Home</a> | <a>News</a></div><h1><a>Title</a></h1>", ["Title"]),
         ("a&#" + "9" * 5000 + ";b", ["a\ufffdb"]),
+        ('no<h1>Title</h1><div class="entry-content"><p>The whole story</div>no', ["Title", "The whole story"]),
+        ('<p class="text">Short</p><p>The rest of the story', ["Short", "The rest of the story"]),
         ("<form>no<main><p><a>A source</a></p></main></form>", ["A source"]),
     ],
     ids=lambda value: str(value)[:20],

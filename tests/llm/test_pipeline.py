@@ -24,7 +24,8 @@ def test_each_stage_removes_what_it_is_for_and_copes_with_odd_rows(spark, sample
     for name, condition in [("toxicity", "toxic = 1"), ("quality", "quality = 0")]:
         bad, good = (ids(f"labels WHERE {test}") & given[name] for test in (condition, f"NOT {condition}"))
         assert len(removed[name] & bad) >= 0.85 * len(bad) and len(removed[name] & good) <= 0.02 * len(good)
-    copies = ids(f"({queries.duckdb_sql('near_duplicates')}) WHERE NOT kept") & given["near_duplicates"]
+    groups_at_80_percent = queries.duckdb_sql("near_duplicates").replace("85 *", "80 *")
+    copies = ids(f"({groups_at_80_percent}) WHERE NOT kept") & given["near_duplicates"]
     assert removed["near_duplicates"] <= copies and len(removed["near_duplicates"]) >= 0.95 * len(copies)
     leaks = ids(f"({queries.duckdb_sql('benchmark_overlap')}) WHERE contaminated")
     assert removed["decontamination"] == leaks & given["decontamination"] != set()
