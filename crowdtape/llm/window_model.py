@@ -16,7 +16,7 @@ from crowdtape.llm import gru
 from crowdtape.llm.arrays import at_every_byte, balanced, bounds_of, byte_lengths, flat_bytes, owners, ranges
 from crowdtape.llm.words import ALPHANUMERIC, LOW_BYTES, ODD_MULTIPLIER, Words
 
-GRAM_BYTES = (4, 8)
+GRAM_BYTES = (4, 6)
 WINDOWS_AT_ONCE, GRAMS_AT_ONCE = 2048, 2**14
 
 # A bad window is not isolated if one in so many is bad.
@@ -36,7 +36,7 @@ class Settings:
     steps: int = 200
     batch_texts: int = 32
     learning_rate: float = 0.01
-    vector_rate: float = 0.3
+    vector_rate: float = 1.0
     word_dropout: float = 0.25
     label_noise: float = 0.02
     seed: int = 0

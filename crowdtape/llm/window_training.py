@@ -17,7 +17,7 @@ from crowdtape.llm.window_model import Settings, WindowModel, Windows, character
 
 # A telling word or n-gram is taken to have this share of positive texts. It must beat chance by so many nats.
 TELLING_PRECISION = 0.95
-TELLING_MARGIN = 4.0
+TELLING_MARGIN = 5.0
 
 MOMENTUM, SCALE_MOMENTUM = 0.9, 0.99
 MOST_RESPELLED = 0.6
@@ -61,6 +61,11 @@ def _initial_model(windows: Windows, labels: np.ndarray, settings: Settings) ->
     model = WindowModel(windows.terms.filter(known), settings)
     model.word_vectors[1:, 0] = _head_start(word_counts)[known]
     model.gram_vectors[:, 0] = _head_start(_tally(grams_by_text, labels, len(model.gram_vectors)))
+    # One state of each direction starts out following the head starts, so the first worst windows are plausible.
+    model.weights["input"][:, 2, :: settings.vector_size, 0] = 0.5
+    model.weights["heads"] *= 0.1
+    model.weights["heads"][:, 0] = 2.0
+    model.weights["bias"] -= 1.0
     return model
 
 
