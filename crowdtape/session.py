@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     # The default INT96 encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A table has a folder per day. A year of them is listed faster directly than by a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Streams and iterations repeat the same plans, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of plans.

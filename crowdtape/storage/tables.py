@@ -26,8 +26,8 @@ def creation_day() -> Column:
 
 
 def score_period() -> Column:
-    """Scores lie by their item's day, so a rescore leaves old days alone. Imported ones lie by the week of scoring."""
-    return F.coalesce("item_date", utc_week("scored_at"))
+    """Scores lie by their item's week, so a rescore leaves old weeks alone. Imported ones lie by week of scoring."""
+    return F.coalesce(F.trunc("item_date", "week"), utc_week("scored_at"))
 
 
 def calendar_month() -> Column:

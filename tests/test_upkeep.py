@@ -106,9 +106,9 @@ def test_scoring_reads_text_only_from_days_with_due_items(spark, filled, scorer,
 
 
 def test_a_rescore_leaves_the_scores_of_old_items_in_their_files(filled, scorer):
-    old = filled.snapshot().paths(tables.POST_SCORES, ["2024-01-02"])
+    old = filled.snapshot().paths(tables.POST_SCORES, ["2024-01-01"])
     assert score_items(filled, "post", scorer, CLOCK, "rescore") == {"post_scores": 1}
-    assert filled.snapshot().paths(tables.POST_SCORES, ["2024-01-02"]) == old != []
+    assert filled.snapshot().paths(tables.POST_SCORES, ["2024-01-01"]) == old != []
 
 
 def test_landed_text_is_shuffled_once_to_find_what_is_due(spark, sample_dir, configure):
