@@ -5,7 +5,8 @@
    inverted lists, which keeps common passages from bringing unrelated texts together.
 3. Every member of a list is compared with the list's pivot, its most typical member. That settles a large
    group of copies in linear work.
-4. Members that this left apart are compared with all the others, in tiles of bounded size.
+4. Members that this left apart drop out if too many of their shingles are theirs alone. The rest are compared
+   with all the others, in tiles of bounded size.
 
 A comparison estimates the similarity from the sketch of the union, and then verifies it on the full sets.
 """
@@ -31,7 +32,7 @@ from crowdtape.storage.scratch import materialize, result_of
 SKETCHED = "doc_id long, n_shingles long, fingerprint binary, sketch array<long>"
 LINKS = "src long, dst long"
 BLOCK_SHINGLES = 2**20
-LINKS_PER_BATCH = 2**14
+LINKS_PER_BATCH, LINKS_PER_TASK = 2**14, 2**20
 
 
 def _fingerprints(sets: list[np.ndarray]) -> list[bytes]:
@@ -119,7 +120,7 @@ def _tiled(members: DataFrame, block_nodes: int) -> DataFrame:
     own = F.when(probe | (F.col("rest_blocks") == 0), F.pmod(dealt, probing))
     met = probing + F.when(probe, F.col("rest_blocks")).otherwise(0)
     return (
-        look_up(members, circles, "circle")
+        look_up(members, circles.where(probing > 0), "circle")
         .withColumn("block", own.otherwise(probing + F.pmod(dealt, F.col("rest_blocks"))))
         .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .select(*members.columns, block, F.least(block, other).alias("row"), F.greatest(block, other).alias("column"))
@@ -171,6 +172,44 @@ def _left_apart(lists: DataFrame, pivot_links: DataFrame) -> DataFrame:
     return members.distinct().withColumn("probe", F.col("label") != F.col("circle"))
 
 
+def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for batch in by_bytes(batches, "shingles"):
+        data, bounds = flat_bytes(batch["shingles"])
+        yield [np.repeat(batch["node"].to_numpy(), np.diff(bounds) // 8), data.view(np.int64)]
+
+
+def _with_a_chance(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The members that can reach the threshold even though some of their shingles are `private` to them.
+
+    This takes linear work and rules out all pages of one template that each fill in something of their own.
+    """
+    shingles = map_batches(sets.join(members, "node", "left_semi"), _spell_out, "node long, shingle long")
+    holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    private = holders.where(F.col("node") == F.col("last")).groupBy("node").agg(F.count("*").alias("private"))
+    counted = materialize(members.join(private, "node", "left").fillna({"private": 0}))
+    least = counted.groupBy("circle").agg(F.min("private").alias("fewest"), F.min("n_shingles").alias("smallest"))
+    sharable = F.col("n_shingles") - F.col("private")
+    least_union = F.col("n_shingles") + F.greatest("fewest", F.col("smallest") - sharable)
+    return look_up(counted, least, "circle").where(100 * sharable >= percent * least_union).select(members.columns)
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Replace a task's links by links from each node straight to the smallest that they connect it with."""
+    links = np.hstack([np.zeros((2, 0), np.int64), *([batch["src"], batch["dst"]] for batch in batches)])
+    nodes, ends = np.unique(links, return_inverse=True)
+    root = np.arange(len(nodes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    yield [nodes, nodes[root]]
+
+
+def _flattened(links: DataFrame) -> DataFrame:
+    """The same components with shorter paths, which spares the distributed search most of its passes."""
+    return map_batches(links.coalesce(links.count() // LINKS_PER_TASK + 1), _stars, LINKS)
+
+
 def _groups(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     sketched = materialize(map_batches(ids_and_texts(docs), _sketch, SKETCHED, similarity), HASHES)
     nodes = materialize(_distinct_sets(sketched), HASHES)
@@ -178,9 +217,10 @@ def _groups(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFr
     sets = materialize(_full_sets(docs, nodes.join(lists, "node", "left_semi"), similarity), HASHES)
 
     pivot_links = _verified_links(_around_pivots(lists), sets, similarity, block_nodes)
-    other_links = _verified_links(materialize(_left_apart(lists, pivot_links)), sets, similarity, block_nodes)
+    apart = materialize(_with_a_chance(materialize(_left_apart(lists, pivot_links)), sets, similarity.percent))
+    links = pivot_links.union(_verified_links(apart, sets, similarity, block_nodes))
 
-    grouped = connected_components(nodes.select("node", "fingerprint", "doc_id"), pivot_links.union(other_links))
+    grouped = connected_components(nodes.select("node", "fingerprint", "doc_id"), _flattened(links))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("smallest"))
     by_set = look_up(grouped, smallest, "component").select("fingerprint", "smallest")
     component = F.coalesce("smallest", "doc_id")

@@ -67,14 +67,27 @@ def test_groups_equal_brute_force_on_odd_rows_chains_and_loose_families(spark):
     assert Counter(map(tuple, found)) == Counter(brute_force(rows, 85))
 
 
-def test_a_large_family_is_settled_by_its_pivot_and_one_row_stays(spark, monkeypatch):
-    tiled, tile_rows = near_duplicates._tiled, []
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many sets each step of comparisons sends to its tiles."""
+    tiled, counts = near_duplicates._tiled, []
 
     def counted(*arguments):
-        tile_rows.append(tiled(*arguments).count())
+        counts.append(tiled(*arguments).count())
         return tiled(*arguments)
 
     monkeypatch.setattr(near_duplicates, "_tiled", counted)
+    return counts
+
+
+def test_pages_of_one_template_just_under_the_threshold_are_not_compared_in_pairs(spark, tile_rows):
+    template = prose(100, 9)
+    rows = [(key, f"{template} " + " ".join(f"field{key}x{place}" for place in range(10))) for key in range(1500)]
+    assert near_duplicate_groups(documents(spark, rows), Similarity(85)).where("kept").count() == len(rows)
+    assert tile_rows[-1] == 0
+
+
+def test_a_large_family_is_settled_by_its_pivot_and_one_row_stays(spark, tile_rows):
     original = prose(300, 6)
     family = [(100 + seed, edited(original, seed % 3, seed)) for seed in range(1500)]
     kept = drop_near_duplicates(documents(spark, ODD_ROWS[:-1] + family, clashing=["kept", "row"]))
