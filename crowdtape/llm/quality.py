@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crowdtape.llm.arrays import balanced, by_bytes, byte_lengths
 from crowdtape.llm.discriminant import Discriminant
 from crowdtape.llm.labels import binary_labels
-from crowdtape.llm.tasks import ids_and_texts, map_batches, ship_library
+from crowdtape.llm.tasks import ids_and_texts, map_batches, prepare_workers
 from crowdtape.llm.text_statistics import STATISTICS, text_statistics
 from crowdtape.operators.joins import fits_broadcast
 from crowdtape.storage.scratch import materialize
@@ -51,7 +51,7 @@ def fit_quality(
 
 
 def _quality(docs: DataFrame, model: Discriminant) -> Column:
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
     def quality(texts: pa.Array) -> pa.Array:

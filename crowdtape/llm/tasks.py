@@ -19,6 +19,9 @@ from crowdtape.operators.joins import broadcast_if_small
 from crowdtape.operators.partitions import spread
 from crowdtape.storage.scratch import new_folder
 
+# A task holds several copies of a batch outside the JVM's heap, so Spark's default of 64 MB is costly with texts.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 10**6
+
 # Parquet looks at the size of a row group every hundred rows, too seldom for rows of a megabyte.
 LARGE_ROWS = {"parquet.block.size": str(32 * 2**20), "parquet.page.size.row.check.min": "1"}
 # Hashes do not compress, and a dictionary of them only costs time.
@@ -27,7 +30,14 @@ HASHES = {"compression": "none", "parquet.enable.dictionary": "false"}
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and keep the session's Arrow batches small unless it has set their size itself."""
+    _ship_library(spark)
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, so that a worker keeps its tokenizer between tasks."""
     if spark.sparkContext in _shipped:
         return
@@ -46,13 +56,14 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, step: Callable[..., Iterator[list]], schema: str, *arguments) -> DataFrame:
     """Run `step(batches, *arguments)` on each partition. It yields lists of columns in the order of `schema`."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in step(batches, *arguments):
             yield pa.record_batch(columns, schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, declared)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.llm.arrays import BATCH_BYTES, balanced, byte_lengths
-from crowdtape.llm.tasks import ship_library
+from crowdtape.llm.tasks import prepare_workers
 from crowdtape.llm.tokenizing import load_encoder
 
 
@@ -21,7 +21,7 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str, batch_bytes: int = B
     A null or empty text counts 0. Every row is answered, repeated ones too, and an empty table stays empty.
     Other columns pass through, except that those named like the two results are replaced.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("long")
     def count_tokens(texts: pa.Array) -> pa.Array:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdtape.llm.labels import binary_labels
-from crowdtape.llm.tasks import ship_library
+from crowdtape.llm.tasks import prepare_workers
 from crowdtape.llm.window_model import Settings, WindowModel
 from crowdtape.llm.window_training import train_window_model
 from crowdtape.operators.joins import union_all
@@ -56,7 +56,7 @@ def fit_toxicity(
 def _toxicity(docs: DataFrame, model: WindowModel | None) -> Column:
     if model is None:
         return F.lit(0.0)
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
