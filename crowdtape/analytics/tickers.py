@@ -33,8 +33,7 @@ def without_twins(items: DataFrame) -> tuple[DataFrame, DataFrame]:
 def themes(items: DataFrame, one_in: int = 20) -> DataFrame:
     """Each ticker's cluster. Two tickers are linked if at least two of their items, and one in `one_in`, name both."""
     twins, reduced = without_twins(items)
-    either = F.col("items_a") + F.col("items_b") - F.col("together")
-    close = co_occurrence(reduced)[1].where(F.col("together") * one_in >= either).select("ticker_a", "ticker_b")
+    close = co_occurrence(reduced, one_in=one_in)[1].select("ticker_a", "ticker_b")
     links = close.union(twins.dropna()).toDF("src", "dst")
     members = connected_components(twins.select(F.col("ticker").alias("node")), links).toDF("ticker", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))

@@ -1,17 +1,20 @@
-"""Exact counts of the ticker pairs that share at least two items.
+"""Exact counts of the ticker pairs that share at least two items, or a given part of their items.
 
 Nearly all items name a handful of tickers, and their few pairs are summed inside the scanning task. But one
 pasted stock screen can name thousands, and listing all of its pairs would be quadratic. Such wide items go
-through a prefix filter (Chaudhuri et al., ICDE 2006): every ticker is withheld from its widest item. A pair
-that shares two items is still found in the narrower one, and the one item that it can have missed is added
+through a prefix filter (Chaudhuri et al., ICDE 2006): a ticker that must share n items with a partner is withheld
+from its n - 1 widest. The pair is still found in a narrower one, and the items that it can have missed are added
 by a lookup. What is left of a wide item is spread over the cluster, one task input per ticker.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdtape.functions.fields import or_zero
+from crowdtape.operators.joins import look_up
+from crowdtape.operators.ordered import in_order
 from crowdtape.storage.scratch import Saved, materialize
 
 NARROW_ITEM_TICKERS = 32
@@ -37,32 +40,62 @@ def _per_side(pairs: DataFrame, by_ticker: DataFrame, name: str) -> DataFrame:
     return pairs
 
 
-def _count_with_wide(narrow: DataFrame, wide: DataFrame) -> DataFrame:
+def _enough(together: Column, both: Column, one_in: int | None) -> Column:
+    """Whether sharing so many items suffices for two tickers whose numbers of items add up to `both`."""
+    return (together >= 2) & (together * one_in >= both - together if one_in else F.lit(True))
+
+
+def _withheld(members: DataFrame, one_in: int | None) -> DataFrame:
+    """Each `ticker` with every `basket` that it can skip. A basket that stands for several items withholds nothing."""
+    needed = F.greatest(F.lit(2), F.ceil(F.col("named") / one_in)) if one_in else F.lit(2)
+    chunk = F.struct("basket.width", F.substring("basket.digest", 1, 2).alias("stretch"))
+    single = members.where(F.col("items") == 1)
+    counted = in_order(single, ["ticker"], ["basket"], chunk, lambda rows, line: line.with_running_total(rows, "items"))
+    place_from_widest = F.col("group_total") - F.col("running_total") + 1
+    return counted.where(place_from_widest < needed).select("ticker", "basket")
+
+
+def _wide_partners(members: DataFrame, one_in: int | None) -> DataFrame:
+    """Like `_with_partners`, without those that are named too much more or less often to share enough."""
+    tickers = F.sort_array(F.collect_list(F.struct("ticker", "named"))).alias("tickers")
+    own = F.col("ticker_a.named")
+    comparable = F.filter("partners", lambda other: _enough(F.least(own, other.named), own + other.named, one_in))
+    anchored = _with_partners(members.groupBy("basket", "items").agg(tickers))
+    return anchored.select("ticker_a.ticker", "items", comparable["ticker"]).toDF(*anchored.columns)
+
+
+def _with_missed(found: DataFrame, members: DataFrame, withheld: DataFrame, one_in: int | None) -> DataFrame:
+    """The pairs that can still share enough, with their full counts.
+
+    Whatever a pair has missed was withheld from its `holder`, the one of the two that skips the narrower basket.
+    """
+    cuts = withheld.groupBy("ticker").agg(F.struct(F.min("basket").alias("narrowest"), F.count("*").alias("baskets")))
+    a_holds = F.coalesce(F.col("cut_a.narrowest") <= F.col("cut_b.narrowest"), F.col("cut_a").isNull())
+
+    def either(if_a_holds: str, if_b_holds: str) -> Column:
+        return F.when(a_holds, F.col(if_a_holds)).otherwise(F.col(if_b_holds))
+
+    roles = {"holder": either("ticker_a", "ticker_b"), "ticker": either("ticker_b", "ticker_a")}
+    return (
+        _per_side(found, cuts, "cut")
+        .withColumns({**roles, "skipped": either("cut_a.baskets", "cut_b.baskets")})
+        .where(_enough(F.col("together") + or_zero("skipped"), F.col("items_a") + F.col("items_b"), one_in))
+        .join(withheld.withColumnRenamed("ticker", "holder"), "holder", "left")
+        .join(members, ["basket", "ticker"], "left")
+        .groupBy("ticker_a", "ticker_b", "items_a", "items_b")
+        .agg((F.max("together") + F.count("items")).alias("together"))
+    )
+
+
+def _count_with_wide(narrow: DataFrame, wide: DataFrame, tickers: DataFrame, one_in: int | None) -> DataFrame:
     # Equal baskets were merged, so width and content hash order the wide ones strictly.
     basket = F.struct(F.size("tickers").alias("width"), F.sha2(F.array_join("tickers", " "), 256).alias("digest"))
-    members = materialize(
-        wide.withColumn("basket", basket).select("basket", "items", F.explode("tickers").alias("ticker"))
-    )
-    # A basket that stands for two items is evidence enough for all of its pairs, and withholds nothing.
-    widest = materialize(members.where(F.col("items") == 1).groupBy("ticker").agg(F.max("basket").alias("widest")))
-    trimmed = (
-        members.join(widest, "ticker", "left")
-        .where(~F.col("basket").eqNullSafe(F.col("widest")))
-        .groupBy("basket", "items")
-        .agg(F.sort_array(F.collect_list("ticker")).alias("tickers"))
-    )
-    found = _count_partners(_with_partners(narrow).unionByName(_with_partners(trimmed).hint("rebalance")))
-
-    # Of the two withheld baskets only the narrower can hold both tickers.
-    a_is_narrower = F.col("widest_a") <= F.col("widest_b")
-    probes = _per_side(found, widest, "widest").withColumns(
-        {
-            "basket": F.when(a_is_narrower, F.col("widest_a")).when(~a_is_narrower, F.col("widest_b")),
-            "ticker": F.when(a_is_narrower, F.col("ticker_b")).otherwise(F.col("ticker_a")),
-        }
-    )
-    together = F.col("together") + F.coalesce("items", F.lit(0))
-    return probes.join(members, ["basket", "ticker"], "left").select("ticker_a", "ticker_b", together.alias("together"))
+    members = wide.withColumn("basket", basket).select("basket", "items", F.explode("tickers").alias("ticker"))
+    members = materialize(look_up(members, tickers.withColumnRenamed("items", "named"), "ticker"))
+    withheld = materialize(_withheld(members, one_in))
+    trimmed = _wide_partners(members.join(withheld, ["ticker", "basket"], "left_anti"), one_in)
+    found = _count_partners(_with_partners(narrow).unionByName(trimmed.hint("rebalance")))
+    return _with_missed(_per_side(found, tickers, "items"), members, withheld, one_in)
 
 
 def _count_baskets(items: DataFrame) -> DataFrame:
@@ -71,23 +104,26 @@ def _count_baskets(items: DataFrame) -> DataFrame:
     return baskets.agg(F.count("*").alias("items"))
 
 
-def co_occurrence(items: DataFrame, narrow_limit: int = NARROW_ITEM_TICKERS) -> tuple[DataFrame, DataFrame]:
+def co_occurrence(
+    items: DataFrame, narrow_limit: int = NARROW_ITEM_TICKERS, one_in: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """From one row per item with its distinct `tickers`: a table of tickers and a table of pairs.
 
     Tickers have `ticker` and `items`. Pairs have `ticker_a` before `ticker_b`, the items that they have
-    `together` (at least two), `items_a`, `items_b`, `lift` and `jaccard`.
+    `together` (at least two), `items_a`, `items_b`, `lift` and `jaccard`. With `one_in`, a pair must also be
+    together in at least one in so many of the items that name either.
     """
     is_wide = F.size("tickers") > narrow_limit
     baskets = Saved(_count_baskets(items), items=F.sum("items"), wide=F.count_if(is_wide))
     spread = baskets.rows.select(F.explode("tickers").alias("ticker"), "items")
     tickers = materialize(spread.groupBy("ticker").agg(F.sum("items").alias("items")))
     if baskets.measures["wide"]:
-        pairs = _count_with_wide(baskets.rows.where(~is_wide), baskets.rows.where(is_wide))
+        pairs = _count_with_wide(baskets.rows.where(~is_wide), baskets.rows.where(is_wide), tickers, one_in)
     else:
-        pairs = _count_partners(_with_partners(baskets.rows))
+        pairs = _per_side(_count_partners(_with_partners(baskets.rows)), tickers, "items")
 
     together, items_a, items_b = F.col("together"), F.col("items_a"), F.col("items_b")
-    return tickers, _per_side(pairs.where(together >= 2), tickers, "items").select(
+    return tickers, pairs.where(_enough(together, items_a + items_b, one_in)).select(
         "ticker_a",
         "ticker_b",
         together,

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from crowdtape.analytics.peers import correlated_peers, overlap_candidates, shared_audiences
 from crowdtape.analytics.tickers import themes, without_twins
+from crowdtape.models.topics import peer_buckets
+from crowdtape.operators import cooccurrence
 from crowdtape.operators.cooccurrence import co_occurrence
+from crowdtape.operators.ordered import HOT_GROUP_ROWS
 from crowdtape.operators.tiles import compare_in_tiles
 from crowdtape.plans import tickers
 from tests.support import ask, assert_rows, tuples
@@ -37,6 +40,44 @@ def test_one_huge_item_counts_fully_without_its_pairs_being_listed(spark):
     assert_pair_counts(spark, [screen, ["T1", "T99999", "other"]], {("T1", "T99999"): 2})
 
 
+@pytest.mark.parametrize(("one_in", "hot_rows"), [(4, 1000), (9, 20)])
+def test_pairs_that_share_a_part_of_their_items_are_exact(spark, configure, one_in, hot_rows):
+    configure({HOT_GROUP_ROWS: hot_rows})
+    rng, names = random.Random(3), [f"T{number}" for number in range(40)]
+    weights = [1 / rank for rank in range(1, 41)]
+    items = [sorted(set(rng.choices(names, weights, k=rng.choice([1, 3, 8, 20])))) for _ in range(150)]
+    items += items[:15]
+    named = Counter(name for item in items for name in item)
+    counts = Counter(pair for item in items for pair in combinations(item, 2))
+    close = {(a, b): n for (a, b), n in counts.items() if n >= 2 and n * one_in >= named[a] + named[b] - n}
+    assert 0 < len(close) < len(counts)
+    assert_pair_counts(spark, items, close, narrow_limit=3, one_in=one_in)
+
+
+def test_screens_that_are_a_small_part_of_the_talk_bring_no_candidates(spark, monkeypatch):
+    count_partners, listed = cooccurrence._count_partners, []
+
+    def counting(anchored):
+        listed.append(anchored.agg(F.sum(F.size("partners"))).first()[0])
+        return count_partners(anchored)
+
+    monkeypatch.setattr(cooccurrence, "_count_partners", counting)
+    couples = [(f"A{number}", f"B{number}") for number in range(300)]
+    screens = [[f"only{number}", *(name for couple in couples for name in couple)] for number in range(3)]
+    assert_pair_counts(spark, [*map(list, couples)] * 70 + screens, dict.fromkeys(couples, 73), one_in=20)
+    assert listed == [len(couples)]
+
+
+def test_comparisons_of_word_vectors_grow_linearly_even_if_all_share_a_word(spark):
+    def comparisons(count):
+        rows = [(f"T{number}", word, 1.0) for number in range(count) for word in ("stock", f"sector{number // 10}")]
+        buckets = peer_buckets(spark.createDataFrame(rows, "ticker string, word string, weight double"), 2, 50)
+        assert buckets.count() == len(rows)
+        return sum(size**2 for (size,) in tuples(buckets.groupBy("word", "part").count(), "count"))
+
+    assert comparisons(4000) < 4.5 * comparisons(1000)
+
+
 def test_correlated_peers_are_exact_across_tiles(spark):
     rng = random.Random(4)
     series = {f"T{number}": {day: rng.uniform(-1, 1) for day in rng.sample(range(24), 16)} for number in range(14)}
