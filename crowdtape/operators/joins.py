@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-ROW_OVERHEAD_BYTES = 48
+ROW_OVERHEAD_BYTES, SLOT_BYTES = 48, 8
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -18,16 +18,30 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), parts)
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much room a value takes in a row, with all that is nested in it."""
+    content = zero = F.lit(0).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, zero, lambda total, element: total + _bytes_of(element, kind.elementType))
+    elif isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        content = _bytes_of(F.map_keys(value), keys) + _bytes_of(F.map_values(value), values)
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), zero)
+    return SLOT_BYTES + F.coalesce(content, zero)
+
+
 def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure a table of flat columns."""
-    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in rows.schema if f.dataType == StringType()]
-    row_bytes = sum(texts, F.lit(ROW_OVERHEAD_BYTES + 8 * len(rows.columns)))
+    """Measure a table."""
+    row_bytes = sum((_bytes_of(F.col(field.name), field.dataType) for field in rows.schema), F.lit(ROW_OVERHEAD_BYTES))
     (size,) = rows.agg(F.sum(row_bytes)).first()
     return (size or 0) <= max_bytes
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark a table of flat columns for broadcast if it fits; otherwise it is shuffled."""
+    """Mark a table for broadcast if it fits; otherwise it is shuffled."""
     return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
 
 
