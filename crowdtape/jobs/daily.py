@@ -87,6 +87,14 @@ def rows_fed_by(snapshot: Snapshot, days: Collection[str], items: DataFrame) ->
     return materialize(feeding.groupBy(KEY).agg(F.count("*").alias("items")))
 
 
-def read_daily(warehouse: Warehouse) -> DataFrame:
-    """The published series: `ticker`, `date`, `sentiment`, `count` and `weight_sum`."""
-    return warehouse.read(DAILY_SENTIMENT).drop("run")
+def read_daily(warehouse: Warehouse, first: date | None = None, last: date | None = None) -> DataFrame:
+    """The published series: `ticker`, `date`, `sentiment`, `count` and `weight_sum`.
+
+    Given a `first` or a `last` day, only the folders of those months are opened.
+    """
+    snapshot = warehouse.snapshot()
+    months = snapshot.partitions_between(DAILY_SENTIMENT, first or date.min, last or date.max)
+    series = snapshot.read(DAILY_SENTIMENT, months if first or last else None).drop("run")
+    if first:
+        series = series.where(F.col("date") >= first)
+    return series.where(F.col("date") <= last) if last else series

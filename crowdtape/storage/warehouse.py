@@ -13,6 +13,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -54,15 +55,18 @@ class ConcurrentWriteError(RuntimeError):
     """Another job published first. Nothing of this job is visible, and it can simply be run again."""
 
 
+def _version_file(root: Location, version: int) -> Location:
+    return root / f"versions/{version:012d}.json"
+
+
 class Snapshot:
-    """All tables as of one version, and the progress marks that were published with them."""
+    """All tables as of one version, and the progress marks that were published with them. Version 0 is empty."""
 
-    def __init__(self, root: Location):
+    def __init__(self, root: Location, version: int):
         self.spark = root.spark
         self._root = root
-        versions = (root / "versions").names()
-        content = json.loads((root / f"versions/{versions[-1]}").read_text()) if versions else {}
-        self.version: int = content.get("version", 0)
+        self.version = version
+        content = json.loads(_version_file(root, version).read_text()) if version else {}
         self.marks: dict[str, Any] = content.get("marks", {})
         self._folders: dict[str, dict[str, list[str]]] = content.get("tables", {})
         self._listed: dict[tuple[str, ...], DataFrame] = {}
@@ -71,6 +75,12 @@ class Snapshot:
         """The names of the table's partitions; none if it has no rows."""
         return sorted(self._folders.get(table.name, {}))
 
+    def partitions_between(self, table: Table, first: date, last: date) -> list[str]:
+        """The partitions that can hold the days from `first` to `last`. Each is named after its own first day."""
+        begun = [name for name in self.partitions(table) if name != UNDATED and name <= last.isoformat()]
+        earliest = max((name for name in begun if name <= first.isoformat()), default="")
+        return [name for name in begun if name >= earliest]
+
     def paths(self, table: Table, partitions: Iterable[str] | None = None) -> list[str]:
         """The Parquet folders that hold the table, or some of its partitions."""
         stored = self._folders.get(table.name, {})
@@ -109,8 +119,8 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot that also sees its own unpublished writes. Different tables may be written in parallel."""
 
-    def __init__(self, root: Location):
-        super().__init__(root)
+    def __init__(self, root: Location, version: int):
+        super().__init__(root, version)
         self._published = copy.deepcopy((self._folders, self.marks))
         self._made: list[WorkFolder] = []
 
@@ -151,7 +161,7 @@ class Transaction(Snapshot):
         try:
             draft = drafts / "version.json"
             draft.create(json.dumps({"version": version, "marks": self.marks, "tables": self._folders}).encode())
-            draft.move_to(self._root / f"versions/{version:012d}.json")
+            draft.move_to(_version_file(self._root, version))
         except FileExistsError as error:
             self.discard()
             raise ConcurrentWriteError(
@@ -172,10 +182,22 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root.rstrip("/"))
+        self._seen_version = 0
+
+    def _latest_version(self) -> int:
+        """Count on from the version seen last, so that a long-running stream does not list its whole history."""
+        version = self._seen_version
+        if not _version_file(self.root, version).exists():
+            names = (self.root / "versions").names()
+            version = int(names[-1].removesuffix(".json")) if names else 0
+        while _version_file(self.root, version + 1).exists():
+            version += 1
+        self._seen_version = version
+        return version
 
     def snapshot(self) -> Snapshot:
         """The latest published state, for reading several tables consistently."""
-        return Snapshot(self.root)
+        return Snapshot(self.root, self._latest_version())
 
     def read(self, table: Table) -> DataFrame:
         """The latest published rows of one table."""
@@ -184,7 +206,7 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish the writes made in the block when it ends, or none of them if it raises."""
-        transaction = Transaction(self.root)
+        transaction = Transaction(self.root, self._latest_version())
         try:
             yield transaction
         except Exception:

@@ -8,12 +8,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from crowdtape.jobs.daily import read_daily
+from crowdtape.operators.joins import fits_broadcast
 from crowdtape.session import run_together
 from crowdtape.sources.schemas import DATE, LONG, STRING, columns
 from crowdtape.storage import dimensions, scratch
+from crowdtape.storage.files import Location
 from crowdtape.storage.merge import compact, insert_missing, overwrite, upsert
-from crowdtape.storage.tables import AUTHORS
-from crowdtape.storage.warehouse import ConcurrentWriteError, Table
+from crowdtape.storage.tables import AUTHORS, DAILY_SENTIMENT
+from crowdtape.storage.warehouse import ConcurrentWriteError, Table, Warehouse
 from tests.support import tuples
 
 PRICES = Table("prices", columns(key=STRING, day=DATE, value=LONG), ("key",), lambda: F.col("day"))
@@ -77,6 +80,39 @@ def test_of_two_concurrent_writers_only_the_first_to_finish_publishes(warehouse,
     assert tuples(warehouse.read(NOTES)) == [("fast", MON, 2)]
 
 
+def test_a_reader_follows_other_writers_without_listing_the_history_again(spark, warehouse, monkeypatch):
+    writer = Warehouse(spark, warehouse.root.path)
+
+    def publish(*numbers):
+        for number in numbers:
+            with writer.transaction() as transaction:
+                transaction.marks["number"] = number
+
+    publish(1, 2)
+    assert warehouse.snapshot().version == 2
+    monkeypatch.setattr(Location, "names", lambda folder: pytest.fail(f"{folder.path} was listed"))
+    publish(3, 4, 5)
+    assert (warehouse.snapshot().version, warehouse.snapshot().marks) == (5, {"number": 5})
+
+
+def test_a_range_of_days_opens_only_its_months(spark, warehouse):
+    days = [date(2024, month, day) for month in (1, 2, 3, 4) for day in (1, 20)]
+    series = spark.createDataFrame([("ZQX", day, 0.5, 1, 1, 1) for day in days], DAILY_SENTIMENT.schema)
+    apply(warehouse, overwrite, DAILY_SENTIMENT, series)
+
+    middle = read_daily(warehouse, date(2024, 2, 10), date(2024, 3, 1))
+    assert tuples(middle, "date") == [(date(2024, 2, 20),), (date(2024, 3, 1),)]
+    assert {Path(file).parent.name for file in middle.inputFiles()} == {"period=2024-02-01", "period=2024-03-01"}
+    assert read_daily(warehouse, first=days[-1]).count() == read_daily(warehouse, last=days[0]).count() == 1
+    assert read_daily(warehouse, last=date(2023, 12, 31)).isEmpty()
+
+
+@pytest.mark.parametrize("value", ["text", "binary(text)", "sequence(1, 125)", "array(struct(text))", "map(id, text)"])
+def test_nested_values_count_towards_the_size_of_a_broadcast(spark, value):
+    side = spark.range(11).withColumn("text", F.lit("x" * 1000)).selectExpr(f"if(id > 0, {value}, null) AS value")
+    assert fits_broadcast(side, 12_000) and not fits_broadcast(side, 10_000)
+
+
 def test_compaction_keeps_the_rows_and_frees_the_old_folders(warehouse, rows):
     for number in range(3):
         apply(warehouse, insert_missing, NOTES, rows((str(number), MON, number)))
