@@ -11,6 +11,7 @@ system and split them for reading.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -37,6 +38,7 @@ DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 BLOCK_BYTES = 2**18
 MAX_SHARDS = 2**17
+NULL_ID = -(2**63)
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int) -> Iterator[list]:
@@ -71,12 +73,22 @@ def _global_counts(tokenized: DataFrame) -> np.ndarray:
 
 
 def _shard_limits(tokenized: DataFrame, shards: int) -> np.ndarray:
-    """The last `doc_id` of every shard but the final one."""
+    """The last `doc_id` of every shard but the final one. An id that fills several shards is repeated."""
     if shards == 1:
         return np.zeros(0, np.int64)
     shares = F.lit(np.arange(1, shards) / shards)
-    (limits,) = tokenized.agg(F.percentile_approx("doc_id", shares, max(1000, 4 * shards))).first()
-    return np.unique(np.array(limits or [], np.int64))
+    ids = F.coalesce("doc_id", F.lit(NULL_ID))
+    (limits,) = tokenized.agg(F.percentile_approx(ids, shares, max(1000, 4 * shards))).first()
+    return np.array(limits or [], np.int64)
+
+
+def _shards_of(doc_ids: pa.Array, payload: np.ndarray, bounds: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Each document's shard. The rows of an id that spans several are dealt to them in the order of their CRC-32."""
+    ids = doc_ids.fill_null(NULL_ID).to_numpy()
+    first, last = np.searchsorted(limits, ids, "left"), np.searchsorted(limits, ids, "right")
+    checksums, spanning = np.zeros(len(ids), np.int64), np.flatnonzero(last > first)
+    checksums[spanning] = [zlib.crc32(payload[bounds[row] : bounds[row + 1]]) for row in spanning]
+    return first + (checksums * (last - first + 1) >> 32)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], code: Code, shard_limits: np.ndarray) -> Iterator[list]:
@@ -84,7 +96,7 @@ def _encode(batches: Iterator[pa.RecordBatch], code: Code, shard_limits: np.ndar
         ids, bounds = _ids_of(batch)
         payload, byte_bounds, checkpoints = code.encode(ids, bounds)
         yield [
-            np.searchsorted(shard_limits, batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()),
+            _shards_of(batch["doc_id"], payload, byte_bounds, shard_limits),
             batch["doc_id"],
             batch["n_tokens"],
             binary_column(checkpoints, bounds_of(code.checkpoint_counts(np.diff(bounds)))),
@@ -127,8 +139,8 @@ def write_token_files(
     would leave shuffle partitions unused.
 
     A null or empty text is just `end_id`, and a very long one makes a block of its own. Every row is written.
-    Null ids come first, and rows with the same id lie in the order of their coded bytes. Other columns are
-    ignored. An empty table gives a corpus without documents.
+    Null ids come first, and rows with the same id are ordered by the CRC-32 of their coded bytes, over several shards
+    if they are many. Other columns are ignored. An empty table gives a corpus without documents.
     """
     spark = docs.sparkSession
     with scratch_scope():
@@ -144,7 +156,8 @@ def write_token_files(
         needed = math.ceil((tokenized.measures["tokens"] or 0) / shard_tokens)
         shards = min(max(needed, int(spark.conf.get("spark.sql.shuffle.partitions"))), MAX_SHARDS)
         coded = map_batches(tokenized.rows, _encode, CODED, code, _shard_limits(tokenized.rows, shards))
-        ordered = coded.repartitionById(shards, "shard").sortWithinPartitions("shard", "doc_id", "payload")
+        order = ["shard", "doc_id", F.crc32("payload"), "payload"]
+        ordered = coded.repartitionById(shards, "shard").sortWithinPartitions(*order)
         writer = map_batches(ordered, _assemble, BLOCKS).write.options(compression="none", **LARGE_ROWS)
         writer.parquet(f"{folder}/blocks")
 

@@ -113,6 +113,20 @@ def test_odd_rows_survive_the_files(spark, tmp_path):
     assert sum(file.stat().st_size for file in tmp_path.glob("blocks/*.parquet")) < 1.2 * sum(map(len, ids))
 
 
+@pytest.mark.parametrize("hot_id", [None, 50])
+def test_an_id_with_most_rows_is_spread_over_shards_in_the_same_order(spark, configure, tmp_path, hot_id):
+    docs = documents(spark, [(number if number < 100 else hot_id, prose(number % 9, number)) for number in range(900)])
+
+    def written(shards):
+        configure({"spark.sql.shuffle.partitions": shards})
+        write_token_files(docs.coalesce(2), f"{tmp_path}/{shards}", tokenizer_file(BYTES), end_id=2)
+        return read_token_files(spark, f"{tmp_path}/{shards}").orderBy("start").collect()
+
+    assert written(1) == written(12)
+    sizes = spark.read.parquet(f"{tmp_path}/12/blocks").selectExpr("shard", "size(doc_ids) AS rows")
+    assert max(rows for _, rows in sizes.groupBy("shard").sum("rows").collect()) < 300
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (None, "")]])
 def test_files_without_any_text(spark, tmp_path, rows):
     write_token_files(documents(spark, rows), str(tmp_path), tokenizer_file(BYTES), end_id=2)
