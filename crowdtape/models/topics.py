@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,14 +17,16 @@ from crowdtape.operators.joins import look_up
 from crowdtape.operators.ordered import top_n
 from crowdtape.operators.tiles import RANKING_DECIMALS, best_cells
 from crowdtape.session import ship_with_tasks
-from crowdtape.storage.scratch import materialize
+from crowdtape.storage.scratch import Saved, materialize
 
 ship_with_tasks(__name__)
 
 # Words are hashed into so many slots, which bounds a ticker's vector whatever the vocabulary.
-TOPIC_SLOTS, PEER_SLOTS = 2**10, 2**14
+TOPIC_SLOTS = 2**10
 # The weight of the forum's overall mix in a ticker's mix, on the scale of one use of a telling word.
 TOPIC_PRIOR = 0.01
+# These bound a task's memory and change no result: the mean entries of a block, and the words multiplied in one step.
+BLOCK_ENTRIES, WORDS_AT_ONCE = 2**19, 2**12
 
 
 def _hashed_vectors(words: DataFrame, slots: int) -> DataFrame:
@@ -77,46 +82,72 @@ def topic_mixes(items: DataFrame, topics: int = 24, top_words: int = 10) -> Data
     return mixes.join(F.broadcast(described), "topic").select("ticker", "topic", "share", "top_words")
 
 
-def peer_buckets(words: DataFrame, probes: int, block_size: int) -> DataFrame:
-    """Each ticker under the `probes` weightiest of the words that it shares. A common word has several `part`s."""
-    spread = words.groupBy("word").agg(F.count("*").alias("tickers")).where(F.col("tickers") > 1)
-    shared = look_up(words, spread, "word", "left_semi")
-    chosen = materialize(top_n(shared, ["ticker"], [F.desc("weight"), "word"], probes).select("ticker", "word"))
-    parts = chosen.groupBy("word").agg(F.ceil(F.count("*") / block_size).alias("parts"))
-    # The two tickers that a word suits best join its bucket uninvited, so that no ticker is alone in a bucket.
-    hosts = top_n(shared, ["word"], [F.desc("weight"), "ticker"], 2).select("ticker", "word")
-    dealt = look_up(chosen.union(hosts).distinct(), parts, "word")
-    return dealt.select("ticker", "word", F.pmod(F.xxhash64("ticker", "word"), F.col("parts")).alias("part"))
-
-
-def _nearest(bucket: pd.DataFrame, n: int) -> pd.DataFrame:
-    bucket = bucket.sort_values("ticker")
-    slots, columns = np.unique(np.concatenate(bucket["slots"].tolist()), return_inverse=True)
-    vectors = np.zeros((len(bucket), len(slots)))
-    rows = np.repeat(np.arange(len(bucket)), bucket["slots"].map(len))
-    vectors[rows, columns] = np.concatenate(bucket["values"].tolist())
-    cosine, tickers = (vectors @ vectors.T).clip(max=1.0), bucket["ticker"].to_numpy()
-    np.fill_diagonal(cosine, np.nan)
-    best = best_cells(cosine, n)
-    return pd.DataFrame({"ticker": tickers[best[0]], "peer": tickers[best[1]], "similarity": cosine[best]})
-
-
-def nearest_by_context(items: DataFrame, n: int = 5, probes: int = 8, block_size: int = 500) -> DataFrame:
-    """For each ticker that shares a nearby word with another, up to `n` peers by cosine `similarity`.
+def _vector_blocks(words: DataFrame, block_size: int) -> DataFrame:
+    """One row per `block` with the unit `vectors` of about `block_size` tickers, or fewer if they have many words."""
+    entries = F.sort_array(F.collect_list(F.struct(F.xxhash64("word").alias("words"), "weight"))).alias("entries")
+    vectors = words.groupBy("ticker").agg(entries, F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    values = F.transform("entries.weight", lambda weight: weight / F.col("length")).alias("values")
+    saved = Saved(vectors.select("ticker", "entries.words", values), rows=F.count("*"), size=F.sum(F.size("words")))
+    blocks = math.ceil(max(saved.measures["rows"] / block_size, (saved.measures["size"] or 1) / BLOCK_ENTRIES))
+    members = F.sort_array(F.collect_list(F.struct("ticker", "words", "values"))).alias("vectors")
+    packed = saved.rows.groupBy(F.pmod(F.xxhash64("ticker"), F.lit(blocks)).alias("block")).agg(members)
+    return materialize(packed, {"maxRecordsPerFile": "1"})
+
+
+def _dense_slices(vectors: pa.StructArray, common: np.ndarray) -> Iterator[np.ndarray]:
+    """A block as a matrix of tickers by the sorted `common` words, a few columns at a time."""
+    words, values = (vectors.field(name).flatten().to_numpy() for name in ("words", "values"))
+    rows = np.repeat(np.arange(len(vectors)), vectors.field("words").value_lengths().to_numpy())
+    columns = np.searchsorted(common, words)
+    for first in range(0, len(common), WORDS_AT_ONCE):
+        matrix = np.zeros((len(vectors), min(WORDS_AT_ONCE, len(common) - first)))
+        here = (common.take(columns, mode="clip") == words) & (columns >= first) & (columns < first + WORDS_AT_ONCE)
+        matrix[rows[here], columns[here] - first] = values[here]
+        yield matrix
+
+
+def _cosines(left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
+    """The cosine of each ticker of one block with each of another, NaN if they share no word."""
+    common = np.intersect1d(*(side.field("words").flatten().unique().to_numpy() for side in (left, right)))
+    cosine = np.zeros((len(left), len(right)))
+    for ours, theirs in zip(_dense_slices(left, common), _dense_slices(right, common)):
+        cosine += ours @ theirs.T
+    return np.where(cosine > 0, cosine.clip(max=1.0), np.nan)
+
+
+def _nearest(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """For each pair of blocks, every ticker's `n` best peers in the other block."""
+    for batch in batches:
+        for same, left, right in zip(*batch.columns):
+            cosine = _cosines(left.values, right.values)
+            ours, theirs = left.values.field("ticker"), right.values.field("ticker")
+            views = [(ours, theirs, cosine)]
+            if same.as_py():
+                np.fill_diagonal(cosine, np.nan)
+            else:
+                views.append((theirs, ours, cosine.T))
+            for tickers, peers, scores in views:
+                rows, columns = best = best_cells(scores, n)
+                winners = {"ticker": tickers.take(rows), "peer": peers.take(columns), "similarity": scores[best]}
+                yield pa.record_batch(winners)
+
+
+def nearest_by_context(items: DataFrame, n: int = 5, block_size: int = 500) -> DataFrame:
+    """For each ticker, its `n` nearest peers by cosine `similarity`, among all that share a nearby word with it.
 
     A ticker's vector holds its smoothed pointwise mutual information with each nearby word, the quantity that
-    skip-gram embeddings approximate (Levy and Goldberg, NIPS 2014). The search is approximate: a ticker meets about
-    `probes` times `block_size` others at most, which share one of its weightiest words.
+    skip-gram embeddings approximate (Levy and Goldberg, NIPS 2014). The search is exact, and ties go to the first
+    peer by name. Every block of tickers meets every other, so the arithmetic is quadratic in the tickers. Tasks
+    read the stored blocks directly and shuffle only their winners.
     """
     information = F.log1p(F.col("uses") / F.col("expected"))
     words = context_words(items, 5)[1].withColumn("weight", information * F.col("importance"))
+    blocks, low, high = _vector_blocks(words, block_size), F.col("low"), F.col("high")
     winners = (
-        peer_buckets(words, probes, block_size)
-        .join(_hashed_vectors(words, PEER_SLOTS), "ticker")
-        .groupBy("word", "part")
-        .applyInPandas(lambda bucket: _nearest(bucket, n), "ticker string, peer string, similarity double")
-        .groupBy("ticker", "peer")
-        .agg(F.max("similarity").alias("similarity"))
+        blocks.toDF("low", "left")
+        .join(blocks.toDF("high", "right").hint("shuffle_replicate_nl"), low <= high)
+        .select((low == high).alias("same"), "left", "right")
+        .mapInArrow(lambda tiles: _nearest(tiles, n), "ticker string, peer string, similarity double")
     )
     ranked = top_n(winners, ["ticker"], [F.round("similarity", RANKING_DECIMALS).desc(), "peer"], n)
     return ranked.select("ticker", "rank", "peer", "similarity")

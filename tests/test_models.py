@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from datetime import date, timedelta
+from string import ascii_uppercase
 
 import numpy as np
 import pandas as pd
@@ -241,6 +242,31 @@ def test_every_ticker_of_the_forum_has_a_mix_and_nearly_exact_peers(spark, sampl
     assert (peers.similarity >= peers.ticker.map(fifth_best) - 1e-3).mean() > 0.9
 
 
+@pytest.mark.parametrize("vocabulary, texts, block_size", [(30, 2, 10), (17_000, 60, 150)])
+def test_peers_equal_brute_force_when_words_span_many_blocks(spark, vocabulary, texts, block_size):
+    rng, names = random.Random(3), ["".join(letters) for letters in itertools.product(ascii_uppercase, repeat=3)]
+
+    def some_words():
+        return " ".join(rng.sample(names[:vocabulary], 5)).lower()
+
+    talk = [f"{some_words()} {name} {some_words()}" for name in names[:300] * texts] + ["LONE unheard"]
+    rows = [("post", str(number), text) for number, text in enumerate(talk)]
+    items = spark.createDataFrame(rows, "kind string, id string, text string")
+    words = context_words(items, 5)[1].toPandas()
+    words["weight"] = np.log1p(words.uses / words.expected) * words.importance
+    vectors = words.pivot(index="ticker", columns="word", values="weight").fillna(0.0)
+    vectors = vectors.div(np.linalg.norm(vectors, axis=1), axis=0)
+    expected = {}
+    for ticker, cosines in (vectors @ vectors.T).iterrows():
+        best = cosines[cosines > 0].drop(ticker).round(9).nlargest(5)
+        expected |= {(ticker, rank, peer): cosines[peer] for rank, peer in enumerate(best.index, 1)}
+
+    found = tuples(topics.nearest_by_context(items, block_size=block_size))
+    right = sum(row[:3] in expected for row in found)
+    assert right == len(found) == len(expected) == 1500
+    assert {row[:3]: row[3] for row in found} == pytest.approx(expected)
+
+
 def test_context_decides_for_a_symbol_that_is_also_a_word(spark):
     stock_talk = [f"bought {sign}{ticker} calls" for ticker in ("ZQX", "ZQY") for sign in ("$", "", "")] * 20
     other_talk = [f"so funny {word} honestly" for word in ("LOL", "OMG")] * 40
