@@ -70,7 +70,6 @@ def _toxicity(docs: DataFrame, model: WindowModel | None) -> Column:
 def with_toxicity(docs: DataFrame, model: WindowModel | None) -> DataFrame:
     """Add `score`, from 0 to 1: that of the worst window of the whole `text`, however long. Nothing is shuffled.
 
-    A lone bad window in a long text is discounted only if the labels showed such windows to be mostly harmless.
     A text that is null or has no words scores 0, and so does every text without a model. Each row is scored by its
     text alone, also if it repeats or has no id. Other columns pass through; an existing `score` is replaced. An
     empty table stays empty.

@@ -19,9 +19,6 @@ from crowdtape.llm.words import ALPHANUMERIC, LOW_BYTES, ODD_MULTIPLIER, Words
 GRAM_BYTES = (4, 6)
 WINDOWS_AT_ONCE, GRAMS_AT_ONCE = 2048, 2**14
 
-# A bad window is not isolated if one in so many is bad.
-USUAL_SPACING = 8
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -79,7 +76,7 @@ class WindowModel:
     """The word and n-gram vectors and the network. Row 0 of `word_vectors` stands for all unknown words."""
 
     def __init__(self, vocabulary: pa.Array, settings: Settings):
-        self.settings, self.vocabulary, self.isolation_discount = settings, vocabulary, 0.0
+        self.settings, self.vocabulary = settings, vocabulary
         self.word_vectors = np.zeros((len(vocabulary) + 1, settings.vector_size), np.float32)
         self.gram_vectors = np.zeros((2**settings.gram_bits, settings.vector_size), np.float32)
         rng = np.random.default_rng(settings.seed)
@@ -111,19 +108,15 @@ class WindowModel:
             logits[part] = gru.Pass(self.weights, inputs, numbers).logits
         return logits
 
-    def peaks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's highest window logit, and how isolated that is: the log of its windows per bad one."""
-        peak, isolation = np.full(len(texts), -np.inf), np.zeros(len(texts))
+    def peaks(self, texts: pa.Array) -> np.ndarray:
+        """Each text's highest window logit."""
+        peak = np.full(len(texts), -np.inf)
         for part in balanced(byte_lengths(texts)):
             windows = Windows(texts[part], self.settings)
-            counts = np.diff(windows.bounds)
-            logits, text = self.window_logits(windows, np.arange(windows.bounds[-1])), owners(counts)
-            np.maximum.at(peak[part], text, logits)
-            bad = np.bincount(text[logits > 0], minlength=len(counts))
-            isolation[part] = np.log(np.maximum(counts / np.maximum(bad, 1) / USUAL_SPACING, 1))
-        return peak, isolation
+            logits = self.window_logits(windows, np.arange(windows.bounds[-1]))
+            np.maximum.at(peak[part], owners(np.diff(windows.bounds)), logits)
+        return peak
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The probability of each text's worst window, less the discount for isolation; 0 if it has no words."""
-        peak, isolation = self.peaks(texts)
-        return gru.sigmoid(peak - self.isolation_discount * isolation)
+        """The probability of each text's worst window, whatever the text's length; 0 if it has no words."""
+        return gru.sigmoid(self.peaks(texts))

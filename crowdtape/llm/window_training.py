@@ -21,7 +21,6 @@ TELLING_MARGIN = 5.0
 
 MOMENTUM, SCALE_MOMENTUM = 0.9, 0.99
 MOST_RESPELLED = 0.6
-DISCOUNTS = (0.0, 1.0, 2.0, 4.0)
 
 
 def _originals(texts: pa.Array) -> np.ndarray:
@@ -113,14 +112,10 @@ class _Adam:
 def _calibrate(model: WindowModel, texts: pa.Array, labels: np.ndarray) -> None:
     """Adjust the network, which has seen only spoiled windows, to whole texts.
 
-    If nearly all positive texts clear the boundary by a margin, it moves a third of the way towards them. The
-    discount is the smallest that errs about as little as any: 0, unless clean texts have bad windows by chance.
+    If nearly all positive texts clear the boundary by a margin, it moves a third of the way towards them.
     """
-    margin = np.quantile(model.peaks(texts.filter(labels == 1))[0], 0.01)
+    margin = np.quantile(model.peaks(texts.filter(labels == 1)), 0.01)
     model.weights["bias"] -= max(margin, 0) / 3
-    peak, isolation = model.peaks(texts)
-    errors = np.array([((peak > discount * isolation) != labels).sum() for discount in DISCOUNTS])
-    model.isolation_discount = DISCOUNTS[np.argmax(errors <= errors.min() + len(labels) / 500)]
 
 
 def train_window_model(texts: pa.Array, labels: np.ndarray, settings: Settings = Settings()) -> WindowModel | None:

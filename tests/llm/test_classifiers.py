@@ -14,6 +14,7 @@ from crowdtape.llm.quality import drop_low_quality, fit_quality, with_quality
 from crowdtape.llm.text_statistics import text_statistics
 from crowdtape.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
 from crowdtape.llm.window_model import Settings, Windows
+from crowdtape.llm.window_training import train_window_model
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
@@ -57,6 +58,18 @@ def test_an_insult_is_found_anywhere_and_in_a_new_form(spark):
     assert [row.score for row in drop_toxic(docs, model, 0.7).collect()] == ["extra"] * len(ODD_ROWS)
 
 
+def test_clean_text_around_a_toxic_passage_does_not_lower_its_score():
+    # The texts and the insult are made up. The last ten texts are long, and their labels overlook it.
+    texts = [f"{prose(20, key)} {'grumpfer' * (key % 2)} {prose(10, 1000 + key)}" for key in range(400)]
+    texts += [f"{prose(1500, key)} grumpfer {prose(1500, 1000 + key)}" for key in range(400, 410)]
+    model = train_window_model(pa.array(texts), np.array([0, 1] * 200 + [0] * 10))
+
+    passage, clean = f"{prose(16, 2000)} grumpfer {prose(15, 2001)}", prose(1000 * Settings().stride, 2002)
+    planted = [f"{passage} {clean}", f"{clean} {passage} {clean}", f"{clean} {passage}"]
+    alone, *buried = model.score(pa.array([passage, *planted]))
+    assert alone >= 0.7 and min(buried) >= alone - 1e-6
+
+
 def test_unusable_labels_are_left_out(spark):
     rows = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (None, 0), (4, 7), (5, 0), (5, None)]
     assert sorted(binary_labels(labels(spark, rows), "mark").collect()) == [(1, 1), (5, 0)]
