@@ -8,7 +8,8 @@ yield no lines, and the paragraphs of a marked article are never deleted.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -20,15 +21,18 @@ from crowdtape.llm.arrays import by_bytes
 from crowdtape.llm.html_lines import is_certain, text_lines
 from crowdtape.llm.tasks import map_batches
 from crowdtape.llm.urls import host_of, path_of
-from crowdtape.operators.joins import broadcast_if_small
+from crowdtape.operators.joins import broadcast_if_small, look_up, union_all
 from crowdtape.operators.partitions import spread
-from crowdtape.storage.scratch import materialize
+from crowdtape.storage.scratch import Saved, materialize
 
 PARSED = "page_id long, url string, lines array<string>, certain array<boolean>"
 DELETIONS = "page binary, deleted array<int>"
+RUN_ENDS = "page binary, opens boolean, closes boolean"
 
 # A neighbour that has nearly all of a page's text is a copy of it, and says nothing about the template.
 COPY_SHARE = 0.9
+# Each pass of the search past copies looks so many times as far as the one before, up to the ends of the host.
+REACH_GROWTH = 8
 
 
 def _shared_lines(page: dict, neighbour: dict) -> list[int]:
@@ -38,13 +42,33 @@ def _shared_lines(page: dict, neighbour: dict) -> list[int]:
     return [places[at] for at in aligned([page["hashes"][place] for place in places], theirs)]
 
 
-def _template_lines(page: dict, neighbours: list[dict]) -> list[int]:
-    """The lines to delete: those shared with the neighbour that has the most path in common and is no copy."""
-    for neighbour in sorted(neighbours, key=lambda other: -len(commonprefix([page["path"], other["path"]]))):
-        shared = _shared_lines(page, neighbour)
-        if sum(page["sizes"][place] for place in shared) < COPY_SHARE * sum(page["sizes"]):
-            return [place for place in shared if not page["certain"][place]]
-    return []
+def _copy_verdicts(page: dict, other: dict, shared: list[int]) -> list[bool]:
+    """Whether the `shared` lines of the page are nearly all of its text, and whether of the other's."""
+    size = sum(page["sizes"][place] for place in shared)
+    return [size >= COPY_SHARE * sum(each["sizes"]) for each in (page, other)]
+
+
+def _template_lines(page: dict, others: Iterable[dict]) -> list[int] | None:
+    """The lines to delete: those shared with the first of the others that is no copy. None if all are copies.
+
+    A short article in a large template looks like a copy of every page. So lines also count as template if two
+    longer pages have them that are no copies of each other, and the page has more than these lines.
+    """
+    longer, in_longer = None, set()
+    for other in others:
+        shared = _shared_lines(page, other)
+        is_copy, mutual = _copy_verdicts(page, other, shared)
+        if is_copy:
+            if mutual or len(shared) == len(page["hashes"]):
+                continue
+            if longer is None:
+                longer, in_longer = other, set(shared)
+                continue
+            if any(_copy_verdicts(longer, other, _shared_lines(longer, other))):
+                continue
+            shared = [place for place in shared if place in in_longer]
+        return [place for place in shared if not page["certain"][place]]
+    return None
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -56,15 +80,36 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Deletions by the two neighbours, the one with more path in common first. Null if they settle nothing."""
     for batch in batches:
         deletions = {}
         for row in batch.to_struct_array():
             page, *others = row.as_py().values()
-            if deleted := _template_lines(page, [other for other in others if other]):
+            others = sorted(filter(None, others), key=lambda other: -len(commonprefix([page["path"], other["path"]])))
+            if others and not all(page["certain"]) and (deleted := _template_lines(page, others)) != []:
                 deletions[page["page"]] = deleted
         yield [list(deletions), list(deletions.values())]
 
 
+def _mark_run_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for batch in batches:
+        pages, opens, closes = [], [], []
+        for row in batch.to_struct_array():
+            page, *others = row.as_py().values()
+            pages.append(page["page"])
+            for ends, other in zip((opens, closes), others):
+                ends.append(not (other and all(_copy_verdicts(page, other, _shared_lines(page, other)))))
+        yield [pages, opens, closes]
+
+
+def _difference_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Deletions from sorted rows, in which each page's own outline is followed by those to try."""
+    rows = chain.from_iterable(zip(batch["page"].to_pylist(), batch["outline"]) for batch in batches)
+    for key, group in groupby(rows, lambda row: row[0]):
+        outlines = (outline.as_py() for _, outline in group)
+        yield [[key], [_template_lines(next(outlines), outlines)]]
+
+
 def _outline() -> Column:
     """A page with a hash and a size in place of each line, which is all that differencing moves."""
     hashes, sizes = F.transform("lines", lambda line: F.xxhash64(line)), F.transform("lines", F.octet_length)
@@ -82,15 +127,18 @@ def _distinct_outlines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _with_neighbours(outlines: DataFrame) -> DataFrame:
+def _in_ranges(outlines: DataFrame) -> DataFrame:
+    """Pages with the number of their `range` of hosts and paths, which spreads a large host over many tasks."""
+    return materialize(outlines.repartitionByRange("host", "path", "page").withColumn("range", F.spark_partition_id()))
+
+
+def _with_neighbours(ranged: DataFrame) -> DataFrame:
     """Each `page` with the pages `before` and `after` it in the order of its host's paths, null at either end.
 
-    Pages are cut into ranges, which spreads a large host over many tasks. Only the two ends of a host's part in
-    each range then meet across ranges.
+    Only the two ends of a host's part in each range meet across ranges.
     """
     order = ["path", "page"]
-    ranged = materialize(outlines.repartitionByRange("host", *order).withColumn("range", F.spark_partition_id()))
-    seen, neighbours = F.struct("path", "hashes"), {"before": F.lag, "after": F.lead}
+    seen, neighbours = F.struct("path", "hashes", "sizes"), {"before": F.lag, "after": F.lead}
     in_range, in_host = (Window.partitionBy(*keys).orderBy(*order) for keys in (["host", "range"], ["host"]))
 
     linked = ranged.withColumns({name: step(seen).over(in_range) for name, step in neighbours.items()})
@@ -100,18 +148,73 @@ def _with_neighbours(outlines: DataFrame) -> DataFrame:
     return joined.select(F.struct("page", "path", "hashes", "sizes", "certain").alias("page"), *neighbours)
 
 
+def _in_runs(ranged: DataFrame) -> DataFrame:
+    """Each page's `run` of consecutive near copies, from 1 to the host's `runs`, and if it `opens` or `closes` it."""
+    marked = materialize(ranged.join(map_batches(_with_neighbours(ranged), _mark_run_ends, RUN_ENDS), "page"))
+    opened, in_host = F.sum(F.col("opens").cast("long")), Window.partitionBy("host")
+    counts = marked.groupBy("host", "range").agg(opened.alias("opened"))
+    earlier = F.sum("opened").over(in_host.orderBy("range")) - F.col("opened")
+    offsets = counts.select("host", "range", earlier.alias("earlier"), F.sum("opened").over(in_host).alias("runs"))
+    run = F.col("earlier") + opened.over(Window.partitionBy("host", "range").orderBy("path", "page"))
+    outline = F.struct("hashes", "sizes", "certain").alias("outline")
+    numbered = look_up(marked, offsets, ["host", "range"])
+    return materialize(numbered.select("page", "host", "path", outline, "opens", "closes", run.alias("run"), "runs"))
+
+
+def _common_prefix_length(ours: Column, theirs: Column) -> Column:
+    equal = F.zip_with(F.split(ours, ""), F.split(theirs, ""), lambda one, other: one.eqNullSafe(other))
+    return F.array_position(F.array_append(equal, False), False) - 1
+
+
+def _past_copies(ranged: DataFrame, unsettled: DataFrame) -> Iterator[DataFrame]:
+    """Deletions for pages between copies. Each tries the near ends of its host's other runs, the nearest first."""
+    hosts = ranged.join(unsettled, "page", "left_semi").select("host").distinct()
+    pages = _in_runs(look_up(ranged, hosts, "host", "left_semi"))
+    ends = union_all(
+        pages.where(end).select("host", "run", F.lit(later).alias("later"), F.col("path").alias("theirs"), "outline")
+        for end, later in (("closes", False), ("opens", True))
+    )
+    run, step, reach = F.col("run"), F.col("step"), 1
+    waiting = pages.where(F.col("runs") > 1).join(unsettled, "page", "left_semi")
+    while not (waiting := materialize(waiting)).isEmpty():
+        steps = F.sequence(F.greatest(1 - run, F.lit(-reach)), F.least(F.col("runs") - run, F.lit(reach)))
+        in_common = _common_prefix_length(F.col("path"), F.col("theirs"))
+        turns = (
+            waiting.withColumn("step", F.explode(F.array_remove(steps, 0)))
+            .select("page", "host", "path", step, (run + step).alias("run"), (step > 0).alias("later"))
+            .join(ends, ["host", "run", "later"])
+            .select("page", F.array(F.abs(step), -in_common, step).alias("turn"), "outline")
+            .union(waiting.select("page", F.array(F.lit(0).cast("long")), "outline"))
+            .repartition("page")
+            .sortWithinPartitions("page", "turn")
+        )
+        found = materialize(map_batches(turns, _difference_in_turn, DELETIONS))
+        yield found
+        untried = (run - reach > 1) | (run + reach < F.col("runs"))
+        waiting = waiting.where(untried).join(found.where(F.col("deleted").isNull()), "page", "left_semi")
+        reach *= REACH_GROWTH
+
+
+def _deletions(outlines: DataFrame) -> DataFrame:
+    """The places of the `deleted` lines of each `page` that loses any."""
+    ranged, unsettled = _in_ranges(outlines), F.col("deleted").isNull()
+    near = Saved(map_batches(_with_neighbours(ranged), _difference, DELETIONS), unsettled=F.count_if(unsettled))
+    farther = _past_copies(ranged, near.rows.where(unsettled)) if near.measures["unsettled"] else []
+    return union_all([near.rows, *farther]).where(F.size("deleted") > 0)
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Per row of `pages`: `page_id`, `url` and the main `text` of its whole `html`, one line per block.
 
     Null or empty HTML gives an empty text, and broken markup is read as far as it goes. A page without a host, the
-    only page of its host, and one between two near copies of it lose only what their markup rules out. Every
-    row is answered, also if it repeats or has no id. Of two equally near neighbours the earlier counts. Other
+    only page of its host, and one whose host has only near copies of it lose only what their markup rules out.
+    Every row is answered, also if it repeats or has no id. Of two equally near neighbours the earlier counts. Other
     columns are ignored, and an empty table stays empty.
     """
     sources = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
     parsed = map_batches(spread(sources, "page_id"), _parse, PARSED)
     parsed = materialize(parsed.withColumn("page", F.unhex(F.md5(F.to_json(_outline())))), {"compression": "zstd"})
-    deletions = materialize(map_batches(_with_neighbours(_distinct_outlines(parsed)), _difference, DELETIONS))
+    deletions = _deletions(_distinct_outlines(parsed))
 
     places = F.transform("lines", lambda _, place: place)
     kept = F.transform(F.array_except(places, F.coalesce("deleted", F.array())), lambda place: F.get("lines", place))

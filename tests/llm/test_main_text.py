@@ -86,6 +86,32 @@ def test_differencing_finds_each_sections_template_across_partitions_and_odd_pag
     assert extract_main_text(pages(spark, [])).collect() == []
 
 
+def test_pages_between_copies_lose_their_template(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = []
+
+    def add(url, paragraphs, template_words=30, deleted=1):
+        lines = [prose(template_words, 1), *paragraphs]
+        source = "".join(f"<div>{line}</div>" for line in lines)
+        rows.append((len(rows), f"http://{url}", source, "\n".join(lines[deleted:])))
+
+    for number in range(40):
+        add(f"runs.example/{number:02}", [prose(150, 2 + number // 25), f"Visit {number}"])
+    for number in range(3):
+        add(f"copies.example/{number}", [prose(150, 2), f"Visit {number}"], deleted=0)
+    for number, words in enumerate([5, 5, 5, 200, 5, 200, 5]):
+        add(f"short.example/{number}", [prose(words, 10 + number)], template_words=300)
+    # Each of these pages holds all of the one before, so the first has to look past ten runs.
+    for number in range(11):
+        parts = [prose(int(100 * 1.3**part), 20 + part) for part in range(number + 1)]
+        add(f"growing.example/{number:02}", parts, deleted=number + 1)
+    add("growing.example/other", [prose(100, 40)])
+
+    found = {row.page_id: row.text for row in extract_main_text(pages(spark, rows)).collect()}
+    wrong = [url for key, url, _, text in rows if found[key] != text]
+    assert len(found) == len(rows) and len(wrong) == 0
+
+
 def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
     expected = []
     for page in queries.read_table(spark, sample_dir, "pages").collect():
