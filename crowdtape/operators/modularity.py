@@ -3,6 +3,8 @@
 Groups grow by repeated contraction, as in the Louvain method (Blondel et al., 2008). To decide in parallel,
 a hash picks half of the groups in every pass; each may join one neighbour from the other half. The graph
 shrinks with every pass, and the outcome depends on nothing but the input.
+
+Every pass moves the edges, so they are kept small: each is held once, between numbers in place of names.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from crowdtape.functions.sentiment import TOLERANCE
 from crowdtape.operators.graph import both_ways, connected_components
 from crowdtape.operators.joins import look_up
-from crowdtape.storage.scratch import Saved, materialize, scratch_scope
+from crowdtape.storage.scratch import Saved, materialize
 
 # Contraction has converged when the best merges of all groups together would add less than this share.
 MIN_PROSPECT = 0.1
@@ -28,31 +30,48 @@ PATIENCE = 8
 
 @dataclass(frozen=True)
 class _Level:
-    """A graph with every edge in both directions, whose self-loops hold the weight inside merged groups."""
+    """A graph of numbered nodes that holds each edge once. `nodes` has each `node` with its `name` and `strength`."""
 
     edges: DataFrame
-    strengths: DataFrame
+    nodes: DataFrame
     total: float
     modularity: float
 
 
-def _level(edges: DataFrame) -> _Level:
+def _level(edges: DataFrame, nodes: Saved) -> _Level:
+    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     summed = Saved(
-        edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")),
-        inside=F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight"))),
-        total=F.sum("weight"),
+        edges.groupBy(*ends).agg(F.sum("weight").alias("weight")).sortWithinPartitions("src", "dst"),
+        between=F.sum(F.when(F.col("src") != F.col("dst"), F.col("weight"))),
     )
-    strengths = Saved(
-        summed.rows.groupBy(F.col("src").alias("node")).agg(F.sum("weight").cast("double").alias("strength")),
-        squares=F.sum(F.col("strength") ** 2),
+    inside = (nodes.measures["total"] or 0) - 2 * (summed.measures["between"] or 0)
+    total = nodes.measures["total"] or 1.0
+    return _Level(summed.rows, nodes.rows, total, inside / total - (nodes.measures["squares"] or 0) / total**2)
+
+
+def _save_nodes(nodes: DataFrame) -> Saved:
+    return Saved(nodes, total=F.sum("strength"), squares=F.sum(F.col("strength") ** 2))
+
+
+def _numbered(edges: DataFrame) -> _Level:
+    """The first level. Numbers rise with the names, so ties between numbers fall as they would between names."""
+    edges = materialize(edges.select("src", "dst", "weight"))
+    nodes = _save_nodes(
+        both_ways(edges)
+        .groupBy(F.col("src").alias("name"))
+        .agg(F.sum("weight").cast("double").alias("strength"))
+        .orderBy("name")
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    total = float(summed.measures["total"] or 1)
-    modularity = (summed.measures["inside"] or 0) / total - (strengths.measures["squares"] or 0) / total**2
-    return _Level(summed.rows, strengths.rows, total, modularity)
+    for end in ("src", "dst"):
+        numbers = nodes.rows.select(F.col("name").alias(end), "node")
+        edges = edges.join(numbers, end).drop(end).withColumnRenamed("node", end)
+    return _level(edges, nodes)
 
 
-def _may_move(node: str, step: int) -> Column:
-    return F.xxhash64(node, F.lit(step)) < 0
+def _may_move(step: int) -> Column:
+    """Hashes the name, as a node's number depends on how the nodes were partitioned."""
+    return F.xxhash64("name", F.lit(step)) < 0
 
 
 def _rename(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -61,29 +80,41 @@ def _rename(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 
 
 def _contract(level: _Level, merges: DataFrame) -> _Level:
-    """The graph in which each `src` of the merges has become part of its `target`."""
-    return _level(_rename(_rename(level.edges, "src", merges), "dst", merges))
+    """The graph in which each `src` of the merges has become part of its `target`, without the edges inside."""
+    own_name = F.max(F.when(F.col("node") == F.col("former"), F.col("name")))
+    nodes = (
+        _rename(level.nodes.withColumn("former", F.col("node")), "node", merges)
+        .groupBy("node")
+        .agg(own_name.alias("name"), F.sum("strength").alias("strength"))
+    )
+    edges = _rename(_rename(level.edges, "src", merges), "dst", merges)
+    return _level(edges.where(F.col("src") != F.col("dst")), _save_nodes(nodes))
 
 
 def _best_merges(level: _Level, step: int) -> Saved:
     """Each group's `target` in this pass, if any. The measure `prospect` ignores whose turn it is."""
-    gain = F.col("weight") - F.col("own") * F.col("other") / level.total
-    allowed = (gain > 0) & _may_move("src", step) & ~_may_move("dst", step)
-    choices = (
+    ends, gain = level.nodes.select("node", "strength", _may_move(step)), F.col("gain")
+    either = F.when(F.col("src_moves"), F.col("src")).otherwise(F.col("dst"))
+    mover = F.when(F.col("src_moves") != F.col("dst_moves"), either).alias("mover")
+    gains = (
         level.edges.where(F.col("src") != F.col("dst"))
-        .join(level.strengths.toDF("src", "own"), "src")
-        .join(level.strengths.toDF("dst", "other"), "dst")
-        .groupBy("src")
-        .agg(F.max_by("dst", F.when(allowed, F.struct(gain, "dst"))).alias("target"), F.max(gain).alias("gain"))
+        .join(ends.toDF("src", "own", "src_moves"), "src")
+        .join(ends.toDF("dst", "other", "dst_moves"), "dst")
+        .select("src", "dst", mover, (F.col("weight") - F.col("own") * F.col("other") / level.total).alias("gain"))
     )
-    return Saved(choices, prospect=F.sum(F.greatest("gain", F.lit(0.0))) / level.total)
+    target = F.max_by("dst", F.when(F.col("mover") == F.col("src"), F.struct(gain, "dst")))
+    choices = both_ways(gains.where(gain > 0)).groupBy("src").agg(target.alias("target"), F.max(gain).alias("gain"))
+    return Saved(choices, prospect=F.sum(gain) / level.total)
 
 
 def _move_nodes(graph: _Level, members: DataFrame, step: int) -> DataFrame:
     """Let half of the nodes each switch to the neighbouring group that suits it best."""
     totals = members.groupBy(F.col("group").alias("choice")).agg(F.sum("strength").alias("group_strength"))
+    movers = graph.nodes.where(_may_move(step)).select(F.col("node").alias("src"))
     ties = (
-        graph.edges.join(members.select(F.col("node").alias("dst"), "group"), "dst")
+        both_ways(graph.edges)
+        .join(movers, "src", "left_semi")
+        .join(members.select(F.col("node").alias("dst"), "group"), "dst")
         .select("src", "group", "weight")
         .union(members.select("node", "group", F.lit(0)))
         .groupBy(F.col("src").alias("node"), F.col("group").alias("choice"))
@@ -94,15 +125,21 @@ def _move_nodes(graph: _Level, members: DataFrame, step: int) -> DataFrame:
     gain = F.col("weight") - F.col("strength") * others / graph.total
     return (
         look_up(ties.join(members, "node"), totals, "choice")
-        .where(stays | _may_move("node", step))
         .groupBy("node", "strength")
         .agg(F.max_by("choice", F.struct(gain, stays, "choice")).alias("group"))
     )
 
 
+def _inside(graph: _Level, members: DataFrame) -> DataFrame:
+    """The edges with both ends in one group."""
+    groups = members.select("node", "group")
+    return graph.edges.join(groups.toDF("src", "group"), "src").join(groups.toDF("dst", "group"), ["dst", "group"])
+
+
 def _modularity(graph: _Level, members: DataFrame) -> float:
-    with scratch_scope():
-        return _contract(graph, members.select("node", "group").toDF("src", "target")).modularity
+    (inside,) = _inside(graph, members).agg(F.sum("weight")).first()
+    (squares,) = members.groupBy("group").agg((F.sum("strength") ** 2).alias("square")).agg(F.sum("square")).first()
+    return 2 * (inside or 0) / graph.total - (squares or 0) / graph.total**2
 
 
 def _refine(graph: _Level, members: DataFrame, modularity: float) -> DataFrame:
@@ -114,15 +151,13 @@ def _refine(graph: _Level, members: DataFrame, modularity: float) -> DataFrame:
             members, modularity = moved, modularity + gain
         if gain <= MIN_GAIN * abs(modularity) + TOLERANCE:
             break
-    groups = members.select("node", "group")
-    inside = graph.edges.join(groups.toDF("src", "group"), "src").join(groups.toDF("dst", "group"), ["dst", "group"])
-    return connected_components(members.drop("group"), inside).withColumnRenamed("component", "group")
+    return connected_components(graph.nodes, _inside(graph, members))
 
 
 def modular_groups(edges: DataFrame) -> DataFrame:
     """Per `node` of an undirected weighted graph: its `strength` (total edge weight) and its `group`."""
-    graph = level = _level(both_ways(edges))
-    members, futile = Saved(graph.strengths.withColumn("group", F.col("node"))), 0
+    graph = level = _numbered(edges)
+    members, futile = Saved(graph.nodes.select("node", "strength", F.col("node").alias("group"))), 0
     for step in itertools.count():
         choices = _best_merges(level, step)
         if futile == PATIENCE or (choices.measures["prospect"] or 0.0) <= MIN_PROSPECT * max(level.modularity, 0.0):
@@ -135,5 +170,6 @@ def modular_groups(edges: DataFrame) -> DataFrame:
             members.advance(_rename(members.rows, "group", merges))
         else:
             futile += 1
-    refined = _refine(graph, members.rows, level.modularity)
-    return materialize(refined.select("node", F.col("strength").cast("long"), "group"))
+    names = graph.nodes.select("node", "name").toDF("component", "group")
+    refined = _refine(graph, members.rows, level.modularity).join(names, "component")
+    return materialize(refined.select(F.col("name").alias("node"), F.col("strength").cast("long"), "group"))

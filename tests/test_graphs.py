@@ -121,3 +121,18 @@ def test_a_long_band_is_peeled_in_few_passes_over_ever_fewer_edges(spark, monkey
     clique = [(a, b) for a in range(100, 106) for b in range(100, a)]
     assert k_core(edge_table(spark, band + clique), 5).count() == 6
     assert edge_counts == [2 * len(clique)]
+
+
+def test_the_passes_of_the_grouping_hold_each_edge_once_and_without_names(spark, monkeypatch):
+    saved, write = [], Saved._write
+
+    def recorded(self, rows, measures):
+        write(self, rows, measures)
+        if "weight" in rows.columns:
+            saved.append((dict(rows.dtypes)["dst"], self.rows.count()))
+
+    monkeypatch.setattr(Saved, "_write", recorded)
+    edges = [(f"{side}{a}", f"{side}{b}", 3) for side in "xy" for a in range(3) for b in range(a)] + [("x0", "y0", 1)]
+    groups = modular_groups(spark.createDataFrame(edges, "src string, dst string, weight long"))
+    assert tuples(groups) == [(f"{side}{a}", 6 + (a == 0), f"{side}0") for side in "xy" for a in range(3)]
+    assert {kind for kind, _ in saved[1:]} == {"bigint"} and max(count for _, count in saved) == len(edges)
