@@ -21,12 +21,13 @@ from crowdtape.operators.observations import (
     real_comments,
     select_landed,
 )
-from crowdtape.operators.records import comment_records, merge_records, post_records, vote_records
+from crowdtape.operators.records import Arrange, comment_records, merge_records, post_records, vote_records
 from crowdtape.session import run_together
 from crowdtape.storage import tables
 from crowdtape.storage.dimensions import register, with_ids
+from crowdtape.storage.files import COMPRESSED
 from crowdtape.storage.id_ranges import where_to_look
-from crowdtape.storage.merge import delete, insert_missing, merge, stored_matches
+from crowdtape.storage.merge import delete, insert_missing, merge
 from crowdtape.storage.scratch import Saved, materialize, scratch_scope
 from crowdtape.storage.tables import ItemKind
 from crowdtape.storage.warehouse import Change, Table, Transaction, Warehouse
@@ -34,6 +35,7 @@ from crowdtape.storage.warehouse import Change, Table, Transaction, Warehouse
 log = logging.getLogger(__name__)
 
 Progress = Callable[[Table, Change], None]
+Records = Callable[[Arrange], DataFrame]
 
 LISTING_LOAD_MARK = "listing_load"
 
@@ -81,13 +83,16 @@ class Loader:
 
     def merge_posts(self, posts: DataFrame, position: Column | None = None) -> None:
         """Insert unseen posts and update the counters of known ones. Their names must be registered."""
-        records = with_ids(post_records(posts, position), self._transaction, tables.COMMUNITIES)
+
+        def records(arrange: Arrange) -> DataFrame:
+            return with_ids(post_records(posts, position, arrange), self._transaction, tables.COMMUNITIES)
+
         self._merge_items(tables.POST, records, vote_records(posts, tables.POST.counters, position))
 
     def merge_comments(self, comments: DataFrame, position: Column | None = None) -> None:
         """Insert unseen comments and update the votes of known ones. Their authors must be registered."""
         votes = vote_records(comments, tables.COMMENT.counters, position)
-        self._merge_items(tables.COMMENT, comment_records(comments, position), votes)
+        self._merge_items(tables.COMMENT, partial(comment_records, comments, position), votes)
 
     def link_tickers(self, observations: DataFrame, kinds: Sequence[ItemKind] = tables.ITEM_KINDS) -> None:
         """Add the links and tickers that are not stored yet. An edit can add a link but never removes one."""
@@ -104,27 +109,34 @@ class Loader:
         tickers = linked.withColumn("ticker", ticker_of(F.col("ticker_id")))
         self._done(tables.TICKERS, insert_missing(transaction, tables.TICKERS, tickers))
 
-    def _merge_items(self, kind: ItemKind, records: DataFrame, votes: DataFrame) -> None:
-        transaction, rows = self._transaction, with_ids(records, self._transaction, tables.AUTHORS)
+    def _merge_items(self, kind: ItemKind, records: Records, votes: DataFrame) -> None:
+        transaction = self._transaction
         with scratch_scope():
             if transaction.partitions(kind.votes):
-                writes = self._merging_writes(kind, rows, materialize(votes))
+                writes = self._merging_writes(kind, records, materialize(votes, COMPRESSED))
             else:
-                writes = partial(transaction.write, kind.votes, votes), partial(transaction.write, kind.items, rows)
+                writes = partial(transaction.write, kind.votes, votes), partial(self._add_texts, kind, records)
             for table, change in zip((kind.votes, kind.items), self._together(*writes)):
                 self._done(table, change)
 
-    def _merging_writes(self, kind: ItemKind, rows: DataFrame, votes: DataFrame) -> tuple[Callable[[], Change], ...]:
+    def _add_texts(self, kind: ItemKind, records: Records, skipped: DataFrame | None = None) -> Change:
+        def arrange(rows: DataFrame) -> DataFrame:
+            wanted = rows if skipped is None else rows.join(skipped, "id", "left_anti")
+            return kind.items.gather(with_ids(wanted, self._transaction, tables.AUTHORS))
+
+        return self._transaction.write(kind.items, records(arrange), gathered=True)
+
+    def _merging_writes(self, kind: ItemKind, records: Records, votes: DataFrame) -> tuple[Callable[[], Change], ...]:
         """New counters rewrite only the narrow table. A stored text is replaced only by an earlier observation."""
         transaction, among = self._transaction, where_to_look(self._transaction, kind.votes, votes)
-        stored = stored_matches(transaction, kind.votes, votes, among).select("id", F.col("first_seen").alias("since"))
+        stored = transaction.read(kind.votes).where(among).select("id", F.col("first_seen").alias("since"))
         outdated = (F.col("first_seen") < F.col("since")).alias("outdated")
         known = Saved(votes.join(stored, "id").select("id", outdated), outdated=F.count_if("outdated"))
 
         def write_texts() -> Change:
             if known.measures["outdated"]:
                 delete(transaction, kind.items, known.rows.where("outdated").select("id"))
-            return transaction.write(kind.items, rows.join(known.rows.where("NOT outdated"), "id", "left_anti"))
+            return self._add_texts(kind, records, known.rows.where("NOT outdated"))
 
         combine = partial(merge_records, counters=kind.counters)
         return partial(merge, transaction, kind.votes, votes, combine, among), write_texts

@@ -33,10 +33,14 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return SLOT_BYTES + F.coalesce(content, zero)
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much room each row of a table takes in memory."""
+    return sum((_bytes_of(F.col(field.name), field.dataType) for field in rows.schema), F.lit(ROW_OVERHEAD_BYTES))
+
+
 def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure a table."""
-    row_bytes = sum((_bytes_of(F.col(field.name), field.dataType) for field in rows.schema), F.lit(ROW_OVERHEAD_BYTES))
-    (size,) = rows.agg(F.sum(row_bytes)).first()
+    (size,) = rows.agg(F.sum(row_bytes(rows))).first()
     return (size or 0) <= max_bytes
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from crowdtape.functions.fields import named_author
 from crowdtape.functions.text import or_empty, post_text
 from crowdtape.functions.times import from_epoch
-from crowdtape.operators.joins import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES
+from crowdtape.operators.joins import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES, row_bytes
+from crowdtape.operators.key_filter import KeyFilter
 from crowdtape.operators.ordered import top_n
 from crowdtape.storage.scratch import Saved, materialize
 
@@ -39,17 +40,24 @@ def select_landed(
     """The first `limit` posts of the given listings in each run, and the real comments fetched with them.
 
     None means no restriction. Only the narrow keys are ranked. If few are kept they are broadcast, which costs the
-    several steps that read the selection next to nothing. Otherwise it takes a shuffle, and is written out once.
+    several steps that read the selection next to nothing. If many, a filter is broadcast with the keys that it wrongly
+    lets through. Only when even that is too large do the rows that pass it take a shuffle, and are written out once.
     """
     posts = raw_posts if listings is None else raw_posts.where(F.col("listing").isin(list(listings)))
     keys = posts.select("batch_id", "seq", "listing", F.col("id").alias("post_id"))
     chosen = keys.select("batch_id", "post_id").distinct() if limit is None else listing_positions(keys, limit)
-    kept = Saved(chosen, size=F.sum(F.octet_length("post_id") + 2 * ROW_OVERHEAD_BYTES))
+    kept = Saved(chosen, size=F.sum(F.octet_length("post_id") + 2 * ROW_OVERHEAD_BYTES), count=F.count("*"))
 
     def selected(rows: DataFrame, *key: str) -> DataFrame:
         if (kept.measures["size"] or 0) <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(kept.rows), list(key), "left_semi")
-        return materialize(rows.join(kept.rows, list(key), "left_semi"))
+        summary = KeyFilter(kept.rows.select(*key), kept.measures["count"])
+        likely, _ = summary.split(rows)
+        passed = likely.select(*key).distinct()
+        wrong = Saved(passed.join(kept.rows, list(key), "left_anti"), size=F.sum(row_bytes(passed)))
+        if max(summary.size, wrong.measures["size"] or 0) <= MAX_BROADCAST_BYTES:
+            return likely.dropna(subset=list(key)).join(F.broadcast(wrong.rows), list(key), "left_anti")
+        return materialize(likely.join(kept.rows, list(key), "left_semi"))
 
     comments = selected(real_comments(raw_comments), "batch_id", "post_id")
     return posts if limit is None else selected(posts, "batch_id", "seq"), comments

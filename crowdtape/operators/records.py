@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from crowdtape.storage.tables import COMMENT, POST
 
 POST_TEXT_FIELDS = ("title", "selftext", "url", "permalink")
 
+Arrange = Callable[[DataFrame], DataFrame]
+
 
 def _with_defaults(rows: DataFrame, texts: Sequence[str], counters: Sequence[str]) -> DataFrame:
     defaults = {name: or_empty(name) for name in texts} | {name: or_zero(name) for name in counters}
@@ -35,27 +37,36 @@ def scraped_position() -> Column:
     return F.struct("batch_id", F.lit(0).alias("backfill"), "seq")
 
 
-def _records(rows: DataFrame, position: Column, counters: Sequence[str], audited: Sequence[str]) -> DataFrame:
+def _records(
+    rows: DataFrame, position: Column, counters: Sequence[str], audited: Sequence[str], arrange: Arrange | None
+) -> DataFrame:
     """Fold first and build the audit copy afterwards, so that it is made once per item and is not shuffled."""
     content = rows.drop("id", "batch_id", "seq", "fetched_at").columns
     first = F.min(F.struct(position.alias("first_seen"), *content)).alias("first")
     last = F.max(F.struct(position.alias("last_seen"), *counters)).alias("last")
-    folded = rows.groupBy("id").agg(first, last).select("id", "first.*", "last")
+    folded = rows.groupBy("id").agg(first, last).select("id", "first.*", "last").withColumn("username", username())
+    if arrange:
+        folded = arrange(folded.withColumn("created_at", from_epoch(F.col("created_utc"))))
     latest = {name: F.col("last")[name] for name in ("last_seen", *counters)}
-    return folded.withColumns({"raw_json": audit_json(audited), "username": username(), **latest}).drop("last")
+    return folded.withColumns({"raw_json": audit_json(audited), **latest}).drop("last")
+
 
+def post_records(raw_posts: DataFrame, position: Column | None = None, arrange: Arrange | None = None) -> DataFrame:
+    """One record per post. Its `community` is the listing that it was first seen in.
 
-def post_records(raw_posts: DataFrame, position: Column | None = None) -> DataFrame:
-    """One record per post. Its `community` is the listing that it was first seen in."""
+    `arrange` may join, filter and shuffle the records by `id`, `username` and `created_at` while they are still
+    without the audit copy, which holds their text a second time.
+    """
     position = scraped_position() if position is None else position
-    records = _records(raw_posts, position, POST.counters, POST_AUDIT_FIELDS)
+    records = _records(raw_posts, position, POST.counters, POST_AUDIT_FIELDS, arrange)
     return normalize_posts(records).withColumn("community", F.col("listing"))
 
 
-def comment_records(comments: DataFrame, position: Column | None = None) -> DataFrame:
-    """One record per comment, from landed rows without placeholders."""
+def comment_records(comments: DataFrame, position: Column | None = None, arrange: Arrange | None = None) -> DataFrame:
+    """One record per comment, from landed rows without placeholders. `arrange` is as for `post_records`."""
     position = scraped_position() if position is None else position
-    return normalize_comments(_records(comments.drop("kind"), position, COMMENT.counters, COMMENT_AUDIT_FIELDS))
+    records = _records(comments.drop("kind"), position, COMMENT.counters, COMMENT_AUDIT_FIELDS, arrange)
+    return normalize_comments(records)
 
 
 def vote_records(rows: DataFrame, counters: Sequence[str], position: Column | None = None) -> DataFrame:

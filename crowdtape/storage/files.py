@@ -7,6 +7,9 @@ import uuid
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Options of the Parquet writer for forum rows, whose texts take much less room this way than by the default codec.
+COMPRESSED = {"compression": "zstd"}
+
 
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""

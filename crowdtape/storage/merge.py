@@ -5,8 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from crowdtape.storage.scratch import staged
+from crowdtape.operators.joins import MAX_BROADCAST_BYTES, row_bytes
+from crowdtape.operators.key_filter import KeyFilter
+from crowdtape.storage.files import COMPRESSED
+from crowdtape.storage.scratch import Saved, scratch_scope, staged
 from crowdtape.storage.warehouse import Change, Snapshot, Table, Transaction
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -45,17 +49,36 @@ def insert_missing(transaction: Transaction, table: Table, rows: DataFrame, amon
         return transaction.write(table, not_stored(transaction, table, incoming, among))
 
 
+def _save_matches(matches: DataFrame, key: list[str], partition: Column) -> Saved:
+    """Some stored rows with their `count`, their `partitions` and the `size` of their keys."""
+    size = F.sum(row_bytes(matches.select(key)))
+    return Saved(matches, COMPRESSED, count=F.count("*"), partitions=F.collect_set(partition), size=size)
+
+
+def _unmatched(snapshot: Snapshot, table: Table, matches: Saved, key: list[str]) -> DataFrame:
+    """The other rows of the matches' partitions, gathered. Nearly all go from file to file without a shuffle."""
+    stored, keys = snapshot.read(table, matches.measures["partitions"]), matches.rows.select(key)
+    if (matches.measures["size"] or 0) <= MAX_BROADCAST_BYTES:
+        return stored.join(F.broadcast(keys), key, "left_anti")
+    doubtful, clear = KeyFilter(keys, matches.measures["count"]).split(stored)
+    return clear.unionByName(table.gather(doubtful.join(keys, key, "left_anti")))
+
+
 def merge(
     transaction: Transaction, table: Table, rows: DataFrame, combine: Combine, among: Column | None = None
 ) -> Change:
-    """Replace the partitions that hold a key of `rows` by `combine(their rows, rows)`.
+    """Replace the stored rows that have a key of `rows` by `combine(those, rows)`, rewriting their partitions.
 
     Rows with a new key are appended to their partition without rewriting it. `rows` has unique keys.
     """
     if not transaction.partitions(table):
         return transaction.write(table, rows)
-    touched = partitions_of(table, stored_matches(transaction, table, rows, among))
-    return transaction.write(table, combine(transaction.read(table, touched), rows), replacing=touched)
+    key = list(table.key)
+    with scratch_scope():
+        matches = _save_matches(stored_matches(transaction, table, rows, among), key, table.partition())
+        combined = table.gather(combine(matches.rows, rows).select(table.schema.names).to(table.schema))
+        merged = _unmatched(transaction, table, matches, key).unionByName(combined)
+        return transaction.write(table, merged, replacing=matches.measures["partitions"], gathered=True)
 
 
 def upsert(transaction: Transaction, table: Table, rows: DataFrame, among: Column | None = None) -> Change:
@@ -72,11 +95,16 @@ def upsert(transaction: Transaction, table: Table, rows: DataFrame, among: Colum
 
 def delete(transaction: Transaction, table: Table, keys: DataFrame) -> int:
     """Rewrite the partitions with rows that match `keys` in all its columns, without those. Returns their number."""
-    matches = transaction.read(table).join(keys, keys.columns, "left_semi")
-    found = dict(matches.groupBy(table.partition()).count().collect()) if transaction.partitions(table) else {}
-    if found:
-        transaction.write(table, transaction.read(table, found).join(keys, keys.columns, "left_anti"), replacing=found)
-    return sum(found.values())
+    if not transaction.partitions(table):
+        return 0
+    key = keys.columns
+    found = transaction.read(table).join(keys, key, "left_semi").select(*key, table.partition().alias("_partition"))
+    with scratch_scope():
+        matches = _save_matches(found, key, F.col("_partition"))
+        if matches.measures["count"]:
+            rest = _unmatched(transaction, table, matches, key)
+            transaction.write(table, rest, replacing=matches.measures["partitions"], gathered=True)
+    return matches.measures["count"]
 
 
 def compact(transaction: Transaction, table: Table, max_folders: int = 8) -> Change:

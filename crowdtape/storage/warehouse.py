@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crowdtape.storage.files import Location, WorkFolder
+from crowdtape.storage.files import COMPRESSED, Location, WorkFolder
 
 PARTITION_COLUMN = "period"
 UNDATED = "undated"
@@ -39,6 +39,13 @@ class Table:
         """The name of the partition that a row belongs to: an ISO date, or `undated`."""
         return F.coalesce(self.period().cast("string"), F.lit(UNDATED)) if self.period else F.lit(UNDATED)
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that each partition gets few files, while one that is very large still gets many writers."""
+        if not self.period:
+            return rows
+        labelled = rows.withColumn(PARTITION_COLUMN, self.partition())
+        return labelled.hint("rebalance", PARTITION_COLUMN).drop(PARTITION_COLUMN)
+
 
 @dataclass(frozen=True)
 class Change:
@@ -124,17 +131,18 @@ class Transaction(Snapshot):
         self._published = copy.deepcopy((self._folders, self.marks))
         self._made: list[WorkFolder] = []
 
-    def write(self, table: Table, rows: DataFrame, replacing: Iterable[str] = ()) -> Change:
-        """Add rows to the table, and take the former content of the partitions in `replacing` out of it."""
+    def write(self, table: Table, rows: DataFrame, replacing: Iterable[str] = (), gathered: bool = False) -> Change:
+        """Add rows to the table, and take the former content of the partitions in `replacing` out of it.
+
+        Rows that are `gathered` already lie together by partition, as after `Table.gather`, and are not shuffled.
+        """
         folder = WorkFolder(self._root / table.name, f"v{self.version + 1}")
         self._made.append(folder)
-        rows = rows.select(table.schema.names).to(table.schema).withColumn(PARTITION_COLUMN, table.partition())
-        if table.period:
-            # Gives each partition few files, while a partition that is very large still gets many writers.
-            rows = rows.hint("rebalance", PARTITION_COLUMN)
+        rows = rows.select(table.schema.names).to(table.schema)
+        rows = (rows if gathered else table.gather(rows)).withColumn(PARTITION_COLUMN, table.partition())
         written = Observation()
         measured = rows.observe(written, F.count("*").alias("rows"), F.collect_set(PARTITION_COLUMN).alias("names"))
-        measured.write.partitionBy(PARTITION_COLUMN).parquet(folder.path)
+        measured.write.options(**COMPRESSED).partitionBy(PARTITION_COLUMN).parquet(folder.path)
 
         replacing, added = frozenset(replacing), written.get["names"]
         if not added:
