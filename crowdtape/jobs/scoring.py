@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crowdtape.functions.times import instant, utc_date
 from crowdtape.operators.classifier import Scorer
+from crowdtape.operators.key_filter import KeyFilter
 from crowdtape.session import run_together
 from crowdtape.storage import tables
 from crowdtape.storage.merge import insert_missing, upsert
@@ -47,9 +48,11 @@ def created_since(items: DataFrame, start: datetime) -> DataFrame:
 
 
 def texts_of(snapshot: Snapshot, kind: ItemKind, items: DataFrame) -> DataFrame:
-    """The stored texts of some items. Only the days on which they were written are read."""
-    wanted = Saved(items.select("id", "created_at"), days=F.collect_set(kind.items.partition()))
-    return stored_texts(snapshot, kind, wanted.measures["days"]).join(wanted.rows, "id", "left_semi")
+    """The stored texts of some items. Only their days are read, and hardly any other text of those is shuffled."""
+    wanted = Saved(items.select("id", "created_at"), days=F.collect_set(kind.items.partition()), count=F.count("*"))
+    texts = stored_texts(snapshot, kind, wanted.measures["days"])
+    likely, _ = KeyFilter(wanted.rows.select("id"), wanted.measures["count"]).split(texts)
+    return likely.join(wanted.rows, "id", "left_semi")
 
 
 def import_scores(warehouse: Warehouse, post_scores: DataFrame, comment_scores: DataFrame) -> None:

@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from crowdtape.storage.files import Location, WorkFolder
+from crowdtape.storage.files import COMPRESSED, Location, WorkFolder
 
 _scoped_folders: ContextVar[list[WorkFolder] | None] = ContextVar("scoped_folders", default=None)
 
@@ -104,7 +104,7 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the copy is read through `spark` and removed at the end of the block."""
     folder = new_folder(spark, "stage")
     try:
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(rows, folder, COMPRESSED)
     finally:
         folder.remove()
 

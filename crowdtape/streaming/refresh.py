@@ -12,7 +12,7 @@ from crowdtape.jobs.refresh import apply_delivery
 from crowdtape.operators.classifier import Scorer
 from crowdtape.operators.mentions import ALL_SYMBOLS, SymbolFilter
 from crowdtape.sources.schemas import RAW_COMMENTS, RAW_POSTS, columns
-from crowdtape.storage.files import Location, WorkFolder
+from crowdtape.storage.files import COMPRESSED, Location, WorkFolder
 from crowdtape.storage.warehouse import Transaction
 from crowdtape.streaming.runner import StreamJob
 
@@ -27,7 +27,7 @@ def land_delivery(raw_posts: DataFrame, raw_comments: DataFrame, landing_dir: st
     comments = raw_comments.select(F.struct(*RAW_COMMENTS.names).alias("comment"))
     draft = WorkFolder(landing, "draft")
     try:
-        posts.unionByName(comments, allowMissingColumns=True).write.parquet(draft.path)
+        posts.unionByName(comments, allowMissingColumns=True).write.options(**COMPRESSED).parquet(draft.path)
         draft.move_to(landing / f"delivery-{name}")
     finally:
         draft.remove()
