@@ -82,6 +82,21 @@ def topic_mixes(items: DataFrame, topics: int = 24, top_words: int = 10) -> Data
     return mixes.join(F.broadcast(described), "topic").select("ticker", "topic", "share", "top_words")
 
 
+def peer_buckets(words: DataFrame, probes: int, block_size: int) -> DataFrame:
+    """Each ticker under the `probes` weightiest of the words that it shares. A common word has several `part`s.
+
+    Comparing within these buckets takes linear work but can miss peers, so `nearest_by_context` does not use them.
+    """
+    spread = words.groupBy("word").agg(F.count("*").alias("tickers")).where(F.col("tickers") > 1)
+    shared = look_up(words, spread, "word", "left_semi")
+    chosen = materialize(top_n(shared, ["ticker"], [F.desc("weight"), "word"], probes).select("ticker", "word"))
+    parts = chosen.groupBy("word").agg(F.ceil(F.count("*") / block_size).alias("parts"))
+    # The two tickers that a word suits best join its bucket uninvited, so that no ticker is alone in a bucket.
+    hosts = top_n(shared, ["word"], [F.desc("weight"), "ticker"], 2).select("ticker", "word")
+    dealt = look_up(chosen.union(hosts).distinct(), parts, "word")
+    return dealt.select("ticker", "word", F.pmod(F.xxhash64("ticker", "word"), F.col("parts")).alias("part"))
+
+
 def _vector_blocks(words: DataFrame, block_size: int) -> DataFrame:
     """One row per `block` with the unit `vectors` of about `block_size` tickers, or fewer if they have many words."""
     entries = F.sort_array(F.collect_list(F.struct(F.xxhash64("word").alias("words"), "weight"))).alias("entries")
