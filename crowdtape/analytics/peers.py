@@ -20,6 +20,8 @@ from crowdtape.storage.scratch import materialize
 ship_with_tasks(__name__)
 
 SKETCH_SIZE = 1000
+# Two sketches are compared in full once one in so many of the values that they must share has been found.
+EVIDENCE_ONE_IN = 3
 
 # A variance below this share of the sum of squares has lost too many digits to be trusted.
 CANCELLATION = 1e-4
@@ -86,26 +88,47 @@ def correlated_peers(
     return ranked.select("ticker", "rank", "peer", "days", "correlation")
 
 
-def overlap_candidates(sketches: DataFrame, least_shared: Column, block_size: int) -> DataFrame:
+def _evidence(least: Column) -> Column:
+    return F.ceil(least / EVIDENCE_ONE_IN)
+
+
+def overlap_candidates(
+    sketches: DataFrame, least_shared: Column, block_size: int, quota: Column | None = None
+) -> DataFrame:
     """The pairs (`ticker_a`, `ticker_b`) that may have `least_shared` values of each one's `sketch` in common.
 
-    Such a pair shares one of the rarest values of both (Chaudhuri et al., ICDE 2006), so each sketch withholds its
-    commonest, such as a bot that names every ticker. A value that is still common is spread over several tasks.
+    Where both have a `quota`, they must also share the sum of the two. `ticker_a` has the shorter sketch.
+
+    Of n shared values, the k rarest are each followed by n - k or more in both sketches (Wang et al., SIGMOD 2012).
+    So each sketch withholds its commonest, such as a bot that names every ticker, and a few values in common do
+    not make two long sketches a pair. A value that is still common is spread over several tasks.
     """
-    values = sketches.select("ticker", least_shared.cast("int").alias("least"), F.explode("sketch").alias("hash"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "hash")))["hash"]
-    prefix = F.slice("hashes", 1, F.col("size") - F.col("least") + 1)
+    quota = (F.lit(None) if quota is None else quota).cast("double").alias("quota")
+    values = sketches.select("ticker", F.explode("sketch").alias("hash"))
+    bounds = sketches.select("ticker", F.size("sketch").alias("size"), least_shared.cast("int").alias("least"), quota)
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "hash")), asc=False)["hash"]
+    repeated = values.groupBy("hash").count().where(F.col("count") > 1)
     postings = materialize(
-        look_up(values, values.groupBy("hash").count(), "hash")
-        .groupBy("ticker", "least")
-        .agg(rarest_first.alias("hashes"), F.count("*").cast("int").alias("size"))
-        .select("ticker", "least", "size", F.explode(prefix).alias("hash"))
+        look_up(values, repeated, "hash")
+        .groupBy("ticker")
+        .agg(commonest_first.alias("hashes"))
+        .join(bounds, "ticker")
+        .select(*bounds.columns, F.posexplode("hashes").alias("commoner", "hash"))
+        .where(F.col("commoner") >= F.col("least") - _evidence(F.col("least")))
     )
     parted = look_up(postings, postings.groupBy("hash").agg(F.ceil(F.count("*") / block_size).alias("parts")), "hash")
     left = parted.withColumn("part", F.pmod(F.xxhash64("ticker"), F.col("parts"))).alias("a")
     right = parted.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("b")
-    met = left.join(right, ["hash", "part"]).where("a.ticker < b.ticker AND a.least <= b.size AND b.least <= a.size")
-    return met.select("a.ticker", "b.ticker").toDF("ticker_a", "ticker_b").distinct()
+    least = F.greatest("a.least", "b.least", F.ceil(F.col("a.quota") + F.col("b.quota") - TOLERANCE))
+    return (
+        left.join(right, ["hash", "part"])
+        .where("a.size < b.size OR a.size = b.size AND a.ticker < b.ticker")
+        .where((least <= F.col("a.size")) & (F.least("a.commoner", "b.commoner") >= least - _evidence(least)))
+        .groupBy(F.col("a.ticker").alias("ticker_a"), F.col("b.ticker").alias("ticker_b"))
+        .agg((F.count("*") >= _evidence(F.max(least))).alias("enough"))
+        .where("enough")
+        .drop("enough")
+    )
 
 
 def shared_audiences(
@@ -129,11 +152,18 @@ def shared_audiences(
 
     size, smallest_size = F.size("sketch"), min(min_audience, sketch_size)
     bound = threshold * F.greatest(size, (size + smallest_size) / (1 + threshold))
-    pairs = overlap_candidates(sketches, F.ceil(bound - TOLERANCE), block_size)
+    quota = F.when(F.col("audience") <= sketch_size, size * threshold / (1 + threshold))
+    pairs = overlap_candidates(sketches, F.ceil(bound - TOLERANCE), block_size, quota)
+    # The sketch that is joined first travels with every pair, so it is the shorter one.
     for side in "ab":
         pairs = pairs.join(sketches.toDF(*(f"{name}_{side}" for name in sketches.columns)), f"ticker_{side}")
     # Up to the lower of the two horizons both sketches are complete samples of their audiences.
     either = F.filter(F.array_union("sketch_a", "sketch_b"), lambda value: value <= F.least("horizon_a", "horizon_b"))
     overlap = (F.size(F.array_intersect("sketch_a", "sketch_b")) / F.size(either)).alias("overlap")
-    measured = pairs.select("ticker_a", "ticker_b", overlap, "audience_a", "audience_b")
-    return measured.where(F.col("overlap") >= threshold)
+    sides = [F.struct(*(F.col(f"{name}_{side}").alias(name) for name in ("ticker", "audience"))) for side in "ab"]
+    return (
+        pairs.select(F.least(*sides).alias("a"), F.greatest(*sides).alias("b"), overlap)
+        .where(F.col("overlap") >= threshold)
+        .select("a.ticker", "b.ticker", "overlap", "a.audience", "b.audience")
+        .toDF("ticker_a", "ticker_b", "overlap", "audience_a", "audience_b")
+    )

@@ -143,3 +143,29 @@ def test_series_of_different_times_never_meet(spark):
     rows = [(f"T{number}", list(range(400 * (number % 5), 400 * (number % 5) + 20))) for number in range(50)]
     series = spark.createDataFrame(rows, "ticker string, days array<int>")
     assert sum(pairs for (pairs,) in tuples(compare_in_tiles(series, tile_sizes, "pairs long", 10, 4))) == 5 * 10**2
+
+
+def test_long_sketches_with_a_few_rare_values_in_common_are_no_candidates(spark):
+    def sketch(number):
+        one_per_partner = [min(number, other) * 100 + max(number, other) for other in range(60)]
+        return [*one_per_partner, *range(10_000 + 40 * (number // 2), 10_040 + 40 * (number // 2))]
+
+    rows = [(f"T{number:02}", sketch(number)) for number in range(60)]
+    found = overlap_candidates(spark.createDataFrame(rows, "ticker string, sketch array<long>"), F.lit(15), 100)
+    assert tuples(found) == [(f"T{number:02}", f"T{number + 1:02}") for number in range(0, 60, 2)]
+
+
+def test_no_filter_loses_a_pair_whose_sketches_overlap_enough(spark):
+    rng, weights, size = random.Random(6), [rank**-0.8 for rank in range(1, 301)], 40
+    rows = [(f"T{n}", f"author{a}") for n in range(120) for a in rng.choices(range(300), weights, k=10 + n)]
+    mentions, audiences = spark.createDataFrame(rows, "ticker string, author string"), defaultdict(list)
+    for ticker, value in tuples(mentions.select("ticker", F.xxhash64("author")).distinct()):
+        audiences[ticker].append(value)
+    expected = []
+    for (a, ours), (b, theirs) in combinations(audiences.items(), 2):
+        horizon = min((values[size - 1] for values in (ours, theirs) if len(values) > size), default=2**63)
+        x, y = ({value for value in values if value <= horizon} for values in (ours, theirs))
+        if min(len(ours), len(theirs)) >= 10 and (overlap := len(x & y) / len(x | y)) >= 0.15:
+            expected.append((a, b, overlap, len(ours), len(theirs)))
+    assert 100 < len(expected) < 6000
+    assert_rows(tuples(shared_audiences(mentions, sketch_size=size, block_size=16)), expected)
