@@ -7,6 +7,7 @@ never falls as the order advances, such as the hour of a timestamp.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,12 +15,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crowdtape.functions.fields import or_zero
-from crowdtape.operators.joins import broadcast_if_small
+from crowdtape.operators.joins import broadcast_if_small, row_bytes
 from crowdtape.storage.scratch import Saved, materialize
 
 # Session setting: groups with more rows than this are split into chunks.
 HOT_GROUP_ROWS = "spark.crowdtape.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
+# Session setting: ordinary groups are dealt out so that a task gets about this many bytes of rows at most.
+TASK_BYTES = "spark.crowdtape.orderedTaskBytes"
+DEFAULT_TASK_BYTES = 32 * 2**20
 
 RUN_CHUNK_BITS = 16
 TOP_N_SALTS = 1024
@@ -118,17 +122,24 @@ def in_order(
     chunk: Column,
     step: Callable[[DataFrame, Timeline], DataFrame],
 ) -> DataFrame:
-    """The result of `step` for all groups. The keys of `rows` are read once beforehand, to count the groups.
+    """The result of `step` for all groups. `rows` are read once beforehand, to count and weigh the groups.
 
-    Ordinary groups are shuffled once, however many windows and aggregations on their keys the step uses.
+    Ordinary groups are shuffled once, however many windows and aggregations on their keys the step uses. Each of
+    those holds a task's rows in memory, so the number of tasks follows the size of the rows.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
-    hot = Saved(rows.groupBy(*keys).count().where(F.col("count") > limit), groups=F.count("*"))
-    if not hot.measures["groups"]:
-        return step(rows.repartition(*keys), Timeline(keys, order))
-    hot_keys = broadcast_if_small(hot.rows)
+    spark = rows.sparkSession
+    is_hot = F.col("count") > int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("count"), F.sum(row_bytes(rows)).alias("_bytes"))
+    # One row for each hot group, and one without a key for all the others.
+    census = groups.groupBy(F.when(is_hot, F.struct(*keys)).alias("hot")).agg(F.sum("_bytes").alias("bytes"))
+    found = Saved(census, hot=F.count("hot"), bytes=F.sum(F.when(F.col("hot").isNull(), F.col("bytes"))))
+    tasks = math.ceil((found.measures["bytes"] or 0) / int(spark.conf.get(TASK_BYTES, str(DEFAULT_TASK_BYTES))))
+    layout = [max(tasks, spark.sparkContext.defaultParallelism), *keys] if tasks > 1 else keys
+    if not found.measures["hot"]:
+        return step(rows.repartition(*layout), Timeline(keys, order))
+    hot_keys = broadcast_if_small(found.rows.where(F.col("hot").isNotNull()).select("hot.*"))
     ordinary, oversized = (rows.join(hot_keys, list(keys), how) for how in ("left_anti", "left_semi"))
-    whole = step(ordinary.repartition(*keys), Timeline(keys, order))
+    whole = step(ordinary.repartition(*layout), Timeline(keys, order))
     return whole.unionByName(step(oversized, ChunkedTimeline(keys, order, chunk)))
 
 

@@ -1,6 +1,7 @@
 """The plans have the shapes that large and skewed data needs."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from crowdtape.operators import observations
 from crowdtape.operators.joins import broadcast_if_small, look_up
 from crowdtape.operators.observations import select_landed
-from crowdtape.operators.ordered import HOT_GROUP_ROWS, in_order, top_n
+from crowdtape.operators.ordered import HOT_GROUP_ROWS, TASK_BYTES, in_order, top_n
 from crowdtape.operators.rollup import roll_up
 from crowdtape.plans import loading, quality, scoring
 from crowdtape.plans.inputs import Forum
@@ -111,6 +112,19 @@ def test_the_previous_rows_of_a_hot_group_are_found_by_many_tasks(one_hot_thread
     assert hot.task_file.value_counts().max() < 3000
 
 
+@pytest.mark.parametrize(("count", "width"), [(1000, 1000), (4000, 1000), (1000, 4000)])
+def test_a_task_gets_no_more_text_when_groups_become_more_or_wider(spark, configure, count, width):
+    def look_back(rows, timeline):
+        return timeline.with_previous(rows, "id").select("id", F.col("previous.id").alias("before"), task)
+
+    configure({TASK_BYTES: "100000"})
+    task = F.spark_partition_id().alias("task")
+    rows = spark.range(count).withColumns({"item": F.floor(F.col("id") / 2), "text": F.repeat(F.lit("x"), width)})
+    found = tuples(in_order(rows, ["item"], ["id"], F.col("id"), look_back))
+    assert [row[:2] for row in found] == [(number, number - 1 if number % 2 else None) for number in range(count)]
+    assert max(Counter(row[2] for row in found).values()) * width < 250_000
+
+
 def test_a_few_days_of_items_become_narrow_id_ranges_in_the_scan(spark, sample_dir):
     items = Forum(spark, sample_dir, "comment").items()
     wanted = items.where(F.col("date").isin("2024-01-05", "2024-02-20"))
